@@ -2,10 +2,14 @@
 
 import math
 import os
+from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tierwise.sources.schemas import EXPORT_TABLES
 
@@ -31,13 +35,20 @@ def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def frame_of(spark: SparkSession, rows: Iterable[tuple], columns: str) -> DataFrame:
+    """A frame of tuples, with columns such as ``"id long, name string"``."""
+    schema = StructType.fromDDL(columns)
+    named = [dict(zip(schema.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(schema)), schema)
+
+
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     """A frame's rows, or some of their columns, as sorted tuples."""
     chosen = frame.select(*columns) if columns else frame
     return sorted(map(tuple, chosen.collect()), key=_nulls_first)
 
 
-def assert_matches_sql(frame: DataFrame, sql: str, folder: str) -> None:
+def assert_matches_sql(frame: DataFrame, sql: str, folder: str, in_order: bool = True) -> None:
     """Same column names, types and rows; in the same order too if the statement sorts them."""
     expected = duckdb_over(folder).sql(sql)
     type_names = (str(sql_type).lower() for sql_type in expected.types)
@@ -45,7 +56,7 @@ def assert_matches_sql(frame: DataFrame, sql: str, folder: str) -> None:
     assert frame.dtypes == list(zip(expected.columns, types))
 
     got, wanted = [tuple(row) for row in frame.collect()], expected.fetchall()
-    if "\nORDER BY" not in sql:
+    if not (in_order and "\nORDER BY" in sql):
         got, wanted = sorted(got, key=_nulls_first), sorted(wanted, key=_nulls_first)
     assert len(got) == len(wanted)
     different = [pair for pair in zip(got, wanted) if not all(map(_same_value, *pair))]

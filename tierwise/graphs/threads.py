@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tierwise.operators.chains import follow_links
 from tierwise.operators.joins import splittable_join
 from tierwise.sources.catalog import Source, open_platform
+from tierwise.sources.scratch import materialize
 
 
 def comment_threads(spark: SparkSession, source: Source) -> DataFrame:
@@ -14,14 +15,12 @@ def comment_threads(spark: SparkSession, source: Source) -> DataFrame:
     ``thread_state`` is ``rooted``, or ``orphaned`` if the chain of parents reaches an unknown
     comment, or ``looped`` if it never ends. Only rooted comments have the other columns.
     """
-    platform = open_platform(spark, source)
-    comments = platform.post_comments.select(
-        F.col("comment_id").alias("node"), F.col("parent_comment_id").alias("parent")
-    )
-    roots = platform.once_each(comments.where(F.col("parent").isNull()), "node").select(
+    comments = open_platform(spark, source).once_each("post_comments")
+    nodes = materialize(comments.select("comment_id", "parent_comment_id").toDF("node", "parent"))
+    roots = nodes.where(F.col("parent").isNull()).select(
         "node", F.col("node").alias("end"), F.lit(0).alias("steps"), F.lit(True).alias("rooted")
     )
-    chains = follow_links(platform.once_each(comments.where(F.col("parent").isNotNull()), "node"))
+    chains = follow_links(nodes.where(F.col("parent").isNotNull()))
     replies = splittable_join(chains.ends, roots.select("end", "rooted"), "end", "left")
 
     rooted = F.col("rooted")

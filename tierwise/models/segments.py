@@ -29,7 +29,7 @@ def segment_fans(
     points = materialize(fans.groupBy(*MEASURES).count()).select(
         array_to_vector(F.array(*coordinates)).alias("features"), "count"
     )
-    if points.isEmpty():
+    if len(points.head(2)) < 2:
         return fans.withColumn("segment", F.lit(0))
 
     def fit(seed: int) -> KMeansModel:

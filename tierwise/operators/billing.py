@@ -18,7 +18,7 @@ from tierwise.sources.layouts import Platform
 def distinct_invoices(platform: Platform, where: Column | None = None) -> DataFrame:
     """Each invoice once. ``where`` is applied first, so that it reaches the scan."""
     invoices = platform.invoices if where is None else platform.invoices.where(where)
-    return platform.once_each(invoices, "invoice_id")
+    return platform.once_each("invoices", invoices)
 
 
 def billing_by(invoices: DataFrame, *keys: ColumnOrName) -> DataFrame:

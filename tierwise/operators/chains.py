@@ -48,14 +48,12 @@ class Chains:
 
 
 def follow_links(links: DataFrame) -> Chains:
-    """Follow ``links``, which has one row per ``node`` that has a ``parent``, however deep."""
-    climbing = materialize(
-        links.select(
-            "node",
-            F.col("parent").alias("ancestor"),
-            F.lit(1).cast("long").alias("steps"),
-            F.lit(False).alias("arrived"),
-        )
+    """Follow stored ``links``, one per ``node`` that has a ``parent``, however deep they go."""
+    climbing = links.select(
+        "node",
+        F.col("parent").alias("ancestor"),
+        F.lit(1).cast("long").alias("steps"),
+        F.lit(False).alias("arrived"),
     )
     arrived, jumps = [], []
     while True:

@@ -19,7 +19,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = materialize(_downhill(edges))
     while not edges.isEmpty():
         hooks = edges.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("parent"))
-        merged = follow_links(hooks).ends.select("node", F.col("end").alias("component"))
+        roots = follow_links(materialize(hooks)).ends
+        merged = roots.select("node", F.col("end").alias("component"))
         merges.append(merged)
         edges = materialize(_downhill(_renamed(_renamed(edges, "a", merged), "b", merged)))
     components = merges.pop() if merges else edges.toDF("node", "component")

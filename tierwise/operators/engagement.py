@@ -18,21 +18,22 @@ def first_reactions(reactions: DataFrame) -> DataFrame:
 
 def counted_reactions(platform: Platform) -> DataFrame:
     """The platform's reactions, one per user and post."""
-    return platform.reactions if platform.keys_are_unique else first_reactions(platform.reactions)
+    if "reactions" in platform.deduplicated:
+        return platform.reactions
+    return first_reactions(platform.reactions)
 
 
 def reaction_times(platform: Platform) -> DataFrame:
     """When each user first reacted to each post. Without the type this needs no sort."""
     reactions = platform.reactions.select("user_id", "post_id", "reacted_at")
-    if platform.keys_are_unique:
+    if "reactions" in platform.deduplicated:
         return reactions
     return reactions.groupBy("user_id", "post_id").agg(F.min("reacted_at").alias("reacted_at"))
 
 
 def interactions(platform: Platform) -> DataFrame:
     """Each comment and reaction once: user_id, post_id, interacted_at and is_comment."""
-    comments = platform.once_each(platform.post_comments, "comment_id")
-    return as_interactions(reaction_times(platform), comments)
+    return as_interactions(reaction_times(platform), platform.once_each("post_comments"))
 
 
 def as_interactions(reactions: DataFrame, comments: DataFrame) -> DataFrame:

@@ -1,25 +1,32 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
 from collections.abc import Iterable, Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 
 def splittable_join(
     rows: DataFrame, other: DataFrame, on: str | Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """An equi-join in which adaptive execution can always split a hot key of ``rows``.
+    """An inner or left equi-join in which adaptive execution can always split a hot key.
 
     Spark splits a skewed partition only if both sides come straight from a shuffle and no later
     step counts on the join's partitioning. That fails silently when ``other`` was just aggregated
-    or joined on the same key, or when the result is grouped by it next. Joining on the key's hash
-    as well gives the join a partitioning of its own. A small side is still broadcast.
+    or joined on the same key, or when the result is grouped by it next. An equivalent condition
+    gives the join a partitioning of its own: a single id is compared by its complement, which
+    keeps the fast path for broadcast joins on one number, and any other key by its hash as well.
     """
-    keys = [on] if isinstance(on, str) else list(on)
-    left, right = (side.withColumn("_key_hash", F.hash(*keys)) for side in (rows, other))
-    return left.join(right, [*keys, "_key_hash"], how).drop("_key_hash")
+    keys = _names(on)
+    other_keys = [f"_other_{key}" for key in keys]
+    if len(keys) == 1 and rows.schema[keys[0]].dataType == LongType():
+        condition = [F.bitwise_not(*keys) == F.bitwise_not(*other_keys)]
+    else:
+        condition = [F.col(key) == F.col(other_key) for key, other_key in zip(keys, other_keys)]
+        condition.append(F.hash(*keys) == F.hash(*other_keys))
+    renamed = other.withColumnsRenamed(dict(zip(keys, other_keys)))
+    return rows.join(renamed, condition, how).drop(*other_keys)
 
 
 def with_group_totals(rows: DataFrame, by: Sequence[str], *totals: Column) -> DataFrame:
@@ -36,8 +43,7 @@ def matching(table: DataFrame, batch: DataFrame, on: str | Sequence[str]) -> Dat
     If the batch is small, its keys are broadcast and the table is filtered where it lies. An outer
     or anti join from the batch would instead shuffle the whole table, however small the batch.
     """
-    keys = [on] if isinstance(on, str) else list(on)
-    return splittable_join(table, batch.select(*keys).distinct(), keys, "left_semi")
+    return splittable_join(table, batch.select(*_names(on)).distinct(), on, "left_semi")
 
 
 def unseen(batch: DataFrame, table: DataFrame, key: str) -> DataFrame:
@@ -47,4 +53,13 @@ def unseen(batch: DataFrame, table: DataFrame, key: str) -> DataFrame:
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of frames that have the same columns."""
-    return reduce(DataFrame.unionByName, frames)
+    frames = list(frames)
+    if len(frames) == 1:
+        return frames[0]
+    # Every union analyses both its sides, so halving is much cheaper than adding one at a time.
+    middle = len(frames) // 2
+    return union_all(frames[:middle]).unionByName(union_all(frames[middle:]))
+
+
+def _names(on: str | Sequence[str]) -> list[str]:
+    return [on] if isinstance(on, str) else list(on)

@@ -41,8 +41,8 @@ def volume_thresholds(
         "nsfw_creators": platform.creators.where("is_nsfw"),
         "posts": platform.posts,
         "subscriptions": platform.subscriptions,
-        "reactions": platform.once_each(platform.reactions, "user_id", "post_id"),
-        "comments": platform.once_each(platform.post_comments, "comment_id"),
+        "reactions": platform.once_each("reactions"),
+        "comments": platform.once_each("post_comments"),
         "tags": platform.tags,
     }
     minimum = F.map_from_arrays(F.lit(list(minimums)), F.lit(list(minimums.values())))

@@ -106,7 +106,7 @@ def trending_tags(
     recent = platform.posts.where(F.col("published_at") >= one_month_before(as_of))
     links = splittable_join(platform.post_tags, recent, "post_id", "left_semi")
     return (
-        platform.once_each(links, "post_id", "tag_id")
+        platform.once_each("post_tags", links)
         .groupBy("tag_id")
         .count()
         .join(platform.tags, "tag_id")

@@ -61,26 +61,28 @@ class Export(Tables):
 class Platform(Tables):
     """The sixteen normalised tables.
 
-    ``keys_are_unique`` says that repeats were removed on load, which spares every job a shuffle of
-    the fact tables. ``store_shared`` suits a run of many reports: see :meth:`shared`.
+    The tables named in ``deduplicated`` lost their repeats on load, which spares every later job a
+    shuffle of them. ``store_shared`` suits a run of many reports: see :meth:`shared`.
     """
 
     def __init__(
         self,
         names: Iterable[str],
         open_table: Callable[[str], DataFrame],
-        keys_are_unique: bool = False,
+        deduplicated: Iterable[str] = (),
         store_shared: bool = False,
     ):
         super().__init__(names, open_table)
-        self.keys_are_unique = keys_are_unique
+        self.deduplicated = frozenset(deduplicated)
         self._store_shared = store_shared
         self._stored: dict[Callable, DataFrame] = {}
         self._storing: dict[Callable, threading.Lock] = {}
 
-    def once_each(self, rows: DataFrame, *key: str) -> DataFrame:
-        """One of ``rows`` per primary key."""
-        return rows if self.keys_are_unique else rows.dropDuplicates(list(key))
+    def once_each(self, table: str, rows: DataFrame | None = None) -> DataFrame:
+        """A table, or ``rows`` taken from it, with one row per primary key."""
+        rows = self[table] if rows is None else rows
+        key = PLATFORM_TABLES[table].key
+        return rows if table in self.deduplicated else rows.dropDuplicates(key)
 
     def shared(self, build: Callable[["Platform"], DataFrame]) -> DataFrame:
         """An aggregate that several reports need, computed only once under ``store_shared``."""
@@ -93,7 +95,7 @@ class Platform(Tables):
 
     def for_many_reports(self) -> "Platform":
         """The same tables, with ``store_shared`` on."""
-        return Platform(self.names, self.__getitem__, self.keys_are_unique, store_shared=True)
+        return Platform(self.names, self.__getitem__, self.deduplicated, store_shared=True)
 
     def as_export(self) -> Export:
         """The same rows in the export layout."""

@@ -28,6 +28,9 @@ COMMITS = "_commits"
 WRITE_ID = "write_id"
 REMOVED = "_removed"
 
+# Every upsert adds to the work of reading a table, so after this many the table is rewritten.
+MAX_UPSERTS = 24
+
 
 @dataclass(frozen=True)
 class Change:
@@ -39,6 +42,7 @@ class Change:
     key: Sequence[str] = ()
     partition_by: str | None = None
     removing: DataFrame | None = None
+    deduplicated: bool = False
 
 
 def append(table: str, rows: DataFrame) -> Change:
@@ -46,9 +50,12 @@ def append(table: str, rows: DataFrame) -> Change:
     return Change("append", table, rows)
 
 
-def replace(table: str, rows: DataFrame) -> Change:
-    """Make ``rows`` the whole table."""
-    return Change("replace", table, rows)
+def replace(table: str, rows: DataFrame, deduplicated: bool = False) -> Change:
+    """Make ``rows`` the whole table.
+
+    ``deduplicated`` promises readers that no primary key repeats; later changes must keep it so.
+    """
+    return Change("replace", table, rows, deduplicated=deduplicated)
 
 
 def upsert(
@@ -75,11 +82,12 @@ class _Listing:
     upserts: list[str] = field(default_factory=list)
     key: list[str] = field(default_factory=list)
     extends_export: bool = False
+    deduplicated: bool = False
 
     def after(self, change: Change, written: list[str]) -> "_Listing":
         schema = change.rows.schema.jsonValue()
         if change.mode == "replace":
-            return _Listing(schema, written)
+            return _Listing(schema, written, deduplicated=change.deduplicated)
         stored = StructType.fromJson(self.schema).simpleString()
         if stored != change.rows.schema.simpleString():
             raise ValueError(f"Rows for {change.table} must have the columns {stored}")
@@ -90,7 +98,7 @@ class _Listing:
         hides_rows = change.mode == "upsert" and (kept or self.extends_export)
         upserts = self.upserts + written if hides_rows else self.upserts
         key = list(change.key or self.key)
-        return _Listing(schema, kept + written, upserts, key, self.extends_export)
+        return _Listing(schema, kept + written, upserts, key, self.extends_export, self.deduplicated)
 
 
 class Warehouse:
@@ -139,15 +147,17 @@ class Warehouse:
         if listing is None:
             return self._base[table]
         rows = self._scan(table, listing, listing.folders)
+        if listing.key:
+            rows = rows.where(F.col(REMOVED).isNull())
         if listing.extends_export:
-            exported = self._base[table].withColumn(WRITE_ID, F.lit(""))
+            exported = self._base[table].withColumn(WRITE_ID, F.lit("0-export"))
             rows = rows.unionByName(exported, allowMissingColumns=True)
         if listing.upserts:
             upserted = self._scan(table, listing, listing.upserts)
-            newest = upserted.groupBy(*listing.key).agg(F.max(WRITE_ID).alias("_newest"))
-            is_current = F.col("_newest").isNull() | (F.col(WRITE_ID) >= F.col("_newest"))
-            present = rows.where(F.col(REMOVED).isNull())
-            rows = present.join(newest, listing.key, "left").where(is_current).select(*rows.columns)
+            version = F.substring_index(WRITE_ID, "-", 1).cast("long")
+            newest = upserted.groupBy(*listing.key).agg(F.max(version).alias("_newest"))
+            is_current = F.col("_newest").isNull() | (version >= F.col("_newest"))
+            rows = rows.join(newest, listing.key, "left").where(is_current).select(*rows.columns)
         return rows.drop(WRITE_ID, REMOVED)
 
     def read_like(self, table: str, template: DataFrame) -> DataFrame:
@@ -156,7 +166,8 @@ class Warehouse:
 
     def platform(self) -> Platform:
         """The platform tables held here."""
-        return Platform(self.table_names, self.read, keys_are_unique=self._base is None)
+        deduplicated = [name for name, listing in self._listings.items() if listing.deduplicated]
+        return Platform(self.table_names, self.read, deduplicated)
 
     def has_batch(self, stream: str, batch_id: int) -> bool:
         """Whether a stream's micro-batch has been committed already."""
@@ -174,16 +185,16 @@ class Warehouse:
                 )
                 listings[change.table] = before.after(change, folders)
             self._publish(listings, self._batches | dict([batch] if batch else []))
+        self.compact(name for name in listings if len(listings[name].upserts) > MAX_UPSERTS)
 
-    def compact(self, max_folders: int = 1) -> None:
-        """Rewrite each unpartitioned table that has grown to more than ``max_folders`` folders."""
-        scattered = [
-            replace(table, self.read(table).hint("rebalance"))
-            for table, listing in self._listings.items()
-            if len(listing.folders) > max_folders and "/" not in listing.folders[0]
+    def compact(self, tables: Iterable[str]) -> None:
+        """Rewrite unpartitioned tables into one folder of evenly sized files each."""
+        rewritten = [
+            replace(table, self.read(table).hint("rebalance"), self._listings[table].deduplicated)
+            for table in tables
         ]
-        if scattered:
-            self.commit(scattered)
+        if rewritten:
+            self.commit(rewritten)
 
     def draft(self, *run: object) -> "Warehouse":
         """A place where a long job commits table after table, unseen until :meth:`publish`.
@@ -215,7 +226,7 @@ class Warehouse:
     def _write(self, change: Change) -> list[str]:
         # A replacement starts its table's history anew, so it sorts before every later write.
         position = 0 if change.mode == "replace" else self.version + 1
-        folder = f"{WRITE_ID}={position:010d}-{uuid.uuid4().hex}"
+        folder = f"{WRITE_ID}={position}-{uuid.uuid4().hex}"
         path = self.root / change.table / folder
         rows, column = change.rows, change.partition_by
         if change.removing is not None:

@@ -66,7 +66,7 @@ def track_trending_tags(
         links = splittable_join(platform.post_tags, posts, "post_id")
         mondays = F.array(*(F.date_sub("week", 7 * back) for back in range(WINDOW_WEEKS)))
         counts = (
-            platform.once_each(links, "post_id", "tag_id")
+            platform.once_each("post_tags", links)
             .groupBy("week", "tag_id")
             .agg(F.count("*").alias("post_count"))
             .join(tag_names(platform), "tag_id")
