@@ -58,9 +58,9 @@ def assert_matches_sql(frame: DataFrame, sql: str, folder: str, in_order: bool =
     got, wanted = [tuple(row) for row in frame.collect()], expected.fetchall()
     if not (in_order and "\nORDER BY" in sql):
         got, wanted = sorted(got, key=_nulls_first), sorted(wanted, key=_nulls_first)
-    assert len(got) == len(wanted)
+    assert len(got) == len(wanted), folder
     different = [pair for pair in zip(got, wanted) if not all(map(_same_value, *pair))]
-    assert different[:5] == []
+    assert different[:5] == [], folder
 
 
 def _nulls_first(row: tuple) -> tuple:

@@ -21,7 +21,7 @@ def spark(tmp_path_factory):
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.driver.memory": "4g",
             "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
-            "spark.sql.codegen.cache.maxEntries": "5000",
+            "spark.sql.maxPlanStringLength": "2000",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",

@@ -5,22 +5,16 @@ import pytest
 from tests.comparing import assert_matches_sql, duckdb_over, sample_export
 from tierwise.crosscheck import crosscheck_sql
 from tierwise.jobs import JOBS
+from tierwise.session import map_concurrently
 
-STATED_JOBS = [name for name, job in JOBS.items() if crosscheck_sql(job)]
 
-pytestmark = pytest.mark.parametrize("name", STATED_JOBS)
-
-
-def test_on_generated_tables(spark, name):
-    folder = sample_export("sf0.01")
-    assert_matches_sql(JOBS[name](spark, folder), crosscheck_sql(JOBS[name]), folder)
-
-
-def test_on_odd_rows(spark, odd_export, name):
-    sql = crosscheck_sql(JOBS[name])
+@pytest.mark.parametrize("name", [name for name, job in JOBS.items() if crosscheck_sql(job)])
+def test_on_generated_odd_and_empty_tables(spark, odd_export, empty_export, name):
+    job = JOBS[name]
+    sql = crosscheck_sql(job)
     assert duckdb_over(odd_export).sql(sql).fetchall(), "two empty results would prove nothing"
-    assert_matches_sql(JOBS[name](spark, odd_export), sql, odd_export)
-
-
-def test_on_empty_tables(spark, empty_export, name):
-    assert_matches_sql(JOBS[name](spark, empty_export), crosscheck_sql(JOBS[name]), empty_export)
+    map_concurrently(
+        spark,
+        lambda folder: assert_matches_sql(job(spark, folder), sql, folder),
+        [sample_export("sf0.01"), odd_export, empty_export],
+    )

@@ -11,6 +11,7 @@ from tests.odd_rows import odd_tables
 from tests.stopping import stop_while_writing
 from tierwise.crosscheck import crosscheck_sql
 from tierwise.jobs import JOBS
+from tierwise.operators.screening import screen_keys
 from tierwise.plans import loading
 from tierwise.sources.catalog import open_export, scan_table
 from tierwise.sources.delimited import read_delimited, write_delimited
@@ -89,10 +90,14 @@ def test_reports_are_right_on_a_warehouse(spark, installed, exported_again, repo
     assert_matches_sql(JOBS[report](spark, installed), crosscheck_sql(JOBS[report]), exported_again)
 
 
-def test_an_export_with_two_rows_for_one_account_is_refused(spark, export, output_dir):
-    with pytest.raises(ValueError, match="each key of users once"):
-        loading.load_platform(spark, export(users=[build.user(1)] * 2), output_dir)
-    assert Warehouse(spark, output_dir).table_names == []
+def test_of_rows_with_one_key_copies_collapse_and_rivals_are_refused(spark, export):
+    posts = [build.post(1, 7), build.post(1, 7), build.post(1, 8), build.post(2, 7)]
+    screened = screen_keys(scan_table(spark, export(posts=posts), "posts"), EXPORT_TABLES["posts"])
+    assert rows_of(screened, "post_id", "creator_id", "reason") == [
+        (1, 7, None),
+        (1, 8, "not_first:key"),
+        (2, 7, None),
+    ]
 
 
 def test_loading_lookups_twice_adds_no_rows(spark, export, output_dir):

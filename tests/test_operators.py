@@ -12,7 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tests.building import TODAY
+from tests.building import NOW, TODAY
 from tests.comparing import frame_of, rows_of
 from tests.one_by_one import price_fault
 from tierwise.operators.chains import follow_links
@@ -21,6 +21,7 @@ from tierwise.operators.cooccurrence import frequent_pairs, top_partners
 from tierwise.operators.pagerank import pagerank
 from tierwise.operators.price_history import replay_prices
 from tierwise.operators.ranking import number_rows
+from tierwise.operators.sessions import SESSION_GAP, sessions_from
 from tierwise.operators.spans import disjoint_spans, overlap_periods
 
 
@@ -134,6 +135,29 @@ def test_replaying_prices_in_runs_equals_replaying_them_one_by_one(spark, run_le
     assert rows_of(replay_prices(frame_of(spark, requests, schema), run_length)) == expected
 
 
+@pytest.mark.parametrize("max_sorted_rows", [1000, 10])
+def test_sessions_are_the_same_from_sorted_rows_and_from_slots(spark, max_sorted_rows):
+    rng = random.Random(9)
+    events = sorted(
+        (rng.randrange(3), NOW + timedelta(minutes=10 * rng.randrange(200)), rng.randrange(4), n % 3)
+        for n in range(300)
+    )
+    visits = []
+    for event in events:
+        previous = visits[-1][-1] if visits else None
+        if not previous or previous[0] != event[0] or event[1] - previous[1] > SESSION_GAP:
+            visits.append([])
+        visits[-1].append(event)
+    expected = [
+        (users[0], times[0], times[-1], sum(map(bool, sorts)), sorts.count(0), len(set(posts)))
+        for users, times, posts, sorts in (zip(*visit) for visit in visits)
+    ]
+
+    rows = frame_of(spark, events, "user_id long, interacted_at timestamp_ntz, post_id long, n int")
+    interactions = rows.withColumn("is_comment", F.col("n") == 0)
+    assert rows_of(sessions_from(interactions, max_sorted_rows)) == expected
+
+
 @settings(max_examples=10, deadline=None, derandomize=True, database=None)
 @given(st.lists(st.tuples(st.integers(0, 2), st.integers(0, 12), st.integers(0, 12)), max_size=15))
 def test_periods_of_overlapping_spans_equal_counting_people_day_by_day(spark, spans):

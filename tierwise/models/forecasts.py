@@ -11,11 +11,10 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tierwise.functions.dates import month_boundaries, month_of
+from tierwise.functions.dates import month_boundaries
 from tierwise.functions.money import money_or_zero, sum_money
 from tierwise.models.results import store_with_quality
-from tierwise.operators.audience import with_creator
-from tierwise.operators.billing import billing_by, distinct_invoices
+from tierwise.operators.billing import creator_billing, distinct_invoices
 from tierwise.sources.catalog import Source, open_platform
 from tierwise.sources.layouts import Platform
 from tierwise.sources.scratch import materialize
@@ -26,6 +25,9 @@ DEFAULT_MONTH = date(2026, 2, 1)
 _LAGS = (1, 2, 3)
 _PREDICTORS = [*(f"lag_{lag}" for lag in _LAGS), "mean_so_far"]
 
+# With fewer billed months than this in the whole history, the forecast is the mean so far.
+_MIN_EXAMPLES = 10 * len(_PREDICTORS)
+
 
 def forecast_creator_revenue(
     spark: SparkSession,
@@ -39,16 +41,21 @@ def forecast_creator_revenue(
     quality report has its absolute error next to that of repeating the previous month.
     """
     platform = open_platform(spark, source)
-    monthly = materialize(_monthly_billing(platform, month.replace(day=1)))
-    panel = materialize(_with_predictors(monthly))
+    month = month.replace(day=1)
+    begun = platform.subscriptions.where(F.col("start_date") < month)
+    history = _monthly_billing(platform, month, _issued_before(month, 0), begun)
+    panel = materialize(_with_predictors(history))
     forecast = _fit_forecast(panel.where(F.col("offset") < 0))
     forecasts = panel.where(F.col("offset") == 0).select("creator_id", forecast.alias("forecast"))
 
-    def billed_at(offset: int) -> Column:
-        return sum_money(F.when(F.col("offset") == offset, F.col("billed")))
-
-    outcomes = monthly.groupBy("creator_id").agg(
-        billed_at(-1).alias("previous"), billed_at(0).alias("actual")
+    both_months = _issued_before(month, 1) & ~_issued_before(month, -1)
+    outcomes = (
+        _monthly_billing(platform, month, both_months, platform.subscriptions)
+        .groupBy("creator_id")
+        .agg(
+            sum_money(F.when(F.col("offset") == -1, F.col("billed"))).alias("previous"),
+            sum_money(F.when(F.col("offset") == 0, F.col("billed"))).alias("actual"),
+        )
     )
     result = (
         platform.creators.join(outcomes, "creator_id", "left")
@@ -63,31 +70,29 @@ def forecast_creator_revenue(
     return store_with_quality(result, _quality, FORECAST_TABLE, output_dir)
 
 
-def _monthly_billing(platform: Platform, month: date) -> DataFrame:
-    """``billed`` per creator and ``offset`` in months from ``month``, and the part ``known``."""
-    offset = month_boundaries(F.lit(month), month_of("issued_at")).alias("offset")
-    billing = billing_by(distinct_invoices(platform, offset <= 0), "subscription_id", offset)
-    is_known = (F.col("offset") < 0) & (F.col("start_date") < month)
-    sums = [sum_money(name).alias(name) for name in ("billed", "known")]
-    per_tier = (
-        billing.join(platform.subscriptions, "subscription_id")
-        .withColumn("known", F.when(is_known, F.col("billed")))
-        .groupBy("tier_id", "offset")
-        .agg(*sums)
-    )
-    return with_creator(platform, per_tier).groupBy("creator_id", "offset").agg(*sums)
+def _issued_before(month: date, offset: int) -> Column:
+    start = F.add_months(F.lit(month), offset).cast("timestamp_ntz")
+    return F.col("issued_at") < start
 
 
-def _with_predictors(monthly: DataFrame) -> DataFrame:
+def _monthly_billing(
+    platform: Platform, month: date, issued: Column, subscriptions: DataFrame
+) -> DataFrame:
+    """Billing per creator and ``offset`` in months from ``month``."""
+    offset = month_boundaries(F.lit(month), "issued_at")
+    invoices = distinct_invoices(platform, issued)
+    return creator_billing(platform, invoices, subscriptions, offset=offset)
+
+
+def _with_predictors(history: DataFrame) -> DataFrame:
     """One row per creator and month after their first, gaps included, up to the forecast month."""
-    known = monthly.dropna(subset="known").select("creator_id", "offset", "known")
-    calendar = (
-        known.groupBy("creator_id")
-        .agg(F.min("offset").alias("first"))
-        .select("creator_id", F.explode(F.sequence("first", F.lit(0))).alias("offset"))
-    )
-    amounts = calendar.join(known, ["creator_id", "offset"], "left").withColumn(
-        "amount", F.coalesce(F.col("known").cast("double"), F.lit(0.0))
+    by_offset = F.map_from_entries(F.collect_list(F.struct("offset", "billed")))
+    amount = F.coalesce(F.try_element_at("by_offset", "offset").cast("double"), F.lit(0.0))
+    amounts = (
+        history.groupBy("creator_id")
+        .agg(F.min("offset").alias("first"), by_offset.alias("by_offset"))
+        .withColumn("offset", F.explode(F.sequence("first", F.lit(0))))
+        .select("creator_id", "offset", amount.alias("amount"))
     )
     in_time = Window.partitionBy("creator_id").orderBy("offset")
     predictors = [F.lag("amount", lag, 0.0).over(in_time) for lag in _LAGS]
@@ -101,7 +106,7 @@ def _fit_forecast(history: DataFrame) -> Column:
     A sum of many small payments varies in proportion to its level, so months are weighted by the
     inverse of theirs; otherwise the largest creator alone would decide the fit.
     """
-    if history.where(F.col("amount") != 0).limit(len(_PREDICTORS) * 10).count() < 40:
+    if history.where(F.col("amount") != 0).limit(_MIN_EXAMPLES).count() < _MIN_EXAMPLES:
         return F.col("mean_so_far")
     level = 1 + F.greatest(*(F.abs(name) for name in _PREDICTORS))
     examples = history.select(

@@ -8,7 +8,7 @@ every post, so a post with no title and no known creator gets the most common ta
 from datetime import date, datetime, time
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierwise.functions.dates import instant
@@ -44,10 +44,8 @@ def suggest_tags(
     earlier, later = platform.posts.where(is_earlier), platform.posts.where(~is_earlier)
 
     model = materialize(_fit(_with_clues(platform, earlier), post_tag_names(platform, earlier), k))
-    clues = _with_clues(platform, later).select("post_id", F.explode("clues").alias("clue"))
-    scores = (
-        clues.join(model, "clue").groupBy("post_id", "tag").agg(F.max("score").alias("score"))
-    )
+    clues = _with_clues(platform, later).select("post_id", _each_clue())
+    scores = clues.join(model, "clue").groupBy("post_id", "tag").agg(F.max("score").alias("score"))
     best = top_per_group(scores, ["post_id"], [F.desc("score"), "tag"], k, "pick_rank")
     return store_with_quality(
         best.select("post_id", "pick_rank", "tag", "score"),
@@ -59,17 +57,22 @@ def suggest_tags(
 
 def _with_clues(platform: Platform, posts: DataFrame) -> DataFrame:
     """The ``clues`` of each post. Those that are not words contain a space, so none can clash."""
-    others = F.array(F.concat(F.lit("category "), "category_id"), F.lit("any post"))
-    clues = F.concat(words("title"), F.array_compact(others))
+    others = F.array(F.concat_ws(" ", F.lit("in category"), "category_id"), F.lit("any post"))
+    clues = F.concat(words("title"), others)
     return posts.join(platform.creators, "creator_id", "left").select(
         "post_id", clues.alias("clues")
     )
 
 
+def _each_clue() -> Column:
+    """No list is empty. The outer form spares the filter that would split each title twice more."""
+    return F.explode_outer("clues").alias("clue")
+
+
 def _fit(posts: DataFrame, tags: DataFrame, k: int) -> DataFrame:
     """The ``k`` best tags of each clue. No other tag can be among a post's ``k`` best."""
     tags = materialize(tags)
-    clue = F.explode("clues").alias("clue")
+    clue = _each_clue()
     seen = posts.join(tags.select("post_id").distinct(), "post_id").select(clue)
     totals = seen.groupBy("clue").agg(F.count("*").alias("posts"))
     together = tags.join(posts, "post_id").select(clue, "tag").groupBy("clue", "tag").count()

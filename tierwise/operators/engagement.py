@@ -1,5 +1,7 @@
 """Comments and reactions. A user has one reaction per post: the earliest."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,8 +38,10 @@ def interactions(platform: Platform) -> DataFrame:
     return as_interactions(reaction_times(platform), platform.once_each("post_comments"))
 
 
-def as_interactions(reactions: DataFrame, comments: DataFrame) -> DataFrame:
-    """Put reactions and comments, static or streaming, into the columns of an interaction."""
+def as_interactions(
+    reactions: DataFrame, comments: DataFrame, keep: Sequence[str] = ()
+) -> DataFrame:
+    """Reactions and comments, static or streaming, as interactions with the columns to ``keep``."""
 
     def events(rows: DataFrame, time: str, is_comment: bool) -> DataFrame:
         return rows.select(
@@ -45,6 +49,7 @@ def as_interactions(reactions: DataFrame, comments: DataFrame) -> DataFrame:
             "post_id",
             F.col(time).alias("interacted_at"),
             F.lit(is_comment).alias("is_comment"),
+            *keep,
         )
 
     return events(reactions, "reacted_at", False).union(events(comments, "commented_at", True))

@@ -14,19 +14,10 @@ def splittable_join(
 
     Spark splits a skewed partition only if both sides come straight from a shuffle and no later
     step counts on the join's partitioning. That fails silently when ``other`` was just aggregated
-    or joined on the same key, or when the result is grouped by it next. An equivalent condition
-    gives the join a partitioning of its own: a single id is compared by its complement, which
-    keeps the fast path for broadcast joins on one number, and any other key by its hash as well.
+    or joined on the same key, or when the result is grouped by it next. This join has a
+    partitioning of its own, so neither can happen. A small side is still broadcast.
     """
-    keys = _names(on)
-    other_keys = [f"_other_{key}" for key in keys]
-    if len(keys) == 1 and rows.schema[keys[0]].dataType == LongType():
-        condition = [F.bitwise_not(*keys) == F.bitwise_not(*other_keys)]
-    else:
-        condition = [F.col(key) == F.col(other_key) for key, other_key in zip(keys, other_keys)]
-        condition.append(F.hash(*keys) == F.hash(*other_keys))
-    renamed = other.withColumnsRenamed(dict(zip(keys, other_keys)))
-    return rows.join(renamed, condition, how).drop(*other_keys)
+    return _join_on_variant(rows, other, _names(on), how, variant=1)
 
 
 def with_group_totals(rows: DataFrame, by: Sequence[str], *totals: Column) -> DataFrame:
@@ -38,12 +29,14 @@ def with_group_totals(rows: DataFrame, by: Sequence[str], *totals: Column) -> Da
 
 
 def matching(table: DataFrame, batch: DataFrame, on: str | Sequence[str]) -> DataFrame:
-    """The rows of a large table whose key occurs in a stored, usually much smaller batch.
+    """The rows of a large table whose key occurs in a usually much smaller batch.
 
-    If the batch is small, its keys are broadcast and the table is filtered where it lies. An outer
-    or anti join from the batch would instead shuffle the whole table, however small the batch.
+    If the batch is stored and small, its keys are broadcast and the table is filtered where it
+    lies. An outer or anti join from the batch would shuffle the whole table whatever the sizes.
     """
-    return splittable_join(table, batch.select(*_names(on)).distinct(), on, "left_semi")
+    keys = _names(on)
+    # A variant of its own, because the result usually goes into a splittable join on the same key.
+    return _join_on_variant(table, batch.select(*keys).distinct(), keys, "left_semi", variant=2)
 
 
 def unseen(batch: DataFrame, table: DataFrame, key: str) -> DataFrame:
@@ -61,5 +54,23 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return union_all(frames[:middle]).unionByName(union_all(frames[middle:]))
 
 
+def _join_on_variant(
+    rows: DataFrame, other: DataFrame, keys: list[str], how: str, variant: int
+) -> DataFrame:
+    """Join on a condition that means "equal keys" but that Spark partitions differently for.
+
+    A single id is compared with some bits flipped, which keeps the fast path for broadcast joins on
+    one number. Any other key is compared by a hash as well.
+    """
+    other_keys = [f"_other_{key}" for key in keys]
+    if len(keys) == 1 and rows.schema[keys[0]].dataType == LongType():
+        condition = [F.col(*keys).bitwiseXOR(variant) == F.col(*other_keys).bitwiseXOR(variant)]
+    else:
+        condition = [F.col(key) == F.col(other_key) for key, other_key in zip(keys, other_keys)]
+        condition.append(F.hash(F.lit(variant), *keys) == F.hash(F.lit(variant), *other_keys))
+    renamed = other.withColumnsRenamed(dict(zip(keys, other_keys)))
+    return rows.join(renamed, condition, how).drop(*other_keys)
+
+
 def _names(on: str | Sequence[str]) -> list[str]:
     return [on] if isinstance(on, str) else list(on)

@@ -55,6 +55,8 @@ def _walks(first_step: DataFrame, core: DataFrame, longest: int) -> DataFrame:
     """The total ``weight`` of the walks of each ``length`` that end at each ``node``."""
     latest = first_step.withColumn("length", F.lit(1))
     stored, unsaved = [latest], []
+    # The next join would add this filter to one use of each step only, and defeat shuffle reuse.
+    core = core.where(F.col("target").isNotNull())
     for length in range(2, longest + 1):
         latest = (
             splittable_join(core, latest.withColumnRenamed("node", "source"), "source")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tierwise.functions.money import MONEY, rises_too_steeply
 from tierwise.functions.numbers import whole_quotient
+from tierwise.operators.counting import has_group_over
 from tierwise.operators.ranking import number_rows
 from tierwise.sources.scratch import materialize
 
@@ -34,7 +35,7 @@ def replay_prices(requests: DataFrame, run_length: int = RUN_LENGTH) -> DataFram
 
 def _replay(steps: DataFrame, run_length: int) -> DataFrame:
     steps = materialize(steps)
-    if steps.groupBy("tier_id").count().where(F.col("count") > run_length).isEmpty():
+    if not has_group_over(steps, "tier_id", run_length):
         return _replay_each(steps, ["tier_id"])
 
     numbered = number_rows(steps, ["tier_id", "request_id"], "run")

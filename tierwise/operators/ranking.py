@@ -7,11 +7,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierwise.functions import ColumnOrName
+from tierwise.operators.joins import with_group_totals
 from tierwise.sources.scratch import materialize
 
 # monotonically_increasing_id keeps the partition above these bits and the row's place below.
 _PLACE_BITS = 33
 
+_SALTS = 4096
+
 
 def top_per_group(
     rows: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName], k: int, rank: str = "rank"
@@ -25,6 +28,19 @@ def top_per_group(
     return rows.withColumn(rank, place).where(F.col(rank) <= k)
 
 
+def best_with_ties(rows: DataFrame, by: Sequence[str], score: str, row_id: str) -> DataFrame:
+    """All rows with their group's highest ``score``.
+
+    Any number of rows may tie, so a group is first ranked in many salted parts. The leaders of the
+    parts are then compared with the best score among them.
+    """
+    part = Window.partitionBy(*by, F.pmod(F.xxhash64(row_id), F.lit(_SALTS)))
+    ranked = rows.withColumn("_rank", F.rank().over(part.orderBy(F.desc(score))))
+    leaders = materialize(ranked.where(F.col("_rank") == 1))
+    compared = with_group_totals(leaders, by, F.max(score).alias("_best"))
+    return compared.where(F.col(score) == F.col("_best")).select(*rows.columns)
+
+
 def number_rows(
     rows: DataFrame, order: Sequence[ColumnOrName], name: str, after: int = 0
 ) -> DataFrame:
@@ -41,9 +57,8 @@ def number_rows(
     earlier_sizes = (sizes.get(index, 0) for index in range(max(sizes, default=0)))
     firsts = ", ".join(f"{first}L" for first in accumulate(earlier_sizes, initial=after + 1))
     within = F.col("_place").bitwiseAND((1 << _PLACE_BITS) - 1)
-    return placed.withColumn(name, F.get(F.expr(f"array({firsts})"), partition) + within).drop(
-        "_place"
-    )
+    number = F.get(F.expr(f"array({firsts})"), partition) + within
+    return placed.withColumn(name, number).drop("_place")
 
 
 def highest_id(rows: DataFrame, column: str) -> int:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tierwise.functions.text import declared_spelling, text_key
 from tierwise.operators.chains import follow_links
-from tierwise.operators.joins import splittable_join
+from tierwise.operators.joins import splittable_join, with_group_totals
 from tierwise.operators.rules import ALL_FAULTS, first_fault, table_rules
 from tierwise.sources.schemas import Table
 from tierwise.sources.scratch import materialize
@@ -43,20 +43,20 @@ def screen_nicknames(users: DataFrame) -> DataFrame:
     return refuse(marked, later, f"{NOT_FIRST}:nickname").drop(*shared.columns)
 
 
-def screen_second_reactions(reactions: DataFrame) -> DataFrame:
-    """Each different reaction row once, with all but a user's first to a post refused.
+def screen_keys(rows: DataFrame, table: Table) -> DataFrame:
+    """Collapse identical rows, and refuse all but the first of different rows with one key.
 
-    One aggregation yields the first rows. Only pairs with conflicting rows are looked up again.
+    Repeated keys are found from the key columns alone, and only their rows are compared in full.
     """
-    key = ["user_id", "post_id"]
-    row = F.struct("reacted_at", "reaction_type_id")
-    pairs = reactions.groupBy(*key).agg(F.min(row).alias("first"), F.max(row).alias("last"))
-    contested = pairs.where(F.col("first") != F.col("last"))
-    later = splittable_join(reactions, contested, key).where(row != F.col("first"))
-    refused = refuse(
-        later.select(*reactions.columns).distinct(), F.lit(True), f"{NOT_FIRST}:reaction"
-    )
-    return refused.unionByName(pairs.select(*key, "first.*"), allowMissingColumns=True)
+    repeated = materialize(rows.groupBy(*table.key).count().where(F.col("count") > 1))
+    if repeated.isEmpty():
+        return rows
+    order = F.struct(*(table.first_by or table.columns))
+    rivals = materialize(splittable_join(rows, repeated, table.key, "left_semi").distinct())
+    compared = with_group_totals(rivals, table.key, F.min(order).alias("_first"))
+    settled = refuse(compared, order != F.col("_first"), f"{NOT_FIRST}:key").drop("_first")
+    single = splittable_join(rows, repeated, table.key, "left_anti")
+    return settled.unionByName(single, allowMissingColumns=True)
 
 
 def screen_references(rows: DataFrame, parent_ids: Mapping[str, DataFrame]) -> DataFrame:

@@ -1,73 +1,80 @@
-"""Grouping a user's interactions into visits, without sorting all of a user's rows in one task.
-
-Time is cut into slots as long as the allowed gap. Interactions in one slot always share a session,
-and a session fills every slot from its first to its last. Sessions are therefore decided on one row
-per user and slot, of which the calendar allows only so many.
-"""
+"""Grouping a user's interactions into visits with short pauses."""
 
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tierwise.functions.dates import instant
+from tierwise.functions import ColumnOrName
+from tierwise.functions.dates import day_of, instant
 from tierwise.functions.numbers import whole_quotient
+from tierwise.operators.counting import has_group_over
 from tierwise.operators.engagement import interaction_counts
-from tierwise.operators.joins import splittable_join
+from tierwise.operators.joins import matching, splittable_join
 
 SESSION_GAP = timedelta(minutes=30)
-SLOT_KEY = ["user_id", "slot"]
+SESSION_KEY = ["user_id", "started_at"]
 
+# The most interactions of one user that are sorted in one task.
+MAX_SORTED_ROWS = 100_000
 
-def slot_activity(interactions: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
-    """Sum interactions up per user, slot and post. Activity of several batches may be united."""
-    return interactions.groupBy(
-        "user_id", _slot("interacted_at", gap).alias("slot"), "post_id"
-    ).agg(
-        F.min("interacted_at").alias("first_at"),
-        F.max("interacted_at").alias("last_at"),
-        *interaction_counts(),
-    )
+_SLOT_KEY = ["user_id", "slot"]
 
 
-def sessions_from(activity: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
-    """Sessions in which each interaction follows the one before by at most ``gap``."""
-    slots = activity.groupBy(*SLOT_KEY).agg(
-        F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at")
-    )
-    in_time = Window.partitionBy("user_id").orderBy("slot")
-    pause = F.col("first_at") - F.lag("last_at").over(in_time)
-    opening = F.when(pause.isNull() | (pause > F.lit(gap)), F.col("first_at"))
-    starts = slots.withColumn("opening", opening).select(
-        *SLOT_KEY, F.max("opening").over(in_time).alias("started_at")
-    )
+def sessions_from(interactions: DataFrame, max_sorted_rows: int = MAX_SORTED_ROWS) -> DataFrame:
+    """Sessions of stored interactions, each of which follows the one before by at most the gap.
+
+    If some user has too many rows to sort, time is cut into *slots* as long as the gap. All
+    interactions in a slot share a session, so sessions are then decided on one row per user and
+    slot, of which the calendar allows only so many.
+    """
+    if has_group_over(interactions, "user_id", max_sorted_rows):
+        slotted = interactions.withColumn("slot", _slot("interacted_at"))
+        slots = slotted.groupBy(*_SLOT_KEY).agg(
+            F.min("interacted_at").alias("first_at"), F.max("interacted_at").alias("last_at")
+        )
+        labelled = splittable_join(slotted, _with_start(slots, "first_at", "last_at"), _SLOT_KEY)
+    else:
+        labelled = _with_start(interactions, "interacted_at", "interacted_at")
     return (
-        splittable_join(activity, starts, SLOT_KEY)
-        .groupBy("user_id", "started_at")
+        labelled.groupBy(*SESSION_KEY)
         .agg(
-            F.max("last_at").alias("ended_at"),
-            F.sum("reactions").alias("reactions"),
-            F.sum("comments").alias("comments"),
+            F.max("interacted_at").alias("ended_at"),
+            *interaction_counts(),
             F.count_distinct("post_id").alias("posts"),
         )
+        .select(*SESSION_KEY, "ended_at", "reactions", "comments", "posts")
     )
 
 
-def sessions_next_to(
-    sessions: DataFrame, activity: DataFrame, gap: timedelta = SESSION_GAP
-) -> DataFrame:
-    """The sessions that new ``activity`` may extend or join: those in or next to its slots."""
-    around = F.explode(F.sequence(F.col("slot") - 1, F.col("slot") + 1)).alias("slot")
-    reached = activity.select("user_id", around).distinct()
-    spans = session_slots(sessions.select("user_id", "started_at", "ended_at"), gap)
-    return spans.join(reached, SLOT_KEY, "left_semi").drop("slot").distinct()
+def sessions_near(sessions: DataFrame, interactions: DataFrame) -> DataFrame:
+    """The sessions that new interactions may extend or join: those on the days within reach."""
+    time, gap = F.col("interacted_at"), F.lit(SESSION_GAP)
+    reached = interactions.withColumn("day", _each_day(time - gap, time + gap))
+    spans = sessions.select(*SESSION_KEY, "ended_at", _each_day("started_at", "ended_at"))
+    return matching(spans, reached, ["user_id", "day"]).drop("day").distinct()
+
+
+def interactions_in(interactions: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Those of all interactions that make up the given sessions. No two sessions share a slot."""
+    slots = F.explode(F.sequence(_slot("started_at"), _slot("ended_at")))
+    slotted = interactions.withColumn("slot", _slot("interacted_at"))
+    return matching(slotted, sessions.withColumn("slot", slots), _SLOT_KEY).drop("slot")
+
+
+def _with_start(rows: DataFrame, first: str, last: str) -> DataFrame:
+    """Add the ``started_at`` of its session to each row, which lasts from ``first`` to ``last``."""
+    in_time = Window.partitionBy("user_id").orderBy(first)
+    pause = F.col(first) - F.lag(last).over(in_time)
+    opening = F.when(pause.isNull() | (pause > F.lit(SESSION_GAP)), F.col(first))
+    return rows.withColumn("opening", opening).withColumn(
+        "started_at", F.max("opening").over(in_time)
+    )
 
 
-def session_slots(sessions: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
-    """One row for each ``slot`` of each session."""
-    slots = F.sequence(_slot("started_at", gap), _slot("ended_at", gap))
-    return sessions.withColumn("slot", F.explode(slots))
+def _slot(time: str) -> Column:
+    return whole_quotient(F.col(time) - instant(datetime.min), F.lit(SESSION_GAP))
 
 
-def _slot(time: str, gap: timedelta) -> Column:
-    return whole_quotient(F.col(time) - instant(datetime.min), F.lit(gap))
+def _each_day(first: ColumnOrName, last: ColumnOrName) -> Column:
+    return F.explode(F.sequence(F.unix_date(day_of(first)), F.unix_date(day_of(last)))).alias("day")

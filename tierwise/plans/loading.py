@@ -6,22 +6,19 @@ What holds goes into the platform tables. Every other row goes, with its reason,
 
 from collections.abc import Iterable
 from datetime import datetime
-from functools import partial
 
-from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierwise.functions.dates import DEFAULT_AS_OF, instant
 from tierwise.operators import screening
-from tierwise.operators.counting import row_counts
 from tierwise.operators.intake import with_defaults
 from tierwise.operators.joins import union_all
 from tierwise.operators.rules import MISSING_VALUE, NOT_ALLOWED, TOO_LONG
 from tierwise.session import map_concurrently
-from tierwise.sources.catalog import Source, open_export, source_state
+from tierwise.sources.catalog import Source, open_export, open_platform, source_state
 from tierwise.sources.delimited import read_delimited
-from tierwise.sources.layouts import Export, platform_tables_from
+from tierwise.sources.layouts import platform_tables_from
 from tierwise.sources.schemas import (
     EXPORTED_POSTS,
     LOOKUP_COLUMNS,
@@ -34,17 +31,16 @@ from tierwise.sources.schemas import (
     USERS,
     Table,
 )
-from tierwise.sources.warehouse import Warehouse, replace
+from tierwise.sources.scratch import cached
+from tierwise.sources.warehouse import Change, Warehouse, append, replace
 
 SUMMARY_TABLE = "load_summary"
 
-# Parents come before their children. The tables of one step load side by side.
+# Parents come before their children. The branches of a step load side by side, each in order.
 LOAD_STEPS = (
-    ("lookups", "users"),
-    ("creators", "payment_methods"),
-    ("tiers", "posts"),
-    ("subscriptions", "post_tags", "post_comments", "reactions"),
-    ("invoices",),
+    (["lookups"], ["users"]),
+    (["creators", "posts"], ["payment_methods"]),
+    (["post_comments"], ["tiers", "subscriptions", "invoices"], ["reactions"], ["post_tags"]),
 )
 
 
@@ -68,10 +64,14 @@ def load_platform(
     export = open_export(spark, input_dir)
     warehouse = Warehouse(spark, output_dir)
     draft = warehouse.draft("load_platform", source_state(spark, input_dir), as_of)
+
+    def load(branch: list[str]) -> None:
+        for name in branch:
+            if quarantine_of(name) not in draft:
+                _load_after_parents(export[name], RULED_TABLES[name], draft, as_of)
+
     for step in LOAD_STEPS:
-        missing = [RULED_TABLES[name] for name in step if quarantine_of(name) not in draft]
-        map_concurrently(spark, partial(_load_with_parents, export, draft, instant(as_of)), missing)
-    draft.commit([replace(SUMMARY_TABLE, _summary(export, draft))])
+        map_concurrently(spark, load, step)
     warehouse.publish(draft)
     return warehouse.read(SUMMARY_TABLE)
 
@@ -81,7 +81,7 @@ def load_lookups(spark: SparkSession, source: Source, output_dir: str | None = N
     kinds = {kind: LOOKUP_KINDS[kind].name for kind in ("category", "reaction_type")}
     lookups = open_export(spark, source).lookups.where(F.col("kind").isin(*kinds))
     warehouse = Warehouse(spark, output_dir)
-    _store(warehouse, LOOKUPS, screening.screen_values(lookups, LOOKUPS), kinds.values())
+    warehouse.commit(_split(screening.screen_values(lookups, LOOKUPS), LOOKUPS, kinds.values()))
     stored = (
         warehouse.read(table).toDF(*LOOKUP_COLUMNS).withColumn("kind", F.lit(kind))
         for kind, table in kinds.items()
@@ -101,7 +101,8 @@ def load_posts(spark: SparkSession, source: Source, output_dir: str | None = Non
         {"creator_id": export.creators.select("creator_id")},
     )
     warehouse = Warehouse(spark, output_dir)
-    _store(warehouse, EXPORTED_POSTS, screened, platform_tables_from("posts"))
+    with cached(screened):
+        warehouse.commit(_split(screened, EXPORTED_POSTS, platform_tables_from("posts")))
     stored = warehouse.platform().as_export().posts
     return stored.select(
         "post_id",
@@ -133,19 +134,16 @@ def load_delimited(
     rows = with_defaults(read_delimited(spark, input_dir, declared), declared, instant(as_of))
     screened = screening.screen_values(rows, declared, [MISSING_VALUE, TOO_LONG])
     warehouse = Warehouse(spark, output_dir)
-    warehouse.commit(
-        [
-            replace(table, declared.conform(screened.where(F.col("reason").isNull()))),
-            replace(quarantine_of(table), screening.refused(screened)),
-        ]
-    )
+    with cached(screened):
+        loaded = declared.conform(screened.where(F.col("reason").isNull()))
+        refused = screening.refused(screened)
+        warehouse.commit([replace(table, loaded), replace(quarantine_of(table), refused)])
     return warehouse.read(table)
 
 
-def _load_with_parents(export: Export, draft: Warehouse, now: Column, table: Table) -> None:
-    """Load a table whose parents are in the draft already."""
-    rows = _without_repeats(with_defaults(export[table.name], table, now), table)
-    rows = screening.screen_values(rows, table)
+def _load_after_parents(raw: DataFrame, table: Table, draft: Warehouse, as_of: datetime) -> None:
+    rows = screening.screen_keys(raw, table)
+    rows = screening.screen_values(with_defaults(rows, table, instant(as_of)), table)
     if table == LOOKUPS:
         rows = screening.refuse(rows, ~F.col("kind").isin(*LOOKUP_KINDS), f"{NOT_ALLOWED}:kind")
     if table == USERS:
@@ -158,54 +156,35 @@ def _load_with_parents(export: Export, draft: Warehouse, now: Column, table: Tab
     rows = screening.screen_references(rows, parent_ids)
     if table == POST_COMMENTS:
         rows = screening.screen_replies(rows)
-    _store(draft, table, rows, platform_tables_from(table.name))
-
-
-def _without_repeats(rows: DataFrame, table: Table) -> DataFrame:
-    """Collapse the repeats of an event table. For the others, checking the key alone is cheaper."""
-    if table == REACTIONS:
-        return screening.screen_second_reactions(rows)
-    if table.may_repeat:
-        return rows.distinct()
-    repeated = rows.groupBy(*table.key).count().where(F.col("count") > 1).first()
-    if repeated:
-        raise ValueError(f"An export has each key of {table.name} once, but found {repeated}")
-    return rows
-
-
-def _store(warehouse: Warehouse, table: Table, screened: DataFrame, targets: Iterable[str]) -> None:
-    """Commit an export table's screened rows to its platform tables and its quarantine."""
-    screened = screened.select(*table.columns, "reason").persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        sound = screening.passed(screened, table)
-        views = open_export(warehouse.spark, {table.name: sound}).as_platform()
-        loaded = [replace(name, PLATFORM_TABLES[name].conform(views[name])) for name in targets]
-        warehouse.commit([*loaded, replace(quarantine_of(table.name), screening.refused(screened))])
-    finally:
-        screened.unpersist()
-
-
-def _summary(export: Export, draft: Warehouse) -> DataFrame:
-    """Count what was read and what was stored; the difference is the repeats."""
-    parts = {}
-    for name in RULED_TABLES:
-        quarantine = draft.read(quarantine_of(name))
-        orphaned = F.col("reason").startswith(screening.ORPHANED)
-        targets = platform_tables_from(name) if name == LOOKUPS.name else [name]
-        parts |= {
-            f"{name} rows_read": export[name],
-            f"{name} rows_invalid": quarantine.where(~orphaned),
-            f"{name} rows_orphaned": quarantine.where(orphaned),
-            f"{name} rows_loaded": union_all(draft.read(target).select() for target in targets),
-        }
-    stored = ["rows_invalid", "rows_orphaned", "rows_loaded"]
-    label = F.split("part", " ")
-    return (
-        row_counts(parts, "part", "rows")
-        .select(label[0].alias("table_name"), label[1].alias("measure"), "rows")
-        .groupBy("table_name")
-        .pivot("measure", ["rows_read", *stored])
-        .sum("rows")
-        .withColumn("rows_repeated", F.col("rows_read") - sum(map(F.col, stored)))
-        .select("table_name", "rows_read", "rows_repeated", *stored)
+    with cached(rows):
+        tables = _split(rows, table, platform_tables_from(table.name), deduplicated=True)
+        draft.commit([*tables, append(SUMMARY_TABLE, _summary(table, raw, rows))])
+
+
+def _split(
+    screened: DataFrame, table: Table, targets: Iterable[str], deduplicated: bool = False
+) -> list[Change]:
+    """Send an export table's screened rows to its platform tables and its quarantine."""
+    sound = screening.passed(screened, table)
+    views = open_platform(screened.sparkSession, {table.name: sound})
+    loaded = {name: PLATFORM_TABLES[name].conform(views[name]) for name in targets}
+    return [
+        *(replace(name, rows, deduplicated) for name, rows in loaded.items()),
+        replace(quarantine_of(table.name), screening.refused(screened)),
+    ]
+
+
+def _summary(table: Table, raw: DataFrame, screened: DataFrame) -> DataFrame:
+    rows_read = raw.agg(F.count("*")).scalar()
+    orphaned = F.col("reason").startswith(screening.ORPHANED)
+    verdicts = screened.agg(
+        F.count_if(~orphaned).alias("rows_invalid"),
+        F.count_if(orphaned).alias("rows_orphaned"),
+        F.count_if(F.col("reason").isNull()).alias("rows_loaded"),
+    )
+    return verdicts.select(
+        F.lit(table.name).alias("table_name"),
+        rows_read.alias("rows_read"),
+        (rows_read - sum(map(F.col, verdicts.columns))).alias("rows_repeated"),
+        *verdicts.columns,
     )

@@ -1,7 +1,7 @@
 """Checks of primary keys, unique nicknames and references.
 
 The key checks first find the offending values from the key columns alone, and only then go back
-for the rows behind them, and only to the tables that have any.
+for the rows behind them.
 """
 
 from collections.abc import Sequence
@@ -35,11 +35,12 @@ def check_primary_keys(spark: SparkSession, source: Source) -> DataFrame:
         of_table = repeated.where(F.col("table_name") == name)
         rows = splittable_join(keyed[name], of_table, _IDS, "left_semi")
         variants.append(rows.groupBy(*rows.columns).count().select(*key, "count"))
+    two_ids = [name for name, table in RULED_TABLES.items() if table.key_width == 2]
     return (
         union_all(variants)
         .groupBy(*key)
         .agg(F.sum("count").alias("row_count"), F.count("*").alias("variant_count"))
-        .select("table_name", _named_by_key(), "row_count", "variant_count")
+        .select("table_name", _row_key_from_pair(two_ids), "row_count", "variant_count")
     )
 
 
@@ -60,27 +61,34 @@ def check_foreign_keys(spark: SparkSession, source: Source) -> DataFrame:
     """Every reference that points to no row. A flawed parent still counts as a parent."""
     export = open_export(spark, source)
     platform = export.as_platform()
-    references = union_all(
-        export[name].select(
-            F.lit(name).alias("table_name"),
+    references = [
+        (table, column, parent)
+        for table in RULED_TABLES.values()
+        for column, parent in table.references.items()
+    ]
+    parents = sorted({parent for _, _, parent in references})
+
+    def target(parent: str, column: str) -> list[Column]:
+        return [F.lit(parents.index(parent)).alias("parent"), F.col(column).alias("missing_id")]
+
+    pointers = union_all(
+        export[table.name].select(
+            F.lit(table.name).alias("table_name"),
             F.lit(column).alias("rule"),
-            row_key(*table.row_id),
-            F.col(column).alias("missing_id"),
-            F.lit(parent).alias("parent"),
+            *_id_pair(table.row_id),
+            *target(parent, column),
         )
-        for name, table in RULED_TABLES.items()
-        for column, parent in table.references.items()
+        for table, column, parent in references
     ).where(F.col("missing_id").isNotNull())
-    parents = {parent for table in RULED_TABLES.values() for parent in table.references.values()}
-    target = ["parent", "missing_id"]
     existing = union_all(
-        platform[parent].select(F.lit(parent), *PLATFORM_TABLES[parent].key).toDF(*target)
-        for parent in sorted(parents)
+        platform[parent].select(*target(parent, *PLATFORM_TABLES[parent].key)) for parent in parents
     )
-    missing = materialize(references.select(*target).distinct().join(existing, target, "left_anti"))
+    key = existing.columns
+    missing = materialize(pointers.select(*key).distinct().join(existing, key, "left_anti"))
+    two_ids = [name for name, table in RULED_TABLES.items() if len(table.row_id) == 2]
     return (
-        splittable_join(references, missing, target)
-        .select("table_name", "rule", "row_key", "missing_id")
+        splittable_join(pointers, missing, key)
+        .select("table_name", "rule", _row_key_from_pair(two_ids), "missing_id")
         .distinct()
     )
 
@@ -90,7 +98,6 @@ def _id_pair(key: Sequence[str]) -> list[Column]:
     return [F.col(key[0]).alias(_IDS[0]), F.col(key[-1]).alias(_IDS[1])]
 
 
-def _named_by_key() -> Column:
-    two_ids = [name for name, table in RULED_TABLES.items() if table.key_width == 2]
-    named = F.when(F.col("table_name").isin(two_ids), row_key(*_IDS)).otherwise(row_key(_IDS[0]))
-    return named.alias("row_key")
+def _row_key_from_pair(tables_with_two_ids: list[str]) -> Column:
+    has_two = F.col("table_name").isin(tables_with_two_ids)
+    return F.when(has_two, row_key(*_IDS)).otherwise(row_key(_IDS[0])).alias("row_key")

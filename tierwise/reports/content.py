@@ -13,8 +13,8 @@ from tierwise.functions.text import matches, text_key
 from tierwise.operators.audience import categorised_creators, named_creators
 from tierwise.operators.engagement import post_engagement, with_engagement
 from tierwise.operators.joins import splittable_join
+from tierwise.operators.ranking import best_with_ties
 from tierwise.sources.catalog import Source, open_platform
-from tierwise.sources.scratch import materialize
 
 # Estimated gigabytes per minute of video, by resolution.
 GB_PER_MINUTE = {"4K": Decimal("0.5"), "1080p": Decimal("0.1")}
@@ -22,28 +22,19 @@ GB_PER_MINUTE_OTHERWISE = Decimal("0.05")
 
 
 def top_post_by_category(spark: SparkSession, source: Source) -> DataFrame:
-    """The most viral post of each category, and every post that ties with it.
-
-    The winners are found by a join with each category's best score. A rank over the category would
-    sort all its ties in one task, and most posts of a quiet category tie at 0.
-    """
+    """The most viral post of each category, and every post that ties with it, even at 0."""
     platform = open_platform(spark, source)
-    creators = categorised_creators(platform)
     posts = with_engagement(platform.posts, platform.shared(post_engagement), "post_id")
-    scored = materialize(
-        splittable_join(posts, creators, "creator_id").select(
-            "post_id", "category_id", virality("reactions", "comments").alias("score")
-        )
-    )
-    best = scored.groupBy("category_id").agg(F.max("score").alias("score"))
-    winners = splittable_join(scored, best, ["category_id", "score"]).join(
-        platform.posts, "post_id"
-    )
-    return (
-        splittable_join(winners, creators, "creator_id")
-        .select("post_id", "category", "title", F.col("nickname").alias("creator"), "score")
-        .orderBy("category", "post_id")
+    scored = splittable_join(posts, categorised_creators(platform), "creator_id").select(
+        "post_id",
+        "category",
+        "title",
+        F.col("nickname").alias("creator"),
+        virality("reactions", "comments").alias("score"),
+        "category_id",
     )
+    winners = best_with_ties(scored, ["category_id"], "score", "post_id")
+    return winners.drop("category_id").orderBy("category", "post_id")
 
 
 def video_footprint(spark: SparkSession, source: Source, category: str = "Gaming") -> DataFrame:

@@ -7,7 +7,7 @@ invoice rows counted once.
 from datetime import datetime
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tierwise.functions.dates import DEFAULT_AS_OF, instant, month_of, one_month_before
@@ -41,7 +41,7 @@ from tierwise.operators.billing import (
 from tierwise.sources.catalog import Source, open_platform
 from tierwise.sources.schemas import ACTIVE
 
-_CUBE_KEY = ("rolled_up", "category_id", "country", "month")
+_CUBE_DIMENSIONS = ("category_id", "country", "month")
 
 
 def creator_earnings(
@@ -135,23 +135,34 @@ def revenue_cube(spark: SparkSession, source: Source) -> DataFrame:
     )
     creators = platform.creators.join(platform.categories, "category_id", "left_semi")
     countries = platform.users.select("user_id", text_key("country").alias("country"))
-    spend = payer_category_billing(platform, monthly, creators, "month").join(countries, "user_id")
-
-    # With one row per payer and cell, payers can be counted; and as a payer has one country,
-    # those counts add up over countries. Only the small result is expanded for that dimension.
-    summed_over = F.explode(F.lit([0, 1, 4, 5]))
-    per_payer = roll_up(
-        _blank_summed(spend.withColumn("rolled_up", summed_over), category_id=4, month=1),
-        "user_id",
-        *_CUBE_KEY,
+    spend = payer_category_billing(platform, monthly, creators, "month")
+
+    # A payer has one country and at most one row per category and month. Marking the first row of
+    # each payer in each subtotal turns the distinct counts into sums, so that only the small
+    # aggregate is expanded eightfold.
+    firsts = {
+        "first_in_category": _is_first(["user_id", "category_id"], ["month"]),
+        "first_overall": _is_first(["user_id"], ["month", "category_id"]),
+        "first_in_month": _is_first(["user_id", "month"], ["category_id"]),
+    }
+    cells = (
+        spend.repartition("user_id")
+        .join(countries, "user_id")
+        .withColumns(firsts)
+        .groupBy(*_CUBE_DIMENSIONS)
+        .agg(F.count("*").alias("payers"), *(F.count_if(n).alias(n) for n in firsts), *billing_sums())
+    )
+    all_categories, all_months = F.grouping("category_id") == 1, F.grouping("month") == 1
+    payers = (
+        F.when(all_categories & all_months, F.sum("first_overall"))
+        .when(all_categories, F.sum("first_in_month"))
+        .when(all_months, F.sum("first_in_category"))
+        .otherwise(F.sum("payers"))
     )
-    per_country = per_payer.groupBy(*_CUBE_KEY).agg(F.count("*").alias("payers"), *billing_sums())
-    both_ways = F.explode(F.array("rolled_up", F.col("rolled_up") + 2))
     return (
-        _blank_summed(per_country.withColumn("rolled_up", both_ways), country=2)
-        .groupBy(*_CUBE_KEY)
-        .agg(F.sum("payers").alias("payers"), *billing_sums())
-        .select(*_CUBE_KEY, "invoice_count", "payers", "billed", "tax")
+        cells.cube(*_CUBE_DIMENSIONS)
+        .agg(F.grouping_id().cast("int").alias("rolled_up"), payers.alias("payers"), *billing_sums())
+        .select("rolled_up", *_CUBE_DIMENSIONS, "invoice_count", "payers", "billed", "tax")
     )
 
 
@@ -181,11 +192,5 @@ def compute_tax(spark: SparkSession, source: Source, rate: Decimal = TAX_RATE) -
     )
 
 
-def _blank_summed(cells: DataFrame, **bits: int) -> DataFrame:
-    """Set each named dimension to null where its bit is set in ``rolled_up``."""
-    return cells.withColumns(
-        {
-            dimension: F.when(F.col("rolled_up").bitwiseAND(bit) == 0, F.col(dimension))
-            for dimension, bit in bits.items()
-        }
-    )
+def _is_first(within: list[str], order: list[str]) -> Column:
+    return F.row_number().over(Window.partitionBy(*within).orderBy(*order)) == 1

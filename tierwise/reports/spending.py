@@ -17,7 +17,7 @@ from tierwise.operators.billing import (
 )
 from tierwise.operators.cooccurrence import pairs_within
 from tierwise.operators.engagement import interactions
-from tierwise.operators.joins import splittable_join
+from tierwise.operators.joins import matching, splittable_join
 from tierwise.operators.ranking import top_per_group
 from tierwise.sources.catalog import Source, open_platform
 
@@ -138,27 +138,29 @@ def subscription_attribution(
 ) -> DataFrame:
     """Credit each subscription and its billing to the creator's post that the fan last touched.
 
-    Interactions count from ``lookback_days`` before the start date until that day begins. Only a
-    fan's last one of each day can win, and it is matched within periods as long as the lookback,
+    Interactions count from ``lookback_days`` before the start date until that day begins. They are
+    matched within periods as long as the lookback, and only a fan's last one of each day can win,
     so a subscription meets at most twice ``lookback_days`` rows however active the fan is.
     """
     platform = open_platform(spark, source)
-    fan = ["user_id", "creator_id"]
+    key = ["user_id", "creator_id", "period"]
+    start_day = F.unix_date("start_date")
+    start_period = F.floor(start_day / lookback_days)
+    starts = with_creator(platform, platform.subscriptions).withColumn(
+        "period", F.explode(F.array(start_period - 1, start_period))
+    )
     touches = (
         interactions(platform)
         .join(platform.posts.select("post_id", "creator_id"), "post_id")
-        .select(*fan, "post_id", "interacted_at", F.unix_date(day_of("interacted_at")).alias("day"))
+        .withColumn("day", F.unix_date(day_of("interacted_at")))
+        .withColumn("period", F.floor(F.col("day") / lookback_days))
+    )
+    last_of_day = top_per_group(
+        matching(touches, starts, key), [*key, "day"], [F.desc("interacted_at"), "post_id"], 1
     )
-    last_of_day = top_per_group(touches, [*fan, "day"], [F.desc("interacted_at"), "post_id"], 1)
-    touch_period = F.floor(F.col("day") / lookback_days)
-    offers = last_of_day.withColumn("period", F.explode(F.array(touch_period, touch_period + 1)))
-
-    subscriptions = with_creator(platform, platform.subscriptions)
-    start_day = F.unix_date("start_date")
-    starts = subscriptions.withColumn("period", F.floor(start_day / lookback_days))
     in_lookback = (start_day - F.col("day")).between(1, lookback_days)
     return (
-        splittable_join(starts, offers, [*fan, "period"], "left")
+        splittable_join(starts, last_of_day, key, "left")
         .groupBy("subscription_id")
         .agg(
             F.first("creator_id").alias("creator_id"),

@@ -88,15 +88,15 @@ def silent_subscribers(spark: SparkSession, source: Source) -> DataFrame:
 def full_reaction_coverage(spark: SparkSession, source: Source) -> DataFrame:
     """Users who have used every reaction type, with their number of reactions."""
     platform = open_platform(spark, source)
-    types = platform.reaction_types.agg(F.collect_list("reaction_type_id")).scalar()
+    types = platform.reaction_types.select("reaction_type_id", F.lit(True).alias("is_known"))
     collectors = (
         counted_reactions(platform)
         .groupBy("user_id", "reaction_type_id")
         .count()
-        .withColumn("is_known", F.array_contains(types, F.col("reaction_type_id")))
+        .join(types, "reaction_type_id", "left")
         .groupBy("user_id")
-        .agg(F.sum("count").alias("reaction_count"), F.count_if("is_known").alias("types_used"))
-        .where(F.col("types_used") == F.size(types))
+        .agg(F.sum("count").alias("reaction_count"), F.count("is_known").alias("types_used"))
+        .where(F.col("types_used") == types.count())
     )
     return (
         with_nickname(platform, collectors)

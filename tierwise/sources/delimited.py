@@ -5,6 +5,8 @@ and line breaks within a value are escaped with a backslash. Unlike quoted CSV t
 string from null, keeps every character, and lets Spark split a large file between tasks.
 """
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -73,11 +75,7 @@ def _from_text(text: Column, field: Field) -> Column:
 
 
 def _unescaped(text: Column) -> Column:
-    """Splitting at escaped backslashes first keeps them from starting another escape."""
-
-    def restore(part: Column) -> Column:
-        for character, escape in _ESCAPES.items():
-            part = F.replace(part, F.lit(escape), F.lit(character))
-        return part
-
-    return F.array_join(F.transform(F.split(text, r"\\\\"), restore), "\\")
+    """An escape counts only after an even number of backslashes, which stand for themselves."""
+    for character, escape in _ESCAPES.items():
+        text = F.regexp_replace(text, rf"(?<!\\)((?:\\\\)*+){re.escape(escape)}", f"$1{character}")
+    return F.replace(text, F.lit("\\\\"), F.lit("\\"))

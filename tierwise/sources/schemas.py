@@ -42,13 +42,13 @@ class Field:
 class Table:
     """A table whose first ``key_width`` columns are its primary key.
 
-    An export may deliver the rows of an event table more than once; ``may_repeat`` marks those.
+    Of different rows with one key the first counts: by ``first_by``, or else by all columns.
     """
 
     name: str
     fields: tuple[Field, ...]
     key_width: int = 1
-    may_repeat: bool = False
+    first_by: tuple[str, ...] = ()
 
     @property
     def columns(self) -> list[str]:
@@ -93,8 +93,8 @@ def _struct_type(fields: tuple[Field, ...]) -> T.StructType:
     return T.StructType([T.StructField(field.name, field.type) for field in fields])
 
 
-def _table(name: str, *fields: Field, key_width: int = 1, may_repeat: bool = False) -> Table:
-    return Table(name, fields, key_width, may_repeat)
+def _table(name: str, *fields: Field, **keying) -> Table:
+    return Table(name, fields, **keying)
 
 
 def _id(name: str, references: str | None = None, optional: bool = False) -> Field:
@@ -198,7 +198,6 @@ EXPORTED_INVOICES = _table(
     _money("subtotal"),
     _money("tax"),
     _money("total"),
-    may_repeat=True,
 )
 # A stored total has one more digit than a price, so that every valid price can be invoiced.
 INVOICES = _table(
@@ -237,9 +236,7 @@ DETAILS = (
     ),
 )
 EXPORTED_POSTS = _table("posts", *POSTS.fields, *(detail.struct for detail in DETAILS))
-POST_TAGS = _table(
-    "post_tags", _id("post_id", "posts"), _id("tag_id", "tags"), key_width=2, may_repeat=True
-)
+POST_TAGS = _table("post_tags", _id("post_id", "posts"), _id("tag_id", "tags"), key_width=2)
 POST_COMMENTS = _table(
     "post_comments",
     _id("comment_id"),
@@ -248,7 +245,6 @@ POST_COMMENTS = _table(
     _id("parent_comment_id", "post_comments", optional=True),
     _text("body", 255),
     Field("commented_at", T.TimestampNTZType()),
-    may_repeat=True,
 )
 REACTIONS = _table(
     "reactions",
@@ -257,7 +253,7 @@ REACTIONS = _table(
     _id("reaction_type_id", "reaction_types"),
     Field("reacted_at", T.TimestampNTZType()),
     key_width=2,
-    may_repeat=True,
+    first_by=("reacted_at", "reaction_type_id"),
 )
 REQUESTS = _table(
     "requests",
@@ -273,7 +269,6 @@ REQUESTS = _table(
     _struct("signup", *USERS.fields[1:]),
     _struct("post", *EXPORTED_POSTS.fields[2:]),
     _text("tag_list", optional=True),
-    may_repeat=True,
 )
 
 # The export tables that carry declared rules.

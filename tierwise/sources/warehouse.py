@@ -160,10 +160,6 @@ class Warehouse:
             rows = rows.join(newest, listing.key, "left").where(is_current).select(*rows.columns)
         return rows.drop(WRITE_ID, REMOVED)
 
-    def read_like(self, table: str, template: DataFrame) -> DataFrame:
-        """A table's rows in the columns of ``template``; none if it was never written."""
-        return self.read(table).select(*template.columns) if table in self else template.limit(0)
-
     def platform(self) -> Platform:
         """The platform tables held here."""
         deduplicated = [name for name, listing in self._listings.items() if listing.deduplicated]

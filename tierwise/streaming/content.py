@@ -7,11 +7,12 @@ from tierwise.functions.dates import day_of
 from tierwise.functions.scores import virality
 from tierwise.operators.engagement import interaction_counts
 from tierwise.operators.joins import splittable_join
+from tierwise.operators.merging import merge_into
 from tierwise.operators.ranking import top_per_group
 from tierwise.operators.tagging import tag_names
 from tierwise.sources.catalog import Source, open_platform
 from tierwise.sources.warehouse import Change, Warehouse, upsert
-from tierwise.streaming.runner import Feed, accumulate, catch_up
+from tierwise.streaming.runner import Feed, catch_up
 
 POST_SCORES_TABLE = "post_scores"
 TAG_WINDOWS_TABLE = "tag_windows"
@@ -72,7 +73,7 @@ def track_trending_tags(
             .join(tag_names(platform), "tag_id")
             .withColumn("window_start", F.explode(mondays))
         )
-        return [accumulate(warehouse, TAG_WINDOWS_TABLE, add_up(counts), key, add_up)]
+        return [merge_into(warehouse, TAG_WINDOWS_TABLE, add_up(counts), key, add_up)]
 
     week = F.trunc(day_of("published_at"), "week").alias("week")
     posts = feed.read(spark, "posts").select("post_id", week)

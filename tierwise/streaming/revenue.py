@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from tierwise.functions.dates import day_of
 from tierwise.operators.billing import billing_by, roll_up, route_to_creators, subscription_routes
 from tierwise.operators.joins import matching
+from tierwise.operators.merging import merge_into
 from tierwise.sources.catalog import Source, open_platform
 from tierwise.sources.scratch import materialize
 from tierwise.sources.warehouse import Change, Warehouse, append
-from tierwise.streaming.runner import Feed, accumulate, catch_up
+from tierwise.streaming.runner import Feed, catch_up
 
 DAILY_REVENUE_TABLE = "daily_revenue"
 STRAY_INVOICES_TABLE = "daily_revenue_strays"
@@ -28,14 +29,19 @@ def track_creator_revenue(
     routes = materialize(subscription_routes(open_platform(spark, source)))
 
     def changes_for(invoices: DataFrame) -> list[Change]:
-        routed = route_to_creators(invoices, matching(routes, invoices, "subscription_id"))
+        own_routes = matching(routes, invoices, "subscription_id")
+        routed = materialize(route_to_creators(invoices, own_routes))
         payable = routed.where(F.col("reason").isNull())
         added = billing_by(payable, "creator_id", day_of("issued_at").alias("issue_date"))
         return [
-            accumulate(warehouse, DAILY_REVENUE_TABLE, added, _KEY, lambda b: roll_up(b, *_KEY)),
+            merge_into(warehouse, DAILY_REVENUE_TABLE, added, _KEY, _daily_totals),
             append(STRAY_INVOICES_TABLE, routed.dropna(subset="reason").drop("creator_id")),
         ]
 
     invoices = feed.read(spark, "invoices").dropDuplicates(["invoice_id"])
     catch_up(invoices, warehouse, DAILY_REVENUE_TABLE, changes_for)
     return warehouse.read(DAILY_REVENUE_TABLE)
+
+
+def _daily_totals(billing: DataFrame) -> DataFrame:
+    return roll_up(billing, *_KEY)

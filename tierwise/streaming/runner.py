@@ -1,16 +1,15 @@
 """Reading a feed of files as a stream, and committing each micro-batch exactly once."""
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tierwise.operators.joins import matching
 from tierwise.sources.layouts import export_path
 from tierwise.sources.schemas import EXPORT_TABLES
 from tierwise.sources.scratch import materialize
-from tierwise.sources.warehouse import Change, Warehouse, upsert
+from tierwise.sources.warehouse import Change, Warehouse
 
 # Without a watermark, state grows with the history; RocksDB keeps it on disk rather than the heap.
 STATE_SETTINGS = {
@@ -76,20 +75,6 @@ def catch_up(
         warehouse.commit(changes_for(materialize(spark.createDataFrame([], stream.schema))))
 
 
-def accumulate(
-    warehouse: Warehouse,
-    table: str,
-    added: DataFrame,
-    key: Sequence[str],
-    add_up: Callable[[DataFrame], DataFrame],
-) -> Change:
-    """Add a batch's totals to the stored totals of the same keys, leaving all others unwritten."""
-    if table in warehouse:
-        added = materialize(added)
-        added = add_up(added.unionByName(matching(warehouse.read(table), added, key)))
-    return upsert(table, added, key)
-
-
 @contextmanager
 def _unless_set(spark: SparkSession, defaults: dict[str, str]) -> Iterator[None]:
     """Apply settings that the session leaves open. A stream copies them when it starts."""
