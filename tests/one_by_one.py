@@ -5,7 +5,7 @@ import re
 from datetime import date
 from decimal import ROUND_HALF_UP, Decimal
 
-from tierwise.sources.schemas import PLATFORM_TABLES
+from tierwise.sources.schemas import LOOKUP_COLUMNS, PLATFORM_TABLES, TAGS
 
 ACCOUNT_LENGTHS = {"email": 320, "password_hash": 60, "nickname": 50, "country": 50}
 DETAIL_LENGTHS = {
@@ -50,7 +50,7 @@ class OneByOne:
     def __init__(self, export: dict[str, list[dict]]):
         self.tables = {name: [dict(row) for row in rows] for name, rows in export.items()}
         self.tables["tags"] = [
-            {"tag_id": row["lookup_id"], "tag_name": row["lookup_name"], "note": row["lookup_detail"]}
+            dict(zip(TAGS.columns, map(row.get, LOOKUP_COLUMNS)))
             for row in export["lookups"]
             if row["kind"] == "tag"
         ]
@@ -160,7 +160,8 @@ class OneByOne:
         stored = post | {"title": post["title"][:60], "content_type": content_type.upper()}
         post_id = self.insert("posts", "post_id", stored)["post_id"]
         self.tables[table].append(detail | {"post_id": post_id})
-        names = (part.strip(" ")[:30].rstrip(" ") for part in (request["tag_list"] or "").split(","))
+        parts = (request["tag_list"] or "").split(",")
+        names = (part.strip(" ")[:30].rstrip(" ") for part in parts)
         for tag_id in {self.tag_id(name) for name in names if name}:
             self.tables["post_tags"].append({"post_id": post_id, "tag_id": tag_id})
 

@@ -34,7 +34,6 @@ def test_options_are_converted_to_the_types_of_their_parameters():
 def test_a_job_runs_on_the_given_clock_and_saves_its_result(spark, export, tmp_path, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda app_name: spark)
     folder, result_dir = export(users=[build.user(1)]), str(tmp_path / "result")
-    cli.main(
-        ["guard_signup_age", "--source", folder, "--as-of", "2000-01-01", "--result-dir", result_dir]
-    )
+    options = ["--source", folder, "--as-of", "2000-01-01", "--result-dir", result_dir]
+    cli.main(["guard_signup_age", *options])
     assert rows_of(spark.read.parquet(result_dir), "user_id", "reason") == [(1, "under_age")]

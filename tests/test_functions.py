@@ -35,7 +35,13 @@ def test_tax_of_nothing_is_nothing_and_of_the_highest_price_fits(value):
 
 @pytest.mark.parametrize(
     ("billed", "expected"),
-    [("499.99", "Plata"), ("500", "Oro"), ("1000", "Oro"), ("1000.01", "Diamante"), (None, "Plata")],
+    [
+        ("499.99", "Plata"),
+        ("500", "Oro"),
+        ("1000", "Oro"),
+        ("1000.01", "Diamante"),
+        (None, "Plata"),
+    ],
 )
 def test_income_classes(value, billed, expected):
     assert value(money.income_class(amount(billed))) == expected

@@ -53,7 +53,8 @@ def test_cancellation_risk_separates_and_ignores_later_outcomes(spark, output_di
 
     status = F.expr("if(start_date >= '2025-10-01', 'Cancelada', status)")
     tables = altered(spark, folder, subscriptions=lambda rows: rows.withColumn("status", status))
-    assert [row[2] for row in rows_of(cancellations.predict_cancellations(spark, tables))] == [*risks]
+    blind = rows_of(cancellations.predict_cancellations(spark, tables))
+    assert [row[2] for row in blind] == list(risks)
 
 
 def test_every_odd_subscription_gets_a_risk_even_without_history(spark, odd_export):

@@ -138,12 +138,11 @@ def test_replaying_prices_in_runs_equals_replaying_them_one_by_one(spark, run_le
 @pytest.mark.parametrize("max_sorted_rows", [1000, 10])
 def test_sessions_are_the_same_from_sorted_rows_and_from_slots(spark, max_sorted_rows):
     rng = random.Random(9)
-    events = sorted(
-        (rng.randrange(3), NOW + timedelta(minutes=10 * rng.randrange(200)), rng.randrange(4), n % 3)
-        for n in range(300)
-    )
+    times = [NOW + timedelta(minutes=10 * step) for step in range(200)]
+    events = [(rng.randrange(3), rng.choice(times), rng.randrange(4), n % 3) for n in range(300)]
+    events += events[:100]
     visits = []
-    for event in events:
+    for event in sorted(set(events)):
         previous = visits[-1][-1] if visits else None
         if not previous or previous[0] != event[0] or event[1] - previous[1] > SESSION_GAP:
             visits.append([])

@@ -29,7 +29,9 @@ AS_IF_LARGE = {
 
 @pytest.fixture
 def plan_of(configure, capsys):
-    configure({"spark.sql.maxPlanStringLength": "9999999", "spark.sql.maxMetadataStringLength": "999"})
+    configure(
+        {"spark.sql.maxPlanStringLength": "9999999", "spark.sql.maxMetadataStringLength": "999"}
+    )
 
     def explain(frame) -> str:
         frame.explain()
@@ -78,7 +80,11 @@ def test_bulky_columns_are_not_read(spark, plan_of, name):
 
 @pytest.mark.parametrize(
     ("name", "table"),
-    [("dashboard_kpis", "tiers"), ("dashboard_top_fans", "tiers"), ("dashboard_best_post", "posts")],
+    [
+        ("dashboard_kpis", "tiers"),
+        ("dashboard_top_fans", "tiers"),
+        ("dashboard_best_post", "posts"),
+    ],
 )
 def test_a_choice_of_creators_reaches_the_scan_of_their_rows(spark, plan_of, name, table):
     plan = plan_of(JOBS[name](spark, sample_export("sf0.001"), creator_ids=[1, 2]))

@@ -3,15 +3,17 @@
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
 from tests import building as build
 from tests.comparing import frame_of, rows_of
 from tests.stopping import stop_while_writing
+from tierwise.plans.maintenance import compact_tables
 from tierwise.sources import warehouse as warehouse_module
 from tierwise.sources.catalog import scan_table
-from tierwise.sources.scratch import fresh_folder, materialize
+from tierwise.sources.scratch import fresh_folder, materialize, scratch_scope
 from tierwise.sources.warehouse import Warehouse, append, replace, replace_partitions, upsert
 
 
@@ -78,6 +80,14 @@ def test_only_the_partitions_that_occur_are_replaced(spark, warehouse):
     assert rows_of(warehouse.read("a")) == [(january, 1), (february, 4)]
 
 
+def test_compacting_keeps_the_rows_and_the_partitions(spark, warehouse, output_dir, rows):
+    for row in ((1, "x"), (2, "y")):
+        warehouse.commit([append("a", rows(row)), replace_partitions("b", rows(row), "id")])
+    assert rows_of(compact_tables(spark, output_dir, ("a", "b"))) == [("a", 2), ("b", 2)]
+    assert len(scan_table(spark, output_dir, "a").inputFiles()) == 1
+    assert all("/id=" in file for file in scan_table(spark, output_dir, "b").inputFiles())
+
+
 def test_a_warehouse_extends_an_export_without_copying_it(spark, export, output_dir):
     folder = export(users=[build.user(1), build.user(2)], posts=[build.post(7, 1)])
     changed = scan_table(spark, export(users=[build.user(2, nickname="new"), build.user(3)]))
@@ -109,6 +119,14 @@ def test_intermediate_tables_go_to_the_checkpoint_folder(spark, rows):
     assert spark.conf.get("spark.checkpoint.dir") in file
 
 
+def test_a_scope_removes_only_the_intermediate_tables_written_inside_it(rows):
+    outside = materialize(rows((1, "x")))
+    with scratch_scope():
+        (inside,) = materialize(rows((2, "y"))).inputFiles()
+    assert not Path(urlparse(inside).path).exists()
+    assert rows_of(outside) == [(1, "x")]
+
+
 def test_a_cluster_without_a_checkpoint_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

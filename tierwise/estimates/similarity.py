@@ -24,7 +24,7 @@ _MARGIN = 0.05
 def approx_similar_creators(
     spark: SparkSession, source: Source, threshold: float = 0.5, min_audience: int = 5
 ) -> DataFrame:
-    """Pairs of creators whose audiences have a Jaccard similarity of about ``threshold`` or more."""
+    """Pairs of creators whose audiences reach a Jaccard similarity of about ``threshold``."""
     fans = materialize(audiences(open_platform(spark, source)).drop("since"))
     members = with_group_totals(fans, ["user_id"], F.count("*").alias("follows"))
     candidates = materialize(_candidate_pairs(materialize(members), threshold, min_audience))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tierwise.functions.text import text_key
 from tierwise.operators.components import connected_components
-from tierwise.operators.joins import splittable_join
+from tierwise.operators.joins import splittable_join, with_sharers
 from tierwise.sources.catalog import Source, open_platform
 
 
@@ -39,9 +39,4 @@ def linked_accounts(spark: SparkSession, source: Source) -> DataFrame:
 def _to_first_holder(holdings: DataFrame) -> DataFrame:
     """Link each user to the lowest user with the same other columns: a star, not all pairs."""
     value = [name for name in holdings.columns if name != "user_id"]
-    shared = (
-        holdings.groupBy(*value)
-        .agg(F.min("user_id").alias("b"), F.max("user_id").alias("last_holder"))
-        .where(F.col("b") != F.col("last_holder"))
-    )
-    return splittable_join(holdings, shared, value).select(F.col("user_id").alias("a"), "b")
+    return with_sharers(holdings, value, "user_id").select("user_id", "first_holder").toDF("a", "b")

@@ -10,6 +10,7 @@ from tierwise.models import cancellations, forecasts, recommendations, segments,
 from tierwise.plans import (
     deliveries,
     loading,
+    maintenance,
     preparation,
     renewals,
     reporting,
@@ -45,6 +46,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         renewals.renew_subscriptions,
         deliveries.merge_reaction_delivery,
         deliveries.post_invoice_delivery,
+        maintenance.compact_tables,
         reporting.report_suite,
         reporting.creator_dashboard,
         revenue.creator_earnings,
@@ -52,6 +54,8 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         revenue.revenue_by_country,
         revenue.revenue_cube,
         revenue.classify_income,
+        revenue.revenue_movements,
+        revenue.legacy_price_gap,
         revenue.compute_tax,
         spending.cross_category_spenders,
         spending.category_pair_spenders,
@@ -94,6 +98,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         audits.billing_cycle_audit,
         audits.duplicate_active_subscriptions,
         audits.renewals_without_card,
+        audits.shared_payout_accounts,
         audits.paywall_audit,
         revenue_streams.track_creator_revenue,
         request_streams.track_subscription_requests,

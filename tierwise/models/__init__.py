@@ -1,6 +1,6 @@
 """Models that learn from the platform's past.
 
-Those that predict are fitted on what happened before a cut-off date and judged on what came after.
+Those that predict are fitted on what happened before a cut-off date and tested on what came after.
 They store their predictions, and a one-row ``<table>_quality`` report, in the warehouse in
 ``output_dir``.
 """

@@ -1,20 +1,21 @@
-"""Forecasting each creator's billing one month ahead.
+"""Forecasting each creator's billing one month ahead, as renewals plus new business.
 
-Most creators have too short a history for a model of their own, so one regression is fitted to all
-creators and months together: a month's billing against the three before it and the mean so far.
+Most creators have too short a history for a model of their own. How much a billed subscription
+brings in the month after is therefore learned across the platform, by its age and price band. New
+business is each creator's own recent monthly mean.
 """
 
 from datetime import date
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tierwise.functions.dates import month_boundaries
-from tierwise.functions.money import money_or_zero, sum_money
+from tierwise.functions.money import TAX_RATE, money_or_zero, sum_money
 from tierwise.models.results import store_with_quality
-from tierwise.operators.billing import creator_billing, distinct_invoices
+from tierwise.operators.audience import with_creator
+from tierwise.operators.billing import billing_by, creator_billing, distinct_invoices
+from tierwise.operators.joins import with_group_totals
 from tierwise.sources.catalog import Source, open_platform
 from tierwise.sources.layouts import Platform
 from tierwise.sources.scratch import materialize
@@ -22,11 +23,13 @@ from tierwise.sources.scratch import materialize
 FORECAST_TABLE = "revenue_forecast"
 DEFAULT_MONTH = date(2026, 2, 1)
 
-_LAGS = (1, 2, 3)
-_PREDICTORS = [*(f"lag_{lag}" for lag in _LAGS), "mean_so_far"]
+# Subscriptions of this age in months and older are taken to renew alike.
+SETTLED_AGE = 3
 
-# With fewer billed months than this in the whole history, the forecast is the mean so far.
-_MIN_EXAMPLES = 10 * len(_PREDICTORS)
+# New business is averaged over this many months.
+RECENT_MONTHS = 6
+
+_SORT_OF_SUBSCRIPTION = ["age", "price_band"]
 
 
 def forecast_creator_revenue(
@@ -37,88 +40,78 @@ def forecast_creator_revenue(
 ) -> DataFrame:
     """Each creator's ``forecast`` for ``month``, next to its ``actual`` and ``previous`` billing.
 
-    Only invoices issued and subscriptions started before that month inform the forecast. The
-    quality report has its absolute error next to that of repeating the previous month.
+    Only invoices issued and subscriptions started before that month inform the forecast; statuses
+    and end dates, which are set later, do not. The quality report has its absolute error next to
+    that of repeating the previous month.
     """
     platform = open_platform(spark, source)
     month = month.replace(day=1)
-    begun = platform.subscriptions.where(F.col("start_date") < month)
-    history = _monthly_billing(platform, month, _issued_before(month, 0), begun)
-    panel = materialize(_with_predictors(history))
-    forecast = _fit_forecast(panel.where(F.col("offset") < 0))
-    forecasts = panel.where(F.col("offset") == 0).select("creator_id", forecast.alias("forecast"))
-
-    both_months = _issued_before(month, 1) & ~_issued_before(month, -1)
-    outcomes = (
-        _monthly_billing(platform, month, both_months, platform.subscriptions)
-        .groupBy("creator_id")
-        .agg(
-            sum_money(F.when(F.col("offset") == -1, F.col("billed"))).alias("previous"),
-            sum_money(F.when(F.col("offset") == 0, F.col("billed"))).alias("actual"),
-        )
-    )
     result = (
-        platform.creators.join(outcomes, "creator_id", "left")
-        .join(forecasts, "creator_id", "left")
+        platform.creators.join(_outcomes(platform, month), "creator_id", "left")
+        .join(_forecasts(platform, materialize(_history(platform, month))), "creator_id", "left")
         .select(
             "creator_id",
             money_or_zero("previous"),
             money_or_zero("actual"),
-            F.greatest("forecast", F.lit(0.0)).alias("forecast"),
+            F.greatest(F.col("forecast").cast("double"), F.lit(0.0)).alias("forecast"),
         )
     )
     return store_with_quality(result, _quality, FORECAST_TABLE, output_dir)
 
 
-def _issued_before(month: date, offset: int) -> Column:
-    start = F.add_months(F.lit(month), offset).cast("timestamp_ntz")
-    return F.col("issued_at") < start
+def _history(platform: Platform, month: date) -> DataFrame:
+    """Sums of all earlier billing, per tier and sort of subscription.
 
-
-def _monthly_billing(
-    platform: Platform, month: date, issued: Column, subscriptions: DataFrame
-) -> DataFrame:
-    """Billing per creator and ``offset`` in months from ``month``."""
-    offset = month_boundaries(F.lit(month), "issued_at")
-    invoices = distinct_invoices(platform, issued)
-    return creator_billing(platform, invoices, subscriptions, offset=offset)
-
-
-def _with_predictors(history: DataFrame) -> DataFrame:
-    """One row per creator and month after their first, gaps included, up to the forecast month."""
-    by_offset = F.map_from_entries(F.collect_list(F.struct("offset", "billed")))
-    amount = F.coalesce(F.try_element_at("by_offset", "offset").cast("double"), F.lit(0.0))
-    amounts = (
-        history.groupBy("creator_id")
-        .agg(F.min("offset").alias("first"), by_offset.alias("by_offset"))
-        .withColumn("offset", F.explode(F.sequence("first", F.lit(0))))
-        .select("creator_id", "offset", amount.alias("amount"))
+    ``at_stake`` has the agreed prices of billed months whose next month is known, and ``renewed``
+    the billing of those next months. ``current`` has the prices billed in the last month, and
+    ``gained`` the recent billing that followed an unbilled month.
+    """
+    invoices = distinct_invoices(platform, _issued_before(month, 0))
+    begun = platform.subscriptions.where(F.col("start_date") < month)
+    offset, price = F.col("offset"), F.greatest("agreed_price", F.lit(0))
+    in_time = Window.partitionBy("subscription_id").orderBy("offset")
+    followed = F.lead("offset").over(in_time) == offset + 1
+    age = month_boundaries("start_date", F.lit(month)) + offset
+    months = (
+        billing_by(invoices, "subscription_id", _offset_from(month).alias("offset"))
+        .join(begun, "subscription_id")
+        .withColumns(
+            {
+                "billed_next": F.when(followed, F.lead("billed").over(in_time)),
+                "continued": F.lag("offset").over(in_time).eqNullSafe(offset - 1),
+                "age": F.least(age, F.lit(SETTLED_AGE)),
+                "price_band": F.floor(F.log2(price + 1)),
+            }
+        )
+    )
+    is_gain = ~F.col("continued") & (offset >= -RECENT_MONTHS)
+    return months.groupBy("tier_id", *_SORT_OF_SUBSCRIPTION).agg(
+        _sum_if(offset < -1, price).alias("at_stake"),
+        _sum_if(offset < -1, F.coalesce("billed_next", F.lit(0))).alias("renewed"),
+        _sum_if(offset == -1, price).alias("current"),
+        _sum_if(is_gain, F.col("billed")).alias("gained"),
     )
-    in_time = Window.partitionBy("creator_id").orderBy("offset")
-    predictors = [F.lag("amount", lag, 0.0).over(in_time) for lag in _LAGS]
-    predictors.append(F.avg("amount").over(in_time.rowsBetween(Window.unboundedPreceding, -1)))
-    return amounts.withColumns(dict(zip(_PREDICTORS, predictors))).dropna(subset="mean_so_far")
 
 
-def _fit_forecast(history: DataFrame) -> Column:
-    """Fit the regression and return it as an expression.
+def _forecasts(platform: Platform, history: DataFrame) -> DataFrame:
+    """A sort of subscription that was never seen before is expected to renew in full."""
+    rate = F.try_divide(sum_money("renewed"), sum_money("at_stake")).cast("decimal(24,8)")
+    fitted = with_group_totals(history, _SORT_OF_SUBSCRIPTION, rate.alias("rate"))
+    renewals = F.col("current") * F.coalesce("rate", F.lit(1 + TAX_RATE))
+    expected = F.sum(renewals + F.col("gained") / RECENT_MONTHS)
+    return with_creator(platform, fitted).groupBy("creator_id").agg(expected.alias("forecast"))
 
-    A sum of many small payments varies in proportion to its level, so months are weighted by the
-    inverse of theirs; otherwise the largest creator alone would decide the fit.
-    """
-    if history.where(F.col("amount") != 0).limit(_MIN_EXAMPLES).count() < _MIN_EXAMPLES:
-        return F.col("mean_so_far")
-    level = 1 + F.greatest(*(F.abs(name) for name in _PREDICTORS))
-    examples = history.select(
-        F.col("amount").alias("label"),
-        array_to_vector(F.array(*_PREDICTORS)).alias("features"),
-        (1 / level).alias("weight"),
-    )
-    regression = LinearRegression(
-        weightCol="weight", fitIntercept=False, regParam=1e-6, solver="normal"
+
+def _outcomes(platform: Platform, month: date) -> DataFrame:
+    invoices = distinct_invoices(platform, _issued_before(month, 1) & ~_issued_before(month, -1))
+    return (
+        creator_billing(platform, invoices, offset=_offset_from(month))
+        .groupBy("creator_id")
+        .agg(
+            _sum_if(F.col("offset") == -1, F.col("billed")).alias("previous"),
+            _sum_if(F.col("offset") == 0, F.col("billed")).alias("actual"),
+        )
     )
-    weights = regression.fit(examples).coefficients
-    return sum(F.col(name) * round(float(weight), 6) for name, weight in zip(_PREDICTORS, weights))
 
 
 def _quality(result: DataFrame) -> DataFrame:
@@ -132,3 +125,16 @@ def _quality(result: DataFrame) -> DataFrame:
         F.sum("forecast").alias("forecast_total"),
         sum_money("actual").alias("actual_total"),
     )
+
+
+def _offset_from(month: date) -> Column:
+    """The month of an invoice, counted from ``month``."""
+    return month_boundaries(F.lit(month), "issued_at")
+
+
+def _issued_before(month: date, offset: int) -> Column:
+    return F.col("issued_at") < F.add_months(F.lit(month), offset).cast("timestamp_ntz")
+
+
+def _sum_if(condition: Column, amount: Column) -> Column:
+    return sum_money(F.when(condition, amount).otherwise(0))

@@ -17,7 +17,7 @@ MEASURES = ("subscriptions", "spent", "comments", "reactions")
 
 
 def segment_fans(
-    spark: SparkSession, source: Source, segments: int = 5, restarts: int = 4
+    spark: SparkSession, source: Source, segments: int = 5, restarts: int = 2
 ) -> DataFrame:
     """Every subscriber's four measures and k-means segment, numbered from the lowest spend up.
 

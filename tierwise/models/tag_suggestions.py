@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from tierwise.functions.dates import instant
 from tierwise.functions.text import words
 from tierwise.models.results import store_with_quality
-from tierwise.operators.joins import splittable_join
 from tierwise.operators.ranking import top_per_group
 from tierwise.operators.tagging import post_tag_names
 from tierwise.sources.catalog import Source, open_platform

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierwise.functions import ColumnOrName
+from tierwise.functions.dates import month_of
 from tierwise.functions.money import sum_money
 from tierwise.operators.audience import with_creator
 from tierwise.operators.joins import splittable_join
@@ -49,6 +50,12 @@ def lifetime_billing(platform: Platform) -> DataFrame:
     return billing_by(distinct_invoices(platform), "subscription_id")
 
 
+def monthly_billing(platform: Platform) -> DataFrame:
+    """Billing per ``subscription_id``, known or not, and calendar ``month``."""
+    month = month_of("issued_at").alias("month")
+    return billing_by(distinct_invoices(platform), "subscription_id", month)
+
+
 def creator_billing(
     platform: Platform,
     invoices: DataFrame,

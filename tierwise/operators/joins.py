@@ -28,6 +28,21 @@ def with_group_totals(rows: DataFrame, by: Sequence[str], *totals: Column) -> Da
     return splittable_join(rows, rows.groupBy(*by).agg(*totals), by, "left")
 
 
+def with_sharers(
+    rows: DataFrame, value: Sequence[str], row_id: str, how: str = "inner"
+) -> DataFrame:
+    """Rows whose ``value`` others have too, with the number of ``holders`` and ``first_holder``.
+
+    A value with a null is shared by nobody. A left join keeps the other rows, with nulls.
+    """
+    shared = (
+        rows.groupBy(*value)
+        .agg(F.count("*").alias("holders"), F.min(row_id).alias("first_holder"))
+        .where(F.col("holders") > 1)
+    )
+    return splittable_join(rows, shared, value, how)
+
+
 def matching(table: DataFrame, batch: DataFrame, on: str | Sequence[str]) -> DataFrame:
     """The rows of a large table whose key occurs in a usually much smaller batch.
 

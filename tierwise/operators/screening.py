@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tierwise.functions.text import declared_spelling, text_key
 from tierwise.operators.chains import follow_links
-from tierwise.operators.joins import splittable_join, with_group_totals
+from tierwise.operators.joins import splittable_join, with_group_totals, with_sharers
 from tierwise.operators.rules import ALL_FAULTS, first_fault, table_rules
 from tierwise.sources.schemas import Table
 from tierwise.sources.scratch import materialize
@@ -33,14 +33,9 @@ def refuse(rows: DataFrame, condition: Column, reason: str) -> DataFrame:
 def screen_nicknames(users: DataFrame) -> DataFrame:
     """Refuse all holders of a nickname but the one with the lowest id, valid or not."""
     named = users.withColumn("_name", text_key("nickname"))
-    shared = (
-        named.groupBy("_name")
-        .agg(F.min("user_id").alias("_first"), F.count("*").alias("_holders"))
-        .where(F.col("_holders") > 1)
-    )
-    marked = splittable_join(named, shared, "_name", "left")
-    later = F.col("user_id") > F.col("_first")
-    return refuse(marked, later, f"{NOT_FIRST}:nickname").drop(*shared.columns)
+    marked = with_sharers(named, ["_name"], "user_id", "left")
+    later = F.col("user_id") > F.col("first_holder")
+    return refuse(marked, later, f"{NOT_FIRST}:nickname").drop("_name", "holders", "first_holder")
 
 
 def screen_keys(rows: DataFrame, table: Table) -> DataFrame:

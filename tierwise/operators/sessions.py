@@ -24,18 +24,19 @@ _SLOT_KEY = ["user_id", "slot"]
 def sessions_from(interactions: DataFrame, max_sorted_rows: int = MAX_SORTED_ROWS) -> DataFrame:
     """Sessions of stored interactions, each of which follows the one before by at most the gap.
 
-    If some user has too many rows to sort, time is cut into *slots* as long as the gap. All
-    interactions in a slot share a session, so sessions are then decided on one row per user and
-    slot, of which the calendar allows only so many.
+    Identical rows count once. If some user has too many rows to sort, time is cut into *slots* as
+    long as the gap. All interactions in a slot share a session, so sessions are then decided on one
+    row per user and slot, of which the calendar allows only so many.
     """
     if has_group_over(interactions, "user_id", max_sorted_rows):
-        slotted = interactions.withColumn("slot", _slot("interacted_at"))
+        slotted = interactions.distinct().withColumn("slot", _slot("interacted_at"))
         slots = slotted.groupBy(*_SLOT_KEY).agg(
             F.min("interacted_at").alias("first_at"), F.max("interacted_at").alias("last_at")
         )
         labelled = splittable_join(slotted, _with_start(slots, "first_at", "last_at"), _SLOT_KEY)
     else:
-        labelled = _with_start(interactions, "interacted_at", "interacted_at")
+        by_user = interactions.repartition("user_id").distinct()
+        labelled = _with_start(by_user, "interacted_at", "interacted_at")
     return (
         labelled.groupBy(*SESSION_KEY)
         .agg(

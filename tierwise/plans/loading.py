@@ -26,7 +26,6 @@ from tierwise.sources.schemas import (
     LOOKUPS,
     PLATFORM_TABLES,
     POST_COMMENTS,
-    REACTIONS,
     RULED_TABLES,
     USERS,
     Table,

@@ -16,7 +16,7 @@ from tierwise.operators.joins import union_all
 from tierwise.operators.price_history import replay_prices
 from tierwise.operators.publishing import decide_posts
 from tierwise.operators.ranking import highest_id
-from tierwise.operators.repricing import closing_prices, judge_replayed
+from tierwise.operators.repricing import closing_prices, decide_replayed
 from tierwise.operators.requests import (
     INVOICE,
     PUBLISH,
@@ -105,9 +105,9 @@ def _at_current_prices(
     replayed = materialize(
         replay_prices(offered.where(known_tier)).unionByName(offered.where(~known_tier))
     )
-    judged = judge_replayed(_only(REPRICE, replayed))
+    checked = decide_replayed(_only(REPRICE, replayed))
     reason = F.when(known_tier, F.col("reason")).otherwise("unknown_tier")
-    return judged.withColumn("reason", reason), _only(SUBSCRIBE, replayed)
+    return checked.withColumn("reason", reason), _only(SUBSCRIBE, replayed)
 
 
 def _subscribe_and_bill(

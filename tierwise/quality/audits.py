@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from tierwise.functions.dates import DEFAULT_AS_OF, day_of, month_boundaries
 from tierwise.functions.money import MONEY_SUM, MONEY_WITH_TAX, money_or_zero, sum_money, tax_on
+from tierwise.functions.text import text_key
 from tierwise.operators.audience import active_subscriptions, subscribed_spans, with_creator
 from tierwise.operators.billing import distinct_invoices
 from tierwise.operators.engagement import interactions
-from tierwise.operators.joins import splittable_join
+from tierwise.operators.joins import splittable_join, with_sharers
 from tierwise.sources.catalog import Source, open_platform
 
 
@@ -111,6 +112,21 @@ def renewals_without_card(
     )
 
 
+def shared_payout_accounts(spark: SparkSession, source: Source) -> DataFrame:
+    """Creators whose payouts go to an account number that another creator has given too.
+
+    The bank's name is free text, so it is shown but not compared.
+    """
+    creators = open_platform(spark, source).creators.withColumn("account", text_key("bank_account"))
+    return with_sharers(creators.where(F.col("account") != ""), ["account"], "creator_id").select(
+        "creator_id",
+        "bank_name",
+        "bank_account",
+        F.col("holders").alias("creator_count"),
+        F.col("first_holder").alias("first_creator_id"),
+    )
+
+
 def paywall_audit(spark: SparkSession, source: Source) -> DataFrame:
     """Per creator: interactions on subscriber-only posts, and those by people not subscribed then.
 

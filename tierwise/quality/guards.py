@@ -40,10 +40,10 @@ def guard_signup_age(
 ) -> DataFrame:
     """Test accounts against the minimum age. An unknown birth date passes."""
     too_young = too_young_to_sign_up("birth_date", F.lit(as_of.date()), min_age)
-    judged = _rejecting(open_platform(spark, source).users, too_young, "under_age")
+    checked = _rejecting(open_platform(spark, source).users, too_young, "under_age")
     if save_to:
-        save_guarded(Warehouse(spark, save_to), "users", judged, "user_id")
-    return judged.select("user_id", "birth_date", "accepted", "reason")
+        save_guarded(Warehouse(spark, save_to), "users", checked, "user_id")
+    return checked.select("user_id", "birth_date", "accepted", "reason")
 
 
 def guard_adult_content(
@@ -60,12 +60,12 @@ def guard_adult_content(
     flagged = platform.subscriptions.join(
         adult_tiers.select("tier_id", "is_nsfw"), "tier_id", "left"
     ).join(minors.select("user_id", F.lit(True).alias("is_minor")), "user_id", "left")
-    judged = _rejecting(flagged, F.col("is_nsfw") & F.col("is_minor"), "under_age").select(
+    checked = _rejecting(flagged, F.col("is_nsfw") & F.col("is_minor"), "under_age").select(
         *platform.subscriptions.columns, "accepted", "reason"
     )
     if save_to:
-        save_guarded(Warehouse(spark, save_to), "subscriptions", judged, "subscription_id")
-    return judged.select("subscription_id", "user_id", "tier_id", "accepted", "reason")
+        save_guarded(Warehouse(spark, save_to), "subscriptions", checked, "subscription_id")
+    return checked.select("subscription_id", "user_id", "tier_id", "accepted", "reason")
 
 
 def guard_price_increase(
@@ -84,18 +84,18 @@ def guard_price_increase(
         .withColumn("change_pct", price_change_percent("old_price", "new_price"))
     )
     too_steep = rises_too_steeply("old_price", "new_price", max_percent)
-    judged = _rejecting(changes, too_steep, "price_rise")
+    checked = _rejecting(changes, too_steep, "price_rise")
     if save_to:
-        save_guarded(Warehouse(spark, save_to), "price_changes", judged, "request_id")
-    return judged
+        save_guarded(Warehouse(spark, save_to), "price_changes", checked, "request_id")
+    return checked
 
 
-def save_guarded(warehouse: Warehouse, table: str, judged: DataFrame, key: str) -> None:
-    """Merge a judged batch into a table by ``key`` if all its rows are accepted; else raise."""
-    rejected = dict(judged.where(~F.col("accepted")).groupBy("reason").count().collect())
+def save_guarded(warehouse: Warehouse, table: str, checked: DataFrame, key: str) -> None:
+    """Merge a checked batch into a table by ``key`` if all its rows are accepted; else raise."""
+    rejected = dict(checked.where(~F.col("accepted")).groupBy("reason").count().collect())
     if rejected:
         raise BatchRejected(table, rejected)
-    warehouse.commit([upsert(table, judged.drop("accepted", "reason"), [key])])
+    warehouse.commit([upsert(table, checked.drop("accepted", "reason"), [key])])
 
 
 def _rejecting(rows: DataFrame, breaks_rule: Column, reason: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierwise.functions.text import text_key
-from tierwise.operators.joins import splittable_join, union_all
+from tierwise.operators.joins import splittable_join, union_all, with_sharers
 from tierwise.quality.values import row_key
 from tierwise.sources.catalog import Source, open_export
 from tierwise.sources.schemas import PLATFORM_TABLES, RULED_TABLES
@@ -47,13 +47,11 @@ def check_primary_keys(spark: SparkSession, source: Source) -> DataFrame:
 def check_unique(spark: SparkSession, source: Source) -> DataFrame:
     """Every account that shares its nickname, with the number of holders and the first of them."""
     users = open_export(spark, source).users.withColumn("name", text_key("nickname"))
-    shared = (
-        users.groupBy("name")
-        .agg(F.count("*").alias("user_count"), F.min("user_id").alias("first_user_id"))
-        .where(F.col("user_count") > 1)
-    )
-    return splittable_join(users, shared, "name").select(
-        "user_id", "nickname", "user_count", "first_user_id"
+    return with_sharers(users, ["name"], "user_id").select(
+        "user_id",
+        "nickname",
+        F.col("holders").alias("user_count"),
+        F.col("first_holder").alias("first_user_id"),
     )
 
 

@@ -3,7 +3,7 @@ WITH touches AS (
     UNION ALL
     SELECT user_id, post_id, min(reacted_at)::DATE FROM reactions GROUP BY 1, 2
 ),
-judged AS (
+settled AS (
     SELECT p.creator_id, x.user_id,
            EXISTS (
                FROM subscriptions s JOIN tiers t USING (tier_id)
@@ -15,5 +15,5 @@ judged AS (
 )
 SELECT creator_id, count(*) AS interactions, count(*) FILTER (NOT covered) AS uncovered,
        count(DISTINCT user_id) FILTER (NOT covered) AS uncovered_users
-FROM judged
+FROM settled
 GROUP BY creator_id

@@ -35,9 +35,11 @@ from tierwise.operators.billing import (
     creator_billing,
     distinct_invoices,
     lifetime_billing,
+    monthly_billing,
     payer_category_billing,
     roll_up,
 )
+from tierwise.operators.joins import splittable_join
 from tierwise.sources.catalog import Source, open_platform
 from tierwise.sources.schemas import ACTIVE
 
@@ -130,9 +132,7 @@ def revenue_cube(spark: SparkSession, source: Source) -> DataFrame:
     ``rolled_up`` adds 4 if the category is summed over, 2 for the country and 1 for the month.
     """
     platform = open_platform(spark, source)
-    monthly = billing_by(
-        distinct_invoices(platform), "subscription_id", month_of("issued_at").alias("month")
-    )
+    monthly = monthly_billing(platform)
     creators = platform.creators.join(platform.categories, "category_id", "left_semi")
     countries = platform.users.select("user_id", text_key("country").alias("country"))
     spend = payer_category_billing(platform, monthly, creators, "month")
@@ -150,7 +150,11 @@ def revenue_cube(spark: SparkSession, source: Source) -> DataFrame:
         .join(countries, "user_id")
         .withColumns(firsts)
         .groupBy(*_CUBE_DIMENSIONS)
-        .agg(F.count("*").alias("payers"), *(F.count_if(n).alias(n) for n in firsts), *billing_sums())
+        .agg(
+            F.count("*").alias("payers"),
+            *(F.count_if(name).alias(name) for name in firsts),
+            *billing_sums(),
+        )
     )
     all_categories, all_months = F.grouping("category_id") == 1, F.grouping("month") == 1
     payers = (
@@ -159,9 +163,10 @@ def revenue_cube(spark: SparkSession, source: Source) -> DataFrame:
         .when(all_months, F.sum("first_in_category"))
         .otherwise(F.sum("payers"))
     )
+    rolled_up = F.grouping_id().cast("int")
     return (
         cells.cube(*_CUBE_DIMENSIONS)
-        .agg(F.grouping_id().cast("int").alias("rolled_up"), payers.alias("payers"), *billing_sums())
+        .agg(rolled_up.alias("rolled_up"), payers.alias("payers"), *billing_sums())
         .select("rolled_up", *_CUBE_DIMENSIONS, "invoice_count", "payers", "billed", "tax")
     )
 
@@ -182,6 +187,67 @@ def classify_income(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def revenue_movements(
+    spark: SparkSession, source: Source, as_of: datetime = DEFAULT_AS_OF
+) -> DataFrame:
+    """Why each creator's billing changed from month to month, up to the current one.
+
+    ``opening`` is the billing of the month before. Adding what came from fans who were ``won`` or
+    ``returned`` after a pause, who ``raised`` or ``lowered`` their spend, and who were ``lost``
+    gives ``closing``, the billing of the month.
+    """
+    platform = open_platform(spark, source)
+    fan = ["creator_id", "user_id"]
+    subscriptions = with_creator(platform, platform.subscriptions)
+    monthly = monthly_billing(platform).join(subscriptions, "subscription_id")
+    # Each amount closes its own month and opens the next.
+    both_months = F.posexplode(F.array("month", F.add_months("month", 1)))
+    compared = (
+        monthly.select(*fan, "billed", both_months.alias("months_ago", "month"))
+        .where(F.col("month") <= as_of.date())
+        .groupBy(*fan, "month")
+        .agg(
+            sum_money(F.when(F.col("months_ago") == 1, F.col("billed"))).alias("before"),
+            sum_money(F.when(F.col("months_ago") == 0, F.col("billed"))).alias("after"),
+        )
+        .withColumn("is_first", _is_first(fan, ["month"]))
+    )
+    before, after = F.col("before"), F.col("after")
+    movements = {
+        "opening": before,
+        "won": F.when(F.col("is_first"), after),
+        "returned": F.when(~F.col("is_first") & before.isNull(), after),
+        "raised": F.when(after > before, after - before),
+        "lowered": F.when(after < before, after - before),
+        "lost": F.when(after.isNull(), -before),
+        "closing": after,
+    }
+    return (
+        compared.groupBy("creator_id", "month")
+        .agg(*(sum_money(amount).alias(name) for name, amount in movements.items()))
+        .select("creator_id", "month", *map(money_or_zero, movements))
+    )
+
+
+def legacy_price_gap(spark: SparkSession, source: Source) -> DataFrame:
+    """Tiers with active subscriptions agreed below today's price, and what that costs a month."""
+    platform = open_platform(spark, source)
+    discount = F.col("price") - F.col("agreed_price")
+    discounted = F.when(discount > 0, F.col("count"))
+    per_price = active_subscriptions(platform).groupBy("tier_id", "agreed_price").count()
+    return (
+        splittable_join(per_price, platform.tiers, "tier_id")
+        .groupBy("tier_id", "creator_id", "price")
+        .agg(
+            F.sum("count").alias("active_subscriptions"),
+            F.sum(discounted).alias("below_price"),
+            sum_money(discount * discounted).alias("monthly_gap"),
+        )
+        .where(F.col("below_price") > 0)
+        .orderBy(F.desc("monthly_gap"), "tier_id")
+    )
+
+
 def compute_tax(spark: SparkSession, source: Source, rate: Decimal = TAX_RATE) -> DataFrame:
     """The tax on every subscription's agreed price, and the gross amount."""
     return open_platform(spark, source).subscriptions.select(

@@ -3,15 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tierwise.functions.dates import day_of, month_boundaries, month_of
+from tierwise.functions.dates import day_of, month_boundaries
 from tierwise.functions.money import money_or_zero, sum_money
 from tierwise.functions.numbers import cut_quotient
 from tierwise.functions.text import matches
 from tierwise.operators.audience import active_subscriptions, with_creator, with_nickname
 from tierwise.operators.billing import (
-    billing_by,
-    distinct_invoices,
     lifetime_billing,
+    monthly_billing,
     payer_category_billing,
     roll_up,
 )
@@ -111,12 +110,8 @@ def generation_spend(spark: SparkSession, source: Source) -> DataFrame:
 def cohort_retention(spark: SparkSession, source: Source) -> DataFrame:
     """For each month's first-time payers: how many pay in each later month, and how much."""
     platform = open_platform(spark, source)
-    monthly = billing_by(
-        distinct_invoices(platform), "subscription_id", month_of("issued_at").alias("month")
-    )
-    payer_months = roll_up(
-        monthly.join(platform.subscriptions, "subscription_id"), "user_id", "month"
-    )
+    monthly = monthly_billing(platform).join(platform.subscriptions, "subscription_id")
+    payer_months = roll_up(monthly, "user_id", "month")
     cohorts = (
         payer_months.withColumn("cohort_month", F.min("month").over(Window.partitionBy("user_id")))
         .groupBy("cohort_month", month_boundaries("cohort_month", "month").alias("months_since"))

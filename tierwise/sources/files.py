@@ -68,6 +68,10 @@ class SharedPath:
         file_system.mkdirs(path)
         file_system.deleteOnExit(path)
 
+    def delete(self) -> None:
+        file_system, path = self._resolve()
+        file_system.delete(path, True)
+
     def _resolve(self):
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.location)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path

@@ -8,6 +8,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,8 @@ from tierwise.sources.files import SharedPath
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_written_in_scope: ContextVar[list[SharedPath]] = ContextVar("written_in_scope")
+
 
 def fresh_folder(spark: SparkSession, label: str) -> str:
     """An unused path in the shared checkpoint folder."""
@@ -25,12 +28,25 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute ``rows`` once and return a scan of the result, in ``spark`` or their own session.
 
-    The files last until the Spark application exits.
+    The files last until the enclosing :func:`scratch_scope` or the Spark application ends.
     """
     spark = spark or rows.sparkSession
-    path = str(_scratch_folder(spark, _checkpoint_root(spark)) / uuid.uuid4().hex)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = _scratch_folder(spark, _checkpoint_root(spark)) / uuid.uuid4().hex
+    rows.write.parquet(str(folder))
+    _written_in_scope.get([]).append(folder)
+    return spark.read.schema(rows.schema).parquet(str(folder))
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """On leaving, remove the intermediate tables that this thread has written inside."""
+    token = _written_in_scope.set([])
+    try:
+        yield
+    finally:
+        for folder in _written_in_scope.get():
+            folder.delete()
+        _written_in_scope.reset(token)
 
 
 @contextmanager

@@ -6,6 +6,7 @@ follow the newest list, so a job that stops half way leaves the earlier state in
 is ever overwritten or deleted. A warehouse takes one writing job at a time.
 """
 
+import dataclasses
 import hashlib
 import json
 import threading
@@ -81,24 +82,37 @@ class _Listing:
     folders: list[str] = field(default_factory=list)
     upserts: list[str] = field(default_factory=list)
     key: list[str] = field(default_factory=list)
+    partition_by: str | None = None
     extends_export: bool = False
     deduplicated: bool = False
 
-    def after(self, change: Change, written: list[str]) -> "_Listing":
+    @classmethod
+    def new(cls, change: Change, folders: list[str], **flags: bool) -> "_Listing":
         schema = change.rows.schema.jsonValue()
+        return cls(schema, folders, partition_by=change.partition_by, **flags)
+
+    def after(self, change: Change, written: list[str]) -> "_Listing":
         if change.mode == "replace":
-            return _Listing(schema, written, deduplicated=change.deduplicated)
-        stored = StructType.fromJson(self.schema).simpleString()
-        if stored != change.rows.schema.simpleString():
-            raise ValueError(f"Rows for {change.table} must have the columns {stored}")
+            return _Listing.new(change, written, deduplicated=change.deduplicated)
+        columns = StructType.fromJson(self.schema).simpleString()
+        if columns != change.rows.schema.simpleString():
+            raise ValueError(f"Rows for {change.table} must have the columns {columns}")
+        if change.partition_by != self.partition_by:
+            raise ValueError(f"{change.table} is partitioned by {self.partition_by}")
+        if self.key and change.key and list(change.key) != self.key:
+            raise ValueError(f"{change.table} has the key {self.key}")
+
         kept = self.folders
         if change.mode == "replace_partitions":
             replaced = {folder.rpartition("/")[2] for folder in written}
             kept = [folder for folder in kept if folder.rpartition("/")[2] not in replaced]
         hides_rows = change.mode == "upsert" and (kept or self.extends_export)
-        upserts = self.upserts + written if hides_rows else self.upserts
-        key = list(change.key or self.key)
-        return _Listing(schema, kept + written, upserts, key, self.extends_export, self.deduplicated)
+        return dataclasses.replace(
+            self,
+            folders=kept + written,
+            upserts=self.upserts + written if hides_rows else self.upserts,
+            key=list(change.key or self.key),
+        )
 
 
 class Warehouse:
@@ -176,18 +190,19 @@ class Warehouse:
         with self._publishing:
             listings = dict(self._listings)
             for change, folders in zip(changes, written):
-                before = listings.get(change.table) or _Listing(
-                    change.rows.schema.jsonValue(), extends_export=self._in_export(change.table)
+                before = listings.get(change.table) or _Listing.new(
+                    change, [], extends_export=self._in_export(change.table)
                 )
                 listings[change.table] = before.after(change, folders)
             self._publish(listings, self._batches | dict([batch] if batch else []))
         self.compact(name for name in listings if len(listings[name].upserts) > MAX_UPSERTS)
 
     def compact(self, tables: Iterable[str]) -> None:
-        """Rewrite unpartitioned tables into one folder of evenly sized files each."""
+        """Rewrite tables into one folder each. A partition is always one folder already."""
         rewritten = [
             replace(table, self.read(table).hint("rebalance"), self._listings[table].deduplicated)
             for table in tables
+            if not self._listings[table].partition_by
         ]
         if rewritten:
             self.commit(rewritten)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tierwise.operators.audience import active_fans, tier_offers
 from tierwise.operators.joins import matching, splittable_join
 from tierwise.operators.price_history import replay_prices
-from tierwise.operators.repricing import closing_prices, judge_replayed
+from tierwise.operators.repricing import closing_prices, decide_replayed
 from tierwise.operators.requests import REPRICE, SUBSCRIBE, requests_of
 from tierwise.operators.subscribing import decide_subscriptions, with_offer
 from tierwise.session import map_concurrently
@@ -71,7 +71,7 @@ def track_tier_prices(
             changed = matching(warehouse.read(CURRENT_PRICES_TABLE), requests, "tier_id")
             steps = splittable_join(steps, changed.toDF("tier_id", "current"), "tier_id", "left")
             steps = steps.withColumn("price", F.coalesce("current", "price"))
-        decided = judge_replayed(replay_prices(steps))
+        decided = decide_replayed(replay_prices(steps))
         is_accepted = F.isnull("reason")
         price_after = F.when(is_accepted, F.col("new_price")).otherwise(F.col("old_price"))
         history = decided.select(

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tierwise.sources.layouts import export_path
 from tierwise.sources.schemas import EXPORT_TABLES
-from tierwise.sources.scratch import materialize
+from tierwise.sources.scratch import materialize, scratch_scope
 from tierwise.sources.warehouse import Change, Warehouse
 
 # Without a watermark, state grows with the history; RocksDB keeps it on disk rather than the heap.
@@ -52,6 +52,7 @@ def catch_up(
     """
     spark = warehouse.spark
 
+    @scratch_scope()
     def commit(rows: DataFrame, batch_id: int) -> None:
         # Even a replayed batch must be computed, for its state to advance. Reading it back in the
         # job's own session also restores adaptive execution, which stateful streams switch off.
