@@ -60,13 +60,14 @@ def _count_and_mask(
 ) -> tuple[DataFrame, DataFrame | None]:
     """Pair counts over all but the widest groups, and each item's mask of those, if any."""
     wide = memberships.groupBy("group").count().where(F.col("count") > block_size)
-    widest = wide.orderBy(F.desc("count"), "group").limit(MASKED_GROUPS).collect()
-    if not widest:
-        return _counted(pairs_within(_blocks(memberships, "group"), "items")), None
-
+    widest = wide.orderBy(F.desc("count"), "group").limit(MASKED_GROUPS + 1).collect()
     masked = [row.group for row in widest[: max(max_masked, 0)]]
     is_masked = F.col("group").isin(masked)
-    counted = _counted(_pairs_by_block(memberships.where(~is_masked), wide, block_size))
+    others = memberships.where(~is_masked)
+    if len(widest) > len(masked):
+        counted = _counted(_pairs_by_block(others, wide, block_size))
+    else:
+        counted = _counted(pairs_within(_blocks(others, "group"), "items"))
     if not masked:
         return counted, None
     bit = F.coalesce(*(F.when(F.col("group") == group, 1 << n) for n, group in enumerate(masked)))
@@ -86,8 +87,11 @@ def _pairs_by_block(memberships: DataFrame, wide: DataFrame, block_size: int) ->
     visitors = blocks.where(F.col("block") > 0).select(
         "group", earlier, F.col("items").alias("others")
     )
+    # Few bytes make many pairs here, so the number of tasks is fixed instead of sized by bytes.
+    tasks = int(memberships.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     between = (
-        visitors.join(blocks.where(F.col("block_count") > 1), ["group", "block"])
+        visitors.repartition(tasks, "group", "block")
+        .join(blocks.where(F.col("block_count") > 1), ["group", "block"])
         .select(F.explode("items").alias("a"), "others")
         .select("a", F.explode("others").alias("b"))
         .select(F.least("a", "b").alias("item"), F.greatest("a", "b").alias("other"))
