@@ -54,12 +54,15 @@ PUBLISH = RequestKind(
 REQUEST_KINDS = (SIGNUP, REPRICE, SUBSCRIBE, INVOICE, PUBLISH)
 
 
-def requests_of(requests: DataFrame, kind: RequestKind) -> DataFrame:
-    """Each request of one kind once, from a table or a stream, with its arguments as columns."""
+def rows_of_kind(requests: DataFrame, kind: RequestKind) -> DataFrame:
+    """The rows of one kind, from a table or a stream, with their arguments as columns."""
     of_kind = requests.where(F.col("kind") == kind.name)
-    return of_kind.select("request_id", "requested_at", *kind.arguments).dropDuplicates(
-        ["request_id"]
-    )
+    return of_kind.select("request_id", "requested_at", *kind.arguments)
+
+
+def requests_of(requests: DataFrame, kind: RequestKind) -> DataFrame:
+    """Each request of one kind once."""
+    return rows_of_kind(requests, kind).dropDuplicates(["request_id"])
 
 
 def accepted(decided: DataFrame) -> DataFrame:

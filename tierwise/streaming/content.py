@@ -11,8 +11,8 @@ from tierwise.operators.merging import merge_into
 from tierwise.operators.ranking import top_per_group
 from tierwise.operators.tagging import tag_names
 from tierwise.sources.catalog import Source, open_platform
-from tierwise.sources.warehouse import Change, Warehouse, upsert
-from tierwise.streaming.runner import Feed, catch_up
+from tierwise.sources.warehouse import Change, Warehouse
+from tierwise.streaming.runner import Feed, catch_up, first_arrivals
 
 POST_SCORES_TABLE = "post_scores"
 TAG_WINDOWS_TABLE = "tag_windows"
@@ -31,21 +31,21 @@ def track_post_scores(
     warehouse = Warehouse(spark, output_dir)
     posts = open_platform(spark, source).posts
 
-    def changes_for(counts: DataFrame) -> list[Change]:
-        scores = counts.join(posts, "post_id").select(
-            "post_id",
-            "creator_id",
-            "reactions",
-            "comments",
-            virality("reactions", "comments").alias("score"),
+    def add_up(counts: DataFrame) -> DataFrame:
+        return (
+            counts.groupBy("post_id", "creator_id")
+            .agg(F.sum("reactions").alias("reactions"), F.sum("comments").alias("comments"))
+            .withColumn("score", virality("reactions", "comments"))
         )
-        return [upsert(POST_SCORES_TABLE, scores, ["post_id"])]
+
+    def changes_for(events: DataFrame) -> list[Change]:
+        counts = events.groupBy("post_id").agg(*interaction_counts()).join(posts, "post_id")
+        return [merge_into(warehouse, POST_SCORES_TABLE, add_up(counts), ["post_id"], add_up)]
 
     reactions = feed.read(spark, "reactions").select("post_id", "user_id", F.lit(False))
     comments = feed.read(spark, "post_comments").select("post_id", "comment_id", F.lit(True))
-    events = reactions.union(comments).toDF("post_id", "event_id", "is_comment").dropDuplicates()
-    counts = events.groupBy("post_id").agg(*interaction_counts())
-    catch_up(counts, warehouse, POST_SCORES_TABLE, changes_for, output_mode="update")
+    events = reactions.union(comments).toDF("post_id", "event_id", "is_comment")
+    catch_up(first_arrivals(events), warehouse, POST_SCORES_TABLE, changes_for)
     return warehouse.read(POST_SCORES_TABLE)
 
 

@@ -7,13 +7,13 @@ from tierwise.operators.audience import active_fans, tier_offers
 from tierwise.operators.joins import matching, splittable_join
 from tierwise.operators.price_history import replay_prices
 from tierwise.operators.repricing import closing_prices, decide_replayed
-from tierwise.operators.requests import REPRICE, SUBSCRIBE, requests_of
+from tierwise.operators.requests import REPRICE, SUBSCRIBE, rows_of_kind
 from tierwise.operators.subscribing import decide_subscriptions, with_offer
 from tierwise.session import map_concurrently
 from tierwise.sources.catalog import Source, open_platform
 from tierwise.sources.scratch import materialize
 from tierwise.sources.warehouse import Change, Warehouse, append, upsert
-from tierwise.streaming.runner import Feed, catch_up
+from tierwise.streaming.runner import Feed, catch_up, first_arrivals
 
 VERDICTS_TABLE = "subscription_verdicts"
 PRICE_HISTORY_TABLE = "price_history"
@@ -50,7 +50,7 @@ def track_subscription_requests(
         )
         return [append(VERDICTS_TABLE, verdicts)]
 
-    requests = requests_of(feed.read(spark, "requests"), SUBSCRIBE)
+    requests = first_arrivals(rows_of_kind(feed.read(spark, "requests"), SUBSCRIBE))
     catch_up(requests, warehouse, VERDICTS_TABLE, changes_for)
     return warehouse.read(VERDICTS_TABLE).drop("user_id")
 
@@ -87,6 +87,6 @@ def track_tier_prices(
             upsert(CURRENT_PRICES_TABLE, closing_prices(decided), ["tier_id"]),
         ]
 
-    requests = requests_of(feed.read(spark, "requests"), REPRICE)
+    requests = first_arrivals(rows_of_kind(feed.read(spark, "requests"), REPRICE))
     catch_up(requests, warehouse, PRICE_HISTORY_TABLE, changes_for)
     return warehouse.read(PRICE_HISTORY_TABLE)

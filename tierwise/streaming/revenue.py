@@ -10,7 +10,7 @@ from tierwise.operators.merging import merge_into
 from tierwise.sources.catalog import Source, open_platform
 from tierwise.sources.scratch import materialize
 from tierwise.sources.warehouse import Change, Warehouse, append
-from tierwise.streaming.runner import Feed, catch_up
+from tierwise.streaming.runner import Feed, catch_up, first_arrivals
 
 DAILY_REVENUE_TABLE = "daily_revenue"
 STRAY_INVOICES_TABLE = "daily_revenue_strays"
@@ -38,7 +38,7 @@ def track_creator_revenue(
             append(STRAY_INVOICES_TABLE, routed.dropna(subset="reason").drop("creator_id")),
         ]
 
-    invoices = feed.read(spark, "invoices").dropDuplicates(["invoice_id"])
+    invoices = first_arrivals(feed.read(spark, "invoices").drop("transaction_code", "subtotal"))
     catch_up(invoices, warehouse, DAILY_REVENUE_TABLE, changes_for)
     return warehouse.read(DAILY_REVENUE_TABLE)
 

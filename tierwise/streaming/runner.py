@@ -5,6 +5,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tierwise.sources.layouts import export_path
 from tierwise.sources.schemas import EXPORT_TABLES
@@ -39,12 +40,22 @@ class Feed:
         )
 
 
+def first_arrivals(stream: DataFrame) -> DataFrame:
+    """Each different row of a stream once, in the micro-batch in which it first comes.
+
+    ``dropDuplicates`` would send all copies of a row to one task. An aggregation merges them before
+    the shuffle, and the batch's timestamp, which a replay keeps, tells new rows from known ones.
+    """
+    stamped = stream.withColumn("_batch_time", F.current_timestamp())
+    is_new = (F.min("_batch_time") == F.max("_batch_time")).alias("_is_new")
+    return stamped.groupBy(*stream.columns).agg(is_new).where("_is_new").drop("_is_new")
+
+
 def catch_up(
     stream: DataFrame,
     warehouse: Warehouse,
     name: str,
     changes_for: Callable[[DataFrame], Iterable[Change]],
-    output_mode: str = "append",
 ) -> None:
     """Run a stream over all that has arrived, committing ``changes_for`` each micro-batch.
 
@@ -62,7 +73,7 @@ def catch_up(
 
     writer = (
         stream.writeStream.foreachBatch(commit)
-        .outputMode(output_mode)
+        .outputMode("update")
         .option("checkpointLocation", str(warehouse.root / "_checkpoints" / name))
         .trigger(availableNow=True)
     )
