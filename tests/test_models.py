@@ -97,6 +97,25 @@ def test_recommendations_beat_popularity_and_ignore_later_subscriptions(spark, o
     assert rows_of(recommendations.recommend_creators(spark, tables)) == rows
 
 
+def test_recommendations_on_odd_rows_are_the_best_of_all_creators(spark, odd_export):
+    old, _ = subscription_pairs(odd_export)
+    category = dict(query(odd_export, "SELECT creator_id, category_id FROM creators"))
+    popularity = {c: 0.5 + sum(c in owned for owned in old.values()) for c in category}
+
+    def score(fan, creator_id):
+        alike = {c for c in category if category[c] == category[creator_id]}
+        own_taste = len(alike & old[fan]) / sum(popularity[c] for c in alike)
+        common_taste = recommendations.SMOOTHING / sum(popularity.values())
+        return popularity[creator_id] * (own_taste + common_taste)
+
+    picks = ranked_lists(rows_of(recommendations.recommend_creators(spark, odd_export, k=2)))
+    assert picks.keys() == old.keys()
+    for fan, picked in picks.items():
+        allowed = category.keys() - old[fan] - {fan}
+        best = sorted((score(fan, c) for c in allowed), reverse=True)[:2]
+        assert set(picked) <= allowed and [score(fan, c) for c in picked] == pytest.approx(best)
+
+
 def test_a_fan_of_nearly_everyone_gets_the_few_creators_that_remain(spark, export):
     folder = export(
         creators=[build.creator(n, category_id=n % 3) for n in range(70)],
@@ -130,6 +149,12 @@ def test_tag_suggestions_hit_and_ignore_the_links_of_later_posts(spark, output_d
     assert rows_of(tag_suggestions.suggest_tags(spark, tables)) == rows
 
 
+def test_every_odd_post_gets_three_tags(spark, odd_export):
+    later = query(odd_export, "SELECT post_id, 3 FROM posts WHERE published_at >= '2026-01-01'")
+    picks = ranked_lists(rows_of(tag_suggestions.suggest_tags(spark, odd_export)))
+    assert {post_id: len(tags) for post_id, tags in picks.items()} == dict(later)
+
+
 def test_a_post_without_clues_gets_the_most_common_tags(spark, export):
     folder = export(
         lookups=[build.lookup(1, "tag", "Rare"), build.lookup(2, "tag", "Usual ")],
@@ -164,12 +189,20 @@ def test_segments_are_tight_clusters_of_the_right_measures(spark, scale):
     assert ((points - means[labels]) ** 2).sum() <= 0.42 * (points**2).sum()
 
 
+def test_every_odd_subscriber_gets_a_segment(spark, odd_export):
+    fans = query(odd_export, "SELECT user_id FROM users SEMI JOIN subscriptions USING (user_id)")
+    rows = rows_of(segments.segment_fans(spark, odd_export), "user_id", "segment")
+    assert [row[:1] for row in rows] == sorted(fans)
+    assert {segment for _, segment in rows} == set(range(5))
+
+
 def test_fans_who_are_all_alike_share_one_segment(spark, export):
     folder = export(
         users=[build.user(n) for n in range(3)],
         subscriptions=[build.subscription(n, n, 1) for n in range(3)],
+        invoices=[build.invoice(n, n, -n) for n in range(3)],
     )
-    assert rows_of(segments.segment_fans(spark, folder)) == [(n, 1, 0, 0, 0, 0) for n in range(3)]
+    assert rows_of(segments.segment_fans(spark, folder)) == [(n, 1, -n, 0, 0, 0) for n in range(3)]
 
 
 def test_the_forecast_is_close_and_ignores_the_month_that_it_predicts(spark, output_dir):
@@ -200,6 +233,29 @@ def test_the_forecast_is_close_and_ignores_the_month_that_it_predicts(spark, out
     assert [row[3] for row in blind] == [row[3] for row in rows]
 
 
+def test_a_forecast_is_learned_renewals_plus_recent_new_business(spark, export):
+    billed = [(1, "2025-12-05", 12), (1, "2026-01-05", 12), (2, "2025-12-05", 12)]
+    billed += [(3, "2026-01-05", -90), (404, "2026-01-05", 12), (1, "2026-02-05", 7)]
+    invoices = [
+        build.invoice(n, subscription_id, total, issued_at=at(issued))
+        for n, (subscription_id, issued, total) in enumerate(billed)
+    ]
+    folder = export(
+        creators=[build.creator(n) for n in (7, 8, 9)],
+        tiers=[build.tier(1, 7), build.tier(2, 7), build.tier(3, 8)],
+        subscriptions=[
+            build.subscription(n, 5, n, "10", start_date=day("2025-12-05")) for n in (1, 2, 3)
+        ],
+        invoices=invoices * 2,
+    )
+    unseen_sort_renews_in_full, new_business = 11.6, 24 / forecasts.RECENT_MONTHS
+    assert rows_of(forecasts.forecast_creator_revenue(spark, folder)) == [
+        (7, 12, 7, pytest.approx(unseen_sort_renews_in_full + new_business)),
+        (8, -90, 0, 0),
+        (9, 0, 0, 0),
+    ]
+
+
 @pytest.mark.parametrize(
     "model",
     [

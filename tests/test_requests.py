@@ -67,7 +67,7 @@ def test_the_mixed_log_gives_the_same_tables_at_once_or_in_parts(
     assert_applied_as(OneByOne(tables), decisions, Warehouse(spark, output_dir), changed)
 
 
-def test_a_request_sees_what_earlier_requests_of_other_kinds_made(spark, export):
+def test_a_request_sees_what_earlier_requests_of_other_kinds_made(spark, export, output_dir):
     subscribe = {"user_id": 2, "tier_id": 1, "payment_method_id": 1}
     folder = export(
         users=[build.user(1)],
@@ -81,9 +81,15 @@ def test_a_request_sees_what_earlier_requests_of_other_kinds_made(spark, export)
             build.request(5, "subscribe", **subscribe),
             build.request(6, "reprice", tier_id=1, new_price=Decimal(20)),
             build.request(7, "invoice", subscription_id=1),
+            build.request(8, "refund"),
         ],
     )
-    decisions = apply_request_log(spark, folder)
+    apply_request_log(spark, folder, output_dir, through_request_id=0)
+    with stop_while_writing("invoices"):
+        apply_request_log(spark, folder, output_dir)
+    assert scan_table(spark, output_dir, "users").count() == 1
+
+    decisions = apply_request_log(spark, folder, output_dir)
     assert rows_of(decisions, "request_id", "reason", "invoice_id", "total") == [
         (1, "unknown_user", None, None),
         (2, None, None, None),
@@ -92,6 +98,7 @@ def test_a_request_sees_what_earlier_requests_of_other_kinds_made(spark, export)
         (5, None, 1, Decimal("16.24")),
         (6, None, None, None),
         (7, None, 2, Decimal("16.24")),
+        (8, "unknown_kind", None, None),
     ]
 
 

@@ -26,9 +26,8 @@ def segment_fans(
     """
     fans = materialize(_fan_measures(open_platform(spark, source)))
     coordinates = _standardised(fans)
-    points = materialize(fans.groupBy(*MEASURES).count()).select(
-        array_to_vector(F.array(*coordinates)).alias("features"), "count"
-    )
+    weighted = materialize(fans.groupBy(F.array(*coordinates).alias("point")).count())
+    points = weighted.select(array_to_vector(F.col("point")).alias("features"), "count")
     if len(points.head(2)) < 2:
         return fans.withColumn("segment", F.lit(0))
 

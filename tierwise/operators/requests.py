@@ -53,11 +53,17 @@ PUBLISH = RequestKind(
 )
 REQUEST_KINDS = (SIGNUP, REPRICE, SUBSCRIBE, INVOICE, PUBLISH)
 
+# Stands for every kind that is none of the above.
+OTHER = RequestKind("other", (), ())
+
 
 def rows_of_kind(requests: DataFrame, kind: RequestKind) -> DataFrame:
     """The rows of one kind, from a table or a stream, with their arguments as columns."""
-    of_kind = requests.where(F.col("kind") == kind.name)
-    return of_kind.select("request_id", "requested_at", *kind.arguments)
+    if kind == OTHER:
+        is_of_kind = ~F.col("kind").isin([known.name for known in REQUEST_KINDS])
+    else:
+        is_of_kind = F.col("kind") == kind.name
+    return requests.where(is_of_kind).select("request_id", "requested_at", *kind.arguments)
 
 
 def requests_of(requests: DataFrame, kind: RequestKind) -> DataFrame:

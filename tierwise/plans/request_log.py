@@ -19,6 +19,7 @@ from tierwise.operators.ranking import highest_id
 from tierwise.operators.repricing import closing_prices, decide_replayed
 from tierwise.operators.requests import (
     INVOICE,
+    OTHER,
     PUBLISH,
     REPRICE,
     REQUEST_KINDS,
@@ -58,7 +59,8 @@ def apply_request_log(
 
     The rules are those of the jobs for each kind, except that every price change is a statement of
     its own. A subscription is agreed at the price of its moment, and invoice ids follow request
-    order across kinds. Applying the log in parts gives the same tables as applying it at once.
+    order across kinds. Each run is one commit, and applying a long log in parts gives the same
+    tables as applying it at once, so after a stop only the unfinished part is done again.
     """
     journal = Journal(spark, input_dir, output_dir)
     if through_request_id is not None:
@@ -86,10 +88,11 @@ def apply_request_log(
             *record(REPRICE, repricings),
             *record(SUBSCRIBE, subscriptions),
             *record(INVOICE, _only(INVOICE, billed)),
+            *record(OTHER, journal.pending(OTHER).withColumn("reason", F.lit("unknown_kind"))),
             *publishing,
         ]
     )
-    return union_all(_effects(kind, journal.decisions(kind)) for kind in REQUEST_KINDS)
+    return union_all(_effects(kind, journal.decisions(kind)) for kind in (*REQUEST_KINDS, OTHER))
 
 
 def _at_current_prices(
