@@ -11,6 +11,7 @@ from tests.odd_rows import odd_tables
 from tests.stopping import stop_while_writing
 from tierwise.crosscheck import crosscheck_sql
 from tierwise.jobs import JOBS
+from tierwise.operators.joins import FEW_COPIES
 from tierwise.operators.screening import screen_keys
 from tierwise.plans import loading
 from tierwise.sources.catalog import open_export, scan_table
@@ -90,9 +91,11 @@ def test_reports_are_right_on_a_warehouse(spark, installed, exported_again, repo
     assert_matches_sql(JOBS[report](spark, installed), crosscheck_sql(JOBS[report]), exported_again)
 
 
-def test_of_rows_with_one_key_copies_collapse_and_rivals_are_refused(spark, export):
-    posts = [build.post(1, 7), build.post(1, 7), build.post(1, 8), build.post(2, 7)]
-    screened = screen_keys(scan_table(spark, export(posts=posts), "posts"), EXPORT_TABLES["posts"])
+@pytest.mark.parametrize("copies", [2, FEW_COPIES + 1])
+def test_of_rows_with_one_key_copies_collapse_and_rivals_are_refused(spark, export, copies):
+    folder = export(posts=[build.post(1, 7)] * copies + [build.post(1, 8), build.post(2, 7)])
+    assert rows_of(JOBS["check_primary_keys"](spark, folder)) == [("posts", "1", copies + 1, 2)]
+    screened = screen_keys(scan_table(spark, folder, "posts"), EXPORT_TABLES["posts"])
     assert rows_of(screened, "post_id", "creator_id", "reason") == [
         (1, 7, None),
         (1, 8, "not_first:key"),

@@ -17,15 +17,18 @@ _COUNTERS_PER_HEAVY_HITTER = 20
 def approx_creator_reach(spark: SparkSession, source: Source, precision: int = 14) -> DataFrame:
     """How many different people interacted with each creator in each month, and up to it.
 
-    One HyperLogLog sketch of ``2**precision`` registers per creator and month serves both columns;
-    the standard error is 0.8% at the default. Repeats add nobody, so no rows need deduplicating.
+    HyperLogLog sketches of ``2**precision`` registers are merged from posts to creators and over
+    the months, so a viral post reaches the join as one row a month. The standard error is 0.8% at
+    the default. Repeats add nobody, so no rows need deduplicating.
     """
     platform = open_platform(spark, source)
     monthly = (
         as_interactions(platform.reactions, platform.post_comments)
-        .join(platform.posts, "post_id")
-        .groupBy("creator_id", month_of("interacted_at").alias("month"))
+        .groupBy("post_id", month_of("interacted_at").alias("month"))
         .agg(F.hll_sketch_agg("user_id", precision).alias("people"))
+        .join(platform.posts, "post_id")
+        .groupBy("creator_id", "month")
+        .agg(F.hll_union_agg("people").alias("people"))
     )
     so_far = F.hll_union_agg("people").over(Window.partitionBy("creator_id").orderBy("month"))
     month_reach = F.hll_sketch_estimate("people")

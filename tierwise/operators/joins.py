@@ -1,4 +1,8 @@
-"""Joins that stay balanced when one key holds a large share of the rows."""
+"""Joins that stay balanced when one key holds a large share of the rows.
+
+Adaptive execution finds skew by compressed size, so it overlooks masses of identical rows. Merge
+those before a join, unless a count has shown that there are at most ``FEW_COPIES`` of any.
+"""
 
 from collections.abc import Iterable, Sequence
 
@@ -6,6 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
+FEW_COPIES = 10_000
+
 
 def splittable_join(
     rows: DataFrame, other: DataFrame, on: str | Sequence[str], how: str = "inner"

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tierwise.functions.text import declared_spelling, text_key
 from tierwise.operators.chains import follow_links
-from tierwise.operators.joins import splittable_join, with_group_totals, with_sharers
+from tierwise.operators.joins import FEW_COPIES, splittable_join, with_group_totals, with_sharers
 from tierwise.operators.rules import ALL_FAULTS, first_fault, table_rules
 from tierwise.sources.schemas import Table
 from tierwise.sources.scratch import materialize
@@ -44,8 +44,11 @@ def screen_keys(rows: DataFrame, table: Table) -> DataFrame:
     Repeated keys are found from the key columns alone, and only their rows are compared in full.
     """
     repeated = materialize(rows.groupBy(*table.key).count().where(F.col("count") > 1))
-    if repeated.isEmpty():
+    most_rows = repeated.agg(F.max("count")).first()[0]
+    if most_rows is None:
         return rows
+    if most_rows > FEW_COPIES:
+        rows = rows.distinct()
     order = F.struct(*(table.first_by or table.columns))
     rivals = materialize(splittable_join(rows, repeated, table.key, "left_semi").distinct())
     compared = with_group_totals(rivals, table.key, F.min(order).alias("_first"))

@@ -35,11 +35,11 @@ def reconcile_invoices(spark: SparkSession, source: Source) -> DataFrame:
         finding("wrong_total", subtotal + tax, F.col("total")),
     )
     return (
-        platform.invoices.join(platform.subscriptions, "subscription_id", "left")
+        distinct_invoices(platform)
+        .join(platform.subscriptions, "subscription_id", "left")
         .select("invoice_id", F.inline(findings))
         .where("found")
         .drop("found")
-        .distinct()
     )
 
 

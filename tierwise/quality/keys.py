@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierwise.functions.text import text_key
-from tierwise.operators.joins import splittable_join, union_all, with_sharers
+from tierwise.operators.joins import FEW_COPIES, splittable_join, union_all, with_sharers
 from tierwise.quality.values import row_key
 from tierwise.sources.catalog import Source, open_export
 from tierwise.sources.schemas import PLATFORM_TABLES, RULED_TABLES
@@ -31,10 +31,13 @@ def check_primary_keys(spark: SparkSession, source: Source) -> DataFrame:
     repeated = materialize(keys.groupBy(*key).count().where(F.col("count") > 1))
 
     variants = [repeated.limit(0)]
-    for (name,) in repeated.select("table_name").distinct().collect():
-        of_table = repeated.where(F.col("table_name") == name)
-        rows = splittable_join(keyed[name], of_table, _IDS, "left_semi")
-        variants.append(rows.groupBy(*rows.columns).count().select(*key, "count"))
+    for name, most_rows in repeated.groupBy("table_name").max("count").collect():
+        rows, of_table = keyed[name], repeated.where(F.col("table_name") == name)
+        if most_rows > FEW_COPIES:
+            counted = splittable_join(_copies(rows), of_table, _IDS, "left_semi")
+        else:
+            counted = _copies(splittable_join(rows, of_table, _IDS, "left_semi"))
+        variants.append(counted.select(*key, "count"))
     two_ids = [name for name, table in RULED_TABLES.items() if table.key_width == 2]
     return (
         union_all(variants)
@@ -91,6 +94,10 @@ def check_foreign_keys(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def _copies(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*rows.columns).count()
+
+
 def _id_pair(key: Sequence[str]) -> list[Column]:
     """A key of one or two ids as two, so that all tables can go through one aggregation."""
     return [F.col(key[0]).alias(_IDS[0]), F.col(key[-1]).alias(_IDS[1])]

@@ -95,9 +95,8 @@ def trending_tags(
     """The ``k`` tag names linked most often to posts published since a month ago."""
     platform = open_platform(spark, source)
     recent = platform.posts.where(F.col("published_at") >= one_month_before(as_of))
-    links = splittable_join(platform.post_tags, recent, "post_id", "left_semi")
     return (
-        platform.once_each("post_tags", links)
+        splittable_join(platform.once_each("post_tags"), recent, "post_id", "left_semi")
         .groupBy("tag_id")
         .count()
         .join(platform.tags, "tag_id")

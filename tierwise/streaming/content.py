@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tierwise.functions.dates import day_of
 from tierwise.functions.scores import virality
 from tierwise.operators.engagement import interaction_counts
-from tierwise.operators.joins import splittable_join
+from tierwise.operators.joins import matching, splittable_join
 from tierwise.operators.merging import merge_into
 from tierwise.operators.ranking import top_per_group
 from tierwise.operators.tagging import tag_names
@@ -64,10 +64,10 @@ def track_trending_tags(
         return counts.groupBy(*key).agg(F.sum("post_count").alias("post_count"))
 
     def changes_for(posts: DataFrame) -> list[Change]:
-        links = splittable_join(platform.post_tags, posts, "post_id")
+        links = matching(platform.once_each("post_tags"), posts, "post_id")
         mondays = F.array(*(F.date_sub("week", 7 * back) for back in range(WINDOW_WEEKS)))
         counts = (
-            platform.once_each("post_tags", links)
+            splittable_join(links, posts, "post_id")
             .groupBy("week", "tag_id")
             .agg(F.count("*").alias("post_count"))
             .join(tag_names(platform), "tag_id")
