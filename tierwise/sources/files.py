@@ -49,12 +49,15 @@ class SharedPath:
             stream.close()
 
     def publish_text(self, text: str) -> None:
+        self.publish(text.encode())
+
+    def publish(self, content: bytes) -> None:
         """Create this file so that it appears whole or not at all. It must not exist yet."""
         file_system, path = self._resolve()
         unfinished = path.suffix(f".{uuid.uuid4().hex}.unfinished")
         stream = file_system.create(unfinished, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if file_system.exists(path) or not file_system.rename(unfinished, path):

@@ -6,23 +6,24 @@ true size, so that it broadcasts a side only when that side really is small.
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-from functools import cache
+from functools import cache, wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tierwise.sources.files import SharedPath
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _written_in_scope: ContextVar[list[SharedPath]] = ContextVar("written_in_scope")
 
 
 def fresh_folder(spark: SparkSession, label: str) -> str:
-    """An unused path in the shared checkpoint folder."""
-    return f"{_checkpoint_root(spark).rstrip('/')}/tierwise-{label}-{uuid.uuid4().hex}"
+    """An unused path in the shared checkpoint folder, removed when the Spark application ends."""
+    return str(_scratch_folder(spark, _checkpoint_root(spark)) / f"{label}-{uuid.uuid4().hex}")
 
 
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
@@ -31,7 +32,7 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     The files last until the enclosing :func:`scratch_scope` or the Spark application ends.
     """
     spark = spark or rows.sparkSession
-    folder = _scratch_folder(spark, _checkpoint_root(spark)) / uuid.uuid4().hex
+    folder = SharedPath(spark, fresh_folder(spark, "table"))
     rows.write.parquet(str(folder))
     _written_in_scope.get([]).append(folder)
     return spark.read.schema(rows.schema).parquet(str(folder))
@@ -49,6 +50,35 @@ def scratch_scope() -> Iterator[None]:
         _written_in_scope.reset(token)
 
 
+def keeps_only_result(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make ``step`` store its result and remove the intermediate tables that led to it."""
+
+    @wraps(step)
+    def run(*args, **kwargs) -> DataFrame:
+        enclosing = _written_in_scope.get([])
+        with scratch_scope():
+            result = materialize(step(*args, **kwargs))
+            enclosing.append(_written_in_scope.get().pop())
+        return result
+
+    return run
+
+
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Let Spark free the shuffle files of each action inside as soon as that action ends.
+
+    They otherwise stay until a garbage collection, so that a job of many stored steps needs disk
+    for the sum of its shuffles instead of for the largest.
+    """
+    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[None]:
     """Keep ``rows`` on the executors while several writes read them. Lost parts are recomputed."""
