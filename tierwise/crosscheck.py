@@ -11,5 +11,8 @@ from importlib import resources
 
 def crosscheck_sql(query: Callable) -> str | None:
     """The SQL that states the result of ``query``, or None if it has no exact statement."""
-    statement = resources.files(inspect.getmodule(query).__package__) / f"{query.__name__}.sql"
+    package = inspect.getmodule(query).__package__
+    if not package:
+        return None
+    statement = resources.files(package) / f"{query.__name__}.sql"
     return statement.read_text(encoding="utf-8") if statement.is_file() else None
