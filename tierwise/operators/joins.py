@@ -1,7 +1,8 @@
 """Joins that stay balanced when one key holds a large share of the rows.
 
 Adaptive execution finds skew by compressed size, so it overlooks masses of identical rows. Merge
-those before a join, unless a count has shown that there are at most ``FEW_COPIES`` of any.
+those before a join, unless a count has shown that there are at most ``FEW_COPIES`` of any, or use
+:func:`weighed_join`.
 """
 
 from collections.abc import Iterable, Sequence
@@ -12,6 +13,9 @@ from pyspark.sql.types import LongType
 
 FEW_COPIES = 10_000
 
+# A key filter has this many 64-bit words at most, and sixteen bits per key below that.
+MAX_FILTER_WORDS = 1 << 22
+
 
 def splittable_join(
     rows: DataFrame, other: DataFrame, on: str | Sequence[str], how: str = "inner"
@@ -26,6 +30,18 @@ def splittable_join(
     return _join_on_variant(rows, other, _names(on), how, variant=1)
 
 
+def weighed_join(rows: DataFrame, other: DataFrame, on: str, how: str = "inner") -> DataFrame:
+    """A splittable join on one id for raw rows, any number of which may be identical.
+
+    Each row takes a byte of noise through the shuffle, so that copies do not compress to nothing
+    and adaptive execution sees their weight. A condition that always holds keeps it in the plan.
+    """
+    noise = F.pmod(F.hash(F.monotonically_increasing_id()), F.lit(256))
+    uses_noise = F.greatest("_noise", F.hash(f"_other_{on}")) >= F.col("_noise")
+    noisy = rows.withColumn("_noise", noise)
+    return _join_on_variant(noisy, other, [on], how, 1, uses_noise).drop("_noise")
+
+
 def with_group_totals(rows: DataFrame, by: Sequence[str], *totals: Column) -> DataFrame:
     """Add aggregates of each row's group, without the window that would put a group in one task.
 
@@ -60,6 +76,23 @@ def matching(table: DataFrame, batch: DataFrame, on: str | Sequence[str]) -> Dat
     return _join_on_variant(table, batch.select(*keys).distinct(), keys, "left_semi", variant=2)
 
 
+def split_by_keys(
+    table: DataFrame, batch: DataFrame, on: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """The rows of a table whose key may occur in a stored batch, and those whose key cannot.
+
+    Bulky rows of the second part need not enter the shuffle of a join with the batch. The keys'
+    hashes are broadcast as a bitmap of bounded size, which lets more rows through as it fills.
+    """
+    words = min(batch.count() // 4 + 1, MAX_FILTER_WORDS)
+    slot = F.pmod(F.xxhash64(*on), F.lit(64 * words))
+    word, bit = F.shiftright(slot, 6), slot.bitwiseAND(63).cast("int")
+    own_bit = F.call_function("shiftleft", F.lit(1).cast("long"), bit)
+    bitmap = F.broadcast(batch.groupBy(word.alias("_word")).agg(F.bit_or(own_bit).alias("_bits")))
+    is_set = (word == F.col("_word")) & (F.bit_get("_bits", bit) == 1)
+    return table.join(bitmap, is_set, "left_semi"), table.join(bitmap, is_set, "left_anti")
+
+
 def unseen(batch: DataFrame, table: DataFrame, key: str) -> DataFrame:
     """The rows of a stored batch whose key is not in a large table yet."""
     return splittable_join(batch, matching(table.select(key), batch, key), key, "left_anti")
@@ -76,7 +109,7 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 
 def _join_on_variant(
-    rows: DataFrame, other: DataFrame, keys: list[str], how: str, variant: int
+    rows: DataFrame, other: DataFrame, keys: list[str], how: str, variant: int, *also: Column
 ) -> DataFrame:
     """Join on a condition that means "equal keys" but that Spark partitions differently for.
 
@@ -90,7 +123,7 @@ def _join_on_variant(
         condition = [F.col(key) == F.col(other_key) for key, other_key in zip(keys, other_keys)]
         condition.append(F.hash(F.lit(variant), *keys) == F.hash(F.lit(variant), *other_keys))
     renamed = other.withColumnsRenamed(dict(zip(keys, other_keys)))
-    return rows.join(renamed, condition, how).drop(*other_keys)
+    return rows.join(renamed, [*condition, *also], how).drop(*other_keys)
 
 
 def _names(on: str | Sequence[str]) -> list[str]:
