@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from tierwise.operators.chains import follow_links
 from tierwise.operators.joins import splittable_join
-from tierwise.sources.scratch import materialize
+from tierwise.sources.scratch import discard, keeps_only_result, materialize
 
 
+@keeps_only_result
 def connected_components(edges: DataFrame) -> DataFrame:
     """For undirected ``edges`` (``a``, ``b``), the lowest id of each ``node``'s ``component``.
 
@@ -18,17 +19,22 @@ def connected_components(edges: DataFrame) -> DataFrame:
     merges = []
     edges = materialize(_downhill(edges))
     while not edges.isEmpty():
-        hooks = edges.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("parent"))
-        roots = follow_links(materialize(hooks)).ends
-        merged = roots.select("node", F.col("end").alias("component"))
+        merged, superseded = _merge_trees(edges), edges
         merges.append(merged)
         edges = materialize(_downhill(_renamed(_renamed(edges, "a", merged), "b", merged)))
+        discard(superseded)
     components = merges.pop() if merges else edges.toDF("node", "component")
     for merged in reversed(merges):
         components = materialize(_renamed(merged, "component", components).unionByName(components))
     return components
 
 
+@keeps_only_result
+def _merge_trees(edges: DataFrame) -> DataFrame:
+    hooks = edges.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("parent"))
+    return follow_links(materialize(hooks)).ends.select("node", F.col("end").alias("component"))
+
+
 def _downhill(edges: DataFrame) -> DataFrame:
     """Each edge between two different nodes once, from the higher to the lower."""
     ordered = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))

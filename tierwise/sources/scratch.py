@@ -10,6 +10,7 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache, wraps
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,6 +20,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _written_in_scope: ContextVar[list[SharedPath]] = ContextVar("written_in_scope")
+_folder_of: WeakKeyDictionary[DataFrame, SharedPath] = WeakKeyDictionary()
 
 
 def fresh_folder(spark: SparkSession, label: str) -> str:
@@ -35,7 +37,14 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     folder = SharedPath(spark, fresh_folder(spark, "table"))
     rows.write.parquet(str(folder))
     _written_in_scope.get([]).append(folder)
-    return spark.read.schema(rows.schema).parquet(str(folder))
+    stored = spark.read.schema(rows.schema).parquet(str(folder))
+    _folder_of[stored] = folder
+    return stored
+
+
+def discard(stored: DataFrame) -> None:
+    """Remove the files of a frame that :func:`materialize` returned and that nothing reads now."""
+    _folder_of.pop(stored).delete()
 
 
 @contextmanager
