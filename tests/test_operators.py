@@ -17,8 +17,9 @@ from tests.comparing import frame_of, rows_of
 from tests.one_by_one import price_fault
 from tierwise.operators.chains import follow_links
 from tierwise.operators.components import connected_components
-from tierwise.operators.cooccurrence import frequent_pairs, top_partners
+from tierwise.operators.cooccurrence import frequent_pairs
 from tierwise.operators.pagerank import pagerank
+from tierwise.operators.partners import top_partners
 from tierwise.operators.price_history import replay_prices
 from tierwise.operators.ranking import number_rows
 from tierwise.operators.sessions import SESSION_GAP, sessions_from

@@ -2,15 +2,19 @@
 
 Two audiences that overlap by half must share one of their *choosiest* members, those who subscribe
 to the fewest creators (Xiao, Wang, Lin and Yu, "Efficient Similarity Joins for Near Duplicate
-Detection", 2008). Pairing creators through these members alone misses no similar pair, and an
-account that subscribes to everyone pairs nobody. Theta sketches then estimate each candidate's
-similarity without joining the two audiences.
+Detection", 2008). Pairing creators through these members misses no similar pair, but only a member
+of few audiences makes few pairs. Creators whose audience is largely accounts that subscribe widely
+are therefore paired by bands of MinHash values instead. Theta sketches then estimate each
+candidate's similarity without joining the two audiences.
 """
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tierwise.operators.audience import audiences
+from tierwise.operators.cooccurrence import pairs_in_groups
 from tierwise.operators.joins import splittable_join, with_group_totals
 from tierwise.sources.catalog import Source, open_platform
 from tierwise.sources.scratch import materialize
@@ -20,14 +24,20 @@ from tierwise.sources.scratch import materialize
 _SKETCH_PRECISION = 12
 _MARGIN = 0.05
 
+# An account in more audiences than this pairs no creators directly.
+CHOOSY_FOLLOWS = 64
+
+# A pair right at the threshold shares none of the bands with at most this chance.
+_BANDS = 128
+_MISS_CHANCE = 0.02
+
 
 def approx_similar_creators(
     spark: SparkSession, source: Source, threshold: float = 0.5, min_audience: int = 5
 ) -> DataFrame:
     """Pairs of creators whose audiences reach a Jaccard similarity of about ``threshold``."""
     fans = materialize(audiences(open_platform(spark, source)).drop("since"))
-    members = with_group_totals(fans, ["user_id"], F.count("*").alias("follows"))
-    candidates = materialize(_candidate_pairs(materialize(members), threshold, min_audience))
+    candidates = materialize(candidate_pairs(fans, threshold, min_audience))
 
     involved = candidates.select(F.explode(F.array("creator_a", "creator_b")).alias("creator_id"))
     sketches = (
@@ -47,14 +57,23 @@ def approx_similar_creators(
     ).where(F.col("similarity") >= threshold - _MARGIN)
 
 
-def _candidate_pairs(members: DataFrame, threshold: float, min_audience: int) -> DataFrame:
-    """Every pair of creators that could reach ``threshold``, and few others."""
+def candidate_pairs(fans: DataFrame, threshold: float, min_audience: int) -> DataFrame:
+    """The pairs of creators in stored ``fans`` that could reach ``threshold``, and few others."""
+    members = materialize(with_group_totals(fans, ["user_id"], F.count("*").alias("follows")))
+    levels = materialize(_choosiest_levels(members, threshold, min_audience))
+    pairs = _paired_by_choosy_members(members, levels, threshold)
+    widely_followed = levels.where(F.col("follows") > CHOOSY_FOLLOWS).select("creator_id")
+    if not widely_followed.isEmpty():
+        their_fans = splittable_join(fans, widely_followed.distinct(), "creator_id", "left_semi")
+        pairs = pairs.union(_paired_by_bands(their_fans, threshold))
+    return pairs.distinct()
+
+
+def _paired_by_choosy_members(members: DataFrame, levels: DataFrame, threshold: float) -> DataFrame:
+    """Neither side of this self-join has more than ``CHOOSY_FOLLOWS`` rows of one account."""
+    few_follows = members.where(F.col("follows").between(2, CHOOSY_FOLLOWS))
     choosy = (
-        splittable_join(
-            members.where(F.col("follows") > 1),
-            _choosiest_levels(members, threshold, min_audience),
-            ["creator_id", "follows"],
-        )
+        splittable_join(few_follows, levels, ["creator_id", "follows"])
         .withColumn("creator", F.struct("audience", "creator_id"))
         .select("user_id", "creator", "as_smaller")
     )
@@ -66,10 +85,24 @@ def _candidate_pairs(members: DataFrame, threshold: float, min_audience: int) ->
         .where(F.col("smaller") < F.col("larger"))
         .where(F.col("smaller.audience") >= F.floor(threshold * F.col("larger.audience")))
         .select(F.least(*ids).alias("creator_a"), F.greatest(*ids).alias("creator_b"))
-        .distinct()
     )
 
 
+def _paired_by_bands(fans: DataFrame, threshold: float) -> DataFrame:
+    """Creators whose audiences agree in all seeded MinHash values of some band."""
+    band_chance = 1 - _MISS_CHANCE ** (1 / _BANDS)
+    values = max(1, math.floor(math.log(band_chance, min(threshold, 0.8))))
+    lowest = (F.min(F.xxhash64("band", F.lit(seed), "user_id")) for seed in range(values))
+    buckets = materialize(
+        fans.hint("rebalance", "creator_id")
+        .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(_BANDS))))
+        .groupBy(F.col("creator_id").alias("item"), "band")
+        .agg(F.xxhash64(*lowest).alias("group"))
+        .drop("band")
+    )
+    return pairs_in_groups(buckets)
+
+
 def _choosiest_levels(members: DataFrame, threshold: float, min_audience: int) -> DataFrame:
     """Per creator, the values of ``follows`` at which a similar audience must meet theirs.
 

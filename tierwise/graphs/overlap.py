@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierwise.operators.audience import audiences
-from tierwise.operators.cooccurrence import frequent_pairs, top_partners
+from tierwise.operators.cooccurrence import frequent_pairs
 from tierwise.operators.joins import splittable_join
+from tierwise.operators.partners import top_partners
 from tierwise.operators.tagging import post_tag_names
 from tierwise.sources.catalog import Source, open_platform
 from tierwise.sources.scratch import materialize

@@ -1,37 +1,17 @@
-"""Exact counts of the groups that two items share, even if some groups hold nearly every item.
+"""Pairs of items that share a group. The input has one row per ``group`` and ``item``.
 
-The input has one row per ``group`` and ``item``. The widest groups are never expanded into pairs:
-each item carries a bit mask of those it belongs to, and two masks tell how many of them two items
-share. All other groups are cut into blocks of bounded size, which tasks count independently and
-sum before the shuffle.
+A wide group is cut into blocks of bounded size, which tasks pair independently.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierwise.operators.joins import splittable_join
-from tierwise.operators.ranking import top_per_group
 from tierwise.sources.scratch import materialize
 
 BLOCK_SIZE = 128
 
-# With this many masked groups there are at most 2**12 different masks.
-MASKED_GROUPS = 12
-
-
-def top_partners(memberships: DataFrame, k: int, block_size: int = BLOCK_SIZE) -> DataFrame:
-    """Each ``item``'s ``k`` ``other`` items with the most ``shared`` groups, with their ``rank``.
-
-    Ties go to the lower item. ``memberships`` is read several times, so pass a stored frame.
-    """
-    counted, masks = _count_and_mask(memberships, MASKED_GROUPS, block_size)
-    mirrored = F.array(F.struct("item", "other"), _pair("other", "item"))
-    pairs = counted.select(F.inline(mirrored), "shared")
-    if masks is not None:
-        candidates = pairs.unionByName(_best_by_mask_alone(masks, k).withColumn("shared", F.lit(0)))
-        once = candidates.groupBy("item", "other").agg(F.sum("shared").alias("shared"))
-        pairs = _plus_masked_groups(once, masks)
-    return top_per_group(pairs, ["item"], [F.desc("shared"), "other"], k)
+_MASK_BITS = 63
 
 
 def frequent_pairs(
@@ -39,58 +19,35 @@ def frequent_pairs(
 ) -> DataFrame:
     """Each pair of an ``item`` and a higher ``other`` with ``at_least`` so many ``shared`` groups.
 
-    Fewer than ``at_least`` groups are masked, so every such pair also meets in a counted group.
-    ``memberships`` is read several times, so pass a stored frame.
+    Every such pair meets outside any ``at_least - 1`` groups, so the widest of them are never
+    expanded: a bit mask per item tells how many of those two items share. ``memberships`` is read
+    several times, so pass a stored frame.
     """
-    pairs, masks = _count_and_mask(memberships, min(at_least - 1, MASKED_GROUPS), block_size)
-    if masks is not None:
-        pairs = _plus_masked_groups(pairs, masks)
-    return pairs.where(F.col("shared") >= at_least)
-
-
-def pairs_within(rows: DataFrame, items: str) -> DataFrame:
-    """Each ``item`` of the array column ``items``, of bounded size, with each later ``other``."""
-    placed = rows.select(items, F.posexplode(items).alias("place", "item"))
-    later = F.slice(items, F.col("place") + 2, F.size(items))
-    return placed.select("item", F.explode(later).alias("other"))
-
-
-def _count_and_mask(
-    memberships: DataFrame, max_masked: int, block_size: int
-) -> tuple[DataFrame, DataFrame | None]:
-    """Pair counts over all but the widest groups, and each item's mask of those, if any."""
-    wide = memberships.groupBy("group").count().where(F.col("count") > block_size)
-    widest = wide.orderBy(F.desc("count"), "group").limit(MASKED_GROUPS + 1).collect()
-    masked = [row.group for row in widest[: max(max_masked, 0)]]
+    widest = wide_groups(memberships, block_size).orderBy(F.desc("count"), "group")
+    masked = [row.group for row in widest.limit(min(max(at_least - 1, 0), _MASK_BITS)).collect()]
     is_masked = F.col("group").isin(masked)
-    others = memberships.where(~is_masked)
-    if len(widest) > len(masked):
-        counted = _counted(_pairs_by_block(others, wide, block_size))
-    else:
-        counted = _counted(pairs_within(_blocks(others, "group"), "items"))
-    if not masked:
-        return counted, None
-    bit = F.coalesce(*(F.when(F.col("group") == group, 1 << n) for n, group in enumerate(masked)))
-    masks = memberships.where(is_masked).groupBy("item").agg(F.bit_or(bit).alias("mask"))
-    return counted, materialize(masks)
-
-
-def _pairs_by_block(memberships: DataFrame, wide: DataFrame, block_size: int) -> DataFrame:
-    """Pairs within each block of a group, and between each two of its blocks."""
-    sized = splittable_join(memberships, wide, "group", "left").withColumn(
-        "block_count", F.ceil(F.coalesce("count", F.lit(1)) / block_size)
-    )
-    placed = sized.withColumn("block", F.pmod(F.xxhash64("item"), "block_count"))
-    blocks = materialize(_blocks(placed, "group", "block_count", "block"))
-
-    earlier = F.explode(F.sequence(F.lit(0), F.col("block") - 1)).alias("block")
+    pairs = count_pairs(pairs_in_groups(memberships.where(~is_masked), block_size))
+    if masked:
+        bits = (F.when(F.col("group") == group, 1 << n) for n, group in enumerate(masked))
+        masks = memberships.where(is_masked).groupBy("item").agg(F.bit_or(F.coalesce(*bits)))
+        masks = materialize(masks.toDF("item", "mask"))
+        for side in ("item", "other"):
+            pairs = splittable_join(pairs, masks.toDF(side, f"{side}_mask"), side, "left")
+        in_common = F.bit_count(F.col("item_mask").bitwiseAND(F.col("other_mask")))
+        pairs = pairs.withColumn("shared", F.col("shared") + F.coalesce(in_common, F.lit(0)))
+    return pairs.where(F.col("shared") >= at_least).select("item", "other", "shared")
+
+
+def pairs_in_groups(memberships: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
+    """An ``item`` and a higher ``other``, once for each group of a stored frame that has both."""
+    if wide_groups(memberships, block_size).isEmpty():
+        return pairs_within(item_lists(memberships, "group"), "items")
+    blocks = materialize(in_blocks(memberships, block_size))
     visitors = blocks.where(F.col("block") > 0).select(
-        "group", earlier, F.col("items").alias("others")
+        "group", each_block_below("block"), F.col("items").alias("others")
     )
-    # Few bytes make many pairs here, so the number of tasks is fixed instead of sized by bytes.
-    tasks = int(memberships.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     between = (
-        visitors.repartition(tasks, "group", "block")
+        spread(visitors, "group", "block")
         .join(blocks.where(F.col("block_count") > 1), ["group", "block"])
         .select(F.explode("items").alias("a"), "others")
         .select("a", F.explode("others").alias("b"))
@@ -99,45 +56,41 @@ def _pairs_by_block(memberships: DataFrame, wide: DataFrame, block_size: int) ->
     return pairs_within(blocks, "items").unionByName(between)
 
 
-def _best_by_mask_alone(masks: DataFrame, k: int) -> DataFrame:
-    """The only partners that can reach an item's top ``k`` without sharing a counted group.
+def pairs_within(rows: DataFrame, items: str) -> DataFrame:
+    """Each ``item`` of the array column ``items``, of bounded size, with each later ``other``."""
+    placed = rows.select(items, F.posexplode(items).alias("place", "item"))
+    later = F.slice(items, F.col("place") + 2, F.size(items))
+    return placed.select("item", F.explode(later).alias("other"))
 
-    Items with the same mask tie, so only the lowest few of each mask matter. One more than ``k``
-    is kept because an item may find itself among them.
-    """
-    lowest = top_per_group(masks, ["mask"], ["item"], k + 1).select(
-        F.col("item").alias("other"), F.col("mask").alias("other_mask"), _each_bit("mask")
-    )
-    meetings = masks.select("mask").distinct().select("mask", _each_bit("mask")).join(lowest, "bit")
-    common = F.col("mask").bitwiseAND(F.col("other_mask"))
-    at_lowest_common_bit = meetings.where(F.col("bit") == common.bitwiseAND(-common))
-    best = top_per_group(
-        at_lowest_common_bit, ["mask"], [F.bit_count(common).desc(), "other"], k + 1
-    )
-    # At most k + 1 rows for each of the 2**MASKED_GROUPS masks.
-    paired = masks.join(F.broadcast(best.select("mask", "other")), "mask")
-    return paired.where(F.col("item") != F.col("other")).select("item", "other")
 
+def count_pairs(pairs: DataFrame) -> DataFrame:
+    """Each ``item`` and ``other`` once, with the number of their rows as ``shared``."""
+    return pairs.groupBy("item", "other").agg(F.count("*").alias("shared"))
 
-def _plus_masked_groups(pairs: DataFrame, masks: DataFrame) -> DataFrame:
-    masked = splittable_join(pairs, masks, "item", "left")
-    masked = splittable_join(masked, masks.toDF("other", "other_mask"), "other", "left")
-    in_common = F.coalesce(F.bit_count(F.col("mask").bitwiseAND(F.col("other_mask"))), F.lit(0))
-    return masked.select("item", "other", (F.col("shared") + in_common).alias("shared"))
 
+def wide_groups(memberships: DataFrame, block_size: int) -> DataFrame:
+    """Each ``group`` that needs more than one block, with its ``count`` of items."""
+    return memberships.groupBy("group").count().where(F.col("count") > block_size)
 
-def _blocks(memberships: DataFrame, *keys: str) -> DataFrame:
-    return memberships.groupBy(*keys).agg(F.sort_array(F.collect_list("item")).alias("items"))
 
+def in_blocks(memberships: DataFrame, block_size: int) -> DataFrame:
+    """The ``items`` of each ``block`` of a ``group``, which has ``block_count`` of them."""
+    sized = splittable_join(memberships, wide_groups(memberships, block_size), "group", "left")
+    counted = sized.withColumn("block_count", F.ceil(F.coalesce("count", F.lit(1)) / block_size))
+    placed = counted.withColumn("block", F.pmod(F.xxhash64("item"), "block_count"))
+    return item_lists(placed, "group", "block_count", "block")
 
-def _counted(pairs: DataFrame) -> DataFrame:
-    return pairs.groupBy("item", "other").agg(F.count("*").alias("shared"))
+
+def item_lists(memberships: DataFrame, *keys: str) -> DataFrame:
+    """The sorted ``items`` per key. The keys must bound their number."""
+    return memberships.groupBy(*keys).agg(F.sort_array(F.collect_list("item")).alias("items"))
 
 
-def _pair(item: str, other: str) -> Column:
-    return F.struct(F.col(item).alias("item"), F.col(other).alias("other"))
+def each_block_below(column: str) -> Column:
+    """A row for each ``block`` number from 0 up to, but without, a positive value."""
+    return F.explode(F.sequence(F.lit(0), F.col(column) - 1)).alias("block")
 
 
-def _each_bit(mask: str) -> Column:
-    bits = F.lit([1 << n for n in range(MASKED_GROUPS)])
-    return F.explode(F.filter(bits, lambda bit: F.col(mask).bitwiseAND(bit) != 0)).alias("bit")
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Over a fixed number of tasks. Few bytes make many pairs, so sizing by bytes would fail."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
