@@ -5,7 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tierwise.operators.joins import weighed_join
 from tierwise.sources.layouts import Platform
+from tierwise.sources.scratch import materialize
 
 
 def first_reactions(reactions: DataFrame) -> DataFrame:
@@ -71,6 +73,27 @@ def user_engagement(platform: Platform) -> DataFrame:
     return interactions(platform).groupBy("user_id").agg(*interaction_counts())
 
 
+def engagement_of(platform: Platform, chosen: DataFrame, on: str) -> DataFrame:
+    """The counts of only the posts or users in ``chosen``, which are picked before repeats go."""
+
+    def counted(table: str, *ids: str) -> DataFrame:
+        rows = weighed_join(platform[table].select(*ids), chosen.select(on), on, "left_semi")
+        return platform.once_each(table, rows).select(on)
+
+    reactions = counted("reactions", "user_id", "post_id").withColumn("is_comment", F.lit(False))
+    comments = counted("post_comments", "comment_id", on).withColumn("is_comment", F.lit(True))
+    return reactions.union(comments).groupBy(on).agg(*interaction_counts())
+
+
+def post_and_user_engagement(platform: Platform) -> tuple[DataFrame, DataFrame]:
+    """The counts per post and per user, from one scan and one removal of repeats."""
+    keys = ["post_id", "user_id"]
+    by_either = interactions(platform).groupingSets([[key] for key in keys], *keys)
+    counts = materialize(by_either.agg(*interaction_counts()))
+    per_post, per_user = (counts.where(F.col(key).isNotNull()) for key in keys)
+    return per_post.drop("user_id"), per_user.drop("post_id")
+
+
 def with_engagement(rows: DataFrame, engagement: DataFrame, on: str) -> DataFrame:
     """Add ``comments`` and ``reactions`` to rows that are unique by ``on``; 0 if there are none."""
     return rows.join(engagement, on, "left").fillna(0, ["comments", "reactions"])

@@ -12,9 +12,10 @@ from tierwise.functions.scores import virality
 from tierwise.functions.text import matches, text_key
 from tierwise.operators.audience import categorised_creators, named_creators
 from tierwise.operators.engagement import post_engagement, with_engagement
-from tierwise.operators.joins import splittable_join
+from tierwise.operators.joins import splittable_join, weighed_join
 from tierwise.operators.ranking import best_with_ties
 from tierwise.sources.catalog import Source, open_platform
+from tierwise.sources.schemas import VIDEO_DETAIL
 
 # Estimated gigabytes per minute of video, by resolution.
 GB_PER_MINUTE = {"4K": Decimal("0.5"), "1080p": Decimal("0.1")}
@@ -25,16 +26,17 @@ def top_post_by_category(spark: SparkSession, source: Source) -> DataFrame:
     """The most viral post of each category, and every post that ties with it, even at 0."""
     platform = open_platform(spark, source)
     posts = with_engagement(platform.posts, platform.shared(post_engagement), "post_id")
-    scored = splittable_join(posts, categorised_creators(platform), "creator_id").select(
-        "post_id",
-        "category",
-        "title",
-        F.col("nickname").alias("creator"),
-        virality("reactions", "comments").alias("score"),
-        "category_id",
+    creators = categorised_creators(platform)
+    scored = splittable_join(posts, creators, "creator_id").select(
+        "post_id", "creator_id", "category_id", virality("reactions", "comments").alias("score")
     )
     winners = best_with_ties(scored, ["category_id"], "score", "post_id")
-    return winners.drop("category_id").orderBy("category", "post_id")
+    titled = winners.join(platform.posts.select("post_id", "title"), "post_id")
+    return (
+        splittable_join(titled, creators, "creator_id")
+        .select("post_id", "category", "title", F.col("nickname").alias("creator"), "score")
+        .orderBy("category", "post_id")
+    )
 
 
 def video_footprint(spark: SparkSession, source: Source, category: str = "Gaming") -> DataFrame:
@@ -43,10 +45,13 @@ def video_footprint(spark: SparkSession, source: Source, category: str = "Gaming
     rates = (F.when(matches("resolution", name), rate) for name, rate in GB_PER_MINUTE.items())
     minutes = cut_quotient("duration_s", 60, 6).cast("decimal(14,6)")
     gigabytes = minutes * F.coalesce(*rates, F.lit(GB_PER_MINUTE_OTHERWISE))
+    creators = categorised_creators(platform).where(matches("category", category))
+    videos = platform.posts_with(
+        VIDEO_DETAIL, lambda posts: splittable_join(posts, creators, "creator_id")
+    )
     footprints = (
-        platform.videos.where(F.col("duration_s").isNotNull())
-        .join(platform.posts, "post_id")
-        .groupBy("creator_id")
+        videos.where(F.col("duration_s").isNotNull())
+        .groupBy("creator_id", "nickname")
         .agg(
             F.sum("duration_s").alias("seconds"),
             F.round(F.sum(gigabytes), 2).cast("decimal(20,2)").alias("est_gb"),
@@ -55,13 +60,8 @@ def video_footprint(spark: SparkSession, source: Source, category: str = "Gaming
     total_time = F.format_string(
         "%dh %dm", whole_quotient("seconds", 3600), whole_quotient(F.col("seconds") % 3600, 60)
     )
-    return (
-        categorised_creators(platform)
-        .where(matches("category", category))
-        .join(footprints, "creator_id")
-        .select("creator_id", "nickname", total_time.alias("total_time"), "est_gb")
-        .orderBy(F.desc("est_gb"), "creator_id")
-    )
+    shown = footprints.select("creator_id", "nickname", total_time.alias("total_time"), "est_gb")
+    return shown.orderBy(F.desc("est_gb"), "creator_id")
 
 
 def controversial_creators(
@@ -95,8 +95,9 @@ def trending_tags(
     """The ``k`` tag names linked most often to posts published since a month ago."""
     platform = open_platform(spark, source)
     recent = platform.posts.where(F.col("published_at") >= one_month_before(as_of))
+    links = weighed_join(platform.post_tags, recent, "post_id", "left_semi")
     return (
-        splittable_join(platform.once_each("post_tags"), recent, "post_id", "left_semi")
+        platform.once_each("post_tags", links)
         .groupBy("tag_id")
         .count()
         .join(platform.tags, "tag_id")

@@ -15,11 +15,12 @@ from tierwise.functions.money import money_or_zero
 from tierwise.functions.numbers import count_or_zero
 from tierwise.operators.audience import active_fans, with_creator
 from tierwise.operators.billing import creator_billing, distinct_invoices
-from tierwise.operators.engagement import post_engagement, user_engagement, with_engagement
+from tierwise.operators.engagement import engagement_of, with_engagement
 from tierwise.operators.joins import splittable_join
 from tierwise.operators.ranking import top_per_group
 from tierwise.sources.catalog import Source, open_platform
 from tierwise.sources.layouts import Platform
+from tierwise.sources.scratch import materialize
 
 # The range shown when the caller names none.
 DEFAULT_START = date(2026, 1, 1)
@@ -52,14 +53,22 @@ def dashboard_kpis(
 
 
 def dashboard_top_fans(
-    spark: SparkSession, source: Source, k: int = 5, creator_ids: Sequence[int] | None = None
+    spark: SparkSession,
+    source: Source,
+    k: int = 5,
+    creator_ids: Sequence[int] | None = None,
+    engagement: DataFrame | None = None,
 ) -> DataFrame:
-    """Each creator's ``k`` active subscribers who comment and react most, anywhere and ever."""
+    """Each creator's ``k`` active subscribers who comment and react most, anywhere and ever.
+
+    Only their interactions are counted, unless the caller has the ``engagement`` per user at hand.
+    """
     platform = open_platform(spark, source)
-    people = with_engagement(
-        platform.users.select("user_id", "nickname"), user_engagement(platform), "user_id"
-    )
-    fans = _with_interactions(splittable_join(active_fans(platform), people, "user_id"))
+    subscribed = active_fans(platform).where(_is_chosen(creator_ids))
+    if engagement is None:
+        engagement = engagement_of(platform, materialize(subscribed.select("user_id")), "user_id")
+    people = with_engagement(platform.users.select("user_id", "nickname"), engagement, "user_id")
+    fans = _with_interactions(splittable_join(subscribed, people, "user_id"))
     return (
         top_per_group(fans, ["creator_id"], [F.desc("interactions"), "user_id"], k, "fan_rank")
         .join(_chosen_creators(platform, creator_ids), "creator_id")
@@ -75,11 +84,18 @@ def dashboard_best_post(
     start: date = DEFAULT_START,
     end: date = DEFAULT_END,
     creator_ids: Sequence[int] | None = None,
+    engagement: DataFrame | None = None,
 ) -> DataFrame:
-    """Of each creator's posts published in a range, the one with most comments and reactions."""
+    """Of each creator's posts published in a range, the one with most comments and reactions.
+
+    Only their interactions are counted, unless the caller has the ``engagement`` per post at hand.
+    """
     platform = open_platform(spark, source)
-    published = platform.posts.where(_in_range("published_at", start, end))
-    posts = _with_interactions(with_engagement(published, post_engagement(platform), "post_id"))
+    in_range = platform.posts.where(_in_range("published_at", start, end))
+    published = in_range.where(_is_chosen(creator_ids))
+    if engagement is None:
+        engagement = engagement_of(platform, materialize(published.select("post_id")), "post_id")
+    posts = _with_interactions(with_engagement(published, engagement, "post_id"))
     return (
         top_per_group(posts, ["creator_id"], [F.desc("interactions"), "post_id"], 1)
         .join(_chosen_creators(platform, creator_ids), "creator_id")
@@ -88,11 +104,12 @@ def dashboard_best_post(
 
 
 def _chosen_creators(platform: Platform, creator_ids: Sequence[int] | None) -> DataFrame:
+    return platform.creators.select("creator_id").where(_is_chosen(creator_ids))
+
+
+def _is_chosen(creator_ids: Sequence[int] | None) -> Column:
     """Catalyst carries this filter across the joins, down to the scans of tiers and posts."""
-    creators = platform.creators.select("creator_id")
-    if creator_ids is None:
-        return creators
-    return creators.where(F.col("creator_id").isin(list(creator_ids)))
+    return F.lit(True) if creator_ids is None else F.col("creator_id").isin(list(creator_ids))
 
 
 def _in_range(column: str, start: date, end: date) -> Column:

@@ -16,6 +16,7 @@ from tierwise.sources.schemas import (
     PLATFORM_TABLES,
     POSTS,
     RULED_TABLES,
+    Detail,
 )
 from tierwise.sources.scratch import materialize
 
@@ -55,7 +56,7 @@ class Export(Tables):
 
     def as_platform(self) -> "Platform":
         """The same rows in the platform layout. These views are filters and projections only."""
-        return Platform(PLATFORM_TABLES, partial(_platform_view, self))
+        return Platform(PLATFORM_TABLES, partial(_platform_view, self), view_of=self)
 
 
 class Platform(Tables):
@@ -71,10 +72,12 @@ class Platform(Tables):
         open_table: Callable[[str], DataFrame],
         deduplicated: Iterable[str] = (),
         store_shared: bool = False,
+        view_of: Export | None = None,
     ):
         super().__init__(names, open_table)
         self.deduplicated = frozenset(deduplicated)
         self._store_shared = store_shared
+        self._view_of = view_of
         self._stored: dict[Callable, DataFrame] = {}
         self._storing: dict[Callable, threading.Lock] = {}
 
@@ -84,6 +87,16 @@ class Platform(Tables):
         key = PLATFORM_TABLES[table].key
         return rows if table in self.deduplicated else rows.dropDuplicates(key)
 
+    def posts_with(self, detail: Detail, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The posts that ``choose`` keeps and that have a detail, with its columns.
+
+        An export holds both in one table, which is then scanned once instead of joined to itself.
+        """
+        if self._view_of is None:
+            return choose(self.posts).join(self[detail.table.name], "post_id")
+        having = self._view_of.posts.where(F.col(detail.struct.name).isNotNull())
+        return choose(having.select(*POSTS.columns, f"{detail.struct.name}.*"))
+
     def shared(self, build: Callable[["Platform"], DataFrame]) -> DataFrame:
         """An aggregate that several reports need, computed only once under ``store_shared``."""
         if not self._store_shared:
@@ -95,7 +108,7 @@ class Platform(Tables):
 
     def for_many_reports(self) -> "Platform":
         """The same tables, with ``store_shared`` on."""
-        return Platform(self.names, self.__getitem__, self.deduplicated, store_shared=True)
+        return Platform(self.names, self.__getitem__, self.deduplicated, True, self._view_of)
 
     def as_export(self) -> Export:
         """The same rows in the export layout."""

@@ -214,7 +214,7 @@ POSTS = _table(
     Field("is_public", T.BooleanType()),
     _text("content_type", allowed=CONTENT_TYPES),
 )
-DETAILS = (
+VIDEO_DETAIL, TEXT_DETAIL, IMAGE_DETAIL = DETAILS = (
     _detail(
         VIDEO,
         "video",
