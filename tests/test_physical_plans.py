@@ -7,9 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import sample_export
+from tests.metering import AS_IF_LARGE
 from tierwise.jobs import JOBS
 from tierwise.operators.joins import matching, splittable_join, with_group_totals
-from tierwise.sources.catalog import open_platform
+from tierwise.quality.keys import mentioned_ids
+from tierwise.sources.catalog import open_export, open_platform
 from tierwise.sources.layouts import Platform
 
 READ_ONLY_JOBS = [
@@ -18,14 +20,6 @@ READ_ONLY_JOBS = [
     if inspect.getmodule(job).__package__ in ("tierwise.reports", "tierwise.quality")
 ]
 
-# Nothing is small enough to broadcast, and a few kilobytes make a partition skewed.
-AS_IF_LARGE = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.shuffle.partitions": "32",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
-}
-
 
 @pytest.fixture
 def plan_of(configure, capsys):
@@ -98,6 +92,38 @@ def test_top_rows_per_creator_are_cut_before_the_shuffle(spark, plan_of, configu
     assert re.search(r"Exchange hashpartitioning\(creator_id.*\n.*WindowGroupLimit.*Partial", plan)
 
 
+@pytest.mark.parametrize(
+    ("name", "key", "table"),
+    [
+        ("dashboard_best_post", "user_id#\\w+, post_id", "reactions"),
+        ("dashboard_best_post", "comment_id", "post_comments"),
+        ("dashboard_top_fans", "user_id#\\w+, post_id", "reactions"),
+        ("dashboard_top_fans", "comment_id", "post_comments"),
+        ("trending_tags", "post_id#\\w+, tag_id", "post_tags"),
+    ],
+)
+def test_rows_are_chosen_before_their_repeats_go(spark, plan_of, configure, name, key, table):
+    configure(AS_IF_LARGE)
+    plan = plan_of(JOBS[name](spark, sample_export("sf0.001")))
+    above_the_scan = re.split("FileScan", plan[: plan.index(f"/{table}.parquet")])[-2]
+    above_the_join, below_the_join = above_the_scan.split("LeftSemi")
+    assert re.search(rf"Aggregate\(keys=\[{key}", above_the_join)
+    assert "Aggregate" not in below_the_join
+
+
+def test_video_footprint_scans_the_posts_once(spark, plan_of, configure):
+    configure(AS_IF_LARGE)
+    plan = plan_of(JOBS["video_footprint"](spark, sample_export("sf0.001")))
+    assert plan.count("/posts.parquet") == 1 and plan.rindex("Aggregate") < plan.index("Join")
+
+
+def test_each_pass_of_the_reference_check_scans_a_table_once(spark, plan_of):
+    export = open_export(spark, sample_export("sf0.001"))
+    for one_pass in (mentioned_ids(export), JOBS["check_foreign_keys"](spark, export)):
+        scanned = re.findall(r"/(\w+)\.parquet", plan_of(one_pass))
+        assert "reactions" in scanned and len(scanned) == len(set(scanned))
+
+
 def test_tables_that_lost_their_repeats_on_load_are_not_shuffled_for_them_again(spark, plan_of):
     raw = open_platform(spark, sample_export("sf0.001"))
     loaded = Platform(raw.names, raw.__getitem__, deduplicated=raw.names)

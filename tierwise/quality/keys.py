@@ -13,9 +13,13 @@ from tierwise.functions.text import text_key
 from tierwise.operators.joins import FEW_COPIES, splittable_join, union_all, with_sharers
 from tierwise.quality.values import row_key
 from tierwise.sources.catalog import Source, open_export
-from tierwise.sources.schemas import PLATFORM_TABLES, RULED_TABLES
+from tierwise.sources.layouts import Export
+from tierwise.sources.schemas import LOOKUP_KINDS, LOOKUPS, RULED_TABLES, Table
 from tierwise.sources.scratch import materialize
 
+# Up to this many missing ids are broadcast. Beyond it, copies are merged and the join is shuffled.
+BROADCAST_IDS = 500_000
+
 _IDS = ["first_id", "second_id"]
 
 
@@ -59,41 +63,53 @@ def check_unique(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def check_foreign_keys(spark: SparkSession, source: Source) -> DataFrame:
-    """Every reference that points to no row. A flawed parent still counts as a parent."""
-    export = open_export(spark, source)
-    platform = export.as_platform()
-    references = [
-        (table, column, parent)
-        for table in RULED_TABLES.values()
-        for column, parent in table.references.items()
-    ]
-    parents = sorted({parent for _, _, parent in references})
-
-    def target(parent: str, column: str) -> list[Column]:
-        return [F.lit(parents.index(parent)).alias("parent"), F.col(column).alias("missing_id")]
-
-    pointers = union_all(
-        export[table.name].select(
-            F.lit(table.name).alias("table_name"),
-            F.lit(column).alias("rule"),
-            *_id_pair(table.row_id),
-            *target(parent, column),
-        )
-        for table, column, parent in references
-    ).where(F.col("missing_id").isNotNull())
-    existing = union_all(
-        platform[parent].select(*target(parent, *PLATFORM_TABLES[parent].key)) for parent in parents
-    )
-    key = existing.columns
-    missing = materialize(pointers.select(*key).distinct().join(existing, key, "left_anti"))
+    """Every reference that points to no row. A flawed parent still counts as a parent.
+
+    One scan of each table finds the ids that are referred to but that no row has. A second scan
+    fetches the rows that refer to them.
+    """
+    mentions = mentioned_ids(open_export(spark, source))
+    key = ["parent", "id"]
+    held = mentions.groupBy(*key).agg(F.bool_or(F.isnull("rule")).alias("is_held"))
+    missing = materialize(held.where(~F.col("is_held")).select(*key))
+    pointers = mentions.where(F.col("rule").isNotNull())
+    if missing.count() <= BROADCAST_IDS:
+        broken = pointers.join(F.broadcast(missing), key).distinct()
+    else:
+        broken = splittable_join(pointers.distinct(), missing, key)
     two_ids = [name for name, table in RULED_TABLES.items() if len(table.row_id) == 2]
-    return (
-        splittable_join(pointers, missing, key)
-        .select("table_name", "rule", _row_key_from_pair(two_ids), "missing_id")
-        .distinct()
+    return broken.select(
+        "table_name", "rule", _row_key_from_pair(two_ids), F.col("id").alias("missing_id")
     )
 
 
+def mentioned_ids(export: Export) -> DataFrame:
+    """Each ``id`` in a ``parent`` table that a row has, or that its column ``rule`` refers to."""
+    tables = RULED_TABLES.values()
+    parents = sorted({parent for table in tables for parent in table.references.values()})
+
+    def mention(parent: str, value: Column, rule: str | None = None) -> Column:
+        return F.struct(
+            F.lit(rule).cast("string").alias("rule"),
+            F.lit(parents.index(parent)).alias("parent"),
+            value.alias("id"),
+        )
+
+    def mentions_in(table: Table) -> DataFrame:
+        made = [mention(parent, F.col(rule), rule) for rule, parent in table.references.items()]
+        own_id = F.col(table.key[0])
+        if table == LOOKUPS:
+            for kind, parent in LOOKUP_KINDS.items():
+                made.append(mention(parent.name, F.when(F.col("kind") == kind, own_id)))
+        elif table.name in parents:
+            made.append(mention(table.name, own_id))
+        return export[table.name].select(
+            F.lit(table.name).alias("table_name"), *_id_pair(table.row_id), F.inline(F.array(made))
+        )
+
+    return union_all(map(mentions_in, tables)).where(F.col("id").isNotNull())
+
+
 def _copies(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*rows.columns).count()
 
