@@ -12,10 +12,10 @@ from tierwise.jobs import JOBS
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_a_job_can_be_called_with_only_its_folders(name):
+def test_a_job_can_be_called_with_only_its_required_options(name):
     signature = inspect.signature(JOBS[name])
     required = [p.name for p in signature.parameters.values() if p.default is p.empty][1:]
-    flags = [f"--{parameter.replace('_', '-')}=folder" for parameter in required]
+    flags = [f"--{parameter.replace('_', '-')}=1" for parameter in required]
     options = vars(cli.build_parser().parse_args([name, *flags]))
     signature.bind(None, **{key: options[key] for key in options if key in signature.parameters})
 

@@ -13,7 +13,7 @@ from tests.stopping import stop_while_writing
 from tierwise.plans.maintenance import compact_tables
 from tierwise.sources import warehouse as warehouse_module
 from tierwise.sources.catalog import scan_table
-from tierwise.sources.scratch import fresh_folder, materialize, scratch_scope
+from tierwise.sources.scratch import fresh_folder, keeps_only_result, materialize, scratch_scope
 from tierwise.sources.warehouse import Warehouse, append, replace, replace_partitions, upsert
 
 
@@ -98,12 +98,14 @@ def test_a_warehouse_extends_an_export_without_copying_it(spark, export, output_
 
 
 def test_a_draft_is_hidden_resumable_and_used_up_by_publishing(spark, warehouse, output_dir, rows):
-    warehouse.draft("job", 1).commit([replace("a", rows((1, "drafted")))])
+    warehouse.draft("job", 1).commit([replace("a", rows((1, "drafted")))], batch=("a", 0))
     restarted = Warehouse(spark, output_dir)
     assert "a" not in restarted and "a" not in restarted.draft("job", 2)
+    assert restarted.draft("job", 1).has_batch("a", 0)
     restarted.publish(restarted.draft("job", 1))
     assert rows_of(restarted.read("a")) == [(1, "drafted")]
-    assert "a" not in restarted.draft("job", 1)
+    assert not restarted.draft("job", 1).has_batch("a", 0)
+    assert "a" not in restarted.draft("job", 1, without={"a"})
 
 
 def test_the_newest_of_many_commits_is_found(spark, warehouse, output_dir):
@@ -127,6 +129,28 @@ def test_a_scope_removes_only_the_intermediate_tables_written_inside_it(rows):
     assert rows_of(outside) == [(1, "x")]
 
 
+def test_a_step_keeps_its_result_and_removes_what_led_to_it(rows):
+    files = []
+
+    @keeps_only_result
+    def step():
+        stored = materialize(rows((1, "x")))
+        files.extend(stored.inputFiles())
+        return stored.select("value")
+
+    assert rows_of(step()) == [("x",)]
+    assert not Path(urlparse(files[0]).path).exists()
+
+
+def test_rows_appended_in_a_draft_are_hidden_by_later_upserts(warehouse, rows):
+    draft = warehouse.draft("job")
+    for number in range(4):
+        draft.commit([append("a", rows((number, "old")))])
+    warehouse.publish(draft)
+    warehouse.commit([upsert("a", rows((3, "new")), ["id"])])
+    assert rows_of(warehouse.read("a"), "value") == [("new",), ("old",), ("old",), ("old",)]
+
+
 def test_a_cluster_without_a_checkpoint_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -17,6 +17,8 @@ _OPTION_FORMS = {
     str: {},
     str | None: {},
     Source: {"metavar": "FOLDER"},
+    Source | None: {"metavar": "FOLDER"},
+    bool: {"action": "store_true"},
     Feed: {"type": Feed, "metavar": "FOLDER"},
     int: {"type": int},
     int | None: {"type": int},

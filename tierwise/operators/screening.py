@@ -18,6 +18,7 @@ from tierwise.sources.scratch import materialize
 
 ORPHANED = "orphaned"
 NOT_FIRST = "not_first"
+TAKEN = "taken"
 
 
 def screen_values(rows: DataFrame, table: Table, faults: Sequence[str] = ALL_FAULTS) -> DataFrame:
@@ -57,6 +58,13 @@ def screen_keys(rows: DataFrame, table: Table) -> DataFrame:
     return settled.unionByName(single, allowMissingColumns=True)
 
 
+def screen_taken(rows: DataFrame, held: DataFrame, what: str) -> DataFrame:
+    """Refuse rows that agree with a row of ``held`` in all its columns."""
+    marked = held.distinct().withColumn("_held", F.lit(True))
+    linked = splittable_join(rows, marked, held.columns, "left")
+    return refuse(linked, F.col("_held"), f"{TAKEN}:{what}").drop("_held")
+
+
 def screen_references(rows: DataFrame, parent_ids: Mapping[str, DataFrame]) -> DataFrame:
     """Refuse rows in which a column points to none of its parent's ids."""
     for column, ids in parent_ids.items():
@@ -67,16 +75,18 @@ def screen_references(rows: DataFrame, parent_ids: Mapping[str, DataFrame]) -> D
     return rows
 
 
-def screen_replies(comments: DataFrame) -> DataFrame:
+def screen_replies(comments: DataFrame, stored_ids: DataFrame | None = None) -> DataFrame:
     """Refuse screened comments that have a missing or refused comment anywhere above them.
 
-    A loop of otherwise sound comments has none, and is kept.
+    A loop of otherwise sound comments has none, and is kept. Comments in ``stored_ids`` are sound.
     """
     comments = materialize(comments)
     sound = comments.where(F.col("reason").isNull())
     is_root = F.col("parent_comment_id").isNull()
     links = sound.where(~is_root).select("comment_id", "parent_comment_id").toDF("node", "parent")
     roots = sound.where(is_root).select(F.col("comment_id").alias("end"))
+    if stored_ids is not None:
+        roots = roots.union(stored_ids)
     cut_off = follow_links(links).ends.dropna(subset="end").join(roots, "end", "left_anti")
     marked = comments.join(
         cut_off.select(F.col("node").alias("comment_id"), "end"), "comment_id", "left"
@@ -84,6 +94,18 @@ def screen_replies(comments: DataFrame) -> DataFrame:
     return refuse(marked, F.col("end").isNotNull(), f"{ORPHANED}:parent_comment_id").drop("end")
 
 
+def not_stored_yet(rows: DataFrame, stored: DataFrame, table: Table) -> DataFrame:
+    """Without the rows that loading would turn into a row of ``stored``."""
+    given, held = rows.alias("given"), stored.alias("held")
+    same = []
+    for field in table.fields:
+        new, old = F.col(f"given.{field.name}"), F.col(f"held.{field.name}")
+        if field.allowed:
+            new, old = text_key(new), text_key(old)
+        same.append(new.eqNullSafe(old) | (new.isNull() & F.lit(field.defaults_to_now)))
+    return given.join(held, same, "left_anti")
+
+
 def passed(screened: DataFrame, table: Table) -> DataFrame:
     """The rows that may be loaded, with allowed values in their declared spelling."""
     columns = []

@@ -1,7 +1,8 @@
 """Loading raw tables into a warehouse under their declared rules.
 
 What holds goes into the platform tables. Every other row goes, with its reason, into a table named
-``quarantine_<input table>``. A load replaces the tables that it writes.
+``quarantine_<input table>``. A load replaces the tables that it writes, and so refuses a warehouse
+in which other jobs have changed them.
 """
 
 from collections.abc import Iterable
@@ -14,63 +15,56 @@ from tierwise.functions.dates import DEFAULT_AS_OF, instant
 from tierwise.operators import screening
 from tierwise.operators.intake import with_defaults
 from tierwise.operators.joins import union_all
-from tierwise.operators.rules import MISSING_VALUE, NOT_ALLOWED, TOO_LONG
-from tierwise.session import map_concurrently
-from tierwise.sources.catalog import Source, open_export, open_platform, source_state
+from tierwise.operators.rules import MISSING_VALUE, TOO_LONG
+from tierwise.plans import admission
+from tierwise.plans.history import HISTORY_TABLES, quarantine_of, refuse_if_changed
+from tierwise.sources.catalog import Source, open_export, source_state
 from tierwise.sources.delimited import read_delimited
-from tierwise.sources.layouts import platform_tables_from
 from tierwise.sources.schemas import (
     EXPORTED_POSTS,
     LOOKUP_COLUMNS,
     LOOKUP_KINDS,
     LOOKUPS,
     PLATFORM_TABLES,
-    POST_COMMENTS,
-    RULED_TABLES,
-    USERS,
     Table,
 )
-from tierwise.sources.scratch import cached
+from tierwise.sources.scratch import cached, scratch_scope
 from tierwise.sources.warehouse import Change, Warehouse, append, replace
 
 SUMMARY_TABLE = "load_summary"
 
-# Parents come before their children. The branches of a step load side by side, each in order.
-LOAD_STEPS = (
-    (["lookups"], ["users"]),
-    (["creators", "posts"], ["payment_methods"]),
-    (["post_comments"], ["tiers", "subscriptions", "invoices"], ["reactions"], ["post_tags"]),
-)
-
-
-def quarantine_of(table: str) -> str:
-    """The table that holds an input table's refused rows."""
-    return f"quarantine_{table}"
-
 
 def load_platform(
     spark: SparkSession,
     input_dir: str,
     output_dir: str | None = None,
     as_of: datetime = DEFAULT_AS_OF,
+    discard_changes: bool = False,
 ) -> DataFrame:
     """Load an export as sixteen tables that break no declared rule, and account for every row.
 
     Identical rows collapse into one. A row is *invalid* if it breaks a rule itself, and *orphaned*
     if its references lead to a row that is missing or was not loaded. The tables become visible
     together at the end; a restart keeps those that the stopped run had finished.
+
+    A warehouse that other jobs have changed is refused. With ``discard_changes``, their records go
+    in the same commit as their rows, so that all requests count as new again.
     """
     export = open_export(spark, input_dir)
     warehouse = Warehouse(spark, output_dir)
-    draft = warehouse.draft("load_platform", source_state(spark, input_dir), as_of)
-
-    def load(branch: list[str]) -> None:
-        for name in branch:
-            if quarantine_of(name) not in draft:
-                _load_after_parents(export[name], RULED_TABLES[name], draft, as_of)
-
-    for step in LOAD_STEPS:
-        map_concurrently(spark, load, step)
+    if not discard_changes:
+        refuse_if_changed(warehouse)
+    run = "load_platform", source_state(spark, input_dir), as_of
+    draft = warehouse.draft(*run, without={*HISTORY_TABLES, SUMMARY_TABLE})
+
+    @scratch_scope()
+    def load(table: Table) -> None:
+        rows = admission.screen(export[table.name], table, draft, as_of)
+        with cached(rows):
+            counts = append(SUMMARY_TABLE, admission.summary(table, export[table.name], rows))
+            draft.commit([*_split(rows, table, deduplicated=True), counts], batch=(table.name, 0))
+
+    admission.parents_first(draft, load)
     warehouse.publish(draft)
     return warehouse.read(SUMMARY_TABLE)
 
@@ -79,7 +73,7 @@ def load_lookups(spark: SparkSession, source: Source, output_dir: str | None = N
     """Load the categories and reaction types under their supplied ids; return both together."""
     kinds = {kind: LOOKUP_KINDS[kind].name for kind in ("category", "reaction_type")}
     lookups = open_export(spark, source).lookups.where(F.col("kind").isin(*kinds))
-    warehouse = Warehouse(spark, output_dir)
+    warehouse = _unchanged_warehouse(spark, output_dir)
     warehouse.commit(_split(screening.screen_values(lookups, LOOKUPS), LOOKUPS, kinds.values()))
     stored = (
         warehouse.read(table).toDF(*LOOKUP_COLUMNS).withColumn("kind", F.lit(kind))
@@ -99,9 +93,9 @@ def load_posts(spark: SparkSession, source: Source, output_dir: str | None = Non
         screening.screen_values(export.posts, EXPORTED_POSTS),
         {"creator_id": export.creators.select("creator_id")},
     )
-    warehouse = Warehouse(spark, output_dir)
+    warehouse = _unchanged_warehouse(spark, output_dir)
     with cached(screened):
-        warehouse.commit(_split(screened, EXPORTED_POSTS, platform_tables_from("posts")))
+        warehouse.commit(_split(screened, EXPORTED_POSTS))
     stored = warehouse.platform().as_export().posts
     return stored.select(
         "post_id",
@@ -132,7 +126,7 @@ def load_delimited(
     declared = PLATFORM_TABLES[table]
     rows = with_defaults(read_delimited(spark, input_dir, declared), declared, instant(as_of))
     screened = screening.screen_values(rows, declared, [MISSING_VALUE, TOO_LONG])
-    warehouse = Warehouse(spark, output_dir)
+    warehouse = _unchanged_warehouse(spark, output_dir)
     with cached(screened):
         loaded = declared.conform(screened.where(F.col("reason").isNull()))
         refused = screening.refused(screened)
@@ -140,50 +134,21 @@ def load_delimited(
     return warehouse.read(table)
 
 
-def _load_after_parents(raw: DataFrame, table: Table, draft: Warehouse, as_of: datetime) -> None:
-    rows = screening.screen_keys(raw, table)
-    rows = screening.screen_values(with_defaults(rows, table, instant(as_of)), table)
-    if table == LOOKUPS:
-        rows = screening.refuse(rows, ~F.col("kind").isin(*LOOKUP_KINDS), f"{NOT_ALLOWED}:kind")
-    if table == USERS:
-        rows = screening.screen_nicknames(rows)
-    parent_ids = {
-        column: draft.read(parent).select(*PLATFORM_TABLES[parent].key)
-        for column, parent in table.references.items()
-        if parent != table.name
-    }
-    rows = screening.screen_references(rows, parent_ids)
-    if table == POST_COMMENTS:
-        rows = screening.screen_replies(rows)
-    with cached(rows):
-        tables = _split(rows, table, platform_tables_from(table.name), deduplicated=True)
-        draft.commit([*tables, append(SUMMARY_TABLE, _summary(table, raw, rows))])
+def _unchanged_warehouse(spark: SparkSession, output_dir: str | None) -> Warehouse:
+    warehouse = Warehouse(spark, output_dir)
+    refuse_if_changed(warehouse)
+    return warehouse
 
 
 def _split(
-    screened: DataFrame, table: Table, targets: Iterable[str], deduplicated: bool = False
+    screened: DataFrame,
+    table: Table,
+    targets: Iterable[str] | None = None,
+    deduplicated: bool = False,
 ) -> list[Change]:
     """Send an export table's screened rows to its platform tables and its quarantine."""
-    sound = screening.passed(screened, table)
-    views = open_platform(screened.sparkSession, {table.name: sound})
-    loaded = {name: PLATFORM_TABLES[name].conform(views[name]) for name in targets}
+    loaded = admission.platform_rows(screened, table, targets)
     return [
         *(replace(name, rows, deduplicated) for name, rows in loaded.items()),
         replace(quarantine_of(table.name), screening.refused(screened)),
     ]
-
-
-def _summary(table: Table, raw: DataFrame, screened: DataFrame) -> DataFrame:
-    rows_read = raw.agg(F.count("*")).scalar()
-    orphaned = F.col("reason").startswith(screening.ORPHANED)
-    verdicts = screened.agg(
-        F.count_if(~orphaned).alias("rows_invalid"),
-        F.count_if(orphaned).alias("rows_orphaned"),
-        F.count_if(F.col("reason").isNull()).alias("rows_loaded"),
-    )
-    return verdicts.select(
-        F.lit(table.name).alias("table_name"),
-        rows_read.alias("rows_read"),
-        (rows_read - sum(map(F.col, verdicts.columns))).alias("rows_repeated"),
-        *verdicts.columns,
-    )

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tierwise.functions.dates import DEFAULT_AS_OF
 from tierwise.operators.counting import row_counts
+from tierwise.operators.engagement import post_and_user_engagement
 from tierwise.reports import content, dashboard, reputation, revenue, spending, subscribers
 from tierwise.session import map_concurrently
 from tierwise.sources.catalog import Source, open_platform, source_state
@@ -44,7 +45,7 @@ def report_suite(
     }
     platform = open_platform(spark, input_dir).for_many_reports()
     warehouse = Warehouse(spark, output_dir)
-    draft = warehouse.draft("report_suite", source_state(spark, input_dir), as_of)
+    draft = warehouse.draft("report_suite", source_state(spark, input_dir), as_of, without=reports)
 
     def store(name: str) -> None:
         draft.commit([replace(name, reports[name](spark, platform))])
@@ -62,15 +63,20 @@ def creator_dashboard(
     end: date = dashboard.DEFAULT_END,
     creator_ids: Sequence[int] | None = None,
 ) -> DataFrame:
-    """Store the three dashboard panels together, and return one line per creator from them."""
+    """Store the three dashboard panels together, and return one line per creator from them.
+
+    For all creators, two panels share one count of the interactions. For a chosen few, each panel
+    counts only the interactions that it shows.
+    """
     platform = open_platform(spark, source)
+    per_post, per_user = post_and_user_engagement(platform) if creator_ids is None else (None, None)
     panels = {
         "dashboard_kpis": dashboard.dashboard_kpis(spark, platform, start, end, creator_ids),
         "dashboard_top_fans": dashboard.dashboard_top_fans(
-            spark, platform, creator_ids=creator_ids
+            spark, platform, creator_ids=creator_ids, engagement=per_user
         ),
         "dashboard_best_post": dashboard.dashboard_best_post(
-            spark, platform, start, end, creator_ids
+            spark, platform, start, end, creator_ids, engagement=per_post
         ),
     }
     warehouse = Warehouse(spark, output_dir)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tierwise.sources.files import SharedPath
 from tierwise.sources.layouts import Export, Platform, export_path
-from tierwise.sources.schemas import EXPORT_TABLES
+from tierwise.sources.schemas import EXPORT_TABLES, Table
 from tierwise.sources.warehouse import Warehouse
 
 Source = str | PathLike | Mapping[str, DataFrame] | Export | Platform
@@ -39,6 +39,33 @@ def open_export(spark: SparkSession, source: Source) -> Export:
     return tables if isinstance(tables, Export) else tables.as_export()
 
 
+def tables_or_empty(
+    spark: SparkSession, source: Source, declared: Mapping[str, Table]
+) -> dict[str, DataFrame]:
+    """The ``declared`` tables of a folder or a mapping that may lack some of them."""
+
+    def open_table(table: Table) -> DataFrame:
+        if isinstance(source, str | PathLike):
+            path = export_path(str(source), table.name)
+            if SharedPath(spark, path).exists():
+                return spark.read.schema(table.schema).parquet(path)
+        elif table.name in (export := open_export(spark, source)).names:
+            return table.conform(export[table.name])
+        return spark.createDataFrame([], table.schema).limit(0)
+
+    if isinstance(source, str | PathLike) and not SharedPath(spark, str(source)).exists():
+        raise FileNotFoundError(source)
+    return {name: open_table(table) for name, table in declared.items()}
+
+
+def open_requests(spark: SparkSession, source: Source, requests: Source | None = None) -> DataFrame:
+    """The ``requests`` table of its own source, or else of ``source``."""
+    try:
+        return open_tables(spark, source if requests is None else requests).requests
+    except KeyError as missing:
+        raise ValueError("This source holds no requests; name the export that does") from missing
+
+
 def scan_table(spark: SparkSession, source: Source, table: str = "users") -> DataFrame:
     """Every row and column of one table of either layout, or of a stored result, by name."""
     tables = open_tables(spark, source)

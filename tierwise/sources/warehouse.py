@@ -6,12 +6,13 @@ follow the newest list, so a job that stops half way leaves the earlier state in
 is ever overwritten or deleted. A warehouse takes one writing job at a time.
 """
 
+import copy
 import dataclasses
 import hashlib
 import json
 import threading
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import Literal
 
@@ -43,12 +44,18 @@ class Change:
     key: Sequence[str] = ()
     partition_by: str | None = None
     removing: DataFrame | None = None
-    deduplicated: bool = False
+    deduplicated: bool | None = None
 
 
-def append(table: str, rows: DataFrame) -> Change:
-    """Add rows."""
-    return Change("append", table, rows)
+def append(
+    table: str, rows: DataFrame, deduplicated: bool | None = None, partition_by: str | None = None
+) -> Change:
+    """Add rows, to a table that may be stored by a column.
+
+    ``deduplicated`` says whether the rows bring only new primary keys. If it is left open, they
+    must keep whatever the table has promised its readers.
+    """
+    return Change("append", table, rows, partition_by=partition_by, deduplicated=deduplicated)
 
 
 def replace(table: str, rows: DataFrame, deduplicated: bool = False) -> Change:
@@ -87,13 +94,18 @@ class _Listing:
     deduplicated: bool = False
 
     @classmethod
-    def new(cls, change: Change, folders: list[str], **flags: bool) -> "_Listing":
-        schema = change.rows.schema.jsonValue()
-        return cls(schema, folders, partition_by=change.partition_by, **flags)
+    def new(cls, change: Change, folders: list[str], extends_export: bool = False) -> "_Listing":
+        return cls(
+            change.rows.schema.jsonValue(),
+            folders,
+            partition_by=change.partition_by,
+            extends_export=extends_export,
+            deduplicated=bool(change.deduplicated) and not extends_export,
+        )
 
     def after(self, change: Change, written: list[str]) -> "_Listing":
         if change.mode == "replace":
-            return _Listing.new(change, written, deduplicated=change.deduplicated)
+            return _Listing.new(change, written)
         columns = StructType.fromJson(self.schema).simpleString()
         if columns != change.rows.schema.simpleString():
             raise ValueError(f"Rows for {change.table} must have the columns {columns}")
@@ -112,6 +124,7 @@ class _Listing:
             folders=kept + written,
             upserts=self.upserts + written if hides_rows else self.upserts,
             key=list(change.key or self.key),
+            deduplicated=self.deduplicated and change.deduplicated is not False,
         )
 
 
@@ -123,26 +136,13 @@ class Warehouse:
     changed, and the warehouse holds only what differs from them.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        root: str | None = None,
-        export: str | None = None,
-        log: str = COMMITS,
-    ):
+    def __init__(self, spark: SparkSession, root: str | None = None, export: str | None = None):
         self.spark = spark
         self.root = SharedPath(spark, str(root or fresh_folder(spark, "output")))
-        self._log = self.root / log
-        self._publishing = threading.Lock()
-        self.version = self._newest_version()
-        if self.version:
-            state = json.loads(self._commit_file(self.version).read_text())
-        else:
-            origin = SharedPath(spark, str(export)).qualified() if export else None
-            state = {"export": origin, "tables": {}, "batches": {}}
-        self._export: str | None = state["export"]
-        self._listings = {name: _Listing(**entry) for name, entry in state["tables"].items()}
-        self._batches: dict[str, int] = state["batches"]
+        self._export = SharedPath(spark, str(export)).qualified() if export else None
+        self._listings: dict[str, _Listing] = {}
+        self._drafted_from: int | None = None
+        self._follow(COMMITS)
         self._base = Export.read(spark, self._export).as_platform() if self._export else None
 
     def __contains__(self, table: str) -> bool:
@@ -153,21 +153,35 @@ class Warehouse:
         """The tables written here, and those taken over from an export."""
         return sorted({*self._listings, *(PLATFORM_TABLES if self._base else ())})
 
-    def read(self, table: str) -> DataFrame:
-        """The current rows of a table. Later commits do not change the returned frame."""
+    def read(
+        self,
+        table: str,
+        narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        partitions: Collection[object] | None = None,
+    ) -> DataFrame:
+        """The current rows of a table. Later commits do not change the returned frame.
+
+        ``narrow`` chooses rows by their key before the current version of each is worked out, so
+        that the others are only scanned. Given ``partitions``, no other partition is opened.
+        """
         if table not in self:
             raise KeyError(f"{self.root} has no table {table!r}")
         listing = self._listings.get(table)
         if listing is None:
-            return self._base[table]
-        rows = self._scan(table, listing, listing.folders)
+            return narrow(self._base[table])
+        folders = listing.folders
+        if partitions is not None:
+            wanted = set(map(str, partitions))
+            folders = [folder for folder in folders if folder.rpartition("=")[2] in wanted]
+        rows = self._scan(table, listing, folders)
         if listing.key:
             rows = rows.where(F.col(REMOVED).isNull())
         if listing.extends_export:
             exported = self._base[table].withColumn(WRITE_ID, F.lit("0-export"))
             rows = rows.unionByName(exported, allowMissingColumns=True)
+        rows = narrow(rows)
         if listing.upserts:
-            upserted = self._scan(table, listing, listing.upserts)
+            upserted = narrow(self._scan(table, listing, listing.upserts))
             version = F.substring_index(WRITE_ID, "-", 1).cast("long")
             newest = upserted.groupBy(*listing.key).agg(F.max(version).alias("_newest"))
             is_current = F.col("_newest").isNull() | (version >= F.col("_newest"))
@@ -198,28 +212,46 @@ class Warehouse:
         self.compact(name for name in listings if len(listings[name].upserts) > MAX_UPSERTS)
 
     def compact(self, tables: Iterable[str]) -> None:
-        """Rewrite tables into one folder each. A partition is always one folder already."""
-        rewritten = [
-            replace(table, self.read(table).hint("rebalance"), self._listings[table].deduplicated)
-            for table in tables
-            if not self._listings[table].partition_by
-        ]
-        if rewritten:
+        """Rewrite tables into one folder each, or one for each partition."""
+
+        def rewrite(table: str) -> Change:
+            rows, listing = self.read(table), self._listings[table]
+            if listing.partition_by:
+                return replace_partitions(table, rows, listing.partition_by)
+            return replace(table, rows.hint("rebalance"), listing.deduplicated)
+
+        if rewritten := list(map(rewrite, tables)):
             self.commit(rewritten)
 
-    def draft(self, *run: object) -> "Warehouse":
-        """A place where a long job commits table after table, unseen until :meth:`publish`.
+    def draft(self, *run: object, without: Collection[str] = ()) -> "Warehouse":
+        """A copy in which a long job commits table after table, unseen until :meth:`publish`.
 
-        ``run`` describes the job's inputs. A restart with the same inputs finds what the stopped
-        job had finished; once that is published, the next run starts afresh.
+        It starts ``without`` some tables and with no batches noted. ``run`` describes the job's
+        inputs. A restart with the same inputs finds what the stopped job had finished; once that is
+        published, the next run starts afresh.
         """
-        digest = hashlib.sha256(repr(run).encode()).hexdigest()[:16]
-        return Warehouse(self.spark, str(self.root), log=f"_drafts/{self.version}-{digest}")
+        draft = copy.copy(self)
+        draft._drafted_from = self.version
+        draft._listings = {name: self._listings[name] for name in self._listings.keys() - without}
+        digest = hashlib.sha256(repr((run, sorted(without))).encode()).hexdigest()[:16]
+        draft._follow(f"_drafts/{self.version}-{digest}")
+        return draft
 
     def publish(self, draft: "Warehouse") -> None:
-        """Put all tables of a draft in the place of those of the same name, in one step."""
+        """Make the tables of a draft the tables of this warehouse, in one step."""
         with self._publishing:
-            self._publish(self._listings | draft._listings, self._batches)
+            if draft._drafted_from != self.version:
+                raise ValueError(f"{self.root} has changed since the draft was begun")
+            self._publish(draft._listings, self._batches)
+
+    def _follow(self, log: str) -> None:
+        """Commit to ``log`` from now on, and take over its newest state if it has one."""
+        self._log, self._publishing, self._batches = self.root / log, threading.Lock(), {}
+        self.version = self._newest_version()
+        if self.version:
+            state = json.loads(self._commit_file(self.version).read_text())
+            self._export, self._batches = state["export"], state["batches"]
+            self._listings = {name: _Listing(**entry) for name, entry in state["tables"].items()}
 
     def _in_export(self, table: str) -> bool:
         return self._base is not None and (table in PLATFORM_TABLES or table in EXPORT_TABLES)
@@ -236,7 +268,8 @@ class Warehouse:
 
     def _write(self, change: Change) -> list[str]:
         # A replacement starts its table's history anew, so it sorts before every later write.
-        position = 0 if change.mode == "replace" else self.version + 1
+        follows = self.version if self._drafted_from is None else self._drafted_from
+        position = 0 if change.mode == "replace" else follows + 1
         folder = f"{WRITE_ID}={position}-{uuid.uuid4().hex}"
         path = self.root / change.table / folder
         rows, column = change.rows, change.partition_by
