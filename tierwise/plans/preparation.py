@@ -10,15 +10,21 @@ from tierwise.operators.billing import distinct_invoices
 from tierwise.operators.intake import look_up_ids, with_defaults
 from tierwise.operators.ranking import number_rows
 from tierwise.operators.requests import SIGNUP, requests_of
-from tierwise.sources.catalog import Source, open_platform
+from tierwise.sources.catalog import Source, open_platform, open_requests
 from tierwise.sources.schemas import USERS
 
 
 def apply_defaults(
-    spark: SparkSession, source: Source, as_of: datetime = DEFAULT_AS_OF
+    spark: SparkSession,
+    source: Source,
+    as_of: datetime = DEFAULT_AS_OF,
+    requests: Source | None = None,
 ) -> DataFrame:
-    """Complete the account in every sign-up request; a missing registration time becomes now."""
-    signups = requests_of(open_platform(spark, source).requests, SIGNUP).drop("requested_at")
+    """Complete the account in every sign-up request; a missing registration time becomes now.
+
+    The requests are those of ``requests``, or else of ``source``.
+    """
+    signups = requests_of(open_requests(spark, source, requests), SIGNUP).drop("requested_at")
     flagged = signups.withColumn("defaulted", F.col("registered_at").isNull())
     return with_defaults(flagged, USERS, instant(as_of))
 
@@ -41,12 +47,15 @@ def assign_ids(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def resolve_keys(spark: SparkSession, source: Source) -> DataFrame:
-    """Find the existing account with each sign-up's email: missing, resolved or ambiguous."""
+def resolve_keys(spark: SparkSession, source: Source, requests: Source | None = None) -> DataFrame:
+    """Find the existing account with each sign-up's email: missing, resolved or ambiguous.
+
+    The requests are those of ``requests``, or else of ``source``.
+    """
     platform = open_platform(spark, source)
-    signups = requests_of(platform.requests, SIGNUP)
+    signups = requests_of(open_requests(spark, platform, requests), SIGNUP)
     count = F.col("match_count")
     outcome = F.when(count == 0, "missing").when(count == 1, "resolved").otherwise("ambiguous")
-    return look_up_ids(signups, platform.users, "email", "user_id").select(
+    return look_up_ids(signups, platform.users, ["email"], "user_id").select(
         "request_id", "user_id", "match_count", outcome.alias("outcome")
     )

@@ -2,7 +2,8 @@
 
 Each guard adds ``accepted`` and ``reason`` to every row. Given ``save_to``, the folder of a
 warehouse, it also saves the batch there, unless a single row is rejected: then it raises
-:class:`BatchRejected` and writes nothing.
+:class:`BatchRejected` and writes nothing. Saving only ever inserts. Rows that are stored exactly as
+given are skipped, and the others must keep the declared rules against what is stored.
 """
 
 from datetime import datetime
@@ -18,9 +19,16 @@ from tierwise.functions.dates import (
     too_young_to_sign_up,
 )
 from tierwise.functions.money import MAX_RISE_PERCENT, price_change_percent, rises_too_steeply
+from tierwise.operators import screening
+from tierwise.operators.joins import matching, unseen
 from tierwise.operators.requests import REPRICE, requests_of
-from tierwise.sources.catalog import Source, open_platform
-from tierwise.sources.warehouse import Warehouse, upsert
+from tierwise.plans import admission
+from tierwise.sources.catalog import Source, open_platform, open_requests
+from tierwise.sources.schemas import SUBSCRIPTIONS, USERS, Table
+from tierwise.sources.scratch import materialize, scratch_scope
+from tierwise.sources.warehouse import Warehouse, append
+
+PRICE_CHANGES_TABLE = "price_changes"
 
 
 class BatchRejected(ValueError):
@@ -42,7 +50,7 @@ def guard_signup_age(
     too_young = too_young_to_sign_up("birth_date", F.lit(as_of.date()), min_age)
     checked = _rejecting(open_platform(spark, source).users, too_young, "under_age")
     if save_to:
-        save_guarded(Warehouse(spark, save_to), "users", checked, "user_id")
+        insert_guarded(Warehouse(spark, save_to), USERS, checked, as_of)
     return checked.select("user_id", "birth_date", "accepted", "reason")
 
 
@@ -64,7 +72,7 @@ def guard_adult_content(
         *platform.subscriptions.columns, "accepted", "reason"
     )
     if save_to:
-        save_guarded(Warehouse(spark, save_to), "subscriptions", checked, "subscription_id")
+        insert_guarded(Warehouse(spark, save_to), SUBSCRIPTIONS, checked, as_of)
     return checked.select("subscription_id", "user_id", "tier_id", "accepted", "reason")
 
 
@@ -73,11 +81,16 @@ def guard_price_increase(
     source: Source,
     max_percent: int = MAX_RISE_PERCENT,
     save_to: str | None = None,
+    requests: Source | None = None,
 ) -> DataFrame:
-    """Test each requested price, on its own, against the limit on rises over the stored price."""
+    """Test each requested price, on its own, against the limit on rises over the stored price.
+
+    The requests are those of ``requests``, or else of ``source``. Saving records them, once each,
+    in the table ``price_changes``. It changes no price: ``update_tier_prices`` does that.
+    """
     platform = open_platform(spark, source)
     changes = (
-        requests_of(platform.requests, REPRICE)
+        requests_of(open_requests(spark, platform, requests), REPRICE)
         .where(F.col("new_price").isNotNull())
         .join(platform.tiers, "tier_id")
         .select("request_id", "tier_id", F.col("price").alias("old_price"), "new_price")
@@ -86,16 +99,29 @@ def guard_price_increase(
     too_steep = rises_too_steeply("old_price", "new_price", max_percent)
     checked = _rejecting(changes, too_steep, "price_rise")
     if save_to:
-        save_guarded(Warehouse(spark, save_to), "price_changes", checked, "request_id")
+        _raise_on_any_reason(PRICE_CHANGES_TABLE, checked)
+        warehouse, passed = Warehouse(spark, save_to), changes
+        if PRICE_CHANGES_TABLE in warehouse:
+            passed = unseen(materialize(changes), warehouse.read(PRICE_CHANGES_TABLE), "request_id")
+        warehouse.commit([append(PRICE_CHANGES_TABLE, passed)])
     return checked
 
 
-def save_guarded(warehouse: Warehouse, table: str, checked: DataFrame, key: str) -> None:
-    """Merge a checked batch into a table by ``key`` if all its rows are accepted; else raise."""
-    rejected = dict(checked.where(~F.col("accepted")).groupBy("reason").count().collect())
-    if rejected:
+@scratch_scope()
+def insert_guarded(warehouse: Warehouse, table: Table, checked: DataFrame, as_of: datetime) -> None:
+    """Append the new rows of a checked batch if all are accepted and keep the rules; else raise."""
+    _raise_on_any_reason(table.name, checked)
+    given = materialize(table.conform(checked).distinct())
+    stored = matching(admission.stored_rows(warehouse, table.name), given, table.key)
+    new_rows = materialize(screening.not_stored_yet(given, stored, table))
+    screened = materialize(admission.screen(new_rows, table, warehouse, as_of, adding=True))
+    _raise_on_any_reason(table.name, screened)
+    warehouse.commit([append(table.name, screening.passed(screened, table), deduplicated=True)])
+
+
+def _raise_on_any_reason(table: str, rows: DataFrame) -> None:
+    if rejected := dict(screening.refused(rows).groupBy("reason").count().collect()):
         raise BatchRejected(table, rejected)
-    warehouse.commit([upsert(table, checked.drop("accepted", "reason"), [key])])
 
 
 def _rejecting(rows: DataFrame, breaks_rule: Column, reason: str) -> DataFrame:
