@@ -4,6 +4,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
+from tierwise.operators.joins import matching
 from tierwise.sources.scratch import materialize
 from tierwise.sources.warehouse import Change, Warehouse, upsert
 
@@ -14,14 +15,20 @@ def merge_into(
     batch: DataFrame,
     key: Sequence[str],
     combine: Callable[[DataFrame], DataFrame],
+    may_repeat: bool = False,
 ) -> Change:
     """The upsert that combines a batch, which has one row per key, with the stored row of each.
 
     ``combine`` reduces rows to one per key. Other keys are not rewritten, and if the batch is small
-    they are not shuffled either.
+    they are not shuffled either. If the batch ``may_repeat`` what is stored, rows that come out
+    unchanged are not written again.
     """
     if table in warehouse:
-        batch = materialize(batch)
-        stored = warehouse.read(table).join(batch, list(key), "left_semi")
-        batch = combine(batch.unionByName(stored))
+        arrived = materialize(batch)
+        stored = warehouse.read(table, narrow=lambda rows: matching(rows, arrived, key))
+        if may_repeat:
+            stored = materialize(stored)
+        batch = combine(arrived.unionByName(stored))
+        if may_repeat:
+            batch = batch.join(stored, batch.columns, "left_anti")
     return upsert(table, batch, key)

@@ -48,12 +48,15 @@ def sessions_from(interactions: DataFrame, max_sorted_rows: int = MAX_SORTED_ROW
     )
 
 
-def sessions_near(sessions: DataFrame, interactions: DataFrame) -> DataFrame:
-    """The sessions that new interactions may extend or join: those on the days within reach."""
+def session_days(sessions: DataFrame) -> DataFrame:
+    """Each session's key and end, once for each ``day`` that it touches."""
+    return sessions.select(*SESSION_KEY, "ended_at", _each_day("started_at", "ended_at"))
+
+
+def days_in_reach(interactions: DataFrame) -> DataFrame:
+    """Each ``user_id`` and ``day`` on which new interactions may extend or join a session."""
     time, gap = F.col("interacted_at"), F.lit(SESSION_GAP)
-    reached = interactions.withColumn("day", _each_day(time - gap, time + gap))
-    spans = sessions.select(*SESSION_KEY, "ended_at", _each_day("started_at", "ended_at"))
-    return matching(spans, reached, ["user_id", "day"]).drop("day").distinct()
+    return interactions.select("user_id", _each_day(time - gap, time + gap))
 
 
 def interactions_in(interactions: DataFrame, sessions: DataFrame) -> DataFrame:
@@ -78,4 +81,5 @@ def _slot(time: str) -> Column:
 
 
 def _each_day(first: ColumnOrName, last: ColumnOrName) -> Column:
-    return F.explode(F.sequence(F.unix_date(day_of(first)), F.unix_date(day_of(last)))).alias("day")
+    numbers = F.sequence(F.unix_date(day_of(first)), F.unix_date(day_of(last)))
+    return F.explode(F.transform(numbers, F.date_from_unix_date)).alias("day")

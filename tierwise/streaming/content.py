@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 from tierwise.functions.dates import day_of
 from tierwise.functions.scores import virality
 from tierwise.operators.engagement import interaction_counts
-from tierwise.operators.joins import matching, splittable_join
+from tierwise.operators.joins import splittable_join
 from tierwise.operators.merging import merge_into
 from tierwise.operators.ranking import top_per_group
 from tierwise.operators.tagging import tag_names
 from tierwise.sources.catalog import Source, open_platform
+from tierwise.sources.scratch import materialize
 from tierwise.sources.warehouse import Change, Warehouse
 from tierwise.streaming.runner import Feed, catch_up, first_arrivals
 
@@ -58,19 +59,19 @@ def track_trending_tags(
     """
     warehouse = Warehouse(spark, output_dir)
     platform = open_platform(spark, source)
+    named_links = splittable_join(platform.once_each("post_tags"), tag_names(platform), "tag_id")
+    links = materialize(named_links.select("post_id", "tag"))
     key = ["window_start", "tag"]
 
     def add_up(counts: DataFrame) -> DataFrame:
         return counts.groupBy(*key).agg(F.sum("post_count").alias("post_count"))
 
     def changes_for(posts: DataFrame) -> list[Change]:
-        links = matching(platform.once_each("post_tags"), posts, "post_id")
         mondays = F.array(*(F.date_sub("week", 7 * back) for back in range(WINDOW_WEEKS)))
         counts = (
             splittable_join(links, posts, "post_id")
-            .groupBy("week", "tag_id")
+            .groupBy("week", "tag")
             .agg(F.count("*").alias("post_count"))
-            .join(tag_names(platform), "tag_id")
             .withColumn("window_start", F.explode(mondays))
         )
         return [merge_into(warehouse, TAG_WINDOWS_TABLE, add_up(counts), key, add_up)]

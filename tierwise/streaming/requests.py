@@ -1,4 +1,9 @@
-"""Deciding requests as they arrive, in ``request_id`` order. Repeats may come at any time."""
+"""Deciding requests as they arrive, in ``request_id`` order. Repeats may come at any time.
+
+A decision cannot be taken back, so a new request below the highest one decided stops the job.
+"""
+
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,12 +12,12 @@ from tierwise.operators.audience import active_fans, tier_offers
 from tierwise.operators.joins import matching, splittable_join
 from tierwise.operators.price_history import replay_prices
 from tierwise.operators.repricing import closing_prices, decide_replayed
-from tierwise.operators.requests import REPRICE, SUBSCRIBE, rows_of_kind
+from tierwise.operators.requests import REPRICE, SUBSCRIBE, RequestKind, rows_of_kind
 from tierwise.operators.subscribing import decide_subscriptions, with_offer
 from tierwise.session import map_concurrently
 from tierwise.sources.catalog import Source, open_platform
 from tierwise.sources.scratch import materialize
-from tierwise.sources.warehouse import Change, Warehouse, append, upsert
+from tierwise.sources.warehouse import Change, Warehouse, append, replace, upsert
 from tierwise.streaming.runner import Feed, catch_up, first_arrivals
 
 VERDICTS_TABLE = "subscription_verdicts"
@@ -50,8 +55,7 @@ def track_subscription_requests(
         )
         return [append(VERDICTS_TABLE, verdicts)]
 
-    requests = first_arrivals(rows_of_kind(feed.read(spark, "requests"), SUBSCRIBE))
-    catch_up(requests, warehouse, VERDICTS_TABLE, changes_for)
+    _follow_in_order(feed, SUBSCRIBE, warehouse, VERDICTS_TABLE, changes_for)
     return warehouse.read(VERDICTS_TABLE).drop("user_id")
 
 
@@ -87,6 +91,30 @@ def track_tier_prices(
             upsert(CURRENT_PRICES_TABLE, closing_prices(decided), ["tier_id"]),
         ]
 
-    requests = first_arrivals(rows_of_kind(feed.read(spark, "requests"), REPRICE))
-    catch_up(requests, warehouse, PRICE_HISTORY_TABLE, changes_for)
+    _follow_in_order(feed, REPRICE, warehouse, PRICE_HISTORY_TABLE, changes_for)
     return warehouse.read(PRICE_HISTORY_TABLE)
+
+
+def _follow_in_order(
+    feed: Feed,
+    kind: RequestKind,
+    warehouse: Warehouse,
+    name: str,
+    changes_for: Callable[[DataFrame], list[Change]],
+) -> None:
+    """Catch up on the new requests of a kind, remembering the highest id in a one-row table."""
+    progress = f"{name}_progress"
+
+    def in_order(requests: DataFrame) -> list[Change]:
+        ids = requests.select("request_id")
+        if progress in warehouse:
+            decided = warehouse.read(progress)
+            first, last = ids.agg(F.min("request_id")).select("*", decided.scalar()).first()
+            if None not in (first, last) and first <= last:
+                raise ValueError(f"The feed is out of order: request {first} came after {last}")
+            ids = ids.union(decided)
+        highest = ids.agg(F.max("request_id").alias("request_id"))
+        return [*changes_for(requests), replace(progress, highest)]
+
+    requests = first_arrivals(rows_of_kind(feed.read(warehouse.spark, "requests"), kind))
+    catch_up(requests, warehouse, name, in_order)

@@ -1,6 +1,6 @@
 """Reading a feed of files as a stream, and committing each micro-batch exactly once."""
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -51,6 +51,18 @@ def first_arrivals(stream: DataFrame) -> DataFrame:
     return stamped.groupBy(*stream.columns).agg(is_new).where("_is_new").drop("_is_new")
 
 
+def new_minima(stream: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Each key's first row by ``order``, in the micro-batches in which that row changes."""
+    stamped = stream.withColumn("_batch_time", F.current_timestamp())
+    first = F.min(F.struct(*order, "_batch_time")).alias("_first")
+    return (
+        stamped.groupBy(*key)
+        .agg(first, F.max("_batch_time").alias("_now"))
+        .where(F.col("_first._batch_time") == F.col("_now"))
+        .select(*key, *(f"_first.{name}" for name in order))
+    )
+
+
 def catch_up(
     stream: DataFrame,
     warehouse: Warehouse,
