@@ -81,7 +81,10 @@ class _Maker:
         ]
         return {
             "lookups": self.lookups(),
-            "users": [{"user_id": user_id} | self.account() for user_id in self.user_ids],
+            "users": [
+                {"user_id": user_id} | self.account() | {"is_active": user_id % 3 > 0}
+                for user_id in self.user_ids
+            ],
             "creators": [self.creator(creator_id) for creator_id in self.creator_ids],
             "payment_methods": self.cards,
             "tiers": [self.tier(tier_id) for tier_id in self.tier_ids],

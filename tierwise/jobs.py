@@ -8,7 +8,10 @@ from tierwise.estimates import percentiles, similarity, traffic
 from tierwise.graphs import accounts, influence, overlap, threads
 from tierwise.models import cancellations, forecasts, recommendations, segments, tag_suggestions
 from tierwise.plans import (
+    appending,
     deliveries,
+    erasure,
+    importing,
     loading,
     maintenance,
     preparation,
@@ -18,7 +21,7 @@ from tierwise.plans import (
     requests,
 )
 from tierwise.quality import audits, guards, keys, profile, values
-from tierwise.reports import content, dashboard, reputation, revenue, spending, subscribers
+from tierwise.reports import content, dashboard, feeds, reputation, revenue, spending, subscribers
 from tierwise.sources import catalog
 from tierwise.streaming import content as content_streams
 from tierwise.streaming import fans as fan_streams
@@ -32,6 +35,9 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         loading.load_lookups,
         loading.load_delimited,
         loading.load_posts,
+        appending.append_delivery,
+        importing.import_rows,
+        erasure.erase_closed_accounts,
         catalog.scan_table,
         preparation.apply_defaults,
         preparation.assign_ids,
@@ -67,6 +73,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         subscribers.silent_subscribers,
         subscribers.full_reaction_coverage,
         subscribers.subscriber_timeline,
+        feeds.subscriber_feed,
         content.top_post_by_category,
         content.video_footprint,
         content.controversial_creators,

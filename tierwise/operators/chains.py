@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierwise.operators.joins import union_all
+from tierwise.operators.joins import splittable_join, union_all
 from tierwise.sources.scratch import materialize
 
 
@@ -72,6 +72,22 @@ def follow_links(links: DataFrame) -> Chains:
     return Chains(ends.unionByName(climbing.select("node"), allowMissingColumns=True), jumps)
 
 
+def reached_from(starts: DataFrame, links: DataFrame) -> DataFrame:
+    """Each ``node`` of ``starts``, and each that stored ``links`` lead to from one, even in loops.
+
+    Every pass doubles the distance covered, and the first that finds nothing new is the last.
+    """
+    reached = materialize(starts.distinct())
+    while True:
+        ahead = links.join(reached, "node", "left_semi").select(F.col("parent").alias("node"))
+        found = materialize(ahead.distinct().join(reached, "node", "left_anti"))
+        if found.isEmpty():
+            return reached
+        reached = reached.union(found)
+        twice = splittable_join(links, links.toDF("parent", "beyond"), "parent")
+        links = materialize(twice.select("node", F.col("beyond").alias("parent")))
+
+
 def _jump(climbing: DataFrame, everyone: DataFrame) -> DataFrame:
     above = everyone.toDF("ancestor", "next_ancestor", "next_steps", "next_arrived")
     return climbing.join(above, "ancestor", "left").select(
