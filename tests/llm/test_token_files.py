@@ -80,6 +80,7 @@ def test_odd_rows_make_the_round_trip_in_order(spark, configure, tmp_path, name,
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     rng = random.Random(10)
     texts = [*ODD_TEXTS, *(" ".join(prose(rng, size)) for size in [200_000, *range(60)])]
+    texts += ["".join(rng.choices("aZİé1's.,  \n", k=3000)), "a delete \x7f character"]
     rows = sorted([*enumerate(texts, -3), *[(0, texts[3])] * 30]) + [(None, "no id")]
     documents = with_clashing_columns(documents_of(spark, rng.sample(rows, len(rows))))
     write_token_files(tokenize(documents, tokenizer_file(name), 2, by_word), str(tmp_path))

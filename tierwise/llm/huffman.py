@@ -60,7 +60,9 @@ class HuffmanCode:
 
         # A code lies in the 32-bit word in which it starts, and perhaps in the next one.
         spanning = np.zeros(byte_bounds[-1] // 4 + 1, np.uint64)
-        np.add.at(spanning, starts >> 5, self._left_aligned[ids] >> (starts & 31).view(np.uint64))
+        shifted = self._left_aligned[ids] >> (starts & 31).view(np.uint64)
+        # A broadcast array has a copy of its type, on which this addition is several times slower.
+        np.add.at(spanning, starts >> 5, shifted.view(np.uint64))
         words = spanning >> 32
         words[1:] |= spanning[:-1] & 0xFFFFFFFF
 

@@ -8,7 +8,7 @@ A folder holds:
 - ``manifest.json``: the code lengths, which determine the canonical code, the block size, and the
   position of each file's first id. It is written last, and marks the folder as complete.
 
-Documents are coded before they are sorted, so the one shuffle moves coded bits only.
+The ids are stored once, so that counting them and sorting them does not tokenise anything twice.
 """
 
 import json
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tierwise.llm.arrays import binaries, flat_bytes, flat_values, lists, offsets_of, ranges, slices
 from tierwise.llm.huffman import HuffmanCode, code_lengths
-from tierwise.llm.tasks import PIECE_BYTES, map_partitions, with_computed
+from tierwise.llm.tasks import map_partitions, with_computed
 from tierwise.llm.tokenizing import unpack_ids
 from tierwise.sources.files import SharedPath
 from tierwise.sources.scratch import materialize, releasing_shuffles, scratch_scope
@@ -29,8 +29,10 @@ from tierwise.sources.scratch import materialize, releasing_shuffles, scratch_sc
 CODE_BITS = 18
 BLOCK_IDS = 256
 
-_CODED = "bits binary, checkpoints array<long>"
-_DOCUMENTS = f"doc_id long, n_tokens long, {_CODED}, file int, offset long"
+_DOCUMENTS = (
+    "doc_id long, n_tokens long, file int, offset long, bits binary, checkpoints array<long>"
+)
+_IDS_IN_CACHE = 1 << 16
 
 
 def write_token_files(
@@ -55,9 +57,8 @@ def write_token_files(
         )
         code = HuffmanCode(code_lengths(_id_counts(stored), code_bits), block_ids)
         order = [F.asc_nulls_last("doc_id"), "content", "copy"]
-        in_order = _coded(stored, code).repartitionByRange(*order).sortWithinPartitions(*order)
-        filed = in_order.select("doc_id", "n_tokens", "bits", "checkpoints", F.spark_partition_id())
-        map_partitions(filed, _add_offsets, _DOCUMENTS).write.parquet(str(root / "documents"))
+        in_order = stored.repartitionByRange(*order).sortWithinPartitions(*order)
+        _coded(in_order, code).write.parquet(str(root / "documents"), compression="none")
 
     sizes = dict(_stored_documents(root).groupBy("file").sum("n_tokens").collect())
     file_sizes = [sizes.get(file, 0) for file in range(max(sizes, default=0) + 1)]
@@ -110,13 +111,10 @@ def _id_counts(tokens: DataFrame) -> np.ndarray:
 
     def count_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
         counts = np.zeros(0, np.int64)
-        for batch in batches:
-            lengths = batch["n_tokens"].to_numpy()
-            for piece in slices(lengths, PIECE_BYTES):
-                ids = unpack_ids(batch["packed_ids"][piece], lengths[piece])
-                more = np.bincount(ids, minlength=len(counts))
-                more[: len(counts)] += counts
-                counts = more
+        for _, ids, _ in _unpacked(batches):
+            more = np.bincount(ids, minlength=len(counts))
+            more[: len(counts)] += counts
+            counts = more
         yield np.flatnonzero(counts), counts[counts > 0]
 
     packed = tokens.select("packed_ids", "n_tokens")
@@ -128,21 +126,27 @@ def _id_counts(tokens: DataFrame) -> np.ndarray:
     return counts
 
 
-def _coded(tokens: DataFrame, code: HuffmanCode) -> DataFrame:
-    shared = tokens.sparkSession.sparkContext.broadcast(code)
+def _coded(in_order: DataFrame, code: HuffmanCode) -> DataFrame:
+    """The rows to store. Each partition becomes one file."""
+    shared = in_order.sparkSession.sparkContext.broadcast(code)
 
-    def encode(packed: pa.Array, counts: pa.Array) -> tuple:
-        counts = counts.to_numpy()
-        bits, checkpoints = shared.value.encode(unpack_ids(packed, counts), offsets_of(counts))
-        return binaries(*bits), lists(*checkpoints)
+    def code_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+        written = 0
+        for piece, ids, bounds in _unpacked(batches):
+            bits, checkpoints = shared.value.encode(ids, bounds)
+            described = piece.select(["doc_id", "n_tokens", "file"]).columns
+            yield *described, written + bounds[:-1], binaries(*bits), lists(*checkpoints)
+            written += len(ids)
 
-    coded = with_computed(tokens, encode, ["packed_ids", "n_tokens"], _CODED, PIECE_BYTES // 8)
-    return coded.drop("packed_ids")
+    file = F.spark_partition_id().alias("file")
+    filed = in_order.select("doc_id", "n_tokens", "packed_ids", file)
+    return map_partitions(filed, code_partition, _DOCUMENTS)
 
 
-def _add_offsets(batches: Iterable[pa.RecordBatch]) -> Iterator[list]:
-    written = 0
+def _unpacked(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+    """A few rows at a time, with all their ids and the offsets of each row's."""
     for batch in batches:
-        offsets = written + offsets_of(batch["n_tokens"].to_numpy())
-        written = offsets[-1]
-        yield [*batch.columns, offsets[:-1]]
+        counts = batch["n_tokens"].to_numpy()
+        for rows in slices(counts, _IDS_IN_CACHE):
+            piece = batch[rows]
+            yield piece, unpack_ids(piece["packed_ids"], counts[rows]), offsets_of(counts[rows])

@@ -1,24 +1,30 @@
 """Tokenising documents with a file of the ``tokenizers`` library, into packed ids."""
 
 import os
+from functools import cached_property
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tierwise.llm.arrays import binaries, flat_bytes, flat_values, offsets_of, python_values
 from tierwise.llm.documents import text_column
-from tierwise.llm.tasks import with_computed
+from tierwise.llm.tasks import PIECE_BYTES, with_computed
 from tierwise.llm.words import Words
 
-REMEMBERED_BYTES = 160 << 20
+REMEMBERED_BYTES = 48 << 20
 
 _PACKED = "packed_ids binary, n_tokens long"
-_ENTRY_BYTES = 120
-_TEXTS_PER_CALL = 2048
+
+# The more text a piece has, the smaller the share of its words that must be looked up.
+_BY_WORD_PIECE_BYTES = 8 << 20
+_WORDS_PER_CALL = 64
+_SEPARATOR = " \x7f "
 
 
 def tokenize(
@@ -27,16 +33,22 @@ def tokenize(
     """Add each whole text's ``n_tokens`` and ``packed_ids``, followed by ``end_id`` if given.
 
     Ids are packed as little-endian unsigned integers of two bytes, or of four if they need more.
-    No special tokens are added. Set ``by_word`` for a tokenizer that splits at white space and
-    drops it: the ids are then the same, but a worker tokenises each different word only once.
+    No special tokens are added. Set ``by_word`` for a tokenizer that drops white space, and splits
+    there and between a letter and a full stop or comma after it. The ids are then the same, but a
+    worker hands each different word to the library only once.
 
     A null text is empty. Rows are independent, so repeated rows stay and an empty table gives an
     empty result. Other columns pass through, except those named like the new ones.
     """
     encoder = _Encoder(Path(tokenizer_path).read_text(encoding="utf-8"), end_id, by_word)
     shared = documents.sparkSession.sparkContext.broadcast(encoder)
-    text = F.make_valid_utf8(text_column())
-    return with_computed(documents, lambda texts: shared.value.encode(texts), [text], _PACKED)
+    return with_computed(
+        documents,
+        lambda texts: shared.value.encode(texts),
+        [F.make_valid_utf8(text_column())],
+        _PACKED,
+        _BY_WORD_PIECE_BYTES if by_word else PIECE_BYTES,
+    )
 
 
 def pack_ids(tokens: DataFrame) -> DataFrame:
@@ -68,50 +80,69 @@ class _Encoder:
         self._definition, self._end_id, self._by_word = definition, end_id, by_word
         highest = max(Tokenizer.from_str(definition).get_vocab().values())
         self._id_type = _id_type(max(highest, end_id or 0))
-        self._tokenizer: Tokenizer | None = None
-        self._remembered: dict[bytes, bytes] = {}
-        self._room = REMEMBERED_BYTES
+        self._known_words = self._known_ids = pa.array([], pa.large_binary())
 
     def encode(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         if self._by_word:
-            words = Words(texts)
-            places, different = words.numbered()
-            data, offsets = flat_bytes(self._encode_words(different).take(places))
+            words = Words(texts, cuts=_punctuation_after_letters)
+            numbered = words.strings().dictionary_encode()
+            data, offsets = flat_bytes(self._recall(numbered.dictionary).take(numbered.indices))
             offsets = offsets[words.bounds]
         else:
-            data, offsets = flat_bytes(self._call_library(python_values(texts.fill_null(""))))
+            data, offsets = flat_bytes(self._encode_each(python_values(texts.fill_null(""))))
         ids, bounds = data.view(self._id_type), offsets // self._id_type.itemsize
         if self._end_id is not None:
             ids, bounds = np.insert(ids, bounds[1:], self._end_id), bounds + np.arange(len(bounds))
         return binaries(ids, bounds), np.diff(bounds)
 
-    def _encode_words(self, words: list[bytes]) -> pa.Array:
-        packed = list(map(self._remembered.get, words))
-        places = [place for place, ids in enumerate(packed) if ids is None]
-        new_words = [words[place] for place in places]
-        new_ids = python_values(self._call_library([word.decode() for word in new_words]))
-        for place, ids in zip(places, new_ids):
-            packed[place] = ids
-        # Common words come early, so a full memory loses little by taking no more.
-        self._room -= sum(map(len, new_words + new_ids)) + _ENTRY_BYTES * len(places)
-        if self._room >= 0:
-            self._remembered.update(zip(new_words, new_ids))
-        return pa.array(packed, pa.large_binary())
-
-    def _call_library(self, texts: list[str]) -> pa.Array:
-        if self._tokenizer is None:
-            # Spark gives a task one core.
-            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-            self._tokenizer = Tokenizer.from_str(self._definition)
-            self._tokenizer.no_truncation()
-            self._tokenizer.no_padding()
-        ids, bounds = [], [0]
-        for first in range(0, len(texts), _TEXTS_PER_CALL):
-            part = texts[first : first + _TEXTS_PER_CALL]
-            for encoding in self._tokenizer.encode_batch_fast(part, add_special_tokens=False):
-                ids += encoding.ids
-                bounds.append(len(ids))
-        return binaries(np.array(ids, self._id_type), np.array(bounds))
+    def _recall(self, words: pa.Array) -> pa.Array:
+        """The ids of different words. Common ones come early, so a full memory takes no more."""
+        place_of_known = pc.index_in(self._known_words, words).fill_null(-1).to_numpy()
+        places = np.full(len(words) + 1, -1)
+        places[place_of_known] = np.arange(len(place_of_known))
+        places = places[:-1]
+        new_words = words.filter(places < 0)
+        places[places < 0] = np.arange(len(new_words)) + len(place_of_known)
+        ids = pa.concat_arrays([self._known_ids, self._encode_words(new_words)])
+        if self._known_words.nbytes + new_words.nbytes + ids.nbytes <= REMEMBERED_BYTES:
+            self._known_words = pa.concat_arrays([self._known_words, new_words])
+            self._known_ids = ids
+        return ids.take(places)
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """Many words to a call, each followed by a separator, unless one holds that token too."""
+        texts, separator = python_values(words.cast(pa.large_string())), self._ids(_SEPARATOR)
+        calls = (texts[at : at + _WORDS_PER_CALL] for at in range(0, len(texts), _WORDS_PER_CALL))
+        joined = self._encode_each([_SEPARATOR.join(call) + _SEPARATOR for call in calls])
+        ids = flat_bytes(joined)[0].view(self._id_type)
+        ends = np.flatnonzero(np.isin(ids, separator))
+        if len(ends) != len(texts):
+            return self._encode_each(texts)
+        return binaries(np.delete(ids, ends), np.append(0, ends - np.arange(len(ends))))
+
+    def _encode_each(self, texts: list[str]) -> pa.Array:
+        id_lists = list(map(self._ids, texts))
+        ids = np.fromiter(chain.from_iterable(id_lists), self._id_type)
+        return binaries(ids, offsets_of(np.fromiter(map(len, id_lists), np.int64)))
+
+    def _ids(self, text: str) -> list[int]:
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+    @cached_property
+    def _tokenizer(self) -> Tokenizer:
+        # Spark gives a task one core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        tokenizer = Tokenizer.from_str(self._definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
+
+
+def _punctuation_after_letters(data: np.ndarray) -> np.ndarray:
+    """Only ASCII letters count, since normalising can end another in a mark that joins it."""
+    marks = np.flatnonzero((data == ord(".")) | (data == ord(",")))
+    before = data[marks - 1] | 0x20
+    return marks[(before >= ord("a")) & (before <= ord("z"))]
 
 
 def _id_type(highest: int) -> np.dtype:

@@ -1,5 +1,7 @@
 """Splitting many texts into words at once, on their UTF-8 bytes."""
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -18,13 +20,19 @@ class Words:
     """The words of some texts, numbered through all of them. A null text has none.
 
     Word ``w`` is ``data[starts[w]:stops[w]]``, and text ``t`` has the words from ``bounds[t]`` up
-    to ``bounds[t + 1]``.
+    to ``bounds[t + 1]``. ``cuts`` may find further places in the bytes at which a word ends.
     """
 
-    def __init__(self, texts: pa.Array, word_bytes: bytes = NOT_WHITESPACE):
+    def __init__(
+        self,
+        texts: pa.Array,
+        word_bytes: bytes = NOT_WHITESPACE,
+        cuts: Callable[[np.ndarray], np.ndarray] | None = None,
+    ):
         self.data, self.text_offsets = flat_bytes(texts)
         self._inside = np.frombuffer(self.data.tobytes().translate(word_bytes), bool)
-        self.starts, self.stops = true_runs(self._inside, self.text_offsets)
+        breaks = np.append(self.text_offsets, cuts(self.data)) if cuts else self.text_offsets
+        self.starts, self.stops = true_runs(self._inside, breaks)
         self.bounds = np.searchsorted(self.starts, self.text_offsets)
         self.counts = np.diff(self.bounds)
 
