@@ -24,7 +24,7 @@ from tierwise.llm.minhash import MinHashScheme, shingle_sets
 from tierwise.llm.tasks import map_pieces, with_computed
 from tierwise.llm.words import Words
 from tierwise.operators.components import connected_components
-from tierwise.operators.joins import splittable_join, with_group_totals
+from tierwise.operators.joins import split_by_keys, splittable_join, with_group_totals
 from tierwise.operators.ranking import number_rows, top_per_group
 from tierwise.sources.scratch import keeps_only_result, materialize, releasing_shuffles
 
@@ -82,11 +82,12 @@ def drop_near_duplicates(
             .count()
             .where(~F.col("leads") | (F.col("count") > 1))
         )
-    undisputed = splittable_join(rows, contested, ROW_KEY, "left_anti")
+    doubtful, clear = split_by_keys(rows, contested, ["row_id"])
+    undisputed = clear.union(splittable_join(doubtful, contested, ROW_KEY, "left_anti"))
     repeated_leaders = materialize(contested.where("leads"))
     if repeated_leaders.isEmpty():
         return unkeyed(undisputed)
-    tied = splittable_join(rows, repeated_leaders, ROW_KEY, "left_semi")
+    tied = splittable_join(doubtful, repeated_leaders, ROW_KEY, "left_semi")
     settled = top_per_group(tied, ROW_KEY, [F.xxhash64(text_column("row"))], 1).drop("rank")
     return unkeyed(undisputed.unionByName(settled))
 
@@ -183,8 +184,10 @@ def _verify(
     """Per tile and linked node: its partners' weight, and the lowest node that it is tied to."""
     first_row = F.coalesce("first_id", F.lit(0)).alias("row_id")
     wanted = candidates.join(nodes.select("node", "digest", "copies", first_row), "node")
+    wanted = materialize(wanted)
+    possible, _ = split_by_keys(texts, wanted, ["row_id"])
     # With the id in the key, the copies of a text do not meet in one task.
-    matched = splittable_join(texts, materialize(wanted), ["digest", "row_id"])
+    matched = splittable_join(possible, wanted, ["digest", "row_id"])
     spelled = matched.dropDuplicates(["node"])
     tiles = (
         spelled.withColumn("other", F.explode("partner_homes"))
