@@ -67,6 +67,16 @@ def test_whole_texts_and_odd_rows_are_scored(spark, model):
     assert rows_of(scored, "doc_id", "predicted") == expected
 
 
+def test_copies_of_a_toxic_document_do_not_make_its_other_words_toxic(spark):
+    rng = random.Random(8)
+    rows = [(n, made_up_text(rng, 100, n % 4 == 0)) for n in range(120)]
+    copied = f"{rows[0][1]} gardening weather {rows[4][1]}"
+    rows += [(4 * n, f"{copied} w{n}") for n in range(30, 70)]
+    labels = labels_of(spark, [(n, int(n % 4 == 0)) for n, _ in rows])
+    dictionaries = toxicity.train(documents_of(spark, rows), labels).dictionaries
+    assert b"fopdoodle" in dictionaries.toxic and b"gardening" not in dictionaries.toxic
+
+
 @pytest.mark.parametrize("labels", [[], [(1, 0)], [(1, 1)]])
 def test_without_both_classes_nothing_is_toxic(spark, labels):
     documents = documents_of(spark, [(1, " ".join(INSULTS)), (2, "")])

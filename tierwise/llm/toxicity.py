@@ -12,7 +12,7 @@ byte makes a document toxic, are calibrated on the labelled sample. Scoring shuf
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import product
 
@@ -26,11 +26,12 @@ from pyspark.sql import functions as F
 from tierwise.llm.arrays import ranges
 from tierwise.llm.documents import text_column
 from tierwise.llm.tasks import map_pieces, with_computed
-from tierwise.llm.words import LETTERS_AND_DIGITS, Words
+from tierwise.llm.words import LETTERS_AND_DIGITS, Words, gram_hashes
 from tierwise.operators.joins import union_all
 from tierwise.sources.scratch import materialize, scratch_scope
 
 SAMPLE_PER_CLASS = 4000
+SAMPLE_WORD_BYTES = 1024
 DICTIONARY_FRAGMENTS = 4096
 
 # Windows overlap by the longest fragment. They are so short that zstandard does not entropy-code
@@ -106,12 +107,17 @@ def train(
 ) -> ToxicityModel:
     """Learn from the documents that ``labels`` (doc_id, toxic as 0 or 1) covers.
 
-    At most ``sample_per_class`` documents of each class are used, chosen by a hash of their ids.
-    Only texts are learned from. Null ids, labels and texts are ignored; a repeated id counts once,
-    as toxic if any label says so. Without examples of both classes, nothing is found toxic.
+    At most ``sample_per_class`` documents of each class are used, chosen by a hash of their ids and
+    weighted back to the shares of the classes among all labels. Only texts are learned from, and
+    fragments only from the first ``SAMPLE_WORD_BYTES`` of a word. Null ids, labels and texts are
+    ignored; a repeated id counts once, as toxic if any label says so. Without examples of both
+    classes, nothing is found toxic.
     """
+    texts = documents.select("doc_id", F.make_valid_utf8(text_column()).alias("text"))
     with scratch_scope():
-        sample = materialize(_sample(documents, labels, sample_per_class))
+        verdicts = materialize(_verdicts(texts, labels))
+        class_sizes = dict(verdicts.groupBy("toxic").count().collect())
+        sample = materialize(_sample(texts, verdicts, sample_per_class))
         dictionaries = _train_dictionaries(sample)
 
         def measure(texts: pa.Array) -> tuple:
@@ -120,7 +126,7 @@ def train(
 
         measured = with_computed(sample, measure, ["text"], "savings array<long>, size long")
         examples = sorted(measured.select("savings", "size", "toxic").collect())
-    return ToxicityModel(dictionaries, _calibrate(examples))
+    return ToxicityModel(dictionaries, _calibrate(examples, class_sizes))
 
 
 def score(documents: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -139,24 +145,28 @@ def score(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     return with_computed(documents, score_piece, [text], "score double, predicted int")
 
 
-def _sample(documents: DataFrame, labels: DataFrame, per_class: int) -> DataFrame:
-    texts = documents.select("doc_id", F.make_valid_utf8(text_column()).alias("text"))
-    verdicts = (
+def _verdicts(texts: DataFrame, labels: DataFrame) -> DataFrame:
+    return (
         labels.where(F.col("toxic").isNotNull())
         .groupBy("doc_id")
         .agg(F.bool_or(F.col("toxic").cast("boolean")).alias("toxic"))
         .join(texts.select("doc_id").distinct(), "doc_id", "left_semi")
     )
-    shuffled = materialize(verdicts).orderBy(F.xxhash64("doc_id"), "doc_id")
+
+
+def _sample(texts: DataFrame, verdicts: DataFrame, per_class: int) -> DataFrame:
+    shuffled = verdicts.orderBy(F.xxhash64("doc_id"), "doc_id")
     chosen = union_all(shuffled.where(kind).limit(per_class) for kind in ("toxic", "NOT toxic"))
     sample = texts.where(F.col("text").isNotNull()).join(F.broadcast(chosen), "doc_id")
     return sample.groupBy("doc_id", "toxic").agg(F.min("text").alias("text")).drop("doc_id")
 
 
 def _train_dictionaries(sample: DataFrame) -> Dictionaries:
-    uses = map_pieces(sample, _word_uses, "word binary, toxic long, ordinary long", "text")
+    """A word counts once between the same neighbours, so copies and boilerplate add nothing."""
+    outputs = "word binary, context int, toxic int, ordinary int"
+    uses = map_pieces(sample, _word_uses, outputs, "text")
     sums = [F.sum(name).alias(name) for name in ("toxic", "ordinary")]
-    words = materialize(uses.groupBy("word").agg(*sums))
+    words = materialize(uses.distinct().groupBy("word").agg(*sums))
     toxic_words, ordinary_words = words.agg(*sums).first()
     if not (toxic_words and ordinary_words):
         return _lay_out([], [])
@@ -169,16 +179,18 @@ def _train_dictionaries(sample: DataFrame) -> Dictionaries:
 
 
 def _word_uses(piece: pa.RecordBatch) -> tuple:
-    """Each word between two spaces, and its uses by class. One document cannot add many."""
+    """Each text's first uses of a word: the word between spaces, its context and the class."""
     words = Words(pc.utf8_lower(piece["text"]), LETTERS_AND_DIGITS)
     numbers, different = words.numbered()
-    held = numbers.astype(np.int64) * len(piece) + np.repeat(np.arange(len(piece)), words.counts)
-    held, uses = np.unique(held, return_counts=True)
-    numbers, holders = np.divmod(held, len(piece))
-    toxic = piece["toxic"].to_numpy(zero_copy_only=False)[holders]
-    uses = np.minimum(uses, _USES_PER_DOCUMENT)
-    by_class = (np.bincount(numbers, uses * chosen).astype(np.int64) for chosen in (toxic, ~toxic))
-    return [b" %b " % word for word in different], *by_class
+    holders = np.repeat(np.arange(len(piece)), words.counts)
+    held = holders * len(different) + numbers
+    order = np.argsort(held, kind="stable")
+    earlier_uses = np.arange(len(order)) - np.searchsorted(held[order], held[order])
+    used = order[earlier_uses < _USES_PER_DOCUMENT]
+    spaced = pa.array([b" %b " % word[:SAMPLE_WORD_BYTES] for word in different], pa.binary())
+    contexts = (gram_hashes(np.pad(words.hashes(), 1), 3)[used] >> 33).astype(np.int32)
+    toxic = piece["toxic"].to_numpy(zero_copy_only=False).astype(np.int32)[holders[used]]
+    return spaced.take(numbers[used]), contexts, toxic, 1 - toxic
 
 
 def _fragments_of(rows: DataFrame, column: str) -> DataFrame:
@@ -233,29 +245,36 @@ def _compressed_sizes(windows: Sequence[bytes], content: bytes) -> np.ndarray:
     return np.fromiter(map(len, map(compressor.compress, windows)), np.int64, len(windows))
 
 
-def _calibrate(examples: Sequence[tuple[list[int], int, bool]]) -> Calibration:
+def _calibrate(
+    examples: Sequence[tuple[list[int], int, bool]], class_sizes: Mapping[bool, int]
+) -> Calibration:
     """The thresholds and logistic curve under which the sample's labels are likeliest."""
     histograms = np.array([row[0] for row in examples]).reshape(-1, _GREATEST_SAVING + 1)
-    sizes, toxic = (np.array([row[column] for row in examples], float) for column in (1, 2))
+    sizes, toxic = (np.array([row[column] for row in examples], int) for column in (1, 2))
+    stands_for = np.array([class_sizes[row[2]] for row in examples]) / np.bincount(toxic)[toxic]
+    weights = stands_for * len(examples) / max(stands_for.sum(), 1)
     fits = []
     for threshold, prior_bytes in product(_SAVING_THRESHOLDS, _PRIOR_BYTES):
         evidence = Calibration(threshold, prior_bytes).evidence(histograms, sizes)
-        loss, intercept, slope = _fit_logistic(evidence, toxic)
+        loss, intercept, slope = _fit_logistic(evidence, toxic, weights)
         intercept, slope = min(intercept, _HIGHEST_INTERCEPT), max(slope, 0)
         fits.append((loss, threshold, prior_bytes, intercept, slope))
     return Calibration(*min(fits)[1:])
 
 
-def _fit_logistic(values: np.ndarray, labels: np.ndarray) -> tuple[float, float, float]:
+def _fit_logistic(
+    values: np.ndarray, labels: np.ndarray, weights: np.ndarray
+) -> tuple[float, float, float]:
     """The loss, intercept and slope of a ridge logistic regression, by damped Newton steps."""
-    features, weights = np.column_stack([np.ones(len(values)), values]), np.zeros(2)
+    features, fitted = np.column_stack([np.ones(len(values)), values]), np.zeros(2)
+    weighted = features.T * weights
     for _ in range(100):
-        chances = _logistic(features @ weights)
-        curvature = features.T * (chances * (1 - chances)) @ features + _RIDGE * np.eye(2)
-        step = np.linalg.solve(curvature, features.T @ (chances - labels) + _RIDGE * weights)
-        weights -= step / max(1, np.linalg.norm(step))
-    margins = features @ weights
-    return float(np.sum(np.logaddexp(0, margins) - labels * margins)), *weights.tolist()
+        chances = _logistic(features @ fitted)
+        curvature = weighted * (chances * (1 - chances)) @ features + _RIDGE * np.eye(2)
+        step = np.linalg.solve(curvature, weighted @ (chances - labels) + _RIDGE * fitted)
+        fitted -= step / max(1, np.linalg.norm(step))
+    margins = features @ fitted
+    return float(weights @ (np.logaddexp(0, margins) - labels * margins)), *fitted.tolist()
 
 
 def _logistic(values: np.ndarray) -> np.ndarray:
