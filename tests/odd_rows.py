@@ -57,7 +57,7 @@ BIG = 2**40
 
 
 def odd_tables(seed: int, size: int = 60) -> dict[str, list[dict]]:
-    """Rows of all twelve tables for about ``size`` users."""
+    """Rows of the eleven ruled tables and of ``requests``, for about ``size`` users."""
     return _Maker(seed, size).tables()
 
 

@@ -21,6 +21,11 @@ DETAIL_OF = {
     "imagen": ("image", "images"),
 }
 RESOLUTIONS = {"720p": "720p", "1080p": "1080p", "4k": "4K"}
+LINKS = {
+    "signup": ("user_request_id", "users", "user_id"),
+    "add_card": ("card_request_id", "payment_methods", "payment_method_id"),
+    "subscribe": ("subscription_request_id", "subscriptions", "subscription_id"),
+}
 
 
 def key(text: str) -> str:
@@ -47,7 +52,7 @@ def price_fault(old: Decimal, new: Decimal | None) -> str | None:
 class OneByOne:
     """The platform's tables as lists. Each request method returns a reason, or None if applied."""
 
-    def __init__(self, export: dict[str, list[dict]]):
+    def __init__(self, export: dict[str, list[dict]], log: str = "requests"):
         self.tables = {name: [dict(row) for row in rows] for name, rows in export.items()}
         self.tables["tags"] = [
             dict(zip(TAGS.columns, map(row.get, LOOKUP_COLUMNS)))
@@ -56,8 +61,15 @@ class OneByOne:
         ]
         for struct, table in DETAIL_OF.values():
             self.tables[table] = [post | post[struct] for post in export["posts"] if post[struct]]
-        in_order = sorted({row["request_id"]: row for row in export["requests"]}.items())
-        self.reasons = {number: getattr(self, row["kind"])(row) for number, row in in_order}
+        self.reasons, made = {}, {}
+        for number, row in sorted({row["request_id"]: dict(row) for row in export[log]}.items()):
+            for kind, (link, _, id_column) in LINKS.items():
+                if row.get(link) is not None:
+                    row[id_column] = made.get((kind, row[link]))
+            self.reasons[number] = getattr(self, row["kind"], lambda _: "unknown_kind")(row)
+            if row["kind"] in LINKS and not self.reasons[number]:
+                _, table, id_column = LINKS[row["kind"]]
+                made[row["kind"], number] = self.tables[table][-1][id_column]
 
     def rows(self, table: str) -> list[tuple]:
         return [tuple(map(row.get, PLATFORM_TABLES[table].columns)) for row in self.tables[table]]
@@ -87,6 +99,16 @@ class OneByOne:
         registered_at = account["registered_at"] or request["requested_at"]
         self.insert("users", "user_id", account | {"registered_at": registered_at})
 
+    def add_card(self, request):
+        card = request["card"] or {"absent": None}
+        if not self.find("users", user_id=request["user_id"]):
+            return "unknown_user"
+        if None in card.values():
+            return "missing_value"
+        if len(card["last4"]) > 4 or max(len(card["brand"]), len(card["holder"])) > 30:
+            return "too_long"
+        self.insert("payment_methods", "payment_method_id", card | {"user_id": request["user_id"]})
+
     def reprice(self, request):
         tier = self.find("tiers", tier_id=request["tier_id"])
         fault = price_fault(tier["price"], request["new_price"]) if tier else "unknown_tier"

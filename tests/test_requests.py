@@ -3,19 +3,21 @@
 from collections import Counter
 from decimal import Decimal
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests import building as build
 from tests.building import NOW, TODAY, at, day
-from tests.comparing import rows_of
+from tests.comparing import rows_of, sample_export
 from tests.odd_rows import odd_tables
 from tests.one_by_one import OneByOne
 from tests.stopping import stop_while_writing
 from tierwise.plans import requests
 from tierwise.plans.loading import load_platform
 from tierwise.plans.renewals import renew_subscriptions
-from tierwise.plans.request_log import apply_request_log
+from tierwise.plans.request_log import apply_linked_requests, apply_request_log
 from tierwise.sources.catalog import scan_table
+from tierwise.sources.schemas import EXPORT_TABLES
 from tierwise.sources.warehouse import Warehouse
 
 POST_TABLES = ["posts", "videos", "texts", "images", "tags", "post_tags"]
@@ -67,6 +69,22 @@ def test_the_mixed_log_gives_the_same_tables_at_once_or_in_parts(
     assert_applied_as(OneByOne(tables), decisions, Warehouse(spark, output_dir), changed)
 
 
+@pytest.mark.parametrize("parts", [1, 2])
+def test_linked_requests_give_the_same_tables_at_once_or_in_parts(spark, output_dir, parts):
+    folder = sample_export("sf0.001")
+    tables = {name: pq.read_table(f"{folder}/{name}.parquet").to_pylist() for name in EXPORT_TABLES}
+    expected = OneByOne(tables, "request_log")
+    chained = (row for row in tables["request_log"] if row["card_request_id"])
+    assert len({expected.reasons[row["request_id"]] is None for row in chained}) == 2
+
+    ids = list(expected.reasons)
+    for part in range(1, parts + 1):
+        through_request_id = ids[len(ids) * part // parts - 1]
+        decisions = apply_linked_requests(spark, folder, output_dir, through_request_id)
+    changed = ["users", "payment_methods", "tiers", "subscriptions", "invoices", *POST_TABLES]
+    assert_applied_as(expected, decisions, Warehouse(spark, output_dir), changed)
+
+
 def test_a_request_sees_what_earlier_requests_of_other_kinds_made(spark, export, output_dir):
     subscribe = {"user_id": 2, "tier_id": 1, "payment_method_id": 1}
     folder = export(

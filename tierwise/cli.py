@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime
 from decimal import Decimal
 
@@ -31,24 +31,24 @@ _OPTION_FORMS = {
 }
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS) -> None:
     """Run one job and save its result, or print the first rows."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(jobs).parse_args(arguments))
     name, result_dir, rows = options.pop("job"), options.pop("result_dir"), options.pop("show")
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
-    result = JOBS[name](build_session(f"tierwise {name}"), **options)
+    result = jobs[name](build_session(f"tierwise {name}"), **options)
     if result_dir:
         result.write.parquet(result_dir)
     else:
         result.show(rows, truncate=False)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Callable] = JOBS) -> argparse.ArgumentParser:
     """A parser whose help texts are the jobs' own descriptions."""
-    parser = argparse.ArgumentParser("tierwise", description="Jobs for a subscription platform.")
+    parser = argparse.ArgumentParser("tierwise", description="Run one Spark job.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job).replace("``", "")
         summary = description.partition("\n")[0].replace("%", "%%")
         _add_options(commands.add_parser(name, help=summary, description=description), job)

@@ -49,6 +49,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         requests.attach_tags,
         requests.update_tier_prices,
         request_log.apply_request_log,
+        request_log.apply_linked_requests,
         renewals.renew_subscriptions,
         deliveries.merge_reaction_delivery,
         deliveries.post_invoice_delivery,

@@ -4,21 +4,27 @@ Requests apply in ``request_id`` order and each fails alone. Deciding them adds
 is null for the accepted ones.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tierwise.operators.joins import splittable_join
 from tierwise.operators.ranking import number_rows
 
 
 @dataclass(frozen=True)
 class RequestKind:
-    """A kind of request, the ``arguments`` that it uses and the columns of its ``outcome``."""
+    """A kind of request, the ``arguments`` that it uses and the columns of its ``outcome``.
+
+    Later requests can name the id that it made, the first of its outcome, in the column ``link``.
+    """
 
     name: str
     arguments: tuple[str, ...]
     outcome: tuple[str, ...]
+    link: str | None = None
 
     @property
     def decisions_table(self) -> str:
@@ -26,7 +32,12 @@ class RequestKind:
         return f"{self.name}_decisions"
 
 
-SIGNUP = RequestKind("signup", ("signup.*",), ("user_id", "nickname", "registered_at"))
+SIGNUP = RequestKind(
+    "signup", ("signup.*",), ("user_id", "nickname", "registered_at"), "user_request_id"
+)
+ADD_CARD = RequestKind(
+    "add_card", ("user_id", "card.*"), ("payment_method_id", "user_id"), "card_request_id"
+)
 REPRICE = RequestKind("reprice", ("tier_id", "new_price"), ("tier_id", "old_price", "new_price"))
 SUBSCRIBE = RequestKind(
     "subscribe",
@@ -40,6 +51,7 @@ SUBSCRIBE = RequestKind(
         "renewal_date",
         "total",
     ),
+    "subscription_request_id",
 )
 INVOICE = RequestKind(
     "invoice",
@@ -51,19 +63,21 @@ PUBLISH = RequestKind(
     ("creator_id", "post.*", "tag_list"),
     ("post_id", "title", "content_type", "tag_count"),
 )
-REQUEST_KINDS = (SIGNUP, REPRICE, SUBSCRIBE, INVOICE, PUBLISH)
+REQUEST_KINDS = (SIGNUP, ADD_CARD, REPRICE, SUBSCRIBE, INVOICE, PUBLISH)
 
 # Stands for every kind that is none of the above.
 OTHER = RequestKind("other", (), ())
 
 
 def rows_of_kind(requests: DataFrame, kind: RequestKind) -> DataFrame:
-    """The rows of one kind, from a table or a stream, with their arguments as columns."""
+    """The rows of one kind, from a table or a stream, with their arguments and any links."""
     if kind == OTHER:
         is_of_kind = ~F.col("kind").isin([known.name for known in REQUEST_KINDS])
     else:
         is_of_kind = F.col("kind") == kind.name
-    return requests.where(is_of_kind).select("request_id", "requested_at", *kind.arguments)
+    makers = (maker for maker in REQUEST_KINDS if maker.outcome[0] in kind.arguments)
+    links = (maker.link for maker in makers if maker.link in requests.columns)
+    return requests.where(is_of_kind).select("request_id", "requested_at", *kind.arguments, *links)
 
 
 def requests_of(requests: DataFrame, kind: RequestKind) -> DataFrame:
@@ -71,11 +85,39 @@ def requests_of(requests: DataFrame, kind: RequestKind) -> DataFrame:
     return rows_of_kind(requests, kind).dropDuplicates(["request_id"])
 
 
+def follow_link(requests: DataFrame, maker: RequestKind, decided: DataFrame) -> DataFrame:
+    """Where a request links to one of the ``decided`` kind ``maker``, use the id that that made.
+
+    A link replaces the argument even if both are given. Unless it names an earlier request of that
+    kind which was accepted, it replaces it by null.
+    """
+    made, link = maker.outcome[0], F.col(maker.link)
+    ids = accepted(decided).select("request_id", made).toDF(maker.link, "_made")
+    links = requests.where(link < F.col("request_id")).select("request_id", link)
+    found = splittable_join(links, ids, maker.link).drop(maker.link)
+    argument = F.when(link.isNull(), F.col(made)).otherwise(F.col("_made"))
+    linked = requests.join(found, "request_id", "left").withColumn(made, argument)
+    return linked.drop(maker.link, "_made")
+
+
 def accepted(decided: DataFrame) -> DataFrame:
     """The requests that broke no rule."""
     return decided.where(F.col("reason").isNull())
 
 
+def with_maker(stored: DataFrame, decided: DataFrame | None, *columns: str) -> DataFrame:
+    """Stored rows and those of accepted requests, with the request that they were ``made_by``."""
+    rows = stored.select(*columns, F.lit(None).cast("long").alias("made_by"))
+    return rows if decided is None else rows.union(accepted(decided).select(*columns, "request_id"))
+
+
+def look_up(requests: DataFrame, rows: DataFrame, key: Sequence[str], found: str) -> DataFrame:
+    """Add the row from :func:`with_maker` of each key, and whether it is ``found`` in time."""
+    joined = splittable_join(requests, rows.withColumn(found, F.lit(True)), key, "left")
+    in_time = F.coalesce(F.col("made_by") < F.col("request_id"), found, F.lit(False))
+    return joined.withColumn(found, in_time).drop("made_by")
+
+
 def number_accepted(decided: DataFrame, name: str, after: int) -> DataFrame:
     """Store decided requests, giving the accepted ones the next ids in request order."""
     numbered = number_rows(decided, [F.col("reason").isNotNull(), "request_id"], name, after)

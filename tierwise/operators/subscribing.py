@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tierwise.functions.dates import day_of, is_minor
 from tierwise.operators.claims import mark_taken
 from tierwise.operators.joins import splittable_join
-from tierwise.operators.requests import accepted, number_accepted
+from tierwise.operators.requests import look_up, number_accepted, with_maker
 from tierwise.sources.schemas import ACTIVE
 
 
@@ -21,31 +21,23 @@ def decide_subscriptions(
     cards: DataFrame,
     subscribed: DataFrame,
     signups: DataFrame | None = None,
+    new_cards: DataFrame | None = None,
 ) -> DataFrame:
     """Give each request that comes from :func:`with_offer` the first ``reason`` against it.
 
-    ``subscribed`` has the ``user_id`` and ``creator_id`` of active subscriptions. The accounts of
-    decided ``signups`` exist from their own request on. Tiers that are off offer, expired cards and
-    subscriptions to oneself all pass.
+    ``subscribed`` has the ``user_id`` and ``creator_id`` of active subscriptions. What decided
+    ``signups`` and ``new_cards`` made exists from their own request on. Tiers that are off offer,
+    expired cards and subscriptions to oneself all pass.
     """
-    accounts = users.select("user_id", "birth_date", F.lit(None).cast("long").alias("opened_by"))
-    if signups is not None:
-        accounts = accounts.union(accepted(signups).select("user_id", "birth_date", "request_id"))
     card = ["payment_method_id", "user_id"]
-    checked = splittable_join(
-        offered, cards.select(*card, F.lit(True).alias("has_card")), card, "left"
-    )
-    checked = splittable_join(
-        checked, accounts.withColumn("listed", F.lit(True)), "user_id", "left"
-    )
-
-    opened_in_time = F.coalesce(F.col("opened_by") < F.col("request_id"), F.lit(True))
-    has_account = F.col("listed").isNotNull() & opened_in_time
+    accounts = with_maker(users, signups, "user_id", "birth_date")
+    checked = look_up(offered, with_maker(cards, new_cards, *card), card, "has_card")
+    checked = look_up(checked, accounts, ["user_id"], "has_account")
     too_young = F.col("is_nsfw") & is_minor("birth_date", day_of("requested_at"))
     fault = (
         F.when(F.col("creator_id").isNull(), "unknown_tier")
-        .when(F.col("has_card").isNull(), "wrong_card")
-        .when(~has_account, "unknown_user")
+        .when(~F.col("has_card"), "wrong_card")
+        .when(~F.col("has_account"), "unknown_user")
         .when(too_young, "under_age")
         .when(F.col("price") < 0, "negative_price")
     )

@@ -33,6 +33,9 @@ _STEPS = (
     (["post_comments"], ["tiers", "subscriptions", "invoices"], ["reactions"], ["post_tags"]),
 )
 
+# Reports choose these facts by time. In this order, Parquet's statistics let them skip the rest.
+_FILE_ORDER = {"invoices": "issued_at", "posts": "published_at", "reactions": "reacted_at"}
+
 
 def parents_first(draft: Warehouse, admit: Callable[[Table], None]) -> None:
     """Call ``admit`` for each export table that has not noted a batch of its name in the draft."""
@@ -89,7 +92,10 @@ def platform_rows(
     """What an export table's sound rows become in all its platform tables, or in ``targets``."""
     views = open_platform(screened.sparkSession, {table.name: screening.passed(screened, table)})
     names = targets or platform_tables_from(table.name)
-    return {name: PLATFORM_TABLES[name].conform(views[name]) for name in names}
+    rows = {name: PLATFORM_TABLES[name].conform(views[name]) for name in names}
+    for name in rows.keys() & _FILE_ORDER.keys():
+        rows[name] = rows[name].sortWithinPartitions(_FILE_ORDER[name])
+    return rows
 
 
 def summary(table: Table, raw: DataFrame, screened: DataFrame) -> DataFrame:

@@ -1,8 +1,8 @@
 """Applying a mixed log of requests as if they had run one after another.
 
-The kinds depend on each other in one direction only: sign-ups and price changes affect
-subscriptions, and subscriptions affect invoices. Each kind is therefore decided as one batch, in
-that order, and sees what another made only from the request that made it on.
+The kinds depend on each other in one direction only: sign-ups affect cards, those two and price
+changes affect subscriptions, and subscriptions affect invoices. Each kind is therefore decided as
+one batch, in that order, and sees what another made only from the request that made it on.
 """
 
 from collections.abc import Callable
@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierwise.operators.audience import active_fans, tier_offers
+from tierwise.operators.cards import decide_cards
 from tierwise.operators.invoicing import decide_invoices, with_invoice
 from tierwise.operators.joins import union_all
 from tierwise.operators.price_history import replay_prices
@@ -18,6 +19,7 @@ from tierwise.operators.publishing import decide_posts
 from tierwise.operators.ranking import highest_id
 from tierwise.operators.repricing import closing_prices, decide_replayed
 from tierwise.operators.requests import (
+    ADD_CARD,
     INVOICE,
     OTHER,
     PUBLISH,
@@ -33,13 +35,21 @@ from tierwise.operators.subscribing import decide_subscriptions, open_subscripti
 from tierwise.plans.journal import Journal, add_accepted, record
 from tierwise.session import map_concurrently
 from tierwise.sources.layouts import Platform
-from tierwise.sources.schemas import INVOICES, SUBSCRIPTIONS, TIERS, USERS
+from tierwise.sources.schemas import (
+    INVOICES,
+    LINKED_REQUESTS,
+    PAYMENT_METHODS,
+    SUBSCRIPTIONS,
+    TIERS,
+    USERS,
+)
 from tierwise.sources.scratch import materialize
 from tierwise.sources.warehouse import Change, upsert
 
 # What a request of any kind may have made or changed.
 _EFFECTS = {
     "user_id": "bigint",
+    "payment_method_id": "bigint",
     "tier_id": "bigint",
     "subscription_id": "bigint",
     "invoice_id": "bigint",
@@ -63,6 +73,29 @@ def apply_request_log(
     tables as applying it at once, so after a stop only the unfinished part is done again.
     """
     journal = Journal(spark, input_dir, output_dir)
+    no_card = F.lit(None).cast(LINKED_REQUESTS.field("card").type)
+    journal.requests = journal.requests.withColumn("card", no_card)
+    return _apply(journal, through_request_id)
+
+
+def apply_linked_requests(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    through_request_id: int | None = None,
+) -> DataFrame:
+    """Apply the table ``request_log``, whose requests build on each other, as one mixed log.
+
+    Its requests may add cards, and may name an account, card or subscription by the earlier request
+    that made it, so that one log can take a person from signing up to being invoiced. A link to a
+    rejected, later or missing request names nothing. A card is rejected for unknown_user,
+    missing_value or too_long. All else is as in ``apply_request_log``. Decisions are remembered by
+    request id, so a warehouse must follow only one of the two logs.
+    """
+    return _apply(Journal(spark, input_dir, output_dir, LINKED_REQUESTS.name), through_request_id)
+
+
+def _apply(journal: Journal, through_request_id: int | None) -> DataFrame:
     if through_request_id is not None:
         journal.requests = journal.requests.where(F.col("request_id") <= through_request_id)
     platform = journal.platform
@@ -73,18 +106,22 @@ def apply_request_log(
         lambda: _publishing_changes(journal),
     ]
     signups, (repricings, offered), publishing = map_concurrently(
-        spark, lambda decide: decide(), independent
+        journal.warehouse.spark, lambda decide: decide(), independent
     )
-    billed = _subscribe_and_bill(platform, offered, journal.pending(INVOICE), signups)
+    card_requests = journal.linked(journal.pending(ADD_CARD), SIGNUP, signups)
+    cards = decide_cards(platform, card_requests, signups)
+    billed = _subscribe_and_bill(journal, offered, signups, cards)
     subscriptions = _only(SUBSCRIBE, billed)
     repriced = platform.tiers.drop("price").join(closing_prices(repricings), "tier_id")
     journal.warehouse.commit(
         [
             add_accepted(USERS, signups),
+            add_accepted(PAYMENT_METHODS, cards),
             upsert(TIERS.name, TIERS.conform(repriced), TIERS.key),
             add_accepted(SUBSCRIPTIONS, subscriptions),
             add_accepted(INVOICES, billed),
             *record(SIGNUP, signups),
+            *record(ADD_CARD, cards),
             *record(REPRICE, repricings),
             *record(SUBSCRIBE, subscriptions),
             *record(INVOICE, _only(INVOICE, billed)),
@@ -114,13 +151,16 @@ def _at_current_prices(
 
 
 def _subscribe_and_bill(
-    platform: Platform, offered: DataFrame, invoice_requests: DataFrame, signups: DataFrame
+    journal: Journal, offered: DataFrame, signups: DataFrame, cards: DataFrame
 ) -> DataFrame:
     """Decided subscribe and invoice requests together, the accepted ones with their invoice."""
+    platform = journal.platform
+    offered = journal.linked(journal.linked(offered, SIGNUP, signups), ADD_CARD, cards)
     decided = decide_subscriptions(
-        offered, platform.users, platform.payment_methods, active_fans(platform), signups
+        offered, platform.users, platform.payment_methods, active_fans(platform), signups, cards
     )
     opened = open_subscriptions(decided, highest_id(platform.subscriptions, "subscription_id"))
+    invoice_requests = journal.linked(journal.pending(INVOICE), SUBSCRIBE, opened)
     billable = _together(
         {SUBSCRIBE: opened, INVOICE: decide_invoices(platform, invoice_requests, opened)}
     )

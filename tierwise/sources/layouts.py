@@ -43,7 +43,7 @@ class Tables:
 
 
 class Export(Tables):
-    """The twelve raw tables."""
+    """The thirteen raw tables."""
 
     @classmethod
     def read(cls, spark: SparkSession, folder: str) -> "Export":
