@@ -69,11 +69,14 @@ def write_shards(
 ) -> DataFrame:
     """Write rows as Parquet under ``shard=N`` in a new folder, and return a scan of it.
 
-    Adaptive execution gives a large shard several tasks and files. Rows are placed as
-    :func:`assign_shards` describes.
+    Rows are placed as :func:`assign_shards` describes, and sorted by key. Tasks take equal ranges,
+    so a large shard gets several, and there are no more files than shards and tasks together.
     """
     placed = assign_shards(rows, shards, key, table_size)
-    placed.hint("rebalance", "shard").write.partitionBy("shard").parquet(folder)
+    wrapped = placed.select(F.struct("*").alias("row"), F.spark_partition_id().alias("origin"))
+    order = [F.col("row.shard"), F.col("row")[key]]
+    dealt = unkeyed(wrapped.repartitionByRange(*order, "origin"))
+    dealt.sortWithinPartitions("shard", key).write.partitionBy("shard").parquet(folder)
     return rows.sparkSession.read.schema(placed.schema).parquet(folder)
 
 
