@@ -113,11 +113,8 @@ def _segments(rows: DataFrame, size: int) -> DataFrame:
         placed = with_group_totals(numbered, ["conversation"], F.min("number").alias("first"))
         cut = placed.withColumn("segment", F.expr(f"(number - first) div {size}"))
         segmented = segmented.unionByName(cut.select(*segmented.columns))
-    return (
-        segmented.repartition("conversation", "segment")
-        .groupBy("conversation", "segment")
-        .agg(F.sort_array(F.collect_set("said")).alias("turns"))
-    )
+    in_order = F.sort_array(F.collect_set("said"))
+    return segmented.groupBy("conversation", "segment").agg(in_order.alias("turns"))
 
 
 def _mask(parts: Column) -> Column:
