@@ -9,7 +9,7 @@ import base64
 import heapq
 import sys
 from collections.abc import Mapping
-from functools import cache
+from functools import cache, partial
 from itertools import chain
 from pathlib import Path
 
@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,6 +39,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # A matrix costs the square of its width, so longer pieces merge one by one through a heap.
 BUCKET_WIDTHS = (4, 6, 8, 10, 12, 16, 24, 32, 64, 128)
 
+_ENCODED = "ids array<int>, n_tokens long"
 _NO_MERGE = np.iinfo(np.int32).max
 _FREE_SLOT = -1
 
@@ -208,13 +210,8 @@ def encode(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     an empty result. Other columns pass through, except those named like the new ones.
     """
     shared = documents.sparkSession.sparkContext.broadcast(vocabulary)
-
-    def encode_piece(texts: pa.Array) -> tuple:
-        ids, offsets = shared.value.encode(texts)
-        return lists(ids, offsets), np.diff(offsets)
-
     text = F.make_valid_utf8(text_column())
-    return with_computed(documents, encode_piece, [text], "ids array<int>, n_tokens long")
+    return with_computed(documents, partial(_encoded, vocabulary=shared), [text], _ENCODED)
 
 
 def decode(tokens: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -227,6 +224,23 @@ def decode(tokens: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return with_computed(tokens, lambda ids: [shared.value.decode(ids)], [ids], "decoded binary")
 
 
+def encode_and_decode(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """The same as :func:`decode` after :func:`encode`, in one Python worker instead of two."""
+    shared = documents.sparkSession.sparkContext.broadcast(vocabulary)
+
+    def round_trip(texts: pa.Array) -> tuple:
+        ids, counts = _encoded(texts, shared)
+        return ids, counts, shared.value.decode(ids)
+
+    text = F.make_valid_utf8(text_column())
+    return with_computed(documents, round_trip, [text], f"{_ENCODED}, decoded binary")
+
+
+def _encoded(texts: pa.Array, vocabulary: Broadcast) -> tuple[pa.Array, np.ndarray]:
+    ids, offsets = vocabulary.value.encode(texts)
+    return lists(ids, offsets), np.diff(offsets)
+
+
 @cache
 def _too_new_characters() -> np.ndarray:
     """Flags the code points that ``regex`` takes for letters or digits but Arrow does not know.
