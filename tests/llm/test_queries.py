@@ -6,20 +6,7 @@ import pytest
 from tests.comparing import rows_of, sample_export
 from tests.llm.corpora import TABLES
 from tierwise.crosscheck import crosscheck_sql
-from tierwise.llm import queries
-
-QUERIES = [
-    queries.bpe_round_trip,
-    queries.repeated_passages,
-    queries.benchmark_overlap,
-    queries.document_shards,
-    queries.near_duplicate_classes,
-    queries.nearest_vectors,
-    queries.toxicity_scores,
-    queries.document_licenses,
-    queries.chat_examples,
-    queries.token_file_round_trip,
-]
+from tierwise.llm.queries import QUERIES
 
 
 @pytest.mark.parametrize("query", [query for query in QUERIES if crosscheck_sql(query)])

@@ -34,9 +34,7 @@ FOLDS = 5
 
 def bpe_round_trip(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Per document, the number and digest of its byte-level ids, and the digest of them decoded."""
-    vocabulary = byte_vocabulary(tokenizer_dir)
-    encoded = bpe.encode(_texts(spark, folder), vocabulary)
-    return bpe.decode(encoded, vocabulary).select(
+    return bpe.encode_and_decode(_texts(spark, folder), byte_vocabulary(tokenizer_dir)).select(
         "doc_id",
         "n_tokens",
         _sha256(F.array_join(F.col("ids").cast("array<string>"), ",")).alias("ids_sha256"),
@@ -117,6 +115,20 @@ def token_file_round_trip(
     )
 
 
+QUERIES = (
+    toxicity_scores,
+    document_licenses,
+    near_duplicate_classes,
+    repeated_passages,
+    benchmark_overlap,
+    nearest_vectors,
+    chat_examples,
+    bpe_round_trip,
+    token_file_round_trip,
+    document_shards,
+)
+
+
 def byte_vocabulary(tokenizer_dir: str | None = None) -> bpe.Vocabulary:
     """The multilingual vocabulary, from the given folder or the one in ``TOKENIZER_DIR``."""
     return bpe.Vocabulary.read(_tokenizer_file(tokenizer_dir, BYTE_RANKS_FILE))
