@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 
 from tierwise.llm import bpe, toxicity
 from tierwise.llm.decontamination import decontaminate
-from tierwise.llm.documents import read_table
+from tierwise.llm.documents import read_table, text_column
 from tierwise.llm.jaccard import drop_near_duplicates
 from tierwise.llm.queries import byte_vocabulary, toxicity_model
 from tierwise.llm.substrings import remove_repeated_passages
-from tierwise.sources.scratch import keeps_only_result
+from tierwise.sources.scratch import discard, keeps_only_result, releasing_shuffles
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,8 +41,11 @@ def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's ``doc_id``, ``n_tokens`` and token ``ids``. A null text has none."""
-    return bpe.encode(docs, byte_vocabulary()).select("doc_id", "n_tokens", "ids")
+    """Each document's ``n_tokens`` and ``ids``, and whether they decode to its text again."""
+    text = F.coalesce(text_column(), F.lit("")).cast("binary")
+    return bpe.encode_and_decode(docs, byte_vocabulary()).select(
+        "doc_id", "n_tokens", "ids", (F.col("decoded") == text).alias("lossless")
+    )
 
 
 STAGES = [
@@ -58,11 +61,14 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's ``documents``.
 
     Each result is written as Parquet to the shared checkpoint folder and read back, so a lost
-    executor costs a part of one stage at most.
+    executor costs a part of one stage at most. It is removed once the next one is written.
     """
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = keeps_only_result(stage)(spark, docs, sf_dir)
+    docs = given = read_table(spark, sf_dir, "documents")
+    with releasing_shuffles(spark):
+        for _, stage in STAGES:
+            before, docs = docs, keeps_only_result(stage)(spark, docs, sf_dir)
+            if before is not given:
+                discard(before)
     return docs
 
 
