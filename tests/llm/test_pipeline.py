@@ -51,7 +51,7 @@ def test_a_whole_run_keeps_most_generated_documents(spark):
     total = len(sample_rows("sf0.001", "documents", "doc_id"))
     tokens = corpus_pipeline.run(spark, sample_export("sf0.001")).collect()
     assert 0.6 * total < len(tokens) < total
-    assert all(row.n_tokens == len(row.ids) for row in tokens)
+    assert all(row.n_tokens == len(row.ids) and row.lossless for row in tokens)
 
 
 def test_empty_tables_pass_through_every_stage(spark, empty_corpus):
