@@ -98,6 +98,8 @@ def test_a_delivery_reaches_the_reports_once_and_bad_rows_do_not(spark, export,
         ("subscriptions", 2, 0, 0, 1, 1, 2),
         ("users", 3, 0, 2, 0, 1, 3),
     ]
+    with pytest.raises(ValueError, match="as delivery 1"):
+        append_delivery(spark, export(users=[build.user(8)]), loaded, 1)
     refused = scan_table(spark, loaded, "delivery_quarantine_users")
     assert rows_of(refused, "delivery", "reason") == [(1, "taken:key"), (1, "taken:nickname")]
     assert rows_of(JOBS["controversial_creators"](spark, loaded)) == [(1, "user1", 1, 3.0)]
@@ -176,6 +178,12 @@ def test_erasure_keeps_references_and_rules_and_can_be_repeated(spark, export, o
     assert snapshot(spark, output_dir) == tables
 
 
+def test_the_id_of_an_erased_account_is_not_given_again(spark, export, output_dir):
+    erase_closed_accounts(spark, export(users=[build.user(7, is_active=False)]), output_dir)
+    signup = export(requests=[build.request(1, "signup", signup=build.account("new"))])
+    assert rows_of(register_users(spark, signup, output_dir), "user_id") == [(8,)]
+
+
 @pytest.mark.parametrize(
     ("table", "row", "reason"),
     [
@@ -208,6 +216,8 @@ def test_a_guarded_save_skips_what_it_has_stored(spark, export, loaded):
         guard(spark, batch, save_to=loaded)
     assert scan_table(spark, loaded, "users").count() == 3
     assert rows_of(scan_table(spark, loaded, "subscriptions"), "status") == [("Activa",)] * 2
+    with pytest.raises(ReloadRefused, match="guarded_saves"):
+        load_platform(spark, batch, loaded)
 
 
 def test_requests_from_an_export_are_held_against_a_warehouse(spark, export, loaded):

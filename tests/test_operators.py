@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tests.building import NOW, TODAY
 from tests.comparing import frame_of, rows_of
 from tests.one_by_one import price_fault
+from tierwise.operators import joins
 from tierwise.operators.chains import follow_links
 from tierwise.operators.components import connected_components
 from tierwise.operators.cooccurrence import frequent_pairs
@@ -117,6 +118,15 @@ def test_cooccurrence_is_exact_with_groups_that_are_masked_or_cut_into_blocks(sp
     )
 
 
+@pytest.mark.parametrize(("words", "most_let_through"), [(joins.MAX_FILTER_WORDS, 900), (2, 5000)])
+def test_a_key_filter_loses_no_match_even_when_full(spark, monkeypatch, words, most_let_through):
+    monkeypatch.setattr(joins, "MAX_FILTER_WORDS", words)
+    parts = joins.split_by_keys(spark.range(5000), spark.range(0, 5000, 10), ["id"])
+    possible, others = ([number for (number,) in rows_of(part)] for part in parts)
+    assert sorted(possible + others) == list(range(5000))
+    assert set(range(0, 5000, 10)) <= set(possible) and len(possible) <= most_let_through
+
+
 @pytest.mark.parametrize("run_length", [1000, 40, 8])
 def test_replaying_prices_in_runs_equals_replaying_them_one_by_one(spark, run_length):
     rng = random.Random(run_length)

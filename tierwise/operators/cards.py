@@ -4,23 +4,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierwise.operators.joins import matching
-from tierwise.operators.ranking import highest_id
 from tierwise.operators.requests import look_up, number_accepted, with_maker
 from tierwise.operators.rules import MISSING_VALUE, TOO_LONG, any_broken, field_rules
-from tierwise.sources.layouts import Platform
 from tierwise.sources.schemas import LINKED_REQUESTS
 
 
-def decide_cards(platform: Platform, requests: DataFrame, signups: DataFrame) -> DataFrame:
-    """Give each request its ``reason``, or a new ``payment_method_id``. Expired cards pass.
+def decide_cards(
+    requests: DataFrame, users: DataFrame, signups: DataFrame, after: int
+) -> DataFrame:
+    """Give each request its ``reason``, or the next id ``after`` the last one. Expired cards pass.
 
     The accounts of decided ``signups`` exist from their own request on.
     """
-    accounts = with_maker(matching(platform.users, requests, "user_id"), signups, "user_id")
+    accounts = with_maker(matching(users, requests, "user_id"), signups, "user_id")
     fields = LINKED_REQUESTS.field("card").fields
     reason = F.when(~F.col("has_account"), "unknown_user")
     for fault in (MISSING_VALUE, TOO_LONG):
         reason = reason.when(any_broken(field_rules(fields, [fault])), fault)
     decided = look_up(requests, accounts, ["user_id"], "has_account").withColumn("reason", reason)
-    last_card = highest_id(platform.payment_methods, "payment_method_id")
-    return number_accepted(decided, "payment_method_id", last_card)
+    return number_accepted(decided, "payment_method_id", after)

@@ -7,14 +7,13 @@ from tierwise.functions.dates import day_of, too_young_to_sign_up
 from tierwise.functions.text import text_key
 from tierwise.operators.claims import mark_taken
 from tierwise.operators.intake import with_defaults
-from tierwise.operators.ranking import highest_id
 from tierwise.operators.requests import number_accepted
 from tierwise.operators.rules import BAD_EMAIL, MISSING_VALUE, TOO_LONG, any_broken, field_rules
 from tierwise.sources.schemas import REQUESTS, USERS
 
 
-def decide_signups(requests: DataFrame, users: DataFrame) -> DataFrame:
-    """Give each sign-up its ``reason``, or a new ``user_id`` and all columns of an account.
+def decide_signups(requests: DataFrame, users: DataFrame, after: int) -> DataFrame:
+    """Give each sign-up its ``reason``, or an account with the next id ``after`` the last one.
 
     A nickname belongs to its holder in ``users`` or else to the first valid request for it.
     """
@@ -27,6 +26,4 @@ def decide_signups(requests: DataFrame, users: DataFrame) -> DataFrame:
     )
     reason = F.coalesce("fault", F.when(F.col("taken"), "nickname_taken"))
     decided = mark_taken(checked, users.select(name)).withColumn("reason", reason)
-    return number_accepted(
-        decided.drop("fault", "name", "taken"), "user_id", highest_id(users, "user_id")
-    )
+    return number_accepted(decided.drop("fault", "name", "taken"), "user_id", after)

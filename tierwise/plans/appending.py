@@ -10,7 +10,7 @@ from tierwise.operators import screening
 from tierwise.operators.counting import row_counts
 from tierwise.plans import admission
 from tierwise.plans.history import DELIVERY_SUMMARY_TABLE, quarantine_of
-from tierwise.sources.catalog import Source, tables_or_empty
+from tierwise.sources.catalog import Source, source_state, tables_or_empty
 from tierwise.sources.schemas import LOOKUPS, RULED_TABLES, Table
 from tierwise.sources.scratch import cached, scratch_scope
 from tierwise.sources.warehouse import Warehouse, append
@@ -33,18 +33,24 @@ def append_delivery(
     that the delivery lacks counts as empty.
 
     The delivery becomes visible in all tables at once. A restart keeps the tables that were
-    finished, and a number that has been applied is not applied again. Returns, per input table,
-    what became of the rows read and how many rows were stored afterwards.
+    finished. A number is applied only once, and is refused for tables of other sizes. Returns, per
+    input table, what became of the rows read and how many rows were stored afterwards.
     """
     warehouse = Warehouse(spark, output_dir)
-    if DELIVERY_SUMMARY_TABLE not in warehouse or _summary_of(warehouse, number).isEmpty():
-        _append(tables_or_empty(spark, delivery, RULED_TABLES), warehouse, number, as_of)
+    raw = tables_or_empty(spark, delivery, RULED_TABLES)
+    if DELIVERY_SUMMARY_TABLE in warehouse and not _summary_of(warehouse, number).isEmpty():
+        sizes = row_counts(raw, "table_name", "rows_read")
+        if not sizes.join(_summary_of(warehouse, number), sizes.columns, "left_anti").isEmpty():
+            raise ValueError(f"Other rows have been applied as delivery {number}")
+    else:
+        run = "append_delivery", number, source_state(spark, delivery), as_of
+        draft = warehouse.draft(*run, without={_COUNTS_TABLE})
+        _append(raw, draft, number, as_of)
+        warehouse.publish(draft)
     return _summary_of(warehouse, number)
 
 
-def _append(raw: dict[str, DataFrame], warehouse: Warehouse, number: int, as_of: datetime) -> None:
-    files = sorted(file for rows in raw.values() for file in rows.inputFiles())
-    draft = warehouse.draft("append_delivery", number, files, as_of, without={_COUNTS_TABLE})
+def _append(raw: dict[str, DataFrame], draft: Warehouse, number: int, as_of: datetime) -> None:
     numbered = [F.lit(number).alias("delivery"), "*"]
 
     @scratch_scope()
@@ -69,7 +75,6 @@ def _append(raw: dict[str, DataFrame], warehouse: Warehouse, number: int, as_of:
         sizes = row_counts(stored, "table_name", "rows_stored")
         summary = draft.read(_COUNTS_TABLE).join(sizes, "table_name").select(*numbered)
         draft.commit([append(DELIVERY_SUMMARY_TABLE, summary)], batch=(DELIVERY_SUMMARY_TABLE, 0))
-    warehouse.publish(draft)
 
 
 def _summary_of(warehouse: Warehouse, number: int) -> DataFrame:

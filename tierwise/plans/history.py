@@ -15,6 +15,7 @@ BILLING_LOG_TABLE = "billing_log"
 DELIVERY_SUMMARY_TABLE = "delivery_summary"
 IMPORT_LOG_TABLE = "import_log"
 ERASURE_LOG_TABLE = "erasure_log"
+GUARDED_SAVES_TABLE = "guarded_saves"
 
 
 def quarantine_of(table: str, job: str | None = None) -> str:
@@ -31,6 +32,7 @@ HISTORY_TABLES = (
     DELIVERY_SUMMARY_TABLE,
     IMPORT_LOG_TABLE,
     ERASURE_LOG_TABLE,
+    GUARDED_SAVES_TABLE,
     *(quarantine_of(table, job) for table in RULED_TABLES for job in ("delivery", "import")),
 )
 
@@ -40,7 +42,7 @@ class ReloadRefused(RuntimeError):
 
 
 def refuse_if_changed(warehouse: Warehouse) -> None:
-    """Raise if jobs have applied requests, billed, appended, imported or erased here."""
+    """Raise if jobs have applied requests, billed, added rows or erased any here."""
     for name in HISTORY_TABLES:
         if name in warehouse and not warehouse.read(name).isEmpty():
             raise ReloadRefused(

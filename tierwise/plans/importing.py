@@ -17,7 +17,7 @@ from tierwise.operators.natural_keys import (
 from tierwise.operators.ranking import highest_id, number_rows
 from tierwise.plans.admission import parents_first, stored_rows
 from tierwise.plans.history import IMPORT_LOG_TABLE, quarantine_of
-from tierwise.sources.catalog import Source, open_platform, tables_or_empty
+from tierwise.sources.catalog import Source, open_platform, source_state, tables_or_empty
 from tierwise.sources.layouts import platform_tables_from
 from tierwise.sources.schemas import PLATFORM_TABLES, RULED_TABLES, Table
 from tierwise.sources.scratch import materialize, scratch_scope
@@ -47,8 +47,7 @@ def import_rows(
     """
     given = tables_or_empty(spark, source, PORTABLE_TABLES)
     warehouse = Warehouse(spark, output_dir)
-    files = sorted(file for rows in given.values() for file in rows.inputFiles())
-    draft = warehouse.draft("import_rows", sender, files)
+    draft = warehouse.draft("import_rows", sender, source_state(spark, source))
 
     def decided() -> DataFrame:
         return warehouse.read(IMPORT_LOG_TABLE).where(F.col("sender") == sender).drop("sender")

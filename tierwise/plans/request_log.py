@@ -101,7 +101,7 @@ def _apply(journal: Journal, through_request_id: int | None) -> DataFrame:
     platform = journal.platform
 
     independent: list[Callable] = [
-        lambda: decide_signups(journal.pending(SIGNUP), platform.users),
+        lambda: decide_signups(journal.pending(SIGNUP), platform.users, journal.last_id(USERS)),
         lambda: _at_current_prices(platform, journal.pending(REPRICE), journal.pending(SUBSCRIBE)),
         lambda: _publishing_changes(journal),
     ]
@@ -109,7 +109,7 @@ def _apply(journal: Journal, through_request_id: int | None) -> DataFrame:
         journal.warehouse.spark, lambda decide: decide(), independent
     )
     card_requests = journal.linked(journal.pending(ADD_CARD), SIGNUP, signups)
-    cards = decide_cards(platform, card_requests, signups)
+    cards = decide_cards(card_requests, platform.users, signups, journal.last_id(PAYMENT_METHODS))
     billed = _subscribe_and_bill(journal, offered, signups, cards)
     subscriptions = _only(SUBSCRIBE, billed)
     repriced = platform.tiers.drop("price").join(closing_prices(repricings), "tier_id")

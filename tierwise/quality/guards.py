@@ -23,6 +23,7 @@ from tierwise.operators import screening
 from tierwise.operators.joins import matching, unseen
 from tierwise.operators.requests import REPRICE, requests_of
 from tierwise.plans import admission
+from tierwise.plans.history import GUARDED_SAVES_TABLE
 from tierwise.sources.catalog import Source, open_platform, open_requests
 from tierwise.sources.schemas import SUBSCRIPTIONS, USERS, Table
 from tierwise.sources.scratch import materialize, scratch_scope
@@ -116,7 +117,9 @@ def insert_guarded(warehouse: Warehouse, table: Table, checked: DataFrame, as_of
     new_rows = materialize(screening.not_stored_yet(given, stored, table))
     screened = materialize(admission.screen(new_rows, table, warehouse, as_of, adding=True))
     _raise_on_any_reason(table.name, screened)
-    warehouse.commit([append(table.name, screening.passed(screened, table), deduplicated=True)])
+    inserted = append(table.name, screening.passed(screened, table), deduplicated=True)
+    saved = screened.groupBy(F.lit(table.name).alias("table_name")).count()
+    warehouse.commit([inserted, append(GUARDED_SAVES_TABLE, saved)])
 
 
 def _raise_on_any_reason(table: str, rows: DataFrame) -> None:

@@ -4,6 +4,7 @@ A source is the folder of an export, the folder of a warehouse, a mapping from e
 to DataFrames (for tables that live in a metastore, say), or a bundle that is open already.
 """
 
+import uuid
 from collections.abc import Mapping
 from os import PathLike
 
@@ -74,9 +75,11 @@ def scan_table(spark: SparkSession, source: Source, table: str = "users") -> Dat
     return tables[table]
 
 
-def source_state(spark: SparkSession, folder: str) -> tuple:
-    """A value that changes when the tables in a folder do, so that a restart can notice."""
-    warehouse = Warehouse(spark, folder)
-    exported = (SharedPath(spark, export_path(str(folder), name)) for name in EXPORT_TABLES)
+def source_state(spark: SparkSession, source: Source) -> tuple:
+    """A value that changes when a source's tables may have, so that a restart can notice."""
+    if not isinstance(source, str | PathLike):
+        return (uuid.uuid4(),)
+    warehouse = Warehouse(spark, source)
+    exported = (SharedPath(spark, export_path(str(source), name)) for name in EXPORT_TABLES)
     stamps = [path.stamp() for path in exported if path.exists()]
     return warehouse.root.qualified(), warehouse.version, stamps
