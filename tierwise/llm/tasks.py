@@ -26,6 +26,10 @@ Columns = Sequence[np.ndarray | pa.Array | list]
 PIECE_BYTES = 1 << 20
 _ROW_BYTES = 128
 
+# The JVM and the Python worker each hold a few copies of a batch outside the heap.
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 4 << 20
+
 
 def with_computed(
     rows: DataFrame,
@@ -39,7 +43,7 @@ def with_computed(
     ``compute`` takes one Arrow array per input and returns one array per output. It gets as many
     rows at a time as have about ``piece_bytes`` in the first input.
     """
-    _ship_library(rows.sparkSession.sparkContext)
+    _prepare(rows.sparkSession)
     result_type = StructType.fromDDL(outputs)
     schema = to_arrow_schema(result_type)
 
@@ -47,6 +51,7 @@ def with_computed(
         for batch in batches:
             for piece in slices(_sizes(batch.field(0)), piece_bytes):
                 yield _record_batch(compute(*batch[piece].flatten()), schema).to_struct_array()
+            pa.default_memory_pool().release_unused()
 
     # Spark would otherwise compute a second time in order to push a filter on the result down.
     function = F.arrow_udf(compute_pieces, result_type).asNondeterministic()
@@ -70,6 +75,7 @@ def map_pieces(
         for batch in batches:
             for piece in slices(_sizes(batch[sized_by]), piece_bytes):
                 yield compute(batch[piece])
+            pa.default_memory_pool().release_unused()
 
     return map_partitions(rows, compute_pieces, outputs)
 
@@ -78,7 +84,7 @@ def map_partitions(
     rows: DataFrame, compute: Callable[[Iterable[pa.RecordBatch]], Iterable[Columns]], outputs: str
 ) -> DataFrame:
     """Turn the batches of each partition into any number of rows with the columns ``outputs``."""
-    _ship_library(rows.sparkSession.sparkContext)
+    _prepare(rows.sparkSession)
     schema = to_arrow_schema(StructType.fromDDL(outputs))
     return rows.mapInArrow(
         lambda batches: (_record_batch(columns, schema) for columns in compute(batches)), outputs
@@ -102,6 +108,12 @@ def _record_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(arrays, schema=schema)
 
 
+def _prepare(spark: SparkSession) -> None:
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+    _ship_library(spark.sparkContext)
+
+
 @cache
 def _ship_library(context: SparkContext) -> None:
     """Let executors import this library, unless it runs from an archive and so is shipped."""

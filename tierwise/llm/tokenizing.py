@@ -22,7 +22,7 @@ REMEMBERED_BYTES = 48 << 20
 _PACKED = "packed_ids binary, n_tokens long"
 
 # The more text a piece has, the smaller the share of its words that must be looked up.
-_BY_WORD_PIECE_BYTES = 8 << 20
+_BY_WORD_PIECE_BYTES = 6 << 20
 _WORDS_PER_CALL = 64
 _SEPARATOR = " \x7f "
 
