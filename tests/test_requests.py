@@ -72,7 +72,8 @@ def test_the_mixed_log_gives_the_same_tables_at_once_or_in_parts(
 @pytest.mark.parametrize("parts", [1, 2])
 def test_linked_requests_give_the_same_tables_at_once_or_in_parts(spark, output_dir, parts):
     folder = sample_export("sf0.001")
-    tables = {name: pq.read_table(f"{folder}/{name}.parquet").to_pylist() for name in EXPORT_TABLES}
+    names = [*EXPORT_TABLES, "request_log"]
+    tables = {name: pq.read_table(f"{folder}/{name}.parquet").to_pylist() for name in names}
     expected = OneByOne(tables, "request_log")
     chained = (row for row in tables["request_log"] if row["card_request_id"])
     assert len({expected.reasons[row["request_id"]] is None for row in chained}) == 2

@@ -92,7 +92,7 @@ def apply_linked_requests(
     missing_value or too_long. All else is as in ``apply_request_log``. Decisions are remembered by
     request id, so a warehouse must follow only one of the two logs.
     """
-    return _apply(Journal(spark, input_dir, output_dir, LINKED_REQUESTS.name), through_request_id)
+    return _apply(Journal(spark, input_dir, output_dir, LINKED_REQUESTS), through_request_id)
 
 
 def _apply(journal: Journal, through_request_id: int | None) -> DataFrame:

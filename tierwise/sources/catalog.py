@@ -11,7 +11,7 @@ from os import PathLike
 from pyspark.sql import DataFrame, SparkSession
 
 from tierwise.sources.files import SharedPath
-from tierwise.sources.layouts import Export, Platform, export_path
+from tierwise.sources.layouts import Export, Platform, export_path, read_declared
 from tierwise.sources.schemas import EXPORT_TABLES, Table
 from tierwise.sources.warehouse import Warehouse
 
@@ -47,9 +47,8 @@ def tables_or_empty(
 
     def open_table(table: Table) -> DataFrame:
         if isinstance(source, str | PathLike):
-            path = export_path(str(source), table.name)
-            if SharedPath(spark, path).exists():
-                return spark.read.schema(table.schema).parquet(path)
+            if SharedPath(spark, export_path(str(source), table.name)).exists():
+                return read_declared(spark, str(source), table)
         elif table.name in (export := open_export(spark, source)).names:
             return table.conform(export[table.name])
         return spark.createDataFrame([], table.schema).limit(0)

@@ -17,6 +17,7 @@ from tierwise.sources.schemas import (
     POSTS,
     RULED_TABLES,
     Detail,
+    Table,
 )
 from tierwise.sources.scratch import materialize
 
@@ -43,16 +44,12 @@ class Tables:
 
 
 class Export(Tables):
-    """The thirteen raw tables."""
+    """The twelve raw tables."""
 
     @classmethod
     def read(cls, spark: SparkSession, folder: str) -> "Export":
         """Read ``<folder>/<table>.parquet`` with the declared schemas; nothing is inferred."""
-
-        def open_table(name: str) -> DataFrame:
-            return spark.read.schema(EXPORT_TABLES[name].schema).parquet(export_path(folder, name))
-
-        return cls(EXPORT_TABLES, open_table)
+        return cls(EXPORT_TABLES, lambda name: read_declared(spark, folder, EXPORT_TABLES[name]))
 
     def as_platform(self) -> "Platform":
         """The same rows in the platform layout. These views are filters and projections only."""
@@ -120,6 +117,11 @@ def export_path(folder: str, table: str) -> str:
     return f"{folder.rstrip('/')}/{table}.parquet"
 
 
+def read_declared(spark: SparkSession, folder: str, table: Table) -> DataFrame:
+    """A table of a folder, with its declared schema."""
+    return spark.read.schema(table.schema).parquet(export_path(folder, table.name))
+
+
 def platform_tables_from(export_table: str) -> list[str]:
     """The platform tables that an export table turns into."""
     if export_table == LOOKUPS.name:

@@ -1,6 +1,6 @@
 """The platform's tables: their columns, keys and declared rules.
 
-There are two layouts. An *export* is what the platform hands over: thirteen raw tables that may
+There are two layouts. An *export* is what the platform hands over: twelve raw tables that may
 break every rule. The *platform* layout is the normalised form that jobs work on: sixteen tables,
 with lookups split by kind and post details split from posts.
 
@@ -270,7 +270,8 @@ REQUESTS = _table(
     _struct("post", *EXPORTED_POSTS.fields[2:]),
     _text("tag_list", optional=True),
 )
-# Requests that may add cards, and may name a row by the earlier request that made it.
+# An optional log beside an export. Its requests may add cards, and may name a row by the earlier
+# request that made it.
 LINKED_REQUESTS = _table(
     "request_log",
     *REQUESTS.fields,
@@ -294,7 +295,7 @@ RULED_TABLES = _by_name(
     POST_COMMENTS,
     REACTIONS,
 )
-EXPORT_TABLES = _by_name(*RULED_TABLES.values(), REQUESTS, LINKED_REQUESTS)
+EXPORT_TABLES = _by_name(*RULED_TABLES.values(), REQUESTS)
 PLATFORM_TABLES = _by_name(
     *LOOKUP_KINDS.values(),
     USERS,
