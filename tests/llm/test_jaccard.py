@@ -63,6 +63,23 @@ def test_groups_chains_copies_and_odd_rows(spark, threshold, block_nodes):
     assert Counter(rows_of(joined)) == brute_force(rows, threshold)
 
 
+def test_twins_keep_every_link(spark):
+    rng = random.Random(6)
+    form, loose, lonely, edge = (prose(rng, size) for size in (60, 34, 34, 12))
+    # Linked to each other; only through the bare template; not at all; and right at the threshold.
+    texts = [form + [f"a{n}"] for n in range(40)] + [edited(rng, form, 1) for _ in range(150)]
+    texts += [loose] + [loose + [f"b{n}-{m}" for m in range(5)] for n in range(40)]
+    texts += [lonely + [f"c{n}-{m}" for m in range(5)] for n in range(40)]
+    texts += [edge + [f"d{n}"] for n in range(40)]
+    # These share a shingle that would otherwise be one twin's own, or repeat one of their own.
+    texts += [form[12:] + ["a7"], form[13:] + ["a9"], form + ["x"] * 9, form + ["y"] * 7]
+    texts += [[f"{' ' * n}Two", "words"] for n in range(12)] + rng.sample(texts, 60)
+    rng.shuffle(texts)
+    rows = [(n or None, " ".join(words)) for n, words in enumerate(texts)]
+    joined = jaccard_join(documents_of(spark, rows), block_nodes=8)
+    assert Counter(rows_of(joined)) == brute_force(rows)
+
+
 def test_the_generated_documents(spark):
     expected = brute_force(sample_rows("sf0.01", "documents", "doc_id", "text"))
     classes = queries.near_duplicate_classes(spark, sample_export("sf0.01"))

@@ -1,7 +1,8 @@
 """A self-join of documents on the Jaccard similarity of their word shingles.
 
 1. Exact copies become one *node* with a weight, so that no number of them costs any pair.
-2. Nodes that share a band of their MinHash signatures are candidates.
+2. Nodes that share a band of their MinHash signatures are candidates. Where very many do, one
+   stands in for all its twins, which provably have the same links.
 3. Candidates are compared a few values at a time, and dropped once the posterior chance of
    reaching the threshold is negligible.
 4. The rest are verified exactly on their words, and the links are merged into classes.
@@ -22,9 +23,10 @@ from tierwise.llm.arrays import binaries, flat_bytes, flat_values, lists, ranges
 from tierwise.llm.documents import ROW_KEY, keyed, text_column, unkeyed
 from tierwise.llm.minhash import MinHashScheme, shingle_sets
 from tierwise.llm.tasks import map_pieces, with_computed
+from tierwise.llm.twins import find_twins, with_links_of_twins, with_stand_ins
 from tierwise.llm.words import Words
 from tierwise.operators.components import connected_components
-from tierwise.operators.joins import split_by_keys, splittable_join, with_group_totals
+from tierwise.operators.joins import matching, split_by_keys, splittable_join, with_group_totals
 from tierwise.operators.ranking import number_rows, top_per_group
 from tierwise.sources.scratch import keeps_only_result, materialize, releasing_shuffles
 
@@ -112,9 +114,7 @@ def _classify(rows: DataFrame, scheme: MinHashScheme, block_nodes: int) -> DataF
     )
     nodes = number_rows(different, [F.asc_nulls_last("first_id"), "digest"], "node")
 
-    candidates = _candidates(nodes, scheme, block_nodes)
-    verified = materialize(_verify(candidates, nodes, texts, scheme))
-    classes = _node_classes(nodes, verified)
+    classes = _node_classes(nodes, _links(nodes, texts, scheme, block_nodes))
     return splittable_join(signed, classes, "digest", "left").select(
         *ROW_KEY,
         "doc_id",
@@ -125,9 +125,30 @@ def _classify(rows: DataFrame, scheme: MinHashScheme, block_nodes: int) -> DataF
 
 
 @keeps_only_result
-def _candidates(nodes: DataFrame, scheme: MinHashScheme, block_nodes: int) -> DataFrame:
+def _links(
+    nodes: DataFrame, texts: DataFrame, scheme: MinHashScheme, block_nodes: int
+) -> DataFrame:
+    """Rows that tie each linked ``node`` to a ``root``, and add up to its ``partners``."""
+    members = materialize(_bucket_members(_bands(nodes, scheme)))
+    is_crowded = F.col("members") > block_nodes
+    if members.where(is_crowded).isEmpty():
+        return _verify(_candidates(members, nodes, scheme, block_nodes), nodes, texts, scheme)
+
+    reached = matching(members, members.where(is_crowded), "node")
+    neighbours = matching(members, reached, "bucket")
+    neighbours = neighbours.groupBy("node").agg(F.bool_or(is_crowded).alias("eligible"))
+    twins = find_twins(_spelled(neighbours, nodes, texts), scheme.threshold, scheme.shingle_words)
+    nodes = materialize(with_stand_ins(nodes, twins))
+    remaining = members.select("node", "band", "bucket").join(nodes, "node", "left_semi")
+    candidates = _candidates(materialize(_bucket_members(remaining)), nodes, scheme, block_nodes)
+    return with_links_of_twins(materialize(_verify(candidates, nodes, texts, scheme)), twins)
+
+
+@keeps_only_result
+def _candidates(
+    members: DataFrame, nodes: DataFrame, scheme: MinHashScheme, block_nodes: int
+) -> DataFrame:
     """Each node that has a likely partner, with its ``home`` and the ``partner_homes``."""
-    members = materialize(_bucket_members(nodes, scheme))
     housed = splittable_join(members, _homes(members, nodes, block_nodes), "node")
     blocks = F.ceil(F.col("members") / block_nodes)
     packed = (
@@ -150,13 +171,17 @@ def _candidates(nodes: DataFrame, scheme: MinHashScheme, block_nodes: int) -> Da
     return likely.groupBy("node", "home").agg(partner_homes.alias("partner_homes"))
 
 
-def _bucket_members(nodes: DataFrame, scheme: MinHashScheme) -> DataFrame:
-    """A row for each band in which a node is not alone, with the bucket's size and lowest node."""
+def _bands(nodes: DataFrame, scheme: MinHashScheme) -> DataFrame:
+    """The ``bucket`` of each ``band`` of each ``node``."""
     band = F.explode(F.sequence(F.lit(0), F.lit(scheme.bands - 1)))
     values = F.substring("signature", F.col("band") * scheme.band_bytes + 1, scheme.band_bytes)
-    banded = nodes.select("node", "signature", band.alias("band")).select(
+    return nodes.select("node", "signature", band.alias("band")).select(
         "node", "band", F.xxhash64("band", values).alias("bucket")
     )
+
+
+def _bucket_members(banded: DataFrame) -> DataFrame:
+    """A row for each band in which a node is not alone, with the bucket's size and lowest node."""
     shared = (
         banded.groupBy("bucket")
         .agg(F.count("*").alias("members"), F.min("node").alias("lowest"))
@@ -178,19 +203,22 @@ def _homes(members: DataFrame, nodes: DataFrame, block_nodes: int) -> DataFrame:
     return sized.select("node", home.alias("home"), "signature")
 
 
+def _spelled(chosen: DataFrame, nodes: DataFrame, texts: DataFrame) -> DataFrame:
+    """Add the ``text`` and ``copies`` to a row for each of some nodes."""
+    first_row = F.coalesce("first_id", F.lit(0)).alias("row_id")
+    wanted = materialize(chosen.join(nodes.select("node", "digest", "copies", first_row), "node"))
+    possible, _ = split_by_keys(texts, wanted, ["row_id"])
+    # With the id in the key, the copies of a text do not meet in one task.
+    return splittable_join(possible, wanted, ["digest", "row_id"]).dropDuplicates(["node"])
+
+
 def _verify(
     candidates: DataFrame, nodes: DataFrame, texts: DataFrame, scheme: MinHashScheme
 ) -> DataFrame:
     """Per tile and linked node: its partners' weight, and the lowest node that it is tied to."""
-    first_row = F.coalesce("first_id", F.lit(0)).alias("row_id")
-    wanted = candidates.join(nodes.select("node", "digest", "copies", first_row), "node")
-    wanted = materialize(wanted)
-    possible, _ = split_by_keys(texts, wanted, ["row_id"])
-    # With the id in the key, the copies of a text do not meet in one task.
-    matched = splittable_join(possible, wanted, ["digest", "row_id"])
-    spelled = matched.dropDuplicates(["node"])
     tiles = (
-        spelled.withColumn("other", F.explode("partner_homes"))
+        _spelled(candidates, nodes, texts)
+        .withColumn("other", F.explode("partner_homes"))
         .select(*_tile_of("home", "other"), "node", "home", "copies", "text")
         .repartition("low", "high")
         .groupBy("low", "high")

@@ -58,8 +58,8 @@ class MinHashScheme:
 
     def signatures(self, words: Words) -> np.ndarray:
         """One row of values for each text."""
-        padded, starts, counts = shingles_of(words.hashes(), words, self.shingle_words)
-        shingles = (gram_hashes(padded, self.shingle_words)[starts] >> 32).astype(np.uint32)
+        hashes, counts = shingle_hashes(words, self.shingle_words)
+        shingles = (hashes >> 32).astype(np.uint32)
         multipliers, bounds = _multipliers(self.bands * self.rows), offsets_of(counts)
         lowest = np.empty((len(multipliers), len(counts)), np.uint32)
         for texts in slices(counts, _SHINGLES_IN_CACHE):
@@ -128,6 +128,12 @@ def shingles_of(
     return padded, ranges(bounds[:-1], lengths - size + 1), lengths - size + 1
 
 
+def shingle_hashes(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash of every shingle, repeated ones included, and each text's number of them."""
+    padded, starts, counts = shingles_of(words.hashes(), words, size)
+    return gram_hashes(padded, size)[starts], counts
+
+
 def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Each different (shingle, text), sorted. Shingles are numbered by their words, not hashed."""
     words = Words(texts)

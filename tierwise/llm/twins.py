@@ -1,0 +1,112 @@
+"""Texts that differ only in shingles that no other text has.
+
+Pages filled in from one template differ in a name, a date or a number. A shingle that is one text's
+own adds to that text's size, but to no intersection. Texts with the same shared shingles and
+equally many of their own are therefore *twins*: all are equally similar to any third text, and any
+two are equally similar to each other. One can stand in for all without changing a link.
+"""
+
+import hashlib
+from functools import partial
+from itertools import compress, pairwise
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tierwise.llm.arrays import offsets_of, ranges
+from tierwise.llm.minhash import shingle_hashes
+from tierwise.llm.tasks import map_pieces, with_computed
+from tierwise.llm.words import Words
+from tierwise.operators.joins import splittable_join
+from tierwise.sources.scratch import keeps_only_result, materialize
+
+
+@keeps_only_result
+def find_twins(texts: DataFrame, threshold: float, shingle_words: int) -> DataFrame:
+    """Each ``node`` that has a twin, with its ``copies`` and their lowest node as ``stand_in``.
+
+    ``texts`` has a row per ``node``, with its ``copies`` and a ``text`` of one word or more. Only
+    ``eligible`` nodes become twins, and all partners of those must be in ``texts``. The twins have
+    ``weight`` copies together, and are ``linked`` if they reach ``threshold`` among themselves.
+    """
+    texts = materialize(texts)
+    holders = map_pieces(
+        texts.select("node", "text"),
+        partial(_extreme_holders, size=shingle_words),
+        "shingle long, lowest long, highest long",
+        "text",
+    )
+    own_shingles = (
+        holders.groupBy("shingle")
+        .agg(F.min("lowest").alias("node"), F.max("highest").alias("highest"))
+        .where(F.col("node") == F.col("highest"))
+        .groupBy("node")
+        .agg(F.collect_list("shingle").alias("own"))
+    )
+    described = with_computed(
+        texts.where("eligible").join(own_shingles, "node", "left"),
+        partial(_describe, size=shingle_words),
+        ["text", "own"],
+        "shared_digest binary, n_shared long, n_own long",
+    )
+    likeness = ["shared_digest", "n_shared", "n_own"]
+    described = materialize(described.select("node", "copies", *likeness))
+    groups = described.groupBy(*likeness).agg(
+        F.min("node").alias("stand_in"), F.sum("copies").alias("weight"), F.count("*").alias("nodes")
+    )
+    linked = F.col("n_shared") / (F.col("n_shared") + 2 * F.col("n_own")) >= threshold
+    return splittable_join(described, groups.where(F.col("nodes") > 1), likeness).select(
+        "node", "copies", "stand_in", "weight", linked.alias("linked")
+    )
+
+
+def with_stand_ins(nodes: DataFrame, twins: DataFrame) -> DataFrame:
+    """``nodes`` with only the stand-in of any twins, which has the ``copies`` of them all."""
+    return (
+        nodes.join(twins.select("node", "stand_in", "weight"), "node", "left")
+        .where(F.coalesce("stand_in", "node") == F.col("node"))
+        .withColumn("copies", F.coalesce("weight", "copies"))
+        .select(*nodes.columns)
+    )
+
+
+def with_links_of_twins(links: DataFrame, twins: DataFrame) -> DataFrame:
+    """Extend ``links`` (``node``, ``root``, ``partners``) from the stand-ins to their twins."""
+    outside = links.groupBy(F.col("node").alias("stand_in")).agg(F.sum("partners").alias("outside"))
+    inherited = F.when(F.col("node") != F.col("stand_in"), F.col("outside"))
+    mutual = F.when(F.col("linked"), F.col("weight") - F.col("copies"))
+    partners = F.zeroifnull(inherited) + F.zeroifnull(mutual)
+    added = splittable_join(twins, outside, "stand_in", "left").select(
+        "node", F.col("stand_in").alias("root"), partners.alias("partners")
+    )
+    return links.unionByName(added.where(F.col("partners") > 0))
+
+
+def _extreme_holders(piece: pa.RecordBatch, size: int) -> list:
+    """Each shingle's hash once, with the lowest and the highest node that holds it."""
+    hashes, counts = shingle_hashes(Words(pc.utf8_lower(piece["text"])), size)
+    order = np.argsort(hashes)
+    different, firsts = np.unique(hashes[order], return_index=True)
+    nodes = np.repeat(piece["node"].to_numpy(), counts)[order]
+    extremes = (extreme.reduceat(nodes, firsts) for extreme in (np.minimum, np.maximum))
+    return [different.view(np.int64), *extremes]
+
+
+def _describe(texts: pa.Array, own_hashes: pa.Array, size: int) -> list:
+    """Goes by the shingles' words, so that a clash of hashes can only keep twins apart."""
+    words = Words(pc.utf8_lower(texts))
+    hashes, counts = shingle_hashes(words, size)
+    is_own = np.isin(hashes.view(np.int64), own_hashes.flatten().to_numpy()).tolist()
+    firsts = ranges(words.bounds[:-1], counts)
+    afters = np.minimum(firsts + size, np.repeat(words.bounds[1:], counts))
+    spaced, offsets = words.spaced()
+    shingles = [spaced[a:b] for a, b in zip(offsets[firsts].tolist(), offsets[afters].tolist())]
+    described = []
+    for first, after in pairwise(offsets_of(counts).tolist()):
+        own = set(compress(shingles[first:after], is_own[first:after]))
+        shared = sorted(set(shingles[first:after]) - own)
+        described.append((hashlib.sha256(b"\n".join(shared)).digest(), len(shared), len(own)))
+    return list(map(list, zip(*described)))
