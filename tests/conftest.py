@@ -8,7 +8,7 @@ from tests.building import write_export
 from tests.odd_rows import odd_tables
 from tierwise.session import build_session
 
-pytest.register_assert_rewrite("tests.comparing")
+pytest.register_assert_rewrite("tests.comparing", "tests.losing")
 
 
 @pytest.fixture(scope="session")
