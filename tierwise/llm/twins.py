@@ -55,7 +55,9 @@ def find_twins(texts: DataFrame, threshold: float, shingle_words: int) -> DataFr
     likeness = ["shared_digest", "n_shared", "n_own"]
     described = materialize(described.select("node", "copies", *likeness))
     groups = described.groupBy(*likeness).agg(
-        F.min("node").alias("stand_in"), F.sum("copies").alias("weight"), F.count("*").alias("nodes")
+        F.min("node").alias("stand_in"),
+        F.sum("copies").alias("weight"),
+        F.count("*").alias("nodes"),
     )
     linked = F.col("n_shared") / (F.col("n_shared") + 2 * F.col("n_own")) >= threshold
     return splittable_join(described, groups.where(F.col("nodes") > 1), likeness).select(
