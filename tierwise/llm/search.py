@@ -18,9 +18,8 @@ from pyspark.sql import functions as F
 
 from tierwise.llm.arrays import flat_values
 from tierwise.llm.tasks import map_partitions
-from tierwise.operators.joins import union_all
 from tierwise.operators.ranking import number_rows, top_per_group
-from tierwise.sources.scratch import materialize
+from tierwise.sources.scratch import fresh_folder, materialize, scratch_scope
 
 BLOCK_QUERIES = 4096
 BLOCK_COMPONENTS = 1 << 22
@@ -57,24 +56,18 @@ def top_k(
     columns are ignored.
 
     A broadcast block has at most ``block_queries`` queries and ``BLOCK_COMPONENTS`` components.
+    One is held at a time, and all add their rows to one table in the shared checkpoint folder.
     """
-    spark = queries.sparkSession
-    candidates = candidates.select("vec_id", "vector")
-    stored = materialize(queries.select("vec_id", "vector", F.monotonically_increasing_id()))
-    numbered = number_rows(stored.toDF("vec_id", "vector", "tie"), ["vec_id", "tie"], "query")
-    count, width, query_norm = _measure(numbered)
-    score_bound = min(math.ceil(query_norm * _measure(candidates)[2] * 1.001), MAX_SCORE)
-    size = max(1, min(block_queries, BLOCK_COMPONENTS // max(width, 1)))
-
-    answers = [spark.createDataFrame([], _RESULT).limit(0)]
-    for first in range(1, count + 1, size):
-        rows = numbered.where(F.col("query").between(first, first + size - 1)).toArrow()
-        ids, vectors = rows["vec_id"].to_numpy(), _matrix(rows["vector"].combine_chunks(), width)
-        block = spark.sparkContext.broadcast(_Block(ids, vectors, score_bound))
-        kth = _kth_scores(block, candidates, k)
-        answers.append(materialize(_winners(block, candidates, kth, k)))
-        block.unpersist()
-    return union_all(answers)
+    spark, folder = queries.sparkSession, fresh_folder(queries.sparkSession, "neighbours")
+    spark.createDataFrame([], _RESULT).limit(0).write.parquet(folder)
+    with scratch_scope():
+        # Every block scans the candidates several times, and must find the same ones each time.
+        candidates = materialize(candidates.select("vec_id", "vector"))
+        for block in map(spark.sparkContext.broadcast, _blocks(queries, candidates, block_queries)):
+            kth = _kth_scores(block, candidates, k)
+            _winners(block, candidates, kth, k).write.parquet(folder, mode="append")
+            block.destroy()
+    return spark.read.schema(_RESULT).parquet(folder)
 
 
 @dataclass(frozen=True)
@@ -104,6 +97,18 @@ class _Block:
                 yield ids, scores
 
 
+def _blocks(queries: DataFrame, candidates: DataFrame, block_queries: int) -> Iterator[_Block]:
+    stored = materialize(queries.select("vec_id", "vector", F.monotonically_increasing_id()))
+    numbered = number_rows(stored.toDF("vec_id", "vector", "tie"), ["vec_id", "tie"], "query")
+    count, width, query_norm = _measure(numbered)
+    score_bound = min(math.ceil(query_norm * _measure(candidates)[2] * 1.001), MAX_SCORE)
+    size = max(1, min(block_queries, BLOCK_COMPONENTS // max(width, 1)))
+    for first in range(1, count + 1, size):
+        rows = numbered.where(F.col("query").between(first, first + size - 1)).toArrow()
+        ids, vectors = rows["vec_id"].to_numpy(), _matrix(rows["vector"].combine_chunks(), width)
+        yield _Block(ids, vectors, score_bound)
+
+
 def _kth_scores(block: Broadcast, candidates: DataFrame, k: int) -> np.ndarray:
     """Narrow each query's range of ``2**bits`` scores, which starts at ``low``, down to one."""
     bits = block.value.score_bound.bit_length() + 1
