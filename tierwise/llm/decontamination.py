@@ -19,6 +19,7 @@ from tierwise.llm.documents import ROW_KEY, keyed, text_column, unkeyed
 from tierwise.llm.tasks import with_computed
 from tierwise.llm.words import LETTERS_AND_DIGITS, Words
 from tierwise.operators.joins import splittable_join, union_all
+from tierwise.sources.scratch import materialize
 
 MATCH_WORDS = 10
 AUTOMATON_BYTES = 4 << 20
@@ -45,23 +46,30 @@ def decontaminate(
     independent, so repeated rows stay, and either table may be empty. Other columns pass through,
     except those named like the new ones.
 
-    One automaton takes items of at most ``automaton_bytes`` together, or one longer item.
+    One automaton takes items of at most ``automaton_bytes`` together, or one longer item. Only one
+    is held at a time: what each but the last finds is stored in the shared checkpoint folder.
     """
     if match_words < 1 or not 0 < item_coverage <= 1:
         raise ValueError("match_words must be positive, and item_coverage above 0 and at most 1")
     context = documents.sparkSession.sparkContext
-    *earlier, last = (
-        context.broadcast(_ItemIndex(items, match_words, item_coverage))
+    indexes = (
+        _ItemIndex(items, match_words, item_coverage)
         for items in _in_parts(benchmark, automaton_bytes)
     )
     rows = keyed(documents)
     known = rows.withColumns({"spans": F.lit(None).cast(_SPANS), "items": F.array()})
+    index, earlier = context.broadcast(next(indexes)), []
+    for following in indexes:
+        hits = _scan(known, index).where(F.col("n_hit") > 0)
+        earlier.append(materialize(hits.select(*ROW_KEY, "spans", "items")))
+        index.destroy()
+        index = context.broadcast(following)
     if earlier:
-        hits = union_all(_scan(known, index) for index in earlier).where(F.col("n_hit") > 0)
         merged = (F.flatten(F.collect_set(name)).alias(name) for name in ("spans", "items"))
-        known = splittable_join(rows, hits.groupBy(*ROW_KEY).agg(*merged), ROW_KEY, "left")
+        found = union_all(earlier).groupBy(*ROW_KEY).agg(*merged)
+        known = splittable_join(rows, found, ROW_KEY, "left")
     return unkeyed(
-        _scan(known, last),
+        _scan(known, index),
         n_words=F.col("n_words"),
         n_hit=F.col("n_hit"),
         hit_spans=F.col("spans"),
