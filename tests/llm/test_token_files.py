@@ -1,10 +1,13 @@
 """Huffman codes are optimal within their limit, and token files give back every id."""
 
 import random
+import string
 import zlib
 from itertools import accumulate, product
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
@@ -20,7 +23,7 @@ from tests.llm.corpora import (
     tokenizer_file,
     with_clashing_columns,
 )
-from tierwise.llm import queries
+from tierwise.llm import queries, tokenizing
 from tierwise.llm.arrays import offsets_of
 from tierwise.llm.huffman import HuffmanCode, code_lengths
 from tierwise.llm.token_files import read_token_files, write_token_files
@@ -91,6 +94,22 @@ def test_odd_rows_make_the_round_trip_in_order(spark, configure, tmp_path, name,
     assert len(files) > 1 and tuple(stored) == doc_ids
 
 
+@pytest.mark.parametrize("memory", ["ample", "full", "clashing hashes"])
+def test_encoding_by_word_gives_the_ids_of_whole_texts(monkeypatch, memory):
+    if memory == "full":
+        monkeypatch.setattr(tokenizing, "REMEMBERED_BYTES", 60_000)
+    if memory == "clashing hashes":
+        monkeypatch.setattr(tokenizing, "hashes_of", lambda words: np.uint64([*map(len, words)]))
+    parts = [*string.punctuation, *"aAsSJjtTWΣİéÉ日1\x7f\xa0\n", *" " * 12, "re", "LL"]
+    parts += ["\N{COMBINING CARON}", "\N{COMBINING DIAERESIS}", "<|endoftext|>", "<|EndOfText|>"]
+    name, rng = queries.WORD_TOKENIZER_FILE, random.Random(3)
+    encoder = tokenizing._Encoder(Path(tokenizer_file(name)).read_text("utf-8"), 2, by_word=True)
+    texts = [None, "", *("".join(rng.choices(parts, k=40)) for _ in range(1500)), *ODD_TEXTS]
+    pieces = [texts[:2], *(texts[at : at + 100] for at in range(2, len(texts), 100))]
+    packed = pa.concat_arrays([encoder.encode(pa.array(piece))[0] for piece in pieces]).to_pylist()
+    assert [np.frombuffer(ids, "<u2").tolist() for ids in packed] == library_ids(name, texts)
+
+
 @pytest.mark.parametrize("id_lists", [[[7, 7, 7]], [[]], [[1, 2], [], [70_000, 3], [65_535]]])
 def test_one_id_no_ids_and_wide_ids(spark, tmp_path, id_lists):
     tokens = frame_of(spark, enumerate(id_lists), "doc_id long, ids array<int>").repartition(4)

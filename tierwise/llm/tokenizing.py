@@ -1,6 +1,8 @@
 """Tokenising documents with a file of the ``tokenizers`` library, into packed ids."""
 
 import os
+import string
+from collections.abc import Callable
 from functools import cached_property
 from itertools import chain
 from pathlib import Path
@@ -15,7 +17,7 @@ from tokenizers import Tokenizer
 from tierwise.llm.arrays import binaries, flat_bytes, flat_values, offsets_of, python_values
 from tierwise.llm.documents import text_column
 from tierwise.llm.tasks import PIECE_BYTES, with_computed
-from tierwise.llm.words import Words
+from tierwise.llm.words import Words, hashes_of
 
 REMEMBERED_BYTES = 48 << 20
 
@@ -33,9 +35,9 @@ def tokenize(
     """Add each whole text's ``n_tokens`` and ``packed_ids``, followed by ``end_id`` if given.
 
     Ids are packed as little-endian unsigned integers of two bytes, or of four if they need more.
-    No special tokens are added. Set ``by_word`` for a tokenizer that drops white space, and splits
-    there and between a letter and a full stop or comma after it. The ids are then the same, but a
-    worker hands each different word to the library only once.
+    No special tokens are added. Set ``by_word`` for a tokenizer that splits at white space and
+    drops it. The ids are then the same, but a worker hands each different word to the library only
+    once, whatever its case and the punctuation after it if those do not matter to the tokenizer.
 
     A null text is empty. Rows are independent, so repeated rows stay and an empty table gives an
     empty result. Other columns pass through, except those named like the new ones.
@@ -73,18 +75,47 @@ def unpack_ids(packed: pa.Array, counts: np.ndarray) -> np.ndarray:
     return halves[at] | (halves[at + wide] * wide).astype(np.uint32) << 16
 
 
+class _Memory:
+    """Words with their packed ids. Sorted hashes say where to look, and the word itself decides."""
+
+    def __init__(self):
+        # No word is empty, so this entry matches none. It ends every search inside the arrays.
+        self._words = self._ids = pa.array([b""], pa.large_binary())
+        self._hashes, self._places = ~np.zeros(1, np.uint64), np.zeros(1, np.int32)
+
+    def ids_of(self, words: pa.Array, encode: Callable[[pa.Array], pa.Array]) -> pa.Array:
+        """The ids of different words. Common ones come early, so a full memory takes no more."""
+        hashes = hashes_of(python_values(words))
+        order = np.argsort(hashes)
+        at = np.empty_like(order)
+        at[order] = np.searchsorted(self._hashes, hashes[order])
+        places = self._places[at]
+        is_new = pc.not_equal(self._words.take(places), words).to_numpy(zero_copy_only=False)
+        new = order[is_new[order]]
+        places[new] = np.arange(len(new)) + len(self._words)
+        new_words = words.take(new)
+        ids = pa.concat_arrays([self._ids, encode(new_words)])
+        held = (self._hashes, self._places, self._words, new_words, ids)
+        if sum(part.nbytes for part in held) <= REMEMBERED_BYTES:
+            self._words, self._ids = pa.concat_arrays([self._words, new_words]), ids
+            self._hashes = np.insert(self._hashes, at[new], hashes[new])
+            self._places = np.insert(self._places, at[new], places[new])
+        return ids.take(places)
+
+
 class _Encoder:
     """A worker keeps this, with the words that it has seen, for as long as the job's tasks come."""
 
     def __init__(self, definition: str, end_id: int | None, by_word: bool):
         self._definition, self._end_id, self._by_word = definition, end_id, by_word
-        highest = max(Tokenizer.from_str(definition).get_vocab().values())
-        self._id_type = _id_type(max(highest, end_id or 0))
-        self._known_words = self._known_ids = pa.array([], pa.large_binary())
+        tokenizer = Tokenizer.from_str(definition)
+        self._id_type = _id_type(max(*tokenizer.get_vocab().values(), end_id or 0))
+        self._word_ends, self._ignores_case = _word_ends(tokenizer), _ignores_case(tokenizer)
+        self._memory = _Memory()
 
     def encode(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         if self._by_word:
-            words = Words(texts, cuts=_punctuation_after_letters)
+            words = Words(texts, cuts=self._punctuation_after_letters)
             numbered = words.strings().dictionary_encode()
             data, offsets = flat_bytes(self._recall(numbered.dictionary).take(numbered.indices))
             offsets = offsets[words.bounds]
@@ -95,19 +126,19 @@ class _Encoder:
             ids, bounds = np.insert(ids, bounds[1:], self._end_id), bounds + np.arange(len(bounds))
         return binaries(ids, bounds), np.diff(bounds)
 
+    def _punctuation_after_letters(self, data: np.ndarray) -> np.ndarray:
+        """Only ASCII letters count, since normalising can end another in a mark that joins it."""
+        marks = np.flatnonzero(np.frombuffer(data.tobytes().translate(self._word_ends), bool))
+        before = data[marks - 1] | 0x20
+        return marks[(before >= ord("a")) & (before <= ord("z"))]
+
     def _recall(self, words: pa.Array) -> pa.Array:
-        """The ids of different words. Common ones come early, so a full memory takes no more."""
-        place_of_known = pc.index_in(self._known_words, words).fill_null(-1).to_numpy()
-        places = np.full(len(words) + 1, -1)
-        places[place_of_known] = np.arange(len(place_of_known))
-        places = places[:-1]
-        new_words = words.filter(places < 0)
-        places[places < 0] = np.arange(len(new_words)) + len(place_of_known)
-        ids = pa.concat_arrays([self._known_ids, self._encode_words(new_words)])
-        if self._known_words.nbytes + new_words.nbytes + ids.nbytes <= REMEMBERED_BYTES:
-            self._known_words = pa.concat_arrays([self._known_words, new_words])
-            self._known_ids = ids
-        return ids.take(places)
+        if self._ignores_case:
+            # Only words of letters are folded: a mark may compose with a letter in one case alone.
+            texts = words.cast(pa.large_string())
+            words = pc.if_else(pc.utf8_is_alpha(texts), pc.ascii_lower(texts), texts)
+        numbered = words.cast(pa.large_binary()).dictionary_encode()
+        return self._memory.ids_of(numbered.dictionary, self._encode_words).take(numbered.indices)
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
         """Many words to a call, each followed by a separator, unless one holds that token too."""
@@ -138,11 +169,26 @@ class _Encoder:
         return tokenizer
 
 
-def _punctuation_after_letters(data: np.ndarray) -> np.ndarray:
-    """Only ASCII letters count, since normalising can end another in a mark that joins it."""
-    marks = np.flatnonzero((data == ord(".")) | (data == ord(",")))
-    before = data[marks - 1] | 0x20
-    return marks[(before >= ord("a")) & (before <= ord("z"))]
+def _word_ends(tokenizer: Tokenizer) -> bytes:
+    """Flags the bytes of the punctuation that is split from a letter and in no added token."""
+    splitter, added = tokenizer.pre_tokenizer, "".join(_added_tokens(tokenizer))
+    marks = [
+        ord(mark)
+        for mark in string.punctuation
+        if mark not in added and splitter and len(splitter.pre_tokenize_str(f"a{mark}a")) > 1
+    ]
+    return bytes(byte in marks for byte in range(256))
+
+
+def _ignores_case(tokenizer: Tokenizer) -> bool:
+    """Whether A to Z may be put in lower case in a word of letters. Added tokens keep theirs."""
+    if not tokenizer.normalizer or any(map(str.isalpha, _added_tokens(tokenizer))):
+        return False
+    return tokenizer.normalizer.normalize_str(string.ascii_letters) == string.ascii_letters.lower()
+
+
+def _added_tokens(tokenizer: Tokenizer) -> list[str]:
+    return [token.content for token in tokenizer.get_added_tokens_decoder().values()]
 
 
 def _id_type(highest: int) -> np.dtype:

@@ -58,7 +58,7 @@ class Words:
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word, the same on every machine."""
         places, different = self.numbered()
-        return np.fromiter(map(xxhash.xxh3_64_intdigest, different), np.uint64)[places]
+        return hashes_of(different)[places]
 
     def spaced(self) -> tuple[bytes, np.ndarray]:
         """All words, each followed by one space, and their offsets in those bytes."""
@@ -90,6 +90,11 @@ class Words:
         return pc.if_else(np.diff(cut_before) > 0, rests, None)
 
 
+def hashes_of(words: list[bytes]) -> np.ndarray:
+    """A 64-bit hash of each of some words."""
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+
+
 def gram_hashes(word_hashes: np.ndarray, size: int) -> np.ndarray:
     """A 64-bit hash of the ``size`` words from each position that has as many left."""
     count = max(len(word_hashes) - size + 1, 0)
