@@ -7,6 +7,7 @@ import re
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import Broadcast, SparkContext
 
 from tests.comparing import frame_of, rows_of
 from tests.llm.corpora import ODD_TEXTS, documents_of, prose, with_clashing_columns
@@ -83,6 +84,16 @@ def test_only_the_passage_is_cut_out(spark):
     assert rows_of(result, "kept_text", "item_ids") == [("Intro.\nOutro!", ["7"])]
 
 
+def test_only_one_automaton_is_broadcast_at_a_time(spark, monkeypatch):
+    events, send, free = [], SparkContext.broadcast, Broadcast.destroy
+    monkeypatch.setattr(SparkContext, "broadcast", lambda *a: events.append("sent") or send(*a))
+    monkeypatch.setattr(Broadcast, "destroy", lambda *a: events.append("freed") or free(*a))
+    benchmark = benchmark_of(spark, [(1, "a b"), (2, "x y"), (3, "e f")])
+    result = decontaminate(documents_of(spark, [(1, "a b c d e f")]), benchmark, automaton_bytes=1)
+    assert events == ["sent", "freed", "sent", "freed", "sent"]
+    assert rows_of(result, "kept_text", "item_ids") == [("c d ", ["1", "3"])]
+
+
 def test_an_empty_benchmark_hits_nothing(spark):
     result = decontaminate(documents_of(spark, [(1, "a b"), (2, None)]), benchmark_of(spark, []))
     assert rows_of(result, "doc_id", "n_hit", "kept_text") == [(1, 0, "a b"), (2, 0, None)]
