@@ -22,11 +22,24 @@ from tierwise.operators.cooccurrence import frequent_pairs
 from tierwise.operators.pagerank import pagerank
 from tierwise.operators.partners import top_partners
 from tierwise.operators.price_history import replay_prices
-from tierwise.operators.ranking import number_rows
+from tierwise.operators.ranking import number_rows, with_sums_before
 from tierwise.operators.sessions import SESSION_GAP, sessions_from
 from tierwise.operators.spans import disjoint_spans, overlap_periods
 
 
+def test_sums_run_on_through_the_ranges_of_a_hot_group(spark, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    rows = [(0 if step % 2 else step % 97, step, step % 11 - 3) for step in range(3000)]
+    frame = frame_of(spark, rows, "day int, step int, amount int").repartition(5)
+    summed = with_sums_before(frame, ["day"], ["step"], total=F.col("amount"), place=F.lit(1))
+    expected, totals, places = [], Counter(), Counter()
+    for day, step, amount in sorted(rows):
+        expected.append((day, step, amount, totals[day], places[day]))
+        totals[day] += amount
+        places[day] += 1
+    assert rows_of(summed) == expected
+
+
 @pytest.mark.parametrize("input_partitions", [1, 13])
 def test_numbers_are_gapless_across_partitions_even_with_one_hot_value(
     spark, configure, input_partitions

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierwise.functions import ColumnOrName
@@ -61,6 +61,30 @@ def number_rows(
     return placed.withColumn(name, number).drop("_place")
 
 
+def with_sums_before(
+    rows: DataFrame, by: Sequence[str], order: Sequence[str], **amounts: Column
+) -> DataFrame:
+    """Add each amount's sum over the earlier rows of a group, along an ``order`` without ties.
+
+    A window would put a group in one task. Here it spans only the group's rows in one stored range,
+    and a second one adds up the earlier ranges, of which there are as many as partitions at most.
+    ``by`` must not be null.
+    """
+
+    def sums_before(within: Sequence[str], along: Sequence[str]) -> dict[str, Column]:
+        earlier = Window.partitionBy(*within).orderBy(*along)
+        earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
+        return {name: F.zeroifnull(F.sum(name).over(earlier)) for name in amounts}
+
+    ranged = rows.repartitionByRange(*by, *order)
+    placed = materialize(ranged.withColumns({"_range": F.spark_partition_id(), **amounts}))
+    in_range, carries = [*by, "_range"], {name: f"_carried_{name}" for name in amounts}
+    totals = placed.groupBy(*in_range).agg(*(F.sum(name).alias(name) for name in amounts))
+    carried = totals.withColumns(sums_before(by, ["_range"])).withColumnsRenamed(carries)
+    sums = {name: own + F.col(carries[name]) for name, own in sums_before(in_range, order).items()}
+    return placed.join(carried, in_range).withColumns(sums).select(*rows.columns, *amounts)
+
+
 def highest_id(rows: DataFrame, column: str) -> int:
     """The highest value of an id column, or 0 if there is none."""
     return rows.agg(F.max(column)).first()[0] or 0
