@@ -30,7 +30,7 @@ ODD_TEXTS = [
 CLASHING_COLUMNS = """
     ids n_tokens decoded n_words n_removed kept_text n_hit item_ids shard slot class_id n_links node
     rank score predicted matches license packed_ids row row_id row_hash spans size count first
-    others vector query segment mask start
+    others vector query part offset mask start n_lines n_dropped keep line rest item length window
 """.split()
 
 

@@ -35,6 +35,12 @@ def true_runs(flags: np.ndarray, breaks: np.ndarray) -> tuple[np.ndarray, np.nda
     return np.flatnonzero(flags & apart[:-1]), np.flatnonzero(flags & apart[1:]) + 1
 
 
+def first_per_group(columns: np.ndarray, k: int) -> np.ndarray:
+    """The ``k`` lowest columns of each group, sorted. The first row names a column's group."""
+    columns = columns[:, np.lexsort(columns[::-1])]
+    return columns[:, np.arange(columns.shape[1]) - np.searchsorted(columns[0], columns[0]) < k]
+
+
 def slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Consecutive items whose sizes add up to at most ``limit``. A larger item stands alone."""
     offsets = offsets_of(sizes)

@@ -8,7 +8,6 @@ reaches that value, so neither vectors nor losing scores are ever shuffled.
 
 import math
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -16,103 +15,56 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierwise.llm.arrays import flat_values
-from tierwise.llm.tasks import map_partitions
-from tierwise.operators.ranking import number_rows, top_per_group
-from tierwise.sources.scratch import fresh_folder, materialize, scratch_scope
-
-BLOCK_QUERIES = 4096
-BLOCK_COMPONENTS = 1 << 22
-MAX_SCORE = (1 << 61) - 1
+from tierwise.llm.arrays import first_per_group
+from tierwise.llm.tasks import ResultTable, broadcasting, map_partitions
+from tierwise.llm.vectors import BLOCK_ROWS, Vectors, in_blocks, measure
+from tierwise.operators.ranking import top_per_group
+from tierwise.sources.scratch import materialize, scratch_scope
 
 _BIN_BITS = 8
 _SCORES_AT_ONCE = 1 << 19
-_NOT_A_CANDIDATE = -MAX_SCORE - 2
-_RESULT = "query_id long, rank int, vec_id long, score long"
-
-
-def quantize(embeddings: DataFrame, scale: float = 64) -> DataFrame:
-    """``vec_id`` and, as integer ``vector``, the floor of each ``embedding`` times ``scale``.
-
-    Rows with a null id, a null vector, or a null or non-finite component are left out.
-    """
-    vector = F.col("embedding").cast("array<double>")
-    finite = F.forall(vector, lambda component: F.abs(component) < math.inf)
-    return embeddings.where(F.col("vec_id").isNotNull() & finite).select(
-        F.col("vec_id").cast("long"),
-        F.transform(vector, lambda component: F.floor(component * scale)).alias("vector"),
-    )
 
 
 def top_k(
-    queries: DataFrame, candidates: DataFrame, k: int, block_queries: int = BLOCK_QUERIES
+    queries: DataFrame, candidates: DataFrame, k: int, block_queries: int = BLOCK_ROWS
 ) -> DataFrame:
     """Each query's ``k`` best candidates: ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
 
-    Both tables are as :func:`quantize` returns them. The score is the integer inner product, held
-    within plus or minus ``MAX_SCORE``; components that only one vector has count as zero. Ties go
-    to the lower id. No candidate answers a query of its own id, and a query gets all candidates if
-    there are fewer than ``k``. Every repeated row counts. Either table may be empty, and other
-    columns are ignored.
+    Both tables are as :func:`tierwise.llm.vectors.quantize` returns them. The score is the integer
+    inner product; components that only one vector has count as zero. It is exact over the whole
+    range of a long, and one beyond that range fails the job. Ties go to the lower id. No candidate
+    answers a query of its own id, and a query gets all candidates if there are fewer than ``k``.
+    Every repeated row counts. Either table may be empty, and other columns are ignored.
 
-    A broadcast block has at most ``block_queries`` queries and ``BLOCK_COMPONENTS`` components.
-    One is held at a time, and all add their rows to one table in the shared checkpoint folder.
+    A broadcast block has at most ``block_queries`` queries, and fewer if they are very long. One is
+    held at a time, and all add their rows to one table in the shared checkpoint folder.
     """
-    spark, folder = queries.sparkSession, fresh_folder(queries.sparkSession, "neighbours")
-    spark.createDataFrame([], _RESULT).limit(0).write.parquet(folder)
+    spark = queries.sparkSession
+    results = ResultTable(spark, "query_id long, rank int, vec_id long, score long")
     with scratch_scope():
         # Every block scans the candidates several times, and must find the same ones each time.
         candidates = materialize(candidates.select("vec_id", "vector"))
-        for block in map(spark.sparkContext.broadcast, _blocks(queries, candidates, block_queries)):
-            kth = _kth_scores(block, candidates, k)
-            _winners(block, candidates, kth, k).write.parquet(folder, mode="append")
-            block.destroy()
-    return spark.read.schema(_RESULT).parquet(folder)
-
-
-@dataclass(frozen=True)
-class _Block:
-    """Queries none of whose scores lies beyond plus or minus ``score_bound``."""
-
-    ids: np.ndarray
-    vectors: np.ndarray
-    score_bound: int
-
-    def score(self, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The ids of a few candidates at a time, and a row of scores for each query."""
-        as_floats, step = self.vectors.astype(float), max(1, _SCORES_AT_ONCE // len(self.ids))
-        for batch in batches:
-            for first in range(0, len(batch), step):
-                part = batch.slice(first, step)
-                ids = part["vec_id"].to_numpy()
-                vectors = _matrix(part["vector"], self.vectors.shape[1]).T
-                scores = as_floats @ vectors.astype(float)
-                if self.score_bound < 1 << 53:
-                    scores = scores.astype(np.int64)
-                else:
-                    held = np.sign(scores).astype(np.int64) * MAX_SCORE
-                    scores = np.where(abs(scores) < 2 * MAX_SCORE, self.vectors @ vectors, held)
-                    scores = scores.clip(-MAX_SCORE, MAX_SCORE)
-                scores[self.ids[:, None] == ids] = _NOT_A_CANDIDATE
-                yield ids, scores
-
-
-def _blocks(queries: DataFrame, candidates: DataFrame, block_queries: int) -> Iterator[_Block]:
-    stored = materialize(queries.select("vec_id", "vector", F.monotonically_increasing_id()))
-    numbered = number_rows(stored.toDF("vec_id", "vector", "tie"), ["vec_id", "tie"], "query")
-    count, width, query_norm = _measure(numbered)
-    score_bound = min(math.ceil(query_norm * _measure(candidates)[2] * 1.001), MAX_SCORE)
-    size = max(1, min(block_queries, BLOCK_COMPONENTS // max(width, 1)))
-    for first in range(1, count + 1, size):
-        rows = numbered.where(F.col("query").between(first, first + size - 1)).toArrow()
-        ids, vectors = rows["vec_id"].to_numpy(), _matrix(rows["vector"].combine_chunks(), width)
-        yield _Block(ids, vectors, score_bound)
-
-
-def _kth_scores(block: Broadcast, candidates: DataFrame, k: int) -> np.ndarray:
-    """Narrow each query's range of ``2**bits`` scores, which starts at ``low``, down to one."""
-    bits = block.value.score_bound.bit_length() + 1
-    low = np.full(len(block.value.ids), -(1 << (bits - 1)))
+        _, _, greatest_norm = measure(candidates)
+        for rows in in_blocks(queries.select("vec_id", "vector"), block_queries):
+            with broadcasting(spark, Vectors.of(rows)) as block:
+                score_bound = math.ceil(block.value.greatest_norm * greatest_norm * 1.001)
+                kth = _kth_scores(block, candidates, k, min(score_bound.bit_length() + 1, 64))
+                results.add(_winners(block, candidates, kth, k))
+    return results.read()
+
+
+def _scores(queries: Vectors, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+    """The ids of a few candidates at a time, a row of scores for each query, and which count."""
+    step = max(1, _SCORES_AT_ONCE // max(len(queries), queries.width))
+    for batch in batches:
+        for first in range(0, len(batch), step):
+            candidates = Vectors.of(batch.slice(first, step), queries.width)
+            yield candidates.ids, *queries.scores(candidates)
+
+
+def _kth_scores(block: Broadcast, candidates: DataFrame, k: int, bits: int) -> np.ndarray:
+    """Narrow each query's range of ``2**bits`` scores, at first around zero, down to one."""
+    low = np.full(len(block.value), -(1 << (bits - 1)))
     missing = np.full(len(low), k)
     while bits:
         finer_bits = max(bits - _BIN_BITS, 0)
@@ -137,13 +89,14 @@ def _histograms(
 
     def count_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
         counts = np.zeros(math.prod(shape), np.int64)
-        first_cell = np.arange(shape[0])[:, None] * shape[1]
-        for _, scores in block.value.score(batches):
-            scores -= low[:, None]
-            in_range = scores.view(np.uint64) < 1 << bits
-            scores >>= finer_bits
-            scores += first_cell
-            np.add.at(counts, scores[in_range], 1)
+        first_cell = np.arange(shape[0], dtype=np.uint64)[:, None] * shape[1]
+        for _, scores, counted in _scores(block.value, batches):
+            # Without a sign, any two longs have a distance, and a score below the range a huge one.
+            bins = np.subtract(scores, low[:, None], out=scores).view(np.uint64)
+            bins >>= finer_bits
+            counted &= bins < shape[1]
+            bins += first_cell
+            np.add.at(counts, bins[counted].view(np.int64), 1)
         # The k-th score of all is no lower than this partition's, so lower bins are not needed.
         needed = _counts_above(counts.reshape(shape)) < missing[:, None]
         cells = np.flatnonzero(counts * needed.ravel())
@@ -161,13 +114,12 @@ def _winners(block: Broadcast, candidates: DataFrame, kth: np.ndarray, k: int) -
 
     def filter_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
         kept = np.empty((3, 0), np.int64)
-        for ids, scores in block.value.score(batches):
-            rows, columns = np.nonzero(scores >= kth[:, None])
-            kept = np.hstack([kept, [ids[columns], -scores[rows, columns], rows]])
-            kept = kept[:, np.lexsort(kept)]
-            kept = kept[:, np.arange(kept.shape[1]) - np.searchsorted(kept[2], kept[2]) < k]
-        ids, negated_scores, rows = kept
-        yield rows, block.value.ids[rows], ids, -negated_scores
+        for ids, scores, counted in _scores(block.value, batches):
+            rows, columns = np.nonzero(counted & (scores >= kth[:, None]))
+            reaching = [rows, ~scores[rows, columns], ids[columns]]
+            kept = first_per_group(np.hstack([kept, reaching]), k)
+        rows, inverted_scores, ids = kept
+        yield rows, block.value.ids[rows], ids, ~inverted_scores
 
     outputs = "query long, query_id long, vec_id long, score long"
     reaching = map_partitions(candidates, filter_partition, outputs)
@@ -175,23 +127,5 @@ def _winners(block: Broadcast, candidates: DataFrame, kth: np.ndarray, k: int) -
     return ranked.select("query_id", "rank", "vec_id", "score")
 
 
-def _measure(vectors: DataFrame) -> tuple[int, int, float]:
-    """The number of vectors, their greatest length, and their greatest Euclidean norm."""
-    squares = F.aggregate("vector", F.lit(0.0), lambda total, value: total + F.pow(value, 2))
-    count, width, norm = vectors.agg(
-        F.count("*"), F.max(F.size("vector")), F.sqrt(F.max(squares))
-    ).first()
-    return count, width or 0, norm or 0.0
-
-
-def _matrix(vectors: pa.Array, width: int) -> np.ndarray:
-    """The first ``width`` components of each vector, with zeros where it has fewer."""
-    values, offsets = flat_values(vectors)
-    present = np.arange(width) < np.diff(offsets)[:, None]
-    matrix = np.zeros(present.shape, np.int64)
-    matrix[present] = values.to_numpy()[(offsets[:-1, None] + np.arange(width))[present]]
-    return matrix
-
-
 def _counts_above(counts: np.ndarray) -> np.ndarray:
     return counts.sum(axis=1, keepdims=True) - counts.cumsum(axis=1)

@@ -4,13 +4,14 @@ import io
 import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from functools import cache
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import SparkContext
+from pyspark import Broadcast, SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -91,6 +92,44 @@ def map_partitions(
     )
 
 
+def rebatched(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of ``size``, and a last one of the rest."""
+    held, count = [], 0
+    for batch in batches:
+        while count + len(batch) >= size:
+            yield pa.concat_batches([*held, batch[: size - count]])
+            batch, held, count = batch[size - count :], [], 0
+        held.append(batch)
+        count += len(batch)
+    if count:
+        yield pa.concat_batches(held)
+
+
+@contextmanager
+def broadcasting(spark: SparkSession, value: object) -> Iterator[Broadcast]:
+    """Share a value with the tasks of the actions inside, and free it everywhere afterwards."""
+    shared = spark.sparkContext.broadcast(value)
+    try:
+        yield shared
+    finally:
+        shared.destroy()
+
+
+class ResultTable:
+    """A table in the shared checkpoint folder to which one block of work after another adds."""
+
+    def __init__(self, spark: SparkSession, columns: str):
+        self._spark, self._schema = spark, StructType.fromDDL(columns)
+        self._folder = fresh_folder(spark, "results")
+        self.add(spark.createDataFrame([], self._schema).limit(0))
+
+    def add(self, rows: DataFrame) -> None:
+        rows.select(*self._schema.names).write.parquet(self._folder, mode="append")
+
+    def read(self) -> DataFrame:
+        return self._spark.read.schema(self._schema).parquet(self._folder)
+
+
 def _sizes(column: pa.Array) -> np.ndarray:
     """About how many bytes each value stands for. A number states them itself."""
     if pa.types.is_list(column.type):
