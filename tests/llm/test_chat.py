@@ -2,14 +2,16 @@
 
 import random
 import re
-from collections import Counter, defaultdict
+from collections import defaultdict
+from itertools import accumulate
 
 import pytest
 
 from tests.comparing import frame_of, sample_export
 from tests.llm.corpora import ODD_TEXTS, sample_rows, with_clashing_columns
 from tierwise.llm import queries
-from tierwise.llm.chat import SEGMENT_TURNS, rotate_perspectives
+from tierwise.llm.chat import PART_BYTES, PART_TURNS, rotate_perspectives
+from tierwise.sources.scratch import materialize
 
 
 def turns_of(spark, rows):
@@ -17,7 +19,21 @@ def turns_of(spark, rows):
 
 
 def examples_of(frame):
-    return Counter((*row[:5], tuple(map(tuple, row.mask)), row.n_masked) for row in frame.collect())
+    """Each participant's rendering, with its parts joined."""
+    views, examples = defaultdict(list), {}
+    for row in sorted(frame.collect(), key=lambda row: row.part):
+        views[row.conv_id, row.speaker].append(row)
+    for view, rows in views.items():
+        offsets = accumulate((len(row.text) for row in rows[:-1]), initial=0)
+        places = [(part, len(rows), offset) for part, offset in enumerate(offsets)]
+        assert [(row.part, row.n_parts, row.offset) for row in rows] == places
+        examples[view] = (
+            sum(row.n_turns for row in rows),
+            "".join(row.text for row in rows),
+            tuple(tuple(span) for row in rows for span in row.mask),
+            sum(row.n_masked for row in rows),
+        )
+    return examples
 
 
 def render(turns, assistant):
@@ -31,16 +47,15 @@ def render(turns, assistant):
     return text, tuple(mask), sum(stop - start for start, stop in mask)
 
 
-def brute_force(rows, size):
-    conversations, examples = defaultdict(set), Counter()
+def brute_force(rows):
+    conversations = defaultdict(set)
     for conv_id, turn, role, text in rows:
         conversations[conv_id].add((turn is None, turn or 0, role or "unknown", text or ""))
-    for conv_id, turns in conversations.items():
-        for segment, first in enumerate(range(0, len(turns), size)):
-            part = sorted(turns)[first : first + size]
-            for speaker in {turn[2] for turn in part} - {"system"} or [None]:
-                examples[conv_id, segment, speaker, len(part), *render(part, speaker)] += 1
-    return examples
+    return {
+        (conv_id, speaker): (len(turns), *render(sorted(turns), speaker))
+        for conv_id, turns in conversations.items()
+        for speaker in {turn[2] for turn in turns} - {"system"} or [None]
+    }
 
 
 def test_each_of_three_speakers_becomes_the_assistant(spark):
@@ -59,15 +74,31 @@ def test_each_of_three_speakers_becomes_the_assistant(spark):
     assert [ana.text[start:stop] for start, stop in ana.mask] == ["Hi<|im_end|>", "Bye<|im_end|>"]
 
 
-@pytest.mark.parametrize("size", [7, SEGMENT_TURNS])
-def test_a_huge_conversation_and_odd_rows(spark, size):
+@pytest.mark.parametrize("limits", [(7, 200), (PART_TURNS, PART_BYTES)])
+def test_a_huge_conversation_and_odd_rows(spark, limits):
     rng, speakers = random.Random(9), ["user", "assistant", "system", "cy", None]
     ids = [1] * 1200 + rng.choices([None, *range(2, 60)], k=300)
     turns = [None, *range(400)]
     rows = [(n, rng.choice(turns), rng.choice(speakers), rng.choice(ODD_TEXTS)) for n in ids]
     rows += [*rows[::9], (70, 0, "system", "alone"), (71, 0, "user", "long " * 400_000)]
-    examples = rotate_perspectives(with_clashing_columns(turns_of(spark, rows)), segment_turns=size)
-    assert examples_of(examples) == brute_force(rows, size)
+    rows += [(72, turn, "system", "nobody answers") for turn in range(20)]
+    turns = with_clashing_columns(turns_of(spark, rows))
+    examples = rotate_perspectives(turns, part_turns=limits[0], part_bytes=limits[1])
+    assert examples_of(examples) == brute_force(rows)
+
+
+@pytest.mark.parametrize("part_turns, rows_per_speaker", [(512, 2 + 10), (PART_TURNS, 1 + 1)])
+def test_someone_who_speaks_once_sees_the_whole_dialogue(spark, part_turns, rows_per_speaker):
+    rare = {0: "system", 300: "cy"}
+    rows = [
+        (length, turn, rare.get(turn, ("user", "assistant")[turn % 2]), f"t{turn} 🙂")
+        for length in (513, 5000)
+        for turn in range(length)
+    ]
+    examples = materialize(rotate_perspectives(turns_of(spark, rows), part_turns=part_turns))
+    assert examples_of(examples) == brute_force(rows)
+    assert examples.count() == 3 * rows_per_speaker
+    assert max(row.n_turns for row in examples.collect()) <= part_turns
 
 
 def test_no_text_or_name_can_forge_a_turn(spark):
@@ -81,5 +112,5 @@ def test_the_generated_conversations_are_rendered_without_python(spark, configur
     configure({"spark.sql.maxPlanStringLength": "1m"})
     examples = queries.chat_examples(spark, sample_export("sf0.01"))
     rows = sample_rows("sf0.01", "conversations", "conv_id", "turn", "role", "text")
-    assert examples_of(examples) == brute_force(rows, SEGMENT_TURNS)
+    assert examples_of(examples) == brute_force(rows)
     assert not re.search("Python|Pandas|Arrow", examples._jdf.queryExecution().toString())

@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 
 from tierwise.llm.documents import text_column
 from tierwise.operators.joins import splittable_join, with_group_totals
-from tierwise.operators.ranking import number_rows
+from tierwise.operators.ranking import with_sums_before
 from tierwise.sources.scratch import materialize
 
-SEGMENT_TURNS = 512
+PART_TURNS = 8192
+PART_BYTES = 8 << 20
 SYSTEM = "system"
 UNKNOWN_SPEAKER = "unknown"
 
@@ -32,6 +33,17 @@ class ChatTemplate:
     assistant_header: str = "assistant"
     user_header: str = "user name="
 
+    def lines(self, turns: Column, assistant: Column) -> Column:
+        """The ``header`` and ``body`` of each turn, and whether it is the assistant's ``own``."""
+        return F.transform(
+            turns,
+            lambda turn: F.struct(
+                self.header(turn["speaker"], assistant).alias("header"),
+                F.concat(self.defused(turn["text"]), F.lit(self.end)).alias("body"),
+                (turn["speaker"] == assistant).alias("own"),
+            ),
+        )
+
     def header(self, speaker: Column, assistant: Column) -> Column:
         name = F.regexp_replace(self.defused(speaker), r"\s+", "_")
         role = (
@@ -52,17 +64,20 @@ def rotate_perspectives(
     turns: DataFrame,
     speaker: str = "role",
     template: ChatTemplate = ChatTemplate(),
-    segment_turns: int = SEGMENT_TURNS,
+    part_turns: int = PART_TURNS,
+    part_bytes: int = PART_BYTES,
 ) -> DataFrame:
-    """One example per conversation and participant, from rows of conv_id, turn, speaker and text.
+    """The whole of each conversation once per participant, from conv_id, turn, speaker and text.
 
-    An example has ``conv_id``, ``segment``, the ``speaker`` who is the assistant, ``n_turns``, the
-    rendered ``text``, the ``mask``, and ``n_masked``, the characters under it. The mask is a list
-    of half-open character spans from 0, each over one of the speaker's texts and its end marker.
+    A row has ``conv_id``, the ``speaker`` who is the assistant, ``n_turns``, the rendered ``text``,
+    the ``mask``, and ``n_masked``, the characters under it. The mask is a list of half-open
+    character spans from 0, each over one of the speaker's texts and its end marker. Every speaker
+    but ``system`` is a participant; without any, there is one rendering with a null speaker.
 
-    Every speaker but ``system`` is a participant. A conversation of more than ``segment_turns``
-    turns is cut into segments of that many, numbered from 0, so no task gathers more and no turn is
-    lost. A segment without participants gives one example with a null speaker and an empty mask.
+    No task holds a conversation of more than ``part_turns`` turns or ``part_bytes`` of text. Its
+    rendering is the same, but comes as ``n_parts`` rows of whole turns, with a ``part`` from 0.
+    Their texts and their masks only need joining, since spans count from the start of the whole
+    text, in which a part begins at ``offset``. A single turn is never cut, however long it is.
 
     A null text is empty, a null speaker is ``unknown``, and null ids are one conversation. Turns
     are ordered by number, nulls last, and then by speaker and text. A repeated row counts once. An
@@ -72,62 +87,91 @@ def rotate_perspectives(
         F.col("turn").isNull().alias("unnumbered"),
         F.col("turn").cast("long").alias("turn"),
         F.coalesce(text_column(speaker), F.lit(UNKNOWN_SPEAKER)).alias("speaker"),
-        template.defused(F.coalesce(text_column(), F.lit(""))).alias("text"),
+        F.coalesce(text_column(), F.lit("")).alias("text"),
     )
     # Inside a struct, a null id joins like any other.
     rows = turns.select(F.struct("conv_id").alias("conversation"), said.alias("said"))
-    participants = F.array_remove(F.array_distinct("turns.speaker"), SYSTEM)
-    views = _segments(rows, segment_turns).withColumn("speaker", F.explode_outer(participants))
-
-    def render(turn: Column) -> Column:
-        return F.struct(
-            template.header(turn["speaker"], F.col("speaker")).alias("header"),
-            F.concat(turn["text"], F.lit(template.end)).alias("body"),
-            (turn["speaker"] == F.col("speaker")).alias("own"),
-        )
+    is_long = (F.count("*") > part_turns) | (F.sum(F.octet_length("said.text")) > part_bytes)
+    long_ones = materialize(rows.groupBy("conversation").agg(is_long.alias("long")).where("long"))
+    views = _whole_views(splittable_join(rows, long_ones, "conversation", "left_anti"))
+    if not long_ones.isEmpty():
+        long_turns = splittable_join(rows, long_ones, "conversation", "left_semi")
+        parts = _parts(long_turns.distinct(), part_turns, part_bytes)
+        views = views.unionByName(_views_of_parts(parts, template))
 
-    lines = F.transform("parts", lambda part: F.concat(part["header"], part["body"], F.lit("\n")))
     masked = F.aggregate("mask", _long(0), lambda total, span: total + span["stop"] - span["start"])
     return (
-        views.withColumn("parts", F.transform("turns", render))
+        views.withColumn("lines", template.lines(F.col("turns"), F.col("speaker")))
         .select(
             "conversation.conv_id",
-            "segment",
             "speaker",
-            F.size("parts").alias("n_turns"),
-            F.array_join(lines, "").alias("text"),
-            _mask(F.col("parts")).alias("mask"),
+            "part",
+            "n_parts",
+            "offset",
+            F.size("lines").alias("n_turns"),
+            _text(F.col("lines")).alias("text"),
+            _mask(F.col("lines"), F.col("offset")).alias("mask"),
         )
         .withColumn("n_masked", masked)
     )
 
 
-def _segments(rows: DataFrame, size: int) -> DataFrame:
-    """The ordered ``turns`` of each segment. Only long conversations pay for a numbering."""
-    long_ones = materialize(rows.groupBy("conversation").count().where(F.col("count") > size))
-    whole = splittable_join(rows, long_ones, "conversation", "left_anti")
-    segmented = whole.withColumn("segment", _long(0))
-    if not long_ones.isEmpty():
-        long_turns = splittable_join(rows, long_ones, "conversation", "left_semi").distinct()
-        numbered = number_rows(long_turns, ["conversation", "said"], "number")
-        placed = with_group_totals(numbered, ["conversation"], F.min("number").alias("first"))
-        cut = placed.withColumn("segment", F.expr(f"(number - first) div {size}"))
-        segmented = segmented.unionByName(cut.select(*segmented.columns))
-    in_order = F.sort_array(F.collect_set("said"))
-    return segmented.groupBy("conversation", "segment").agg(in_order.alias("turns"))
-
-
-def _mask(parts: Column) -> Column:
-    def advance(state: Column, part: Column) -> Column:
-        start = state["length"] + F.length(part["header"])
-        stop = start + F.length(part["body"])
+def _whole_views(rows: DataFrame) -> DataFrame:
+    """All ``turns`` of each conversation, for each ``speaker``."""
+    return (
+        rows.groupBy("conversation")
+        .agg(_turns_in_order())
+        .withColumn("speaker", F.explode_outer(_participants()))
+        .withColumns({"part": _long(0), "n_parts": _long(1), "offset": _long(0)})
+    )
+
+
+def _parts(rows: DataFrame, part_turns: int, part_bytes: int) -> DataFrame:
+    """Bounded runs of ``turns``, each with a ``cut`` that grows along its conversation."""
+    size = F.octet_length("said.text")
+    placed = with_sums_before(rows, ["conversation"], ["said"], number=F.lit(1), size=size)
+    cut = F.expr(f"number div {part_turns} + size div {part_bytes}").alias("cut")
+    return materialize(placed.groupBy("conversation", cut).agg(_turns_in_order()))
+
+
+def _views_of_parts(parts: DataFrame, template: ChatTemplate) -> DataFrame:
+    """Every part for each ``speaker`` of the whole conversation, with its place in their text."""
+    speakers = parts.select("conversation", F.explode(_participants()).alias("speaker")).distinct()
+    length = F.length(_text(template.lines(F.col("turns"), F.col("speaker"))))
+    measured = splittable_join(parts, speakers, "conversation", "left").select(
+        F.struct("conversation", "speaker").alias("view"), "cut", length.alias("length")
+    )
+    amounts = {"part": F.lit(1), "offset": F.col("length")}
+    placed = with_sums_before(materialize(measured), ["view"], ["cut"], **amounts)
+    counted = with_group_totals(placed, ["view"], F.count("*").alias("n_parts"))
+    places = counted.select("view.*", "cut", "part", "n_parts", "offset")
+    return splittable_join(places, parts, ["conversation", "cut"]).drop("cut")
+
+
+def _turns_in_order() -> Column:
+    return F.sort_array(F.collect_set("said")).alias("turns")
+
+
+def _participants() -> Column:
+    return F.array_remove(F.array_distinct("turns.speaker"), SYSTEM)
+
+
+def _text(lines: Column) -> Column:
+    ended = F.transform(lines, lambda line: F.concat(line["header"], line["body"], F.lit("\n")))
+    return F.array_join(ended, "")
+
+
+def _mask(lines: Column, offset: Column) -> Column:
+    def advance(state: Column, line: Column) -> Column:
+        start = state["length"] + F.length(line["header"])
+        stop = start + F.length(line["body"])
         span = F.struct(start.alias("start"), stop.alias("stop"))
-        spans = F.when(part["own"], F.array_append(state["spans"], span)).otherwise(state["spans"])
+        spans = F.when(line["own"], F.array_append(state["spans"], span)).otherwise(state["spans"])
         return F.struct((stop + 1).alias("length"), spans.alias("spans"))
 
     no_spans = F.array().cast("array<struct<start: long, stop: long>>")
-    nothing = F.struct(_long(0).alias("length"), no_spans.alias("spans"))
-    return F.aggregate(parts, nothing, advance, lambda state: state["spans"])
+    beginning = F.struct(offset.alias("length"), no_spans.alias("spans"))
+    return F.aggregate(lines, beginning, advance, lambda state: state["spans"])
 
 
 def _long(value: int) -> Column:
