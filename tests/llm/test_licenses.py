@@ -1,25 +1,60 @@
 """Patience alignment, and the license notices that it finds in made-up documents."""
 
 import random
+import re
 from itertools import combinations, pairwise
 
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
 from tests.comparing import rows_of, sample_export
 from tests.llm.corpora import ODD_TEXTS, documents_of, prose, sample_rows, with_clashing_columns
+from tests.llm.notices import NOTICES
 from tierwise.llm import queries
-from tierwise.llm.license_templates import TEMPLATES
-from tierwise.llm.licenses import scan_licenses
+from tierwise.llm.license_matching import Matcher
+from tierwise.llm.license_templates import CATEGORIES, SPELLINGS, TEMPLATES, Template
+from tierwise.llm.licenses import MIN_SCORE, find_notices, scan_licenses
 from tierwise.llm.patience import align, longest_increasing
 
 WORD_LISTS = st.lists(st.integers(0, 9), max_size=16)
 
 
-def licenses_in(spark, texts):
-    rows = scan_licenses(documents_of(spark, enumerate(texts))).orderBy("doc_id").collect()
-    return [[match.license for match in row.matches] for row in rows]
+@pytest.fixture(scope="module")
+def matcher():
+    return Matcher(TEMPLATES, MIN_SCORE)
+
+
+def licenses_in(spark, texts, templates=TEMPLATES):
+    scanned = scan_licenses(documents_of(spark, enumerate(texts)), templates)
+    return [[match.license for match in row.matches] for row in scanned.orderBy("doc_id").collect()]
+
+
+def words_of(text):
+    return [SPELLINGS.get(word, word) for word in re.findall("[a-z0-9]+", text.lower())]
+
+
+def brute_force(text):
+    """The licenses that stay when every template is aligned at every position."""
+    words, found = words_of(text), set()
+    for number, template in enumerate(TEMPLATES):
+        required = set(words_of(template.required))
+        wording = words_of(template.text) if required <= set(words) else []
+        for origin in range(-len(wording), len(words) if wording else 0):
+            start, stop = max(origin, 0), origin + len(wording) * 3 // 2
+            pairs = align(words[start:stop], wording)
+            if len(pairs) / len(wording) >= 0.8 and required <= {wording[b] for _, b in pairs}:
+                span = range(start + pairs[0][0], start + pairs[-1][0] + 1)
+                if 2 * len(pairs) / (len(wording) + len(span)) >= 0.8:
+                    shortfall = len(wording) + len(span) - 3 * len(pairs)
+                    strictness = CATEGORIES.index(template.category)
+                    found.add((shortfall, -strictness, number, span.start, span.stop))
+    chosen = {}
+    for *_, number, start, stop in sorted(found):
+        if not any(start < after and first < stop for first, after in chosen):
+            chosen[start, stop] = TEMPLATES[number].license
+    return [chosen[span] for span in sorted(chosen)]
 
 
 @given(st.lists(st.integers(0, 20), max_size=9, unique=True))
@@ -47,6 +82,58 @@ def test_every_template_is_told_from_all_others(spark):
     assert licenses_in(spark, texts) == [[template.license] for template in TEMPLATES]
 
 
+def test_notices_as_they_stand_on_works_get_their_true_license(spark):
+    meanings = [(text, name, kind) for kind, own in NOTICES.items() for text, name in own.items()]
+    scanned = scan_licenses(documents_of(spark, [(0, text) for text, *_ in meanings]))
+    assert rows_of(scanned, "text", "license", "category") == sorted(meanings)
+
+
+def test_the_votes_find_what_aligning_everywhere_finds(matcher):
+    rng, texts = random.Random(12), []
+    # Deliberately corrupted for this test: words are dropped, replaced and inserted.
+    for notice in [text for own in NOTICES.values() for text in own] * 6:
+        words = words_of(notice)
+        for _ in range(rng.randint(1, 1 + len(words) // 5)):
+            at = rng.randrange(len(words))
+            words[at : at + rng.randrange(2)] = prose(rng, rng.randrange(3))
+        texts.append(" ".join([*prose(rng, 5), *words, *prose(rng, 5)]))
+    expected = [(n, name) for n, text in enumerate(texts) for name in brute_force(text)]
+    words = matcher.words(pa.array(texts))
+    found = [(words.text_of(own.first), own.template.license) for own in matcher.alignments(words)]
+    agreed = len(set(found) & set(expected))
+    print(f"{agreed} of {len(expected)} matches found, and {len(found) - agreed} others")
+    assert len(expected) > 200 and agreed >= 0.97 * max(len(expected), len(found))
+
+
+def test_no_notice_with_a_non_commercial_condition_inside_is_free_to_use(matcher):
+    rng, texts = random.Random(13), []
+    for words in (template.text.split() for template in TEMPLATES):
+        words.insert(rng.randint(1, len(words)), rng.choice(["NonCommercial", "non-commercial"]))
+        texts.append(" ".join(words))
+    strictest = {
+        max((match.category for match in matches), key=CATEGORIES.index, default=None)
+        for matches in find_notices(pa.array(texts), matcher)
+    }
+    assert strictest == {None, "non-commercial", "proprietary"}
+
+
+def test_a_tie_goes_to_the_stricter_and_then_to_the_earlier_template(spark):
+    templates = [
+        Template("Free", "permissive", "you may use this freely"),
+        Template("Shared", "copyleft", "you may use this reciprocally"),
+        Template("Also shared", "copyleft", "you may use this alike"),
+    ]
+    texts = ["you may use this", "you may use this freely", "you may use this very freely"]
+    assert licenses_in(spark, texts, templates) == [["Shared"], ["Free"], ["Free"]]
+    assert licenses_in(spark, texts[:1], templates[::-1]) == [["Also shared"]]
+
+
+def test_unaligned_words_of_the_text_lower_the_score_but_not_the_coverage(matcher):
+    texts = [f"Released {'now ' * count}under the MIT License" for count in (0, 1)]
+    measures = [(own[0].coverage, own[0].score) for own in find_notices(pa.array(texts), matcher)]
+    assert measures == [(1, 1), (1, 10 / 11)]
+
+
 def test_coverage_falls_with_the_words_that_are_missing(spark):
     words = next(own.text for own in TEMPLATES if own.text.startswith("Permission is")).split()
     # Deliberately corrupted for this test.

@@ -1,51 +1,133 @@
-"""The wording by which common licenses are recognised: short notices and standard paragraphs."""
+"""The wordings by which licenses are recognised, built from published names and paragraphs."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import product
 
 # From the least to the most restrictive.
-CATEGORIES = ("public-domain", "permissive", "copyleft", "non-commercial", "proprietary")
+PUBLIC_DOMAIN, PERMISSIVE, COPYLEFT, NO_DERIVATIVES, NON_COMMERCIAL, PROPRIETARY = CATEGORIES = (
+    "public-domain",
+    "permissive",
+    "copyleft",
+    "no-derivatives",
+    "non-commercial",
+    "proprietary",
+)
+RESERVATION = "All-Rights-Reserved"
+
+
+@dataclass(frozen=True)
+class Restriction:
+    """Words that raise a notice to ``category``, if they stand in it or within ``reach`` words.
+
+    ``pattern`` and ``unless`` are regular expressions over lower-case words and single spaces.
+    """
+
+    name: str
+    category: str
+    pattern: str
+    reach: int
+    unless: str | None = None
+
+
+# As in "for commercial and non-commercial use", which restricts nothing.
+_EITHER_USE = r"commercial(ly)?( \w+)? (and|or|and or|as well as)( for)? (non ?)?commercial(ly)?"
+
+# The Creative Commons conditions in English, Spanish, French and German, and their abbreviations.
+RESTRICTIONS = (
+    Restriction(
+        "NonCommercial",
+        NON_COMMERCIAL,
+        "non ?commercial(ly)?|(no|not for|not|except( for)?|excluding) commercial(ly)?"
+        "|no ?comercial|pas d utilisation commerciale|nicht ?kommerziell|keine kommerzielle",
+        reach=12,
+        unless=_EITHER_USE,
+    ),
+    Restriction(
+        "NoDerivatives",
+        NO_DERIVATIVES,
+        r"non? ?deriv\w*|sin ?(obra ?)?derivadas?|pas de modification|keine ?bearbeitung(en)?",
+        reach=12,
+    ),
+    Restriction(
+        "ShareAlike",
+        COPYLEFT,
+        "share ?alike|compartir ?igual|partage dans les|weitergabe unter gleichen",
+        reach=4,
+    ),
+)
+_ABBREVIATED = (
+    Restriction("NonCommercial", NON_COMMERCIAL, "nc", reach=1),
+    Restriction("NoDerivatives", NO_DERIVATIVES, "nd", reach=1),
+    Restriction("ShareAlike", COPYLEFT, "sa", reach=1),
+)
 
 
 @dataclass(frozen=True)
 class Template:
-    """One wording of a license. The words of ``required`` tell it from similar wordings."""
+    """One wording of a license.
+
+    The words of ``required`` tell it from similar wordings, and the pattern ``forbidden`` must not
+    occur in or next to it. One that ``covers_text`` speaks for the whole text, wherever it stands.
+    """
 
     license: str
     category: str
     text: str
     required: str = ""
+    forbidden: str | None = None
+    restrictions: tuple[Restriction, ...] = RESTRICTIONS
+    covers_text: bool = False
+
+
+_GRANTS = ("Licensed under", "Released under", "Distributed under", "under the terms of")
+_SPDX_TAG = "SPDX-License-Identifier:"
 
+# SPDX identifiers by category. Those of GNU and Creative Commons are built further down.
+_IDENTIFIERS = {
+    PUBLIC_DOMAIN: "CC0-1.0 Unlicense",
+    PERMISSIVE: "0BSD Apache-2.0 BSD-2-Clause BSD-3-Clause BSL-1.0 ISC MIT ODC-By-1.0 Zlib",
+    COPYLEFT: "CDDL-1.0 EPL-1.0 EPL-2.0 EUPL-1.2 MPL-1.1 MPL-2.0 ODbL-1.0",
+    NON_COMMERCIAL: "PolyForm-Noncommercial-1.0.0",
+    PROPRIETARY: "BUSL-1.1 Elastic-2.0 SSPL-1.0",
+}
 
-# SPDX identifier, category, the name that notices use, and the words that must not be missing.
+# License, category, the name that notices use, and the words that must not be missing.
 _NAMES = (
-    ("CC0-1.0", "public-domain", "CC0 1.0", "CC0"),
-    ("Unlicense", "public-domain", "the Unlicense", "Unlicense"),
-    ("MIT", "permissive", "the MIT License", "MIT"),
-    ("ISC", "permissive", "the ISC License", "ISC"),
-    ("Apache-2.0", "permissive", "the Apache License, Version 2.0", "Apache 2"),
-    ("BSD-2-Clause", "permissive", "the BSD 2-Clause License", "BSD 2"),
-    ("BSD-3-Clause", "permissive", "the BSD 3-Clause License", "BSD 3"),
-    ("CC-BY-4.0", "permissive", "CC BY 4.0", "CC BY 4"),
-    ("CC-BY-4.0", "permissive", "Creative Commons Attribution 4.0", "Attribution 4"),
-    ("CC-BY-SA-4.0", "copyleft", "CC BY-SA 4.0", "CC SA 4"),
-    ("CC-BY-SA-4.0", "copyleft", "Creative Commons Attribution-ShareAlike 4.0", "ShareAlike 4"),
-    ("MPL-2.0", "copyleft", "the Mozilla Public License, v. 2.0", "Mozilla 2"),
-    ("GPL-2.0", "copyleft", "the GNU General Public License, version 2", "GNU 2"),
-    ("GPL-3.0", "copyleft", "the GNU General Public License, version 3", "GNU 3"),
-    ("LGPL-2.1", "copyleft", "the GNU Lesser General Public License, version 2.1", "Lesser 2"),
-    ("LGPL-3.0", "copyleft", "the GNU Lesser General Public License, version 3", "Lesser 3"),
-    ("AGPL-3.0", "copyleft", "the GNU Affero General Public License, version 3", "Affero"),
-    ("CC-BY-NC-4.0", "non-commercial", "CC BY-NC 4.0", "CC NC 4"),
-    (
-        "CC-BY-NC-4.0",
-        "non-commercial",
-        "Creative Commons Attribution-NonCommercial 4.0",
-        "NonCommercial 4",
-    ),
-    ("CC-BY-NC-SA-4.0", "non-commercial", "CC BY-NC-SA 4.0", "CC NC SA 4"),
-    ("CC-BY-NC-ND-4.0", "non-commercial", "CC BY-NC-ND 4.0", "CC NC ND 4"),
+    ("CC0-1.0", PUBLIC_DOMAIN, "CC0", "CC0"),
+    ("Unlicense", PUBLIC_DOMAIN, "the Unlicense", "Unlicense"),
+    ("MIT", PERMISSIVE, "the MIT License", "MIT"),
+    ("ISC", PERMISSIVE, "the ISC License", "ISC"),
+    ("Apache", PERMISSIVE, "the Apache License", "Apache"),
+    ("Apache-2.0", PERMISSIVE, "the Apache License, version 2.0", "Apache 2"),
+    ("Apache-2.0", PERMISSIVE, "the Apache 2.0 License", "Apache 2"),
+    ("BSD", PERMISSIVE, "the BSD License", "BSD"),
+    ("BSD-2-Clause", PERMISSIVE, "the BSD 2-Clause License", "BSD 2"),
+    ("BSD-3-Clause", PERMISSIVE, "the BSD 3-Clause License", "BSD 3"),
+    ("BSL-1.0", PERMISSIVE, "the Boost Software License, version 1.0", "Boost"),
+    ("EPL-1.0", COPYLEFT, "the Eclipse Public License, version 1.0", "Eclipse 1"),
+    ("EPL-2.0", COPYLEFT, "the Eclipse Public License, version 2.0", "Eclipse 2"),
+    ("MPL-2.0", COPYLEFT, "the Mozilla Public License, version 2.0", "Mozilla 2"),
+    ("ODbL-1.0", COPYLEFT, "the Open Database License", "Open Database"),
+    ("BUSL-1.1", PROPRIETARY, "the Business Source License", "Business Source"),
+)
+
+# The GNU licenses: identifier, name, the words that must not be missing, and versions.
+_GNU_LICENSES = (
+    ("GPL", "General Public License", "General", ("2.0", "3.0")),
+    ("LGPL", "Lesser General Public License", "Lesser", ("2.0", "2.1", "3.0")),
+    ("AGPL", "Affero General Public License", "Affero", ("3.0",)),
+    ("GFDL", "Free Documentation License", "Documentation", ("1.2", "1.3")),
 )
-_OPENINGS = ("Licensed under", "Released under", "Distributed under", "under the terms of")
+
+# The Creative Commons licenses: the spellings of each condition, and those that go together.
+_CC_CONDITIONS = {
+    "NC": (NON_COMMERCIAL, ("NonCommercial", "Non-Commercial")),
+    "ND": (NO_DERIVATIVES, ("NoDerivatives", "NoDerivs", "No Derivatives", "No Derivative Works")),
+    "SA": (COPYLEFT, ("ShareAlike", "Share Alike")),
+}
+_CC_COMBINATIONS = ((), ("SA",), ("ND",), ("NC",), ("NC", "SA"), ("NC", "ND"))
+_CC_VERSIONS = ("1.0", "2.0", "2.5", "3.0", "4.0")
 
 # The published paragraphs that works under these licenses carry.
 _MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this
@@ -72,32 +154,110 @@ _BSD_3 = f"""{_BSD_2} Neither the name of the copyright holder nor the names of
 be used to endorse or promote products derived from this software without specific prior written
 permission."""
 
+_BSD_STYLE = "Use of this source code is governed by a BSD-style license"
+
 _MPL = """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a
 copy of the MPL was not distributed with this file, You can obtain one at"""
 
 _GNU = """This program is free software: you can redistribute it and/or modify it under the terms of
-the GNU {} Public License as published by the Free Software Foundation, either version {} of the
+the GNU {} as published by the Free Software Foundation, either version {} of the
 License, or (at your option) any later version."""
 
 _UNLICENSE = "This is free and unencumbered software released into the public domain."
 
-TEMPLATES = (
+# Conditions that stand on their own, or beside any license.
+_NON_COMMERCIAL_TERMS = (
     *(
-        Template(license_id, category, f"{opening} {name}", required)
-        for license_id, category, name, required in _NAMES
-        for opening in _OPENINGS
+        wording.format(spelling)
+        for wording in ("for {}", "{} use", "{} purposes", "{} license", "{} only")
+        for spelling in _CC_CONDITIONS["NC"][1]
     ),
-    Template("Unlicense", "public-domain", _UNLICENSE, "unencumbered"),
-    Template("MIT", "permissive", _MIT),
-    Template("ISC", "permissive", _ISC),
-    Template("Apache-2.0", "permissive", _APACHE, "Apache"),
-    Template("BSD-2-Clause", "permissive", _BSD_2),
-    Template("BSD-3-Clause", "permissive", _BSD_3, "endorse"),
-    Template("MPL-2.0", "copyleft", _MPL, "Mozilla"),
-    Template("GPL-2.0", "copyleft", _GNU.format("General", "2"), "2"),
-    Template("GPL-3.0", "copyleft", _GNU.format("General", "3"), "3"),
-    Template("LGPL-2.1", "copyleft", _GNU.format("Lesser General", "2.1"), "Lesser 2"),
-    Template("LGPL-3.0", "copyleft", _GNU.format("Lesser General", "3"), "Lesser 3"),
-    Template("AGPL-3.0", "copyleft", _GNU.format("Affero General", "3"), "Affero"),
-    Template("All-Rights-Reserved", "proprietary", "All rights reserved"),
+    "no commercial use",
+    "not for commercial use",
+    "not be used for commercial",
+    "not be used commercially",
+    "not use for commercial purposes",
+    *(f"commercial use is {verdict}" for verdict in ("prohibited", "not permitted", "not allowed")),
 )
+
+# Other spellings of the templates' words.
+SPELLINGS = {"licence": "license", "licenced": "licensed", "v": "version"}
+SPELLINGS |= {f"v{number}": number for number in "1234"}
+
+
+def _by_identifier(identifier: str, category: str, **options) -> Iterator[Template]:
+    """An SPDX line, a later part of its expression that restricts, and the name in a sentence."""
+    own = {"required": identifier, **options}
+    yield Template(identifier, category, f"{_SPDX_TAG} {identifier}", covers_text=True, **own)
+    if category not in (PUBLIC_DOMAIN, PERMISSIVE):
+        yield Template(identifier, category, f"AND {identifier}", **own)
+    for opening in (*_GRANTS, "License:"):
+        yield Template(identifier, category, f"{opening} {identifier}", **own)
+
+
+def _by_name(license_id: str, category: str, name: str, required: str) -> Iterator[Template]:
+    """Each way to grant a license by its name, with and without the word "version"."""
+    names = dict.fromkeys([name, name.replace(", version", "")])
+    for grant, spelled in product(_GRANTS, names):
+        yield Template(license_id, category, f"{grant} {spelled}", required)
+
+
+def _gnu(family: str, name: str, required: str, versions: tuple[str, ...]) -> Iterator[Template]:
+    yield from _by_name(family, COPYLEFT, f"the GNU {name}", f"GNU {required}")
+    yield from _by_name(family, COPYLEFT, f"the {family}", family)
+    for version in versions:
+        identifier, short = f"{family}-{version}", version.removesuffix(".0")
+        needed = f"GNU {required} {short}"
+        yield Template(identifier, COPYLEFT, _GNU.format(name, short), needed)
+        yield Template(identifier, COPYLEFT, f"GNU {name}, version {short}", needed)
+        yield from _by_name(identifier, COPYLEFT, f"the GNU {name}, version {short}", needed)
+        for abbreviation in (f"{family}v{short}", f"GNU {family} {short}"):
+            yield Template(identifier, COPYLEFT, f"License: {abbreviation}", abbreviation)
+            yield from _by_name(identifier, COPYLEFT, f"the {abbreviation}", abbreviation)
+        for suffix in ("", "-only", "-or-later"):
+            yield from _by_identifier(identifier + suffix, COPYLEFT)
+
+
+def _creative_commons(conditions: tuple[str, ...], version: str) -> Iterator[Template]:
+    """A license by its abbreviation, its address and its name. The version may be empty."""
+    category = _CC_CONDITIONS[conditions[0]][0] if conditions else PERMISSIVE
+    code = "-".join(filter(None, ["BY", *conditions, version]))
+    identifier, options = f"CC-{code}", {"restrictions": RESTRICTIONS + _ABBREVIATED}
+    yield from _by_identifier(identifier, category, **options)
+    wordings = [f"creativecommons.org/licenses/{code}"]
+    if conditions or version:
+        wordings.append(identifier)
+    for spellings in product(*(_CC_CONDITIONS[condition][1] for condition in conditions)):
+        name = " ".join(["Attribution", *spellings])
+        wordings.append(f"Creative Commons {name} {version}")
+        if version:
+            wordings.append(f"Creative Commons {name} License {version}")
+        if conditions:
+            wordings.append(f"{name} {version}")
+    yield from (Template(identifier, category, text, text, **options) for text in wordings)
+
+
+def _templates() -> Iterator[Template]:
+    for names in _NAMES:
+        yield from _by_name(*names)
+    for category, identifiers in _IDENTIFIERS.items():
+        for identifier in identifiers.split():
+            yield from _by_identifier(identifier, category)
+    for family in _GNU_LICENSES:
+        yield from _gnu(*family)
+    for conditions, version in product(_CC_COMBINATIONS, (*_CC_VERSIONS, "")):
+        yield from _creative_commons(conditions, version)
+    yield Template("Unlicense", PUBLIC_DOMAIN, _UNLICENSE, "unencumbered")
+    yield Template("MIT", PERMISSIVE, _MIT)
+    yield Template("ISC", PERMISSIVE, _ISC)
+    yield Template("Apache-2.0", PERMISSIVE, _APACHE, "Apache")
+    yield Template("BSD", PERMISSIVE, _BSD_STYLE, "BSD")
+    yield Template("BSD-2-Clause", PERMISSIVE, _BSD_2)
+    yield Template("BSD-3-Clause", PERMISSIVE, _BSD_3, "endorse")
+    yield Template("MPL-2.0", COPYLEFT, _MPL, "Mozilla")
+    for terms in _NON_COMMERCIAL_TERMS:
+        yield Template("NonCommercial", NON_COMMERCIAL, terms, terms, _EITHER_USE)
+    yield Template(RESERVATION, PROPRIETARY, "All rights reserved", "reserved")
+
+
+TEMPLATES = tuple(_templates())

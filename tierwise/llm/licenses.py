@@ -1,143 +1,166 @@
 """Finding license notices anywhere in documents, by patience alignment with templates.
 
-Pairs of adjacent words that a text shares with a template vote for where that template would begin.
-Only stretches with enough votes are aligned, which also keeps words unique that a long document
-repeats elsewhere. The share of the template that aligns is the match's coverage. Nothing is
-shuffled, and the only broadcast is the templates.
+:mod:`tierwise.llm.license_matching` says where templates align. Each alignment is then read in its
+context, since a few words in or next to a notice can restrict or deny it. Nothing is shuffled, and
+the only broadcast is the templates.
 """
 
-from collections.abc import Iterator, Sequence
+import re
+from collections.abc import Sequence
+from itertools import groupby
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierwise.llm.arrays import ranges
 from tierwise.llm.documents import text_column
-from tierwise.llm.license_templates import CATEGORIES, TEMPLATES, Template
-from tierwise.llm.patience import align
+from tierwise.llm.license_matching import Alignment, Matcher
+from tierwise.llm.license_templates import (
+    CATEGORIES,
+    COPYLEFT,
+    PROPRIETARY,
+    RESERVATION,
+    TEMPLATES,
+    Template,
+)
 from tierwise.llm.tasks import with_computed
-from tierwise.llm.words import LETTERS_AND_DIGITS, Words
+from tierwise.llm.words import Words
 
-MIN_COVERAGE = 0.8
+MIN_SCORE = 0.8
+RESERVATION_REACH = 200
 
-_MATCH = "struct<license: string, category: string, coverage: double, start: long, stop: long>"
+_MATCH = (
+    "struct<license: string, category: string, coverage: double, score: double,"
+    " start: long, stop: long, binding: boolean>"
+)
+_FORBIDDEN_REACH = 4
+_DENIAL = re.compile(rb"(\bnot|n't|\bnever|\bno longer)( +\w+){0,2} +\Z", re.IGNORECASE)
+_DENIAL_BYTES = 48
 
 
 def scan_licenses(
     documents: DataFrame,
     templates: Sequence[Template] = TEMPLATES,
-    min_coverage: float = MIN_COVERAGE,
+    min_score: float = MIN_SCORE,
+    reservation_reach: int = RESERVATION_REACH,
 ) -> DataFrame:
     """Add the license ``matches`` of each text, and its strictest ``license`` and ``category``.
 
-    A match has a license, its category, the coverage, and a ``start`` and ``stop`` in characters
-    from 0. It needs ``min_coverage`` of a template's words, all its required ones among them, in
-    order and within one and a half times its length. Case, punctuation and line breaks are ignored.
-    Where matches overlap, the one with the most aligned less missing words stays, and on a tie the
-    earlier template.
+    A match has a license, its category, and a ``start`` and ``stop`` in characters from 0. Its
+    ``coverage`` is the share of the template's words that align, and its ``score`` also counts the
+    text's unaligned words. Both must reach ``min_score``, with all required words aligned. Case,
+    punctuation and line breaks are ignored. Where matches overlap, the one with the most aligned
+    less unaligned words stays; on a tie the stricter one, and then the earlier template.
+
+    Restricting words in or next to a notice make it stricter, as in ``MIT WITH NonCommercial``.
+    A free license that its own sentence denies is no match. "All rights reserved" is not
+    ``binding``, and so cannot be the strictest, if a grant follows within ``reservation_reach``
+    words or the text has an SPDX line. Of equally strict matches, the longest leads.
 
     A text without a match, such as a null or empty one, has an empty list and nulls. Rows are
     independent, so repeated rows stay and an empty table gives an empty result. Other columns pass
-    through, except those named like the new ones.
+    through, except those named like the new ones. A task needs about 20 times the size of its
+    longest text in memory.
     """
-    scanner = documents.sparkSession.sparkContext.broadcast(_Scanner(templates, min_coverage))
+    matcher = documents.sparkSession.sparkContext.broadcast(Matcher(templates, min_score))
     scanned = with_computed(
         documents,
-        lambda texts: [scanner.value.matches(texts)],
+        lambda texts: [find_notices(texts, matcher.value, reservation_reach)],
         [text_column()],
         f"matches array<{_MATCH}>",
     )
-    strictest = F.array_max(F.transform("matches", _by_strictness))
+    binding = F.filter("matches", lambda match: match["binding"])
+    strictest = F.array_max(F.transform(binding, _by_strictness))
     return scanned.withColumns({name: strictest[name] for name in ("license", "category")})
 
 
+class Match(NamedTuple):
+    license: str
+    category: str
+    coverage: float
+    score: float
+    start: int
+    stop: int
+    binding: bool
+
+
+def find_notices(
+    texts: pa.Array, matcher: Matcher, reservation_reach: int = RESERVATION_REACH
+) -> list[list[Match]]:
+    """The matches of each text, in their order."""
+    words = matcher.words(texts)
+    inner_bytes = np.flatnonzero((words.data & 0xC0) == 0x80)
+    matches = [[] for _ in words.counts]
+    for text, own in groupby(matcher.alignments(words), lambda found: words.text_of(found.first)):
+        context = _Context(words, text)
+        notices = [found for found in own if not context.voids(found)]
+        # A notice's context ends where its neighbours stand.
+        afters = [words.bounds[text], *(found.after for found in notices)]
+        firsts = [*(found.first for found in notices[1:]), words.bounds[text + 1]]
+        binding = _binding(notices, reservation_reach)
+        for found, room, binds in zip(notices, map(range, afters, firsts), binding):
+            start, stop = words.starts[found.first], words.stops[found.after - 1]
+            edges = np.array([words.text_offsets[text], start, stop])
+            origin, start, stop = (edges - np.searchsorted(inner_bytes, edges)).tolist()
+            measures = found.coverage, found.score, start - origin, stop - origin
+            matches[text].append(Match(*context.terms_of(found, room), *measures, binds))
+    return matches
+
+
+class _Context:
+    """The words of one text, around the alignments in it."""
+
+    def __init__(self, words: Words, text: int):
+        self._words, self._origin = words, words.text_offsets[text]
+        self._first, self._after = words.bounds[text : text + 2]
+
+    def voids(self, found: Alignment) -> bool:
+        """Whether forbidden words stand near, or the sentence denies a free license."""
+        near = self._between(found.first - _FORBIDDEN_REACH, found.after + _FORBIDDEN_REACH)
+        start = self._words.starts[found.first]
+        before = self._words.data[max(start - _DENIAL_BYTES, self._origin) : start].tobytes()
+        is_free = CATEGORIES.index(found.template.category) <= CATEGORIES.index(COPYLEFT)
+        return _occurs(found.template.forbidden, near) or (is_free and bool(_DENIAL.search(before)))
+
+    def terms_of(self, found: Alignment, room: range) -> tuple[str, str]:
+        """The license and category, with the restrictions that stand among the words ``room``."""
+        template, added = found.template, {}
+        for rule in template.restrictions:
+            if CATEGORIES.index(rule.category) > CATEGORIES.index(template.category):
+                first, after = found.first - rule.reach, found.after + rule.reach
+                near = self._between(max(first, room.start), min(after, room.stop))
+                if _occurs(rule.pattern, near) and not _occurs(rule.unless, near):
+                    added[rule.name] = rule.category
+        category = max([template.category, *added.values()], key=CATEGORIES.index)
+        return " WITH ".join([template.license, *added]), category
+
+    def _between(self, first: int, after: int) -> str:
+        part, words = slice(max(first, self._first), min(after, self._after)), self._words
+        spelled = (words.data[a:b].tobytes() for a, b in zip(words.starts[part], words.stops[part]))
+        return b" ".join(spelled).lower().decode(errors="replace")
+
+
+def _occurs(pattern: str | None, words: str) -> bool:
+    return pattern is not None and re.search(rf"\b({pattern})\b", words) is not None
+
+
+def _binding(notices: list[Alignment], reach: int) -> list[bool]:
+    """A reservation of rights is part of a copyright line, to which a grant makes the exception."""
+    is_covered = any(found.template.covers_text for found in notices)
+    next_grant, binding = np.inf, []
+    for found in reversed(notices):
+        yields = is_covered or next_grant - found.after <= reach
+        binding.append(found.template.license != RESERVATION or not yields)
+        if found.template.category != PROPRIETARY:
+            next_grant = found.first
+    return binding[::-1]
+
+
 def _by_strictness(match: Column) -> Column:
-    strictness = F.array_position(F.lit(list(CATEGORIES)), match["category"])
-    fields = (match[name].alias(name) for name in ("coverage", "license", "category"))
-    return F.struct(strictness.alias("strictness"), *fields)
-
-
-class _Scanner:
-    """Templates as word numbers, with an index of their pairs of adjacent words."""
-
-    def __init__(self, templates: Sequence[Template], min_coverage: float):
-        words = _words_of([template.text for template in templates])
-        if not 0.5 < min_coverage <= 1 or words.counts.min(initial=2) < 2:
-            raise ValueError("Needs 0.5 < min_coverage <= 1, and templates of two or more words")
-        self._templates, self._min_coverage, self._lengths = templates, min_coverage, words.counts
-        self._vocabulary = words.strings(fold_ascii=True).unique()
-        self._words = self._numbers_per_text(words)
-        required = _words_of([template.required for template in templates])
-        self._required = list(map(set, self._numbers_per_text(required)))
-        keys, positions = self._adjacent_pairs(words, words.places_in(self._vocabulary))
-        order = np.argsort(keys, kind="stable")
-        self._pair_keys, self._pair_template = keys[order], words.text_of(positions[order])
-        self._pair_offset = positions[order] - words.bounds[self._pair_template]
-
-    def matches(self, texts: pa.Array) -> list[list[tuple]]:
-        words = Words(texts, LETTERS_AND_DIGITS)
-        numbers = words.places_in(self._vocabulary)
-        found = sorted(
-            match
-            for template, first, after in self._stretches(words, numbers)
-            if (match := self._match(template, numbers[first:after].tolist(), first))
-        )
-        inner_bytes = np.flatnonzero((words.data & 0xC0) == 0x80)
-        taken, matches = np.zeros(len(words), bool), [[] for _ in words.counts]
-        for _, number, first, last, coverage in found:
-            if not taken[first : last + 1].any():
-                taken[first : last + 1] = True
-                text, template = words.text_of(first), self._templates[number]
-                edges = np.array([words.text_offsets[text], words.starts[first], words.stops[last]])
-                origin, start, stop = (edges - np.searchsorted(inner_bytes, edges)).tolist()
-                span = start - origin, stop - origin
-                matches[text].append((template.license, template.category, coverage, *span))
-        return [sorted(own, key=lambda match: match[-1]) for own in matches]
-
-    def _stretches(self, words: Words, numbers: np.ndarray) -> Iterator[tuple[int, int, int]]:
-        """Templates, each with a range of words in which enough of its pairs line up."""
-        keys, positions = self._adjacent_pairs(words, numbers)
-        firsts = np.searchsorted(self._pair_keys, keys)
-        counts = np.searchsorted(self._pair_keys, keys, "right") - firsts
-        pairs, positions = ranges(firsts, counts), np.repeat(positions, counts)
-        voted_for, origins = self._pair_template[pairs], positions - self._pair_offset[pairs]
-        for template in np.unique(voted_for).tolist():
-            length, own = self._lengths[template], np.flatnonzero(voted_for == template)
-            own = own[np.argsort(origins[own], kind="stable")]
-            near = np.searchsorted(origins[own], origins[own] + length // 2, "right")
-            # A missing word breaks two pairs. Half of the rest may fall to inserted words.
-            own = own[near - np.arange(len(own)) >= (self._min_coverage - 0.5) * (length - 1)]
-            texts = words.text_of(positions[own])
-            starts = np.maximum(origins[own], words.bounds[texts])
-            stops = np.minimum(origins[own] + length + length // 2, words.bounds[texts + 1])
-            yield from ((template, *span) for span in set(zip(starts.tolist(), stops.tolist())))
-
-    def _match(self, template: int, stretch: list[int], first: int) -> tuple | None:
-        """A match that sorts before worse ones, with its first and last word and its coverage."""
-        wanted = self._words[template]
-        if not self._required[template].issubset(stretch):
-            return None
-        pairs = align(stretch, wanted)
-        coverage, aligned = len(pairs) / len(wanted), {wanted[place] for _, place in pairs}
-        if coverage < self._min_coverage or not self._required[template] <= aligned:
-            return None
-        shortfall = len(wanted) - 2 * len(pairs)
-        return shortfall, template, first + pairs[0][0], first + pairs[-1][0], coverage
-
-    def _adjacent_pairs(self, words: Words, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """A key for each two known words in a row within a text, and where the first one is."""
-        goes_on = np.append(numbers >= 0, False)
-        goes_on[words.bounds] = False
-        positions = np.flatnonzero((numbers >= 0) & goes_on[1:])
-        keys = numbers[positions].astype(np.int64) * len(self._vocabulary) + numbers[positions + 1]
-        return keys, positions
-
-    def _numbers_per_text(self, words: Words) -> list[list[int]]:
-        numbers = words.places_in(self._vocabulary)
-        return [own.tolist() for own in np.split(numbers, words.bounds[1:])[:-1]]
-
-
-def _words_of(texts: list[str]) -> Words:
-    return Words(pa.array(texts, pa.string()), LETTERS_AND_DIGITS)
+    return F.struct(
+        F.array_position(F.lit(list(CATEGORIES)), match["category"]).alias("strictness"),
+        (match["stop"] - match["start"]).alias("length"),
+        *(match[name].alias(name) for name in ("license", "category")),
+    )
