@@ -5,8 +5,6 @@ through it, tracking the longest match that ends at each word; the corpus is not
 benchmark too large for one automaton becomes several, at one more scan of the corpus for each.
 """
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
@@ -15,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tierwise.llm.arrays import depth, flat_values, lists, true_runs
 from tierwise.llm.automaton import SuffixAutomaton
-from tierwise.llm.documents import ROW_KEY, keyed, text_column, unkeyed
+from tierwise.llm.documents import ROW_KEY, keyed, text_column, texts_in_parts, unkeyed
 from tierwise.llm.tasks import with_computed
 from tierwise.llm.words import LETTERS_AND_DIGITS, Words
 from tierwise.operators.joins import splittable_join, union_all
@@ -52,10 +50,8 @@ def decontaminate(
     if match_words < 1 or not 0 < item_coverage <= 1:
         raise ValueError("match_words must be positive, and item_coverage above 0 and at most 1")
     context = documents.sparkSession.sparkContext
-    indexes = (
-        _ItemIndex(items, match_words, item_coverage)
-        for items in _in_parts(benchmark, automaton_bytes)
-    )
+    parts = texts_in_parts(benchmark.select(text_column("item_id"), "text"), automaton_bytes)
+    indexes = (_ItemIndex(items, match_words, item_coverage) for items in parts)
     rows = keyed(documents)
     known = rows.withColumns({"spans": F.lit(None).cast(_SPANS), "items": F.array()})
     index, earlier = context.broadcast(next(indexes)), []
@@ -106,20 +102,6 @@ class _ItemIndex:
         return hit, list(map(list, ids))
 
 
-def _in_parts(benchmark: DataFrame, part_bytes: int) -> Iterator[list[tuple[str | None, bytes]]]:
-    """The items in at least one part, fetched one partition at a time."""
-    items = benchmark.select(text_column("item_id"), text_column().cast("binary").alias("text"))
-    part, size = [], 0
-    for item_id, text in items.where(F.length("text") > 0).toLocalIterator():
-        item_size = len(text) + len(item_id or "")
-        if part and size + item_size > part_bytes:
-            yield part
-            part, size = [], 0
-        part.append((item_id, bytes(text)))
-        size += item_size
-    yield part
-
-
 def _scan(rows: DataFrame, index: Broadcast) -> DataFrame:
     """Add what one automaton finds to the ``spans`` and ``items`` that are known already."""
 

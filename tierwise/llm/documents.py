@@ -1,5 +1,7 @@
 """Tables of documents: rows with an integer ``doc_id``, a ``text`` and any other columns."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,23 @@ def text_column(name: str = "text") -> Column:
     return F.col(name).cast("string")
 
 
+def texts_in_parts(named_texts: DataFrame, part_bytes: int) -> Iterator[list[tuple]]:
+    """Rows of a name and a ``text`` that is not empty, as bytes, fetched a partition at a time.
+
+    There is at least one part. Each has at most ``part_bytes`` bytes, or else a single row.
+    """
+    texts = named_texts.withColumn("text", text_column().cast("binary"))
+    part, size = [], 0
+    for name, text in texts.where(F.length("text") > 0).toLocalIterator():
+        row_size = len(text) + len(str(name))
+        if part and size + row_size > part_bytes:
+            yield part
+            part, size = [], 0
+        part.append((name, bytes(text)))
+        size += row_size
+    yield part
+
+
 def keyed(documents: DataFrame) -> DataFrame:
     """Each document as a struct ``row``, under a ``ROW_KEY`` that its id and text decide.
 
