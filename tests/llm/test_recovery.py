@@ -9,7 +9,10 @@ from tierwise.llm import queries
 SHUFFLING = [
     queries.near_duplicate_classes,
     queries.repeated_passages,
+    queries.repeated_lines,
+    queries.ranked_documents,
     queries.nearest_vectors,
+    queries.hard_negatives,
     queries.token_file_round_trip,
     queries.document_shards,
 ]

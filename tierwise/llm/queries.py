@@ -15,12 +15,16 @@ from tierwise.llm.chat import rotate_perspectives
 from tierwise.llm.decontamination import decontaminate
 from tierwise.llm.documents import read_table, text_column
 from tierwise.llm.jaccard import jaccard_join
+from tierwise.llm.lexical import rank_documents
 from tierwise.llm.licenses import scan_licenses
-from tierwise.llm.search import quantize, top_k
+from tierwise.llm.lines import drop_repeated_lines
+from tierwise.llm.negatives import mine_hard_negatives
+from tierwise.llm.search import top_k
 from tierwise.llm.sharding import write_shards
 from tierwise.llm.substrings import remove_repeated_passages
 from tierwise.llm.token_files import read_token_files, write_token_files
 from tierwise.llm.tokenizing import tokenize
+from tierwise.llm.vectors import quantize
 from tierwise.sources.scratch import fresh_folder
 
 BYTE_RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -29,6 +33,9 @@ END_ID = 2
 SHARDS = 256
 QUERY_EVERY = 20
 NEIGHBOURS = 20
+RANKED_DOCUMENTS = 20
+ANCHOR_EVERY = 100
+MINING_SCALE = 256
 FOLDS = 5
 
 
@@ -51,6 +58,13 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, the lines that it loses to documents of lower id, and a digest of the rest."""
+    digest = _sha256(F.coalesce("kept_text", F.lit(""))).alias("kept_sha256")
+    cleaned = drop_repeated_lines(_texts(spark, folder))
+    return cleaned.select("doc_id", "n_lines", "n_dropped", digest)
+
+
 def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, how many of its words lie in benchmark passages, and of which items."""
     return decontaminate(_texts(spark, folder), read_table(spark, folder, "benchmark")).select(
@@ -77,6 +91,17 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     return top_k(vectors.where(F.col("vec_id") % QUERY_EVERY == 0), vectors, NEIGHBOURS)
 
 
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """For each benchmark item, the twenty documents that match its terms best."""
+    items = read_table(spark, folder, "benchmark")
+    return rank_documents(_texts(spark, folder), items, RANKED_DOCUMENTS)
+
+
+def hard_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """For each vector whose id is divisible by 100, five positives with ten negatives each."""
+    return training_triples(read_table(spark, folder, "embeddings"))
+
+
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's toxicity, and whether its label was held out of training."""
     scored = toxicity.score(_texts(spark, folder), toxicity_model(spark, folder))
@@ -120,8 +145,11 @@ QUERIES = (
     document_licenses,
     near_duplicate_classes,
     repeated_passages,
+    repeated_lines,
     benchmark_overlap,
+    ranked_documents,
     nearest_vectors,
+    hard_negatives,
     chat_examples,
     bpe_round_trip,
     token_file_round_trip,
@@ -140,6 +168,12 @@ def toxicity_model(spark: SparkSession, folder: str) -> toxicity.ToxicityModel:
     return toxicity.train(_texts(spark, folder), labels)
 
 
+def training_triples(embeddings: DataFrame) -> DataFrame:
+    """The hard negatives of labelled embeddings, with every hundredth id as an anchor."""
+    vectors = quantize(embeddings, MINING_SCALE, keep=["label"])
+    return mine_hard_negatives(vectors.where(F.col("vec_id") % ANCHOR_EVERY == 0), vectors)
+
+
 def _texts(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "documents").select("doc_id", "text")
 
