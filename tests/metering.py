@@ -20,10 +20,11 @@ AS_IF_LARGE = {
 
 @dataclass
 class Work:
-    """Rows over all tasks, and the most that one task took from a shuffle."""
+    """Rows and shuffled bytes over all tasks, and the most rows that one took from a shuffle."""
 
     read: int = 0
     shuffled: int = 0
+    shuffled_bytes: int = 0
     written: int = 0
     largest_task: int = 0
 
@@ -51,6 +52,7 @@ def metered(spark: SparkSession) -> Iterator[Work]:
     for task in (event["Task Metrics"] for event in events if "Task Metrics" in event):
         work.read += task["Input Metrics"]["Records Read"]
         work.shuffled += task["Shuffle Write Metrics"]["Shuffle Records Written"]
+        work.shuffled_bytes += task["Shuffle Write Metrics"]["Shuffle Bytes Written"]
         work.written += task["Output Metrics"]["Records Written"]
         taken = task["Shuffle Read Metrics"]["Total Records Read"]
         work.largest_task = max(work.largest_task, taken)
