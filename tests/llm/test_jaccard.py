@@ -7,13 +7,20 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
 from tests.comparing import frame_of, rows_of, sample_export
 from tests.llm.corpora import ODD_TEXTS, documents_of, prose, sample_rows, with_clashing_columns
+from tests.metering import metered
 from tierwise.llm import queries
 from tierwise.llm.jaccard import TOLERANCE, drop_near_duplicates, jaccard_join
 from tierwise.llm.minhash import MinHashScheme, fewest_agreements
+from tierwise.llm.overlaps import Sets, all_overlaps, listed_overlaps
 from tierwise.llm.words import Words
+from tierwise.sources.scratch import materialize
+
+SET_LISTS = st.lists(st.sets(st.integers(-3, 12)), min_size=1, max_size=8)
 
 
 def shingles_of(text):
@@ -22,10 +29,11 @@ def shingles_of(text):
 
 
 def brute_force(rows, threshold=0.8):
-    sets = [shingles_of(text) for _, text in rows]
+    sets, places = [shingles_of(text) for _, text in rows], {}
+    bits = [sum(1 << places.setdefault(shingle, len(places)) for shingle in own) for own in sets]
     classes, links = [{n} for n in range(len(rows))], Counter()
     for (a, left), (b, right) in combinations(enumerate(sets), 2):
-        shared = len(left & right)
+        shared = (bits[a] & bits[b]).bit_count()
         if shared and shared / (len(left) + len(right) - shared) >= threshold:
             links.update([a, b])
             if classes[a] is not classes[b]:
@@ -43,8 +51,11 @@ def edited(rng, words, edits):
     return words
 
 
-@pytest.mark.parametrize("threshold, block_nodes", [(0.8, 1024), (0.8, 16), (0.5, 64)])
-def test_groups_chains_copies_and_odd_rows(spark, threshold, block_nodes):
+@pytest.mark.parametrize(
+    "threshold, block_nodes, crowd_nodes",
+    [(0.8, 1024, 256), (0.8, 16, 256), (0.8, 2, 3), (0.5, 64, 64)],
+)
+def test_groups_chains_copies_and_odd_rows(spark, threshold, block_nodes, crowd_nodes):
     rng = random.Random(3)
     template, chain, long_text = prose(rng, 120), [prose(rng, 80)], prose(rng, 120_000)
     for _ in range(40):
@@ -59,11 +70,11 @@ def test_groups_chains_copies_and_odd_rows(spark, threshold, block_nodes):
     rows = [*enumerate(texts), (None, " ".join(template)), (None, "alone"), (5, "shares an id")]
     rows += [(999, "a repeated row")] * 2
     documents = with_clashing_columns(documents_of(spark, rows))
-    joined = jaccard_join(documents, threshold, block_nodes=block_nodes)
+    joined = jaccard_join(documents, threshold, block_nodes=block_nodes, crowd_nodes=crowd_nodes)
     assert Counter(rows_of(joined)) == brute_force(rows, threshold)
 
 
-def test_twins_keep_every_link(spark):
+def test_filled_in_templates_keep_every_link(spark):
     rng = random.Random(6)
     form, loose, lonely, edge = (prose(rng, size) for size in (60, 34, 34, 12))
     # Linked to each other; only through the bare template; not at all; and right at the threshold.
@@ -71,15 +82,53 @@ def test_twins_keep_every_link(spark):
     texts += [loose] + [loose + [f"b{n}-{m}" for m in range(5)] for n in range(40)]
     texts += [lonely + [f"c{n}-{m}" for m in range(5)] for n in range(40)]
     texts += [edge + [f"d{n}"] for n in range(40)]
-    # These share a shingle that would otherwise be one twin's own, or repeat one of their own.
+    # These share a shingle that would otherwise be one text's own, or repeat one of their own.
     texts += [form[12:] + ["a7"], form[13:] + ["a9"], form + ["x"] * 9, form + ["y"] * 7]
     texts += [[f"{' ' * n}Two", "words"] for n in range(12)] + rng.sample(texts, 60)
     rng.shuffle(texts)
     rows = [(n or None, " ".join(words)) for n, words in enumerate(texts)]
-    joined = jaccard_join(documents_of(spark, rows), block_nodes=8)
+    joined = jaccard_join(documents_of(spark, rows), block_nodes=8, crowd_nodes=8)
     assert Counter(rows_of(joined)) == brute_force(rows)
 
 
+def test_a_large_group_on_both_sides_of_the_threshold(spark):
+    rng = random.Random(7)
+    template = prose(rng, 150)
+    sibling = edited(rng, template, 6)
+    texts = [edited(rng, template, rng.randrange(1, 6)) for _ in range(2000)]
+    texts += [edited(rng, sibling, rng.randrange(3)) for _ in range(300)]
+    texts += [edited(rng, text, 1) for text in rng.sample(texts, 100)]
+    rows = [(n, " ".join(words)) for n, words in enumerate(rng.sample(texts, len(texts)))]
+    assert Counter(rows_of(jaccard_join(documents_of(spark, rows)))) == brute_force(rows)
+
+
+@pytest.mark.parametrize("edits", [3, 5])
+def test_shuffled_bytes_grow_with_near_copies_not_with_their_pairs(spark, configure, edits):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    rng, shuffled = random.Random(edits), {}
+    template = prose(rng, 300)
+    for count in (4000, 16_000):
+        rows = [(n, " ".join(edited(rng, template, edits))) for n in range(count)]
+        documents = materialize(documents_of(spark, rows))
+        with metered(spark) as work:
+            classes = rows_of(jaccard_join(documents).groupBy("class_id", "n_links").count())
+        shuffled[count] = work.shuffled_bytes
+        # Six edits between two texts leave a similarity of 266 / 326 at least.
+        assert edits > 3 or classes == [(0, count - 1, count)]
+    print(f"Shuffled bytes by number of texts: {shuffled}")
+    assert shuffled[16_000] < 5 * shuffled[4000]
+
+
+@given(SET_LISTS, SET_LISTS, st.sampled_from([0, 200]))
+def test_overlaps_are_counted_for_rare_and_for_common_values(left, right, empty_sets):
+    right = right + [set()] * empty_sets
+    sets = [Sets.of(pa.array(own, pa.list_(pa.int64()))) for own in (left, right, left + right)]
+    expected = [[len(a & b) for b in right] for a in left]
+    assert all_overlaps(*sets[:2]).tolist() == expected
+    rows, columns = np.indices(np.shape(expected)).reshape(2, -1)
+    assert listed_overlaps(sets[2], rows, columns + len(left)).tolist() == sum(expected, [])
+
+
 def test_the_generated_documents(spark):
     expected = brute_force(sample_rows("sf0.01", "documents", "doc_id", "text"))
     classes = queries.near_duplicate_classes(spark, sample_export("sf0.01"))

@@ -1,14 +1,15 @@
 """A self-join of documents on the Jaccard similarity of their word shingles.
 
 1. Exact copies become one *node* with a weight, so that no number of them costs any pair.
-2. Nodes that share a band of their MinHash signatures are candidates. Where very many do, one
-   stands in for all its twins, which provably have the same links.
+2. Nodes that share a band of their MinHash signatures are candidates.
 3. Candidates are compared a few values at a time, and dropped once the posterior chance of
    reaching the threshold is negligible.
-4. The rest are verified exactly on their words, and the links are merged into classes.
+4. The surviving pairs, and no others, are verified exactly on their words.
+5. The links are merged into classes.
 
-Pairs exist only inside a task. Both comparisons work on *tiles* of at most two bounded blocks of
-nodes, and return rows per node, so a large group spreads over many tasks and emits no pairs.
+A large group of near copies would survive as a square number of pairs. Nodes that crowd a band's
+bucket therefore become families, whose own links :mod:`tierwise.llm.families` proves through a
+pivot. Only pairs that reach out of a family go through steps 3 and 4.
 """
 
 from functools import partial
@@ -16,28 +17,33 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierwise.llm.arrays import binaries, flat_bytes, flat_values, lists, ranges, slices
+from tierwise.llm.arrays import binaries, flat_bytes, flat_values, lists, offsets_of, ranges, slices
 from tierwise.llm.documents import ROW_KEY, keyed, text_column, unkeyed
+from tierwise.llm.families import family_links, find_families
 from tierwise.llm.minhash import MinHashScheme, shingle_sets
+from tierwise.llm.overlaps import Sets, connect, listed_overlaps
 from tierwise.llm.tasks import map_pieces, with_computed
-from tierwise.llm.twins import find_twins, with_links_of_twins, with_stand_ins
+from tierwise.llm.tiles import INNER, MIDDLE, gather_tiles, with_meetings
 from tierwise.llm.words import Words
 from tierwise.operators.components import connected_components
-from tierwise.operators.joins import matching, split_by_keys, splittable_join, with_group_totals
+from tierwise.operators.joins import split_by_keys, splittable_join, with_group_totals
 from tierwise.operators.ranking import number_rows, top_per_group
 from tierwise.sources.scratch import keeps_only_result, materialize, releasing_shuffles
 
 THRESHOLD = 0.8
 SHINGLE_WORDS = 5
 TOLERANCE = 1e-6
+CROWD_NODES = 256
 BLOCK_NODES = 1024
 BLOCK_BYTES = 2 << 20
 
 _PAIRS_AT_ONCE = 1 << 16
-_SHINGLES_AT_ONCE = 2048
+
+# Differences from a pivot are so much smaller than texts that a block holds more of them.
+_FAMILY_BLOCK_FACTOR = 8
 
 
 def jaccard_join(
@@ -46,6 +52,7 @@ def jaccard_join(
     shingle_words: int = SHINGLE_WORDS,
     tolerance: float = TOLERANCE,
     block_nodes: int = BLOCK_NODES,
+    crowd_nodes: int = CROWD_NODES,
 ) -> DataFrame:
     """One row per document: ``doc_id``, ``class_id`` and ``n_links``.
 
@@ -55,15 +62,16 @@ def jaccard_join(
     lower case; a text of fewer than ``shingle_words`` words is one shingle.
 
     Every link is exact. A pair right at the threshold is overlooked with a chance of a few times
-    ``tolerance``, and a more similar one far less often. ``block_nodes`` bounds a task's work.
+    ``tolerance``, and a more similar one far less often. ``block_nodes`` bounds a task's work, and
+    a bucket of more than ``crowd_nodes`` different texts is crowded; neither costs a link.
 
     A text without words, or a null one, is linked to nothing. Repeated rows are copies of each
     other, and a null id comes after all others. An empty table gives an empty result. Other columns
-    are ignored.
+    are ignored. A task needs about 40 times the size of its longest text in memory.
     """
     scheme = MinHashScheme.reaching(threshold, tolerance, shingle_words)
     with releasing_shuffles(documents.sparkSession):
-        classes = _classify(keyed(documents), scheme, block_nodes)
+        classes = _classify(keyed(documents), scheme, block_nodes, crowd_nodes)
     return classes.select("doc_id", "class_id", "n_links")
 
 
@@ -77,7 +85,7 @@ def drop_near_duplicates(
     rows = keyed(documents)
     scheme = MinHashScheme.reaching(threshold, TOLERANCE, shingle_words)
     with releasing_shuffles(documents.sparkSession):
-        classes = _classify(rows, scheme, BLOCK_NODES)
+        classes = _classify(rows, scheme, BLOCK_NODES, CROWD_NODES)
         contested = materialize(
             classes.where(F.col("n_links") > 0)
             .groupBy(*ROW_KEY, "leads")
@@ -95,7 +103,9 @@ def drop_near_duplicates(
 
 
 @keeps_only_result
-def _classify(rows: DataFrame, scheme: MinHashScheme, block_nodes: int) -> DataFrame:
+def _classify(
+    rows: DataFrame, scheme: MinHashScheme, block_nodes: int, crowd_nodes: int
+) -> DataFrame:
     """For each row, its class, its number of links, and whether it ``leads`` its class."""
     text = F.make_valid_utf8(text_column("row.text"))
     texts = rows.select(
@@ -114,7 +124,7 @@ def _classify(rows: DataFrame, scheme: MinHashScheme, block_nodes: int) -> DataF
     )
     nodes = number_rows(different, [F.asc_nulls_last("first_id"), "digest"], "node")
 
-    classes = _node_classes(nodes, _links(nodes, texts, scheme, block_nodes))
+    classes = _node_classes(nodes, _links(nodes, texts, scheme, block_nodes, crowd_nodes))
     return splittable_join(signed, classes, "digest", "left").select(
         *ROW_KEY,
         "doc_id",
@@ -126,49 +136,65 @@ def _classify(rows: DataFrame, scheme: MinHashScheme, block_nodes: int) -> DataF
 
 @keeps_only_result
 def _links(
-    nodes: DataFrame, texts: DataFrame, scheme: MinHashScheme, block_nodes: int
+    nodes: DataFrame, texts: DataFrame, scheme: MinHashScheme, block_nodes: int, crowd_nodes: int
 ) -> DataFrame:
     """Rows that tie each linked ``node`` to a ``root``, and add up to its ``partners``."""
-    members = materialize(_bucket_members(_bands(nodes, scheme)))
-    is_crowded = F.col("members") > block_nodes
-    if members.where(is_crowded).isEmpty():
-        return _verify(_candidates(members, nodes, scheme, block_nodes), nodes, texts, scheme)
 
-    reached = matching(members, members.where(is_crowded), "node")
-    neighbours = matching(members, reached, "bucket")
-    neighbours = neighbours.groupBy("node").agg(F.bool_or(is_crowded).alias("eligible"))
-    twins = find_twins(_spelled(neighbours, nodes, texts), scheme.threshold, scheme.shingle_words)
-    nodes = materialize(with_stand_ins(nodes, twins))
-    remaining = members.select("node", "band", "bucket").join(nodes, "node", "left_semi")
-    candidates = _candidates(materialize(_bucket_members(remaining)), nodes, scheme, block_nodes)
-    return with_links_of_twins(materialize(_verify(candidates, nodes, texts, scheme)), twins)
+    def between_families(members: DataFrame) -> DataFrame:
+        return _verify(_survivors(members, nodes, scheme, block_nodes), nodes, texts, scheme)
+
+    # A node outside all families is one of its own.
+    own_family = -F.col("node")
+    members = materialize(_bucket_members(_bands(nodes, scheme)))
+    crowded = members.where(F.col("members") > crowd_nodes)
+    if crowded.isEmpty():
+        strangers = {"family": own_family, "kind": F.lit(MIDDLE), "residents": F.lit(0)}
+        return between_families(members.withColumns(strangers))
+
+    families = materialize(find_families(crowded))
+    relatives = _spelled(families, nodes, texts)
+    within = family_links(relatives, scheme, _FAMILY_BLOCK_FACTOR * block_nodes)
+    named = members.join(families, "node", "left")
+    named = named.withColumn("family", F.coalesce("family", own_family))
+    return within.union(between_families(materialize(_mixed_buckets(named))))
+
+
+def _mixed_buckets(members: DataFrame) -> DataFrame:
+    """The buckets of several families. Their largest, the ``residents``, need not meet itself."""
+    largest = F.max(F.struct(F.col("count").alias("residents"), F.col("family").alias("host")))
+    mixed = (
+        members.groupBy("bucket", "family")
+        .count()
+        .groupBy("bucket")
+        .agg(largest.alias("largest"), F.count("*").alias("families"))
+        .where(F.col("families") > 1)
+        .select("bucket", "largest.*")
+    )
+    kind = F.when(F.col("family") == F.col("host"), INNER).otherwise(MIDDLE)
+    return splittable_join(members, mixed, "bucket").withColumn("kind", kind).drop("host")
 
 
 @keeps_only_result
-def _candidates(
+def _survivors(
     members: DataFrame, nodes: DataFrame, scheme: MinHashScheme, block_nodes: int
 ) -> DataFrame:
-    """Each node that has a likely partner, with its ``home`` and the ``partner_homes``."""
+    """A row for each ``node`` with its ``home`` and each ``other`` in which it has likely partners.
+
+    Every pair that pruning has left is listed once, among the ``partners`` of one of its nodes.
+    """
+    guests = F.col("members") - F.col("residents")
+    blocks = F.array(*(F.ceil(n / block_nodes) for n in (F.col("residents"), guests)), F.lit(0))
     housed = splittable_join(members, _homes(members, nodes, block_nodes), "node")
-    blocks = F.ceil(F.col("members") / block_nodes)
-    packed = (
-        housed.withColumns({"blocks": blocks, "block": F.pmod(F.xxhash64("node"), blocks)})
-        .repartition("bucket", "block")
-        .groupBy("bucket", "block", "band", "blocks")
-        .agg(F.collect_list(F.struct("node", "home", "signature")).alias("nodes"))
-    )
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    tiles = (
-        packed.withColumn("other", other)
-        .groupBy("bucket", "band", *_tile_of("block", "other"))
-        .agg(F.collect_list("nodes").alias("sides"))
-        .select("band", F.size(F.get("sides", 0)).alias("split"), F.flatten("sides").alias("nodes"))
-        .withColumn("size", F.size("nodes") * scheme.bands * scheme.band_bytes)
+    tiles = gather_tiles(
+        with_meetings(housed.withColumn("blocks", blocks)),
+        ["bucket", "band"],
+        ["node", "home", "family", "signature"],
+        F.length("signature"),
     )
-    outputs = "node long, home long, partner_homes array<long>"
+    outputs = "node long, home long, other long, partners array<long>"
     likely = map_pieces(tiles, partial(_prune_tiles, scheme=scheme), outputs, "size")
-    partner_homes = F.array_distinct(F.flatten(F.collect_set("partner_homes")))
-    return likely.groupBy("node", "home").agg(partner_homes.alias("partner_homes"))
+    partners = F.flatten(F.collect_list("partners")).alias("partners")
+    return likely.groupBy("node", "home", "other").agg(partners)
 
 
 def _bands(nodes: DataFrame, scheme: MinHashScheme) -> DataFrame:
@@ -193,13 +219,13 @@ def _bucket_members(banded: DataFrame) -> DataFrame:
 def _homes(members: DataFrame, nodes: DataFrame, block_nodes: int) -> DataFrame:
     """Give each node a bounded block in which most of its partners live too.
 
-    A pair is verified in the tile of its two homes and nowhere else, so it counts once, and a text
-    travels once per home of its partners instead of once per partner.
+    A pair is verified in the tile of its two homes, so a text travels once per home of its partners
+    instead of once per partner.
     """
-    families = members.groupBy("node").agg(F.min("lowest").alias("family")).join(nodes, "node")
+    placed = members.groupBy("node").agg(F.min("lowest").alias("hub")).join(nodes, "node")
     blocks = F.ceil(F.greatest(F.count("*") / block_nodes, F.sum("size") / BLOCK_BYTES))
-    sized = with_group_totals(families, ["family"], blocks.alias("blocks"))
-    home = F.xxhash64("family", F.pmod(F.xxhash64("node"), F.col("blocks")))
+    sized = with_group_totals(placed, ["hub"], blocks.alias("blocks"))
+    home = F.xxhash64("hub", F.pmod(F.xxhash64("node"), F.col("blocks")))
     return sized.select("node", home.alias("home"), "signature")
 
 
@@ -213,20 +239,13 @@ def _spelled(chosen: DataFrame, nodes: DataFrame, texts: DataFrame) -> DataFrame
 
 
 def _verify(
-    candidates: DataFrame, nodes: DataFrame, texts: DataFrame, scheme: MinHashScheme
+    survivors: DataFrame, nodes: DataFrame, texts: DataFrame, scheme: MinHashScheme
 ) -> DataFrame:
     """Per tile and linked node: its partners' weight, and the lowest node that it is tied to."""
-    tiles = (
-        _spelled(candidates, nodes, texts)
-        .withColumn("other", F.explode("partner_homes"))
-        .select(*_tile_of("home", "other"), "node", "home", "copies", "text")
-        .repartition("low", "high")
-        .groupBy("low", "high")
-        .agg(
-            F.collect_list(F.struct("node", "home", "copies", "text")).alias("nodes"),
-            F.sum(F.octet_length("text")).alias("size"),
-        )
-    )
+    spelled = _spelled(survivors.select("node").distinct(), nodes, texts)
+    meetings = spelled.join(survivors.withColumnRenamed("home", "block"), "node")
+    fields = ["node", "copies", "text", "partners"]
+    tiles = gather_tiles(meetings, [], fields, F.octet_length("text"))
     outputs = "node long, root long, partners long"
     return map_pieces(tiles, partial(_verify_tiles, scheme=scheme), outputs, "size")
 
@@ -247,10 +266,6 @@ def _node_classes(nodes: DataFrame, verified: DataFrame) -> DataFrame:
     )
 
 
-def _tile_of(block: str, other: str) -> list[Column]:
-    return [F.least(block, other).alias("low"), F.greatest(block, other).alias("high")]
-
-
 def _sign(texts: pa.Array, scheme: MinHashScheme) -> list:
     words = Words(pc.utf8_lower(texts))
     values = scheme.signatures(words)
@@ -260,73 +275,51 @@ def _sign(texts: pa.Array, scheme: MinHashScheme) -> list:
 
 def _prune_tiles(tiles: pa.RecordBatch, scheme: MinHashScheme) -> list:
     """Compare the two sides of each tile, or its only side with itself."""
-    members, bounds = flat_values(tiles["nodes"])
+    members, bounds = flat_values(tiles["members"])
     steps = scheme.in_steps(flat_bytes(members.field("signature"))[0])
-    homes, home_of = np.unique(members.field("home").to_numpy(), return_inverse=True)
+    nodes, homes, families = (members.field(name).to_numpy() for name in ("node", "home", "family"))
     member = np.arange(len(members))
     tile = np.repeat(np.arange(len(tiles)), np.diff(bounds))
     split, stop = (bounds[:-1] + tiles["split"].to_numpy())[tile], bounds[1:][tile]
     first_partner = np.where(split == stop, member + 1, np.where(member < split, split, stop))
     partners, band = stop - first_partner, tiles["band"].to_numpy()[tile]
 
-    visits = []
+    listed = []
     for part in slices(partners, _PAIRS_AT_ONCE):
         left = np.repeat(member[part], partners[part])
-        left, right = scheme.prune(steps, left, ranges(first_partner[part], partners[part]), band)
-        for visitor, host in ((left, right), (right, left)):
-            visits.append(pc.unique(pa.array(visitor * len(homes) + home_of[host])))
-    visitors, hosts = np.divmod(np.sort(pa.chunked_array(visits).unique()), len(homes))
-    firsts = np.flatnonzero(np.diff(visitors, prepend=-1))
-    partner_homes = lists(homes[hosts], np.append(firsts, len(hosts)))
-    node, home = (members.field(name).take(visitors[firsts]) for name in ("node", "home"))
-    return [node, home, partner_homes]
+        right = ranges(first_partner[part], partners[part])
+        unrelated = families[left] != families[right]
+        pairs = scheme.prune(steps, left[unrelated], right[unrelated], band)
+        listed.append(_by_home(nodes, homes, *pairs))
+    return [pa.concat_arrays(column) for column in zip(*listed)]
+
+
+def _by_home(nodes: np.ndarray, homes: np.ndarray, left: np.ndarray, right: np.ndarray) -> list:
+    """A row for each member and home of its partners. Left members list their right ones."""
+    visitors, hosts = np.append(left, right), np.append(right, left)
+    order = np.lexsort([homes[hosts], visitors])
+    visitors, hosts, is_left = visitors[order], hosts[order], order < len(left)
+    firsts = np.flatnonzero(np.diff(visitors, prepend=-1) | np.diff(homes[hosts], prepend=0))
+    partners = lists(nodes[hosts[is_left]], offsets_of(is_left)[np.append(firsts, len(order))])
+    columns = nodes[visitors[firsts]], homes[visitors[firsts]], homes[hosts[firsts]]
+    return [*map(pa.array, columns), partners]
 
 
 def _verify_tiles(tiles: pa.RecordBatch, scheme: MinHashScheme) -> list:
-    results = (_verify_tile(tile.values.sort(by="node"), scheme) for tile in tiles["nodes"])
+    results = (_verify_tile(tile.values.sort(by="node"), scheme) for tile in tiles["members"])
     return [np.concatenate(column) for column in zip(*results)]
 
 
 def _verify_tile(members: pa.StructArray, scheme: MinHashScheme) -> tuple[np.ndarray, ...]:
-    nodes, homes, copies = (members.field(name).to_numpy() for name in ("node", "home", "copies"))
-    shingles, holders = shingle_sets(pc.utf8_lower(members.field("text")), scheme.shingle_words)
-    sides = [homes == homes.min(), homes == homes.max()]
-    left, right = map(np.flatnonzero, sides)
-    shared, sizes = _shared_shingles(shingles, holders, sides), np.bincount(holders)
-    linked = shared / (sizes[left, None] + sizes[right] - shared) >= scheme.threshold
-    linked &= left[:, None] != right
-    partners = np.zeros(len(nodes), np.int64)
-    partners[left], partners[right] = linked @ copies[right], copies[left] @ linked
-    rows, columns = np.nonzero(linked)
-    roots = _lowest_connected(len(nodes), left[rows], right[columns])
+    nodes, copies = (members.field(name).to_numpy() for name in ("node", "copies"))
+    listed, bounds = flat_values(members.field("partners"))
+    left = np.repeat(np.arange(len(nodes)), np.diff(bounds))
+    right = np.searchsorted(nodes, listed.to_numpy())
+    texts = pc.utf8_lower(members.field("text"))
+    sets = Sets(*shingle_sets(texts, scheme.shingle_words), len(nodes))
+    shared, sizes = listed_overlaps(sets, left, right), np.bincount(sets.holders)
+    linked = shared / (sizes[left] + sizes[right] - shared) >= scheme.threshold
+    left, right = left[linked], right[linked]
+    partners, roots = np.zeros(len(nodes), np.int64), connect(np.arange(len(nodes)), left, right)
+    np.add.at(partners, np.append(left, right), copies[np.append(right, left)])
     return nodes[partners > 0], nodes[roots[partners > 0]], partners[partners > 0]
-
-
-def _shared_shingles(
-    shingles: np.ndarray, holders: np.ndarray, sides: list[np.ndarray]
-) -> np.ndarray:
-    """How many shingles each text of one side shares with each other text of the other side."""
-    matters = np.bincount(shingles) > 1
-    for side in sides:
-        matters &= np.bincount(shingles, side[holders]) > 0
-    kept = matters[shingles]
-    columns, holders = (np.cumsum(matters) - 1)[shingles[kept]], holders[kept]
-    shared = np.zeros([side.sum() for side in sides])
-    for first in range(0, matters.sum(), _SHINGLES_AT_ONCE):
-        part = slice(*np.searchsorted(columns, [first, first + _SHINGLES_AT_ONCE]))
-        held = np.zeros((len(sides[0]), columns[part][-1] - first + 1), np.float32)
-        held[holders[part], columns[part] - first] = 1
-        shared += held[sides[0]] @ held[sides[1]].T
-    return shared
-
-
-def _lowest_connected(count: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """For each of ``count`` members, the lowest one that the edges from ``a`` to ``b`` reach."""
-    roots = np.arange(count)
-    while len(a):
-        np.minimum.at(roots, np.maximum(a, b), np.minimum(a, b))
-        while (roots != roots[roots]).any():
-            roots = roots[roots]
-        apart = roots[a] != roots[b]
-        a, b = roots[a[apart]], roots[b[apart]]
-    return roots
