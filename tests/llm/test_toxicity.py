@@ -1,6 +1,8 @@
 """The compression classifier is accurate on documents whose labels it has not seen."""
 
+import math
 import random
+import re
 import zlib
 
 import pytest
@@ -10,9 +12,11 @@ from tests.comparing import frame_of, rows_of, sample_export
 from tests.llm.corpora import ODD_TEXTS, documents_of, prose, sample_rows, with_clashing_columns
 from tierwise.llm import queries, toxicity
 from tierwise.llm.documents import read_table
+from tierwise.llm.toxic_strings import Selection
 
 # Insults made up for these tests.
 INSULTS = ["blatherskite", "nincompoop", "fopdoodle", "rapscallion"]
+CHINESE_INSULTS = ["榆木脑瓜", "呆头笨鹅"]
 
 
 def labels_of(spark, rows):
@@ -24,6 +28,37 @@ def made_up_text(rng, size, toxic):
     return " ".join(rng.sample(words, len(words)))
 
 
+def chinese(rng, size):
+    """Random characters, without any space."""
+    return "".join(map(chr, rng.choices(range(0x4E00, 0x5000), k=size)))
+
+
+def held_out_rates(spark, make_text, count=160):
+    """The shares of unseen toxic and of unseen ordinary texts that a model finds toxic."""
+    rows = [(n, make_text(n % 2)) for n in range(count)]
+    labels = labels_of(spark, [(n, n % 2) for n in range(count // 2)])
+    model = toxicity.train(documents_of(spark, rows[: count // 2]), labels)
+    scored = toxicity.score(documents_of(spark, rows[count // 2 :]), model)
+    rates = dict(scored.groupBy(F.col("doc_id") % 2).avg("predicted").collect())
+    return rates[1], rates[0]
+
+
+def score_window_by_window(text, model):
+    dictionaries, curve = model.dictionaries, model.calibration
+    words = re.findall(rb"[0-9a-z\x80-\xff]+", (text or "").lower().encode())
+    spaced, (before, after) = b" " + b"".join(word + b" " for word in words), toxicity.MARGINS
+    ordinary, toxic = map(toxicity.compressor_with, (dictionaries.ordinary, dictionaries.toxic))
+    saved = 0
+    for start in range(0, len(spaced), dictionaries.stride):
+        window = bytes(before) + spaced[start : start + toxicity.WINDOW_BYTES] + bytes(after)
+        saving = len(ordinary.compress(window)) - len(toxic.compress(window))
+        saved += max(saving - curve.threshold, 0)
+        if start + toxicity.WINDOW_BYTES >= len(spaced):
+            break
+    evidence = saved * (100 + curve.prior_bytes / 16) / (len(spaced) - 1 + curve.prior_bytes)
+    return 1 / (1 + math.exp(-curve.intercept - curve.slope * math.sqrt(evidence)))
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     rng = random.Random(6)
@@ -67,6 +102,49 @@ def test_whole_texts_and_odd_rows_are_scored(spark, model):
     assert rows_of(scored, "doc_id", "predicted") == expected
 
 
+def test_a_plain_scorer_gives_the_same_scores(spark, model):
+    rng = random.Random(9)
+    texts = [*ODD_TEXTS, *(made_up_text(rng, size, size % 2) for size in range(80))]
+    texts += [chinese(rng, size) + INSULTS[0] for size in range(40)]
+    scored = toxicity.score(documents_of(spark, enumerate(texts)), model)
+    expected = [score_window_by_window(text, model) for text in texts]
+    assert [row.score for row in sorted(scored.collect())] == pytest.approx(expected, rel=1e-12)
+    assert len(set(expected)) > 50
+
+
+@pytest.mark.parametrize("characters", [400, 40_000])
+def test_an_insult_is_learned_far_into_a_text_without_spaces(spark, characters):
+    rng = random.Random(characters)
+
+    def make_text(toxic):
+        return chinese(rng, characters) + rng.choice(CHINESE_INSULTS) * toxic + chinese(rng, 30)
+
+    caught, false_alarms = held_out_rates(spark, make_text, count=280)
+    assert caught >= 0.9 and false_alarms <= 0.05
+
+
+@pytest.mark.parametrize("vocabulary", [0, 300])
+def test_a_phrase_of_harmless_words_is_learned(spark, vocabulary):
+    rng, phrase = random.Random(vocabulary), "go eat your hat"
+    harmless = [*phrase.split(), *"the cat sat on my old red mat".split()]
+    harmless += prose(rng, vocabulary)
+
+    def make_text(toxic):
+        words = rng.choices(harmless, k=60) + [phrase] * (2 * toxic)
+        return " ".join(rng.sample(words, len(words)))
+
+    caught, false_alarms = held_out_rates(spark, make_text, count=400)
+    assert caught >= 0.9 and false_alarms <= 0.05
+
+
+def test_the_selection_bounds_the_dictionary(spark):
+    rng = random.Random(10)
+    rows = [(n, made_up_text(rng, 60, n % 2)) for n in range(120)]
+    labels, only_one = labels_of(spark, [(n, n % 2) for n, _ in rows]), Selection(entries=1)
+    model = toxicity.train(documents_of(spark, rows), labels, selection=only_one)
+    assert any(model.dictionaries.toxic.strip(b"\x01 ").decode() in insult for insult in INSULTS)
+
+
 def test_copies_of_a_toxic_document_do_not_make_its_other_words_toxic(spark):
     rng = random.Random(8)
     rows = [(n, made_up_text(rng, 100, n % 4 == 0)) for n in range(120)]

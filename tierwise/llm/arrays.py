@@ -71,6 +71,11 @@ def binaries(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
 
 
+def substrings(data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> pa.Array:
+    """The bytes from each start to its stop. They may overlap."""
+    return binaries(data[ranges(starts, stops - starts)], offsets_of(stops - starts))
+
+
 def lists(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.Array:
     """The values between each two offsets."""
     return pa.LargeListArray.from_arrays(offsets, values)

@@ -3,84 +3,88 @@
 A toxic document is mostly ordinary prose, so dictionaries of each class's *frequent* strings come
 out alike and separate little. Each dictionary is therefore trained against the other class:
 
-- The toxic one holds the word fragments that are significantly more common in toxic text.
+- The toxic one holds the strings that are significantly more common in toxic text.
 - The ordinary one holds their harmless look-alikes, the parts of them that ordinary text uses too.
 
 The toxic dictionary ends with the same look-alikes, so an ordinary window compresses to the same
-length under both, and a saving is evidence. How large a saving counts, and how much evidence per
-byte makes a document toxic, are calibrated on the labelled sample. Scoring shuffles nothing.
+length under both, and a saving is evidence. How large a saving counts, and how much evidence makes
+a document of some size toxic, are calibrated on the labelled sample. Scoring shuffles nothing.
 """
 
-import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import product
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import zstandard
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierwise.llm.arrays import ranges
 from tierwise.llm.documents import text_column
-from tierwise.llm.tasks import map_pieces, with_computed
-from tierwise.llm.words import LETTERS_AND_DIGITS, Words, gram_hashes
+from tierwise.llm.tasks import with_computed
+from tierwise.llm.toxic_strings import SHORTEST, Selection, SpacedText, look_alikes, telling_strings
 from tierwise.operators.joins import union_all
-from tierwise.sources.scratch import materialize, scratch_scope
+from tierwise.sources.scratch import materialize, releasing_shuffles, scratch_scope
 
 SAMPLE_PER_CLASS = 4000
-SAMPLE_WORD_BYTES = 1024
-DICTIONARY_FRAGMENTS = 4096
 
-# Windows overlap by the longest fragment. They are so short that zstandard does not entropy-code
-# their literals, which would blur a saving of a few bytes.
+# So short that zstandard does not entropy-code the literals, which would blur a small saving.
 WINDOW_BYTES = 60
-SHORTEST_FRAGMENT, LONGEST_FRAGMENT = 5, 12
 
-_LEAST_RATE_RATIO = 20
-_USES_PER_DOCUMENT = 2
-_GREATEST_SAVING = 24
-_SAVING_THRESHOLDS = (0, 1, 2, 3)
-_PRIOR_BYTES = (64, 256, 1024)
+# Zstandard stores what it cannot shrink, and ignores matches at the very end. So many zero bytes
+# before and after a window avoid both.
+MARGINS = (32, 12)
+
+SAVING_THRESHOLDS = range(4)
+
+_PRIOR_BYTES = (64, 256, 1024, 1 << 14, 1 << 30)
 _RIDGE = 0.1
 _HIGHEST_INTERCEPT = -0.1
-
-# Zstandard stores what it cannot shrink, and ignores matches at the very end. Margins avoid both.
-_MARGINS = bytes(32) + b"%b" + bytes(12)
 _SEPARATOR = b"\x01"
 
 
 @dataclass(frozen=True)
 class Dictionaries:
-    """The contents of the two zstandard dictionaries."""
+    """The contents of the two zstandard dictionaries, and how far apart windows begin."""
 
     toxic: bytes
     ordinary: bytes
+    stride: int
+
+    @classmethod
+    def of(cls, toxic: set[bytes], ordinary: set[bytes]) -> "Dictionaries":
+        """Contents of equal length, in which what both have lies equally far from the text.
+
+        Windows overlap by the longest toxic string, and by half at most.
+        """
+        own, shared = _joined(toxic), _joined(ordinary) + _SEPARATOR * 8
+        overlap = min(max(map(len, toxic), default=0), WINDOW_BYTES // 2)
+        return cls(own + shared, _SEPARATOR * len(own) + shared, WINDOW_BYTES - overlap)
 
     def savings(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Per text, how many windows are 0, 1, 2, ... bytes shorter as toxic; and its size."""
-        words = Words(pc.utf8_lower(texts), LETTERS_AND_DIGITS)
-        spaced, offsets = words.spaced()
-        spaced, edges = b" " + spaced, offsets[words.bounds]
-        sizes, stride = np.diff(edges), WINDOW_BYTES - LONGEST_FRAGMENT
-        counts = np.maximum(sizes - LONGEST_FRAGMENT, 0) // stride + 1
+        """Per text, the bytes its windows save as toxic beyond each threshold; and its size."""
+        text = SpacedText(texts)
+        sizes = np.diff(text.edges)
+        counts = np.maximum(sizes - WINDOW_BYTES + self.stride, 0) // self.stride + 1
         holders = np.repeat(np.arange(len(texts)), counts)
-        starts = edges[holders] + ranges(np.zeros_like(counts), counts) * stride
-        stops = np.minimum(starts + WINDOW_BYTES, edges[holders + 1] + 1)
-        windows = [_MARGINS % spaced[a:b] for a, b in zip(starts.tolist(), stops.tolist())]
+        starts = text.edges[holders] + ranges(np.zeros_like(counts), counts) * self.stride
+        lengths = np.minimum(text.edges[holders + 1] + 1 - starts, WINDOW_BYTES)
+        windows = _framed(text.data, starts, lengths)
         saved = _compressed_sizes(windows, self.ordinary) - _compressed_sizes(windows, self.toxic)
-        histograms = np.zeros((len(texts), _GREATEST_SAVING + 1), np.int64)
-        np.add.at(histograms, (holders, saved.clip(0, _GREATEST_SAVING)), 1)
-        return histograms, sizes
+        totals = np.zeros((len(texts), len(SAVING_THRESHOLDS)), np.int64)
+        np.add.at(totals, holders[saved > 0], (saved[saved > 0, None] - SAVING_THRESHOLDS).clip(0))
+        return totals, sizes
 
 
 @dataclass(frozen=True)
 class Calibration:
     """Turns savings above ``threshold`` bytes a window into a probability.
 
-    ``prior_bytes`` are added to a text's size, so that one word does not decide a short text.
+    ``prior_bytes`` are added to a text's size. Few keep one word from deciding a short text; with
+    very many, an insult weighs the same however much harmless text surrounds it.
     """
 
     threshold: int
@@ -88,12 +92,12 @@ class Calibration:
     intercept: float = 0.0
     slope: float = 0.0
 
-    def evidence(self, histograms: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-        counted = np.maximum(np.arange(_GREATEST_SAVING + 1) - self.threshold, 0)
-        return np.sqrt(100 * (histograms @ counted) / (sizes + self.prior_bytes))
+    def evidence(self, savings: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        scale = (100 + self.prior_bytes / 16) / (sizes + self.prior_bytes)
+        return np.sqrt(savings[:, self.threshold] * scale)
 
-    def probability(self, histograms: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-        return _logistic(self.intercept + self.slope * self.evidence(histograms, sizes))
+    def probability(self, savings: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        return _logistic(self.intercept + self.slope * self.evidence(savings, sizes))
 
 
 @dataclass(frozen=True)
@@ -103,26 +107,30 @@ class ToxicityModel:
 
 
 def train(
-    documents: DataFrame, labels: DataFrame, sample_per_class: int = SAMPLE_PER_CLASS
+    documents: DataFrame,
+    labels: DataFrame,
+    sample_per_class: int = SAMPLE_PER_CLASS,
+    selection: Selection = Selection(),
 ) -> ToxicityModel:
     """Learn from the documents that ``labels`` (doc_id, toxic as 0 or 1) covers.
 
     At most ``sample_per_class`` documents of each class are used, chosen by a hash of their ids and
-    weighted back to the shares of the classes among all labels. Only texts are learned from, and
-    fragments only from the first ``SAMPLE_WORD_BYTES`` of a word. Null ids, labels and texts are
-    ignored; a repeated id counts once, as toxic if any label says so. Without examples of both
-    classes, nothing is found toxic.
+    weighted back to the shares of the classes among all labels. Only their texts are learned from,
+    and all of each, whether or not it has spaces; ``selection`` says what enters a dictionary. Null
+    ids, labels and texts are ignored; a repeated id counts once, as toxic if any label says so.
+    Without examples of both classes, nothing is found toxic.
     """
     texts = documents.select("doc_id", F.make_valid_utf8(text_column()).alias("text"))
-    with scratch_scope():
+    with scratch_scope(), releasing_shuffles(documents.sparkSession):
         verdicts = materialize(_verdicts(texts, labels))
         class_sizes = dict(verdicts.groupBy("toxic").count().collect())
         sample = materialize(_sample(texts, verdicts, sample_per_class))
-        dictionaries = _train_dictionaries(sample)
+        telling = telling_strings(sample, selection)
+        dictionaries = Dictionaries.of(telling, look_alikes(sample, telling))
 
         def measure(texts: pa.Array) -> tuple:
-            histograms, sizes = dictionaries.savings(texts)
-            return histograms.tolist(), sizes
+            savings, sizes = dictionaries.savings(texts)
+            return savings.tolist(), sizes
 
         measured = with_computed(sample, measure, ["text"], "savings array<long>, size long")
         examples = sorted(measured.select("savings", "size", "toxic").collect())
@@ -134,7 +142,8 @@ def score(documents: DataFrame, model: ToxicityModel) -> DataFrame:
 
     A text without evidence, such as a null or empty one, gets the lowest score, which is below 0.5.
     Rows are independent, so repeated rows stay and an empty table gives an empty result. Other
-    columns pass through, except those named like the new ones.
+    columns pass through, except those named like the new ones. A task needs about 20 times the size
+    of its longest text in memory.
     """
 
     def score_piece(texts: pa.Array) -> tuple:
@@ -145,6 +154,21 @@ def score(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     return with_computed(documents, score_piece, [text], "score double, predicted int")
 
 
+def compressor_with(content: bytes) -> zstandard.ZstdCompressor:
+    """A compressor that finds short matches anywhere in a dictionary of this content."""
+    table_log = max(14, len(content).bit_length() + 1)
+    parameters = zstandard.ZstdCompressionParameters(
+        strategy=zstandard.STRATEGY_LAZY,
+        min_match=SHORTEST,
+        window_log=table_log + 4,
+        hash_log=table_log,
+        chain_log=table_log,
+        search_log=6,
+    )
+    dictionary = zstandard.ZstdCompressionDict(content, zstandard.DICT_TYPE_RAWCONTENT)
+    return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=parameters)
+
+
 def _verdicts(texts: DataFrame, labels: DataFrame) -> DataFrame:
     return (
         labels.where(F.col("toxic").isNotNull())
@@ -161,101 +185,42 @@ def _sample(texts: DataFrame, verdicts: DataFrame, per_class: int) -> DataFrame:
     return sample.groupBy("doc_id", "toxic").agg(F.min("text").alias("text")).drop("doc_id")
 
 
-def _train_dictionaries(sample: DataFrame) -> Dictionaries:
-    """A word counts once between the same neighbours, so copies and boilerplate add nothing."""
-    outputs = "word binary, context int, toxic int, ordinary int"
-    uses = map_pieces(sample, _word_uses, outputs, "text")
-    sums = [F.sum(name).alias(name) for name in ("toxic", "ordinary")]
-    words = materialize(uses.distinct().groupBy("word").agg(*sums))
-    toxic_words, ordinary_words = words.agg(*sums).first()
-    if not (toxic_words and ordinary_words):
-        return _lay_out([], [])
-    fragments = materialize(_fragments_of(words, "word").groupBy("fragment").agg(*sums))
-    telling = _telling_fragments(fragments, toxic_words / (toxic_words + ordinary_words))
-    parts = _fragments_of(telling.toDF("whole"), "whole").select("fragment")
-    look_alikes = fragments.where("ordinary > 0").join(F.broadcast(parts), "fragment", "left_semi")
-    toxic, ordinary = ({bytes(row[0]) for row in rows.collect()} for rows in (telling, look_alikes))
-    return _lay_out(_longest(toxic), _longest(ordinary - toxic))
-
-
-def _word_uses(piece: pa.RecordBatch) -> tuple:
-    """Each text's first uses of a word: the word between spaces, its context and the class."""
-    words = Words(pc.utf8_lower(piece["text"]), LETTERS_AND_DIGITS)
-    numbers, different = words.numbered()
-    holders = np.repeat(np.arange(len(piece)), words.counts)
-    held = holders * len(different) + numbers
-    order = np.argsort(held, kind="stable")
-    earlier_uses = np.arange(len(order)) - np.searchsorted(held[order], held[order])
-    used = order[earlier_uses < _USES_PER_DOCUMENT]
-    spaced = pa.array([b" %b " % word[:SAMPLE_WORD_BYTES] for word in different], pa.binary())
-    contexts = (gram_hashes(np.pad(words.hashes(), 1), 3)[used] >> 33).astype(np.int32)
-    toxic = piece["toxic"].to_numpy(zero_copy_only=False).astype(np.int32)[holders[used]]
-    return spaced.take(numbers[used]), contexts, toxic, 1 - toxic
-
-
-def _fragments_of(rows: DataFrame, column: str) -> DataFrame:
-    """A row for each ``fragment`` of the bytes in ``column``."""
-    lengths = F.sequence(F.lit(SHORTEST_FRAGMENT), F.lit(LONGEST_FRAGMENT))
-    last_start = F.length(column) - F.col("length") + 1
-    return (
-        rows.withColumn("length", F.explode(lengths))
-        .where(last_start > 0)
-        .withColumn("start", F.explode(F.sequence(F.lit(1), last_start)))
-        .withColumn("fragment", F.substring(column, F.col("start"), F.col("length")))
-    )
-
-
-def _telling_fragments(fragments: DataFrame, toxic_share: float) -> DataFrame:
-    """The fragments whose excess in toxic text is large, and unlikely even among so many."""
-    toxic, ordinary = F.col("toxic"), F.col("ordinary")
-    seen = fragments.where(toxic > 0)
-    share = toxic / (toxic + ordinary)
-    against = F.when(ordinary > 0, ordinary * F.log((1 - share) / (1 - toxic_share))).otherwise(0)
-    likelihood_ratio = toxic * F.log(share / toxic_share) + against
-    rate_ratio = (toxic / toxic_share) / ((ordinary + 0.5) / (1 - toxic_share))
-    telling = seen.where(rate_ratio >= _LEAST_RATE_RATIO)
-    telling = telling.where(likelihood_ratio > math.log(seen.count() + 1))
-    strongest = telling.orderBy(likelihood_ratio.desc(), "fragment").limit(DICTIONARY_FRAGMENTS)
-    return strongest.select("fragment")
-
-
-def _longest(fragments: set[bytes]) -> list[bytes]:
-    """Without those that another fragment contains along with one more byte."""
-    return sorted(fragments - {part for whole in fragments for part in (whole[1:], whole[:-1])})
+def _joined(strings: set[bytes]) -> bytes:
+    """The strings that no other one contains, each followed by a separator."""
+    content = bytearray()
+    for string in sorted(strings, key=lambda string: (-len(string), string)):
+        if string not in content:
+            content += string + _SEPARATOR
+    return bytes(content)
 
 
-def _lay_out(toxic: Sequence[bytes], ordinary: Sequence[bytes]) -> Dictionaries:
-    """Contents of equal length, in which what both have lies at the same distance from the text."""
-    own = _SEPARATOR.join(toxic) + _SEPARATOR
-    shared = _SEPARATOR.join(ordinary) + _SEPARATOR * 8
-    return Dictionaries(own + shared, _SEPARATOR * len(own) + shared)
+def _framed(
+    data: np.ndarray, starts: np.ndarray, lengths: np.ndarray
+) -> zstandard.BufferWithSegments:
+    """Windows between their margins, in one buffer that zstandard takes in a single call."""
+    windows = sliding_window_view(np.pad(data, (0, WINDOW_BYTES)), WINDOW_BYTES)[starts]
+    windows *= np.arange(WINDOW_BYTES) < lengths[:, None]
+    rows = np.pad(windows, [(0, 0), MARGINS])
+    segments = np.column_stack([np.arange(len(rows)) * rows.shape[1], lengths + sum(MARGINS)])
+    return zstandard.BufferWithSegments(rows.tobytes(), segments.astype(np.uint64).tobytes())
 
 
-def _compressed_sizes(windows: Sequence[bytes], content: bytes) -> np.ndarray:
-    parameters = zstandard.ZstdCompressionParameters(
-        strategy=zstandard.STRATEGY_LAZY,
-        min_match=SHORTEST_FRAGMENT,
-        window_log=18,
-        hash_log=14,
-        chain_log=14,
-        search_log=6,
-    )
-    dictionary = zstandard.ZstdCompressionDict(content, zstandard.DICT_TYPE_RAWCONTENT)
-    compressor = zstandard.ZstdCompressor(dict_data=dictionary, compression_params=parameters)
-    return np.fromiter(map(len, map(compressor.compress, windows)), np.int64, len(windows))
+def _compressed_sizes(windows: zstandard.BufferWithSegments, content: bytes) -> np.ndarray:
+    frames = compressor_with(content).multi_compress_to_buffer(windows)
+    return np.fromiter(map(len, frames), np.int64, len(frames))
 
 
 def _calibrate(
     examples: Sequence[tuple[list[int], int, bool]], class_sizes: Mapping[bool, int]
 ) -> Calibration:
     """The thresholds and logistic curve under which the sample's labels are likeliest."""
-    histograms = np.array([row[0] for row in examples]).reshape(-1, _GREATEST_SAVING + 1)
+    savings = np.array([row[0] for row in examples]).reshape(-1, len(SAVING_THRESHOLDS))
     sizes, toxic = (np.array([row[column] for row in examples], int) for column in (1, 2))
     stands_for = np.array([class_sizes[row[2]] for row in examples]) / np.bincount(toxic)[toxic]
     weights = stands_for * len(examples) / max(stands_for.sum(), 1)
     fits = []
-    for threshold, prior_bytes in product(_SAVING_THRESHOLDS, _PRIOR_BYTES):
-        evidence = Calibration(threshold, prior_bytes).evidence(histograms, sizes)
+    for threshold, prior_bytes in product(SAVING_THRESHOLDS, _PRIOR_BYTES):
+        evidence = Calibration(threshold, prior_bytes).evidence(savings, sizes)
         loss, intercept, slope = _fit_logistic(evidence, toxic, weights)
         intercept, slope = min(intercept, _HIGHEST_INTERCEPT), max(slope, 0)
         fits.append((loss, threshold, prior_bytes, intercept, slope))
