@@ -9,8 +9,16 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark import Broadcast, SparkContext
 
-from tests.comparing import frame_of, rows_of
-from tests.llm.corpora import ODD_TEXTS, documents_of, prose, with_clashing_columns
+from tests.comparing import frame_of, rows_of, sample_export
+from tests.llm.corpora import (
+    ODD_TEXTS,
+    documents_of,
+    prose,
+    sample_rows,
+    sha256,
+    with_clashing_columns,
+)
+from tierwise.llm import queries
 from tierwise.llm.automaton import SuffixAutomaton
 from tierwise.llm.decontamination import AUTOMATON_BYTES, decontaminate
 
@@ -78,6 +86,22 @@ def test_planted_passages_and_odd_rows(spark, coverage, automaton_bytes):
         assert hit or row.kept_text == row.text
 
 
+def test_the_generated_documents(spark):
+    holders, expected = {}, []
+    for item_id, text in sample_rows("sf0.01", "benchmark", "item_id", "text"):
+        for window in windows_of(words_of(text), max(1, min(10, len(words_of(text))))):
+            holders.setdefault(window, set()).add(str(item_id))
+    sizes = set(map(len, holders))
+    for doc_id, text in sorted(sample_rows("sf0.01", "documents", "doc_id", "text")):
+        words = words_of(text)
+        placed = (own for size in sizes for own in enumerate(windows_of(words, size)))
+        found = [(at, window) for at, window in placed if window in holders]
+        hit = {place for at, window in found for place in range(at, at + len(window))}
+        ids = sorted({item_id for _, window in found for item_id in holders[window]})
+        expected.append((doc_id, len(words), len(hit), len(ids), sha256(",".join(ids)), bool(hit)))
+    assert rows_of(queries.benchmark_overlap(spark, sample_export("sf0.01"))) == expected
+
+
 def test_only_the_passage_is_cut_out(spark):
     documents = documents_of(spark, [(1, "Intro.\nWhat is  two PLUS two? Outro!")])
     result = decontaminate(documents, benchmark_of(spark, [(7, "what is two plus two")]))

@@ -1,6 +1,7 @@
 """Shards get even shares of the lookup table, and keep their rows when others come and go."""
 
 from collections import Counter
+from itertools import cycle, islice
 from pathlib import Path
 
 import numpy as np
@@ -12,6 +13,24 @@ from tests.llm.corpora import ODD_TEXTS, documents_of, with_clashing_columns
 from tierwise.llm.sharding import TABLE_SIZE, assign_shards, lookup_table, write_shards
 
 
+def take_turns(shards, size):
+    """List each shard's whole permutation, and let each in turn claim its first free slot."""
+    preferences, owners = {}, {}
+    for shard in shards:
+        first, step = (xxhash.xxh64_intdigest(b"%d" % shard, seed) for seed in (0, 1))
+        preferences[shard] = [(first + n * (step % (size - 1) + 1)) % size for n in range(size)]
+        assert sorted(preferences[shard]) == list(range(size))
+    untried = {shard: iter(slots) for shard, slots in preferences.items()}
+    for shard in islice(cycle(shards), size):
+        owners[next(slot for slot in untried[shard] if slot not in owners)] = shard
+    return [owners[slot] for slot in range(size)]
+
+
+@pytest.mark.parametrize("shards, size", [([0], 2), (range(7), 7), ([3, 40, 41], 101)])
+def test_the_table_is_what_taking_turns_gives(shards, size):
+    assert lookup_table(dict.fromkeys(shards, 1), size).tolist() == take_turns(shards, size)
+
+
 @pytest.mark.parametrize("shards, size", [(1, 2), (7, 7), (3, 101), (256, TABLE_SIZE)])
 def test_shares_differ_by_one_slot_at_most(shards, size):
     shares = np.bincount(lookup_table(shards, size))
@@ -38,7 +57,7 @@ def test_impossible_tables_are_refused(shards, size):
 
 
 def test_a_row_goes_to_the_owner_of_its_slot(spark):
-    table = lookup_table(16)
+    table = take_turns(range(16), TABLE_SIZE)
     placed = rows_of(assign_shards(spark.range(-50, 4000).toDF("doc_id"), 16))
     for doc_id, shard in placed:
         digest = xxhash.xxh64_digest(b"%d" % doc_id, seed=42)

@@ -6,8 +6,16 @@ from collections import Counter
 
 import pytest
 
-from tests.comparing import rows_of
-from tests.llm.corpora import ODD_TEXTS, documents_of, prose, with_clashing_columns
+from tests.comparing import rows_of, sample_export
+from tests.llm.corpora import (
+    ODD_TEXTS,
+    documents_of,
+    prose,
+    sample_rows,
+    sha256,
+    with_clashing_columns,
+)
+from tierwise.llm import queries
 from tierwise.llm.substrings import remove_repeated_passages
 
 
@@ -57,6 +65,17 @@ def test_boilerplate_periodic_long_and_odd_rows(spark):
     assert {row.row_id for row in results} == {"own row_id"}
 
 
+def test_the_generated_documents(spark):
+    rows, expected = sample_rows("sf0.01", "documents", "doc_id", "text"), []
+    counts = Counter(window for _, text in rows for window in windows_of(words_of(text), 35))
+    for doc_id, words in sorted((doc_id, words_of(text)) for doc_id, text in rows):
+        starts = (at for at, window in enumerate(windows_of(words, 35)) if counts[window] > 1)
+        removed = {place for at in starts for place in range(at, at + 35)}
+        kept = " ".join(word for at, word in enumerate(words) if at not in removed)
+        expected.append((doc_id, len(words), len(removed), sha256(kept)))
+    assert rows_of(queries.repeated_passages(spark, sample_export("sf0.01"))) == expected
+
+
 def test_what_stays_keeps_its_spacing(spark):
     rows = [(1, "First  line\nsame old words\n\nLast\tline "), (2, "same old words")]
     results = remove_repeated_passages(documents_of(spark, rows), window=3)

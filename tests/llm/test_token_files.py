@@ -117,6 +117,12 @@ def test_one_id_no_ids_and_wide_ids(spark, tmp_path, id_lists):
     assert read_back(spark, tmp_path) == list(enumerate(id_lists))
 
 
+def test_null_lists_and_null_ids_stand_for_no_token(spark, tmp_path):
+    rows = [(0, None), (1, [4, None, 5]), (2, [-1]), (3, [6])]
+    write_token_files(pack_ids(frame_of(spark, rows, "doc_id long, ids array<int>")), str(tmp_path))
+    assert read_back(spark, tmp_path) == [(0, []), (1, [4, 5]), (2, []), (3, [6])]
+
+
 def test_the_query_reports_places_and_checksums_of_compressed_ids(spark):
     doc_ids, texts = zip(*sorted(sample_rows("sf0.01", "documents", "doc_id", "text")))
     id_lists = library_ids(queries.WORD_TOKENIZER_FILE, texts)

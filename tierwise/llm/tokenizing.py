@@ -54,11 +54,15 @@ def tokenize(
 
 
 def pack_ids(tokens: DataFrame) -> DataFrame:
-    """Add ``packed_ids`` and ``n_tokens`` for a list of ``ids``, such as BPE encoding gives."""
+    """Add ``packed_ids`` and ``n_tokens`` for a list of ``ids``, such as BPE encoding gives.
+
+    A null list has no ids, and a null or negative id stands for no token, as in decoding.
+    """
 
     def pack(id_lists: pa.Array) -> tuple:
         ids, bounds = flat_values(id_lists)
-        ids = ids.to_numpy()
+        ids = ids.fill_null(-1).to_numpy()
+        ids, bounds = ids[ids >= 0], offsets_of(ids >= 0)[bounds]
         return binaries(ids.astype(_id_type(ids.max(initial=0))), bounds), np.diff(bounds)
 
     return with_computed(tokens, pack, ["ids"], _PACKED)
