@@ -4,6 +4,10 @@ Each stage takes a session, the documents that the stage before kept, and the fo
 ``labels`` and ``benchmark`` tables. The cleaning stages return the columns that they were given.
 They leave a document with nothing to object to exactly as it is, also one with a null or empty
 text. Null or repeated ids and empty tables are treated as each operator describes.
+
+Other columns come through every cleaning stage unchanged, even if they are named like an operator's
+output; only ``n_chars`` follows a text that was cut. A text of any length is processed whole,
+within one task, which needs the memory that its operator states.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
