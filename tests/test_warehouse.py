@@ -1,5 +1,6 @@
 """Tables change together or not at all, and read back as they were changed."""
 
+import shutil
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -10,7 +11,7 @@ import pytest
 from tests import building as build
 from tests.comparing import frame_of, rows_of
 from tests.stopping import stop_while_writing
-from tierwise.plans.maintenance import compact_tables
+from tierwise.plans.maintenance import compact_tables, superseded_folders
 from tierwise.sources import warehouse as warehouse_module
 from tierwise.sources.catalog import scan_table
 from tierwise.sources.scratch import fresh_folder, keeps_only_result, materialize, scratch_scope
@@ -50,6 +51,28 @@ def test_a_writer_with_an_outdated_state_is_refused(spark, warehouse, output_dir
     assert rows_of(Warehouse(spark, output_dir).read("a")) == [(1, "first")]
 
 
+def test_exactly_the_folders_that_nothing_needs_are_superseded(spark, warehouse, output_dir, rows):
+    assert superseded_folders(spark, output_dir).collect() == []
+    warehouse.draft("abandoned").commit([append("a", rows((1, "abandoned")))])
+    by_id = replace_partitions("b", rows((1, "kept"), (2, "outdated")), "id")
+    warehouse.commit([replace("a", rows((1, "replaced"))), by_id])
+    with stop_while_writing("b"):
+        warehouse.commit([append("a", rows((1, "stopped"))), by_id])
+    current = rows((2, "current"))
+    warehouse.commit([replace("a", current), replace_partitions("b", current, "id")])
+    warehouse.draft("paused").commit([append("a", rows((3, "resumable")))])
+
+    listed = superseded_folders(spark, output_dir).collect()
+    assert [row.table_name for row in listed] == ["a", "a", "a", "b"]
+    for row in listed:
+        shutil.rmtree(urlparse(row.folder).path)
+    files = map(str, Path(output_dir).rglob("*.parquet"))
+    left = {value for value, in spark.read.schema("value string").parquet(*files).collect()}
+    assert left == {"kept", "current", "resumable"}
+    warehouse.publish(warehouse.draft("paused"))
+    assert warehouse.read("a").count() == warehouse.read("b").count() == 2
+
+
 def test_rows_of_another_shape_are_refused(warehouse, rows):
     warehouse.commit([append("a", rows((1, "x")))])
     with pytest.raises(ValueError, match="must have the columns"):

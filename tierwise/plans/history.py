@@ -4,8 +4,10 @@ They are what keeps a rerun from doing it twice, so they must not outlive the ro
 describe. A load that replaces platform tables therefore has to discard them too.
 """
 
+from pyspark.sql import SparkSession
+
 from tierwise.operators.requests import OTHER, REQUEST_KINDS
-from tierwise.sources.schemas import RULED_TABLES
+from tierwise.sources.schemas import PLATFORM_TABLES, RULED_TABLES
 from tierwise.sources.warehouse import Warehouse
 
 REJECTED_TABLE = "rejected_requests"
@@ -13,6 +15,8 @@ REQUEST_TAGS_TABLE = "request_tags"
 PRICE_REVIEW_TABLE = "tier_price_review"
 BILLING_LOG_TABLE = "billing_log"
 DELIVERY_SUMMARY_TABLE = "delivery_summary"
+DELIVERY_DIGESTS_TABLE = "delivery_digests"
+APPLIED_CHANGES_TABLE = "applied_changes"
 IMPORT_LOG_TABLE = "import_log"
 ERASURE_LOG_TABLE = "erasure_log"
 GUARDED_SAVES_TABLE = "guarded_saves"
@@ -30,6 +34,8 @@ HISTORY_TABLES = (
     PRICE_REVIEW_TABLE,
     BILLING_LOG_TABLE,
     DELIVERY_SUMMARY_TABLE,
+    DELIVERY_DIGESTS_TABLE,
+    APPLIED_CHANGES_TABLE,
     IMPORT_LOG_TABLE,
     ERASURE_LOG_TABLE,
     GUARDED_SAVES_TABLE,
@@ -49,3 +55,11 @@ def refuse_if_changed(warehouse: Warehouse) -> None:
                 f"Loading into {warehouse.root} would lose the changes recorded in {name}. Append"
                 " a delivery, load into a new folder, or run load_platform with discard_changes."
             )
+
+
+def separate_warehouse(spark: SparkSession, folder: str | None) -> Warehouse:
+    """A warehouse for whole copies of rows, which an erasure in the platform's own would miss."""
+    warehouse = Warehouse(spark, folder)
+    if any(name in warehouse for name in PLATFORM_TABLES):
+        raise ValueError(f"{warehouse.root} holds the platform's tables; choose another folder")
+    return warehouse

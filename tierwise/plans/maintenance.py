@@ -11,3 +11,15 @@ def compact_tables(spark: SparkSession, output_dir: str, tables: tuple[str, ...]
     warehouse = Warehouse(spark, output_dir)
     warehouse.compact(tables)
     return row_counts({name: warehouse.read(name) for name in tables}, "table_name", "row_count")
+
+
+def superseded_folders(spark: SparkSession, output_dir: str) -> DataFrame:
+    """List the folders of a warehouse that no table needs any more, with their sizes.
+
+    They hold earlier states, erased data included, and what stopped jobs left. No job deletes them,
+    since a reader may still be at work there. Remove them yourself, from a list that was taken
+    while no job was writing. What a stopped job can still resume from is not listed.
+    """
+    folders = Warehouse(spark, output_dir).superseded()
+    rows = [(table, path.qualified(), path.stamp()[1]) for table, path in folders]
+    return spark.createDataFrame(rows, "table_name string, folder string, n_bytes long")

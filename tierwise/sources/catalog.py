@@ -18,14 +18,16 @@ from tierwise.sources.warehouse import Warehouse
 Source = str | PathLike | Mapping[str, DataFrame] | Export | Platform
 
 
-def open_tables(spark: SparkSession, source: Source) -> Export | Platform:
-    """The source's tables in the layout that they are stored in."""
+def open_tables(
+    spark: SparkSession, source: Source, declared: Mapping[str, Table] = EXPORT_TABLES
+) -> Export | Platform:
+    """The source's tables in their stored layout. An export's files are read as ``declared``."""
     if isinstance(source, Export | Platform):
         return source
     if isinstance(source, Mapping):
         return Export(source, source.__getitem__)
     warehouse = Warehouse(spark, source)
-    return warehouse.platform() if warehouse.version else Export.read(spark, str(source))
+    return warehouse.platform() if warehouse.version else Export.read(spark, str(source), declared)
 
 
 def open_platform(spark: SparkSession, source: Source) -> Platform:
@@ -34,9 +36,11 @@ def open_platform(spark: SparkSession, source: Source) -> Platform:
     return tables if isinstance(tables, Platform) else tables.as_platform()
 
 
-def open_export(spark: SparkSession, source: Source) -> Export:
+def open_export(
+    spark: SparkSession, source: Source, declared: Mapping[str, Table] = EXPORT_TABLES
+) -> Export:
     """The source's tables in the raw export layout."""
-    tables = open_tables(spark, source)
+    tables = open_tables(spark, source, declared)
     return tables if isinstance(tables, Export) else tables.as_export()
 
 

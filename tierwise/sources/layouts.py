@@ -1,7 +1,7 @@
 """Bundles of tables in the export and the platform layout, and the views between the two."""
 
 import threading
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from functools import cache, partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -47,9 +47,11 @@ class Export(Tables):
     """The twelve raw tables."""
 
     @classmethod
-    def read(cls, spark: SparkSession, folder: str) -> "Export":
+    def read(
+        cls, spark: SparkSession, folder: str, declared: Mapping[str, Table] = EXPORT_TABLES
+    ) -> "Export":
         """Read ``<folder>/<table>.parquet`` with the declared schemas; nothing is inferred."""
-        return cls(EXPORT_TABLES, lambda name: read_declared(spark, folder, EXPORT_TABLES[name]))
+        return cls(declared, lambda name: read_declared(spark, folder, declared[name]))
 
     def as_platform(self) -> "Platform":
         """The same rows in the platform layout. These views are filters and projections only."""

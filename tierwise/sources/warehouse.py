@@ -12,7 +12,7 @@ import hashlib
 import json
 import threading
 import uuid
-from collections.abc import Callable, Collection, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import Literal
 
@@ -27,6 +27,7 @@ from tierwise.sources.schemas import EXPORT_TABLES, PLATFORM_TABLES
 from tierwise.sources.scratch import fresh_folder
 
 COMMITS = "_commits"
+DRAFTS = "_drafts"
 WRITE_ID = "write_id"
 REMOVED = "_removed"
 
@@ -45,6 +46,7 @@ class Change:
     partition_by: str | None = None
     removing: DataFrame | None = None
     deduplicated: bool | None = None
+    file_format: str = "parquet"
 
 
 def append(
@@ -58,22 +60,28 @@ def append(
     return Change("append", table, rows, partition_by=partition_by, deduplicated=deduplicated)
 
 
-def replace(table: str, rows: DataFrame, deduplicated: bool = False) -> Change:
+def replace(
+    table: str, rows: DataFrame, deduplicated: bool = False, file_format: str = "parquet"
+) -> Change:
     """Make ``rows`` the whole table.
 
     ``deduplicated`` promises readers that no primary key repeats; later changes must keep it so.
     """
-    return Change("replace", table, rows, deduplicated=deduplicated)
+    return Change("replace", table, rows, deduplicated=deduplicated, file_format=file_format)
 
 
 def upsert(
-    table: str, rows: DataFrame, key: Sequence[str], removing: DataFrame | None = None
+    table: str,
+    rows: DataFrame,
+    key: Sequence[str],
+    removing: DataFrame | None = None,
+    deduplicated: bool | None = None,
 ) -> Change:
     """Put ``rows`` in the place of the stored rows with their keys, and with those in ``removing``.
 
     Only the changed rows are written; readers skip the ones that they hide.
     """
-    return Change("upsert", table, rows, key=key, removing=removing)
+    return Change("upsert", table, rows, key=key, removing=removing, deduplicated=deduplicated)
 
 
 def replace_partitions(table: str, rows: DataFrame, column: str) -> Change:
@@ -92,6 +100,7 @@ class _Listing:
     partition_by: str | None = None
     extends_export: bool = False
     deduplicated: bool = False
+    file_format: str = "parquet"
 
     @classmethod
     def new(cls, change: Change, folders: list[str], extends_export: bool = False) -> "_Listing":
@@ -101,6 +110,7 @@ class _Listing:
             partition_by=change.partition_by,
             extends_export=extends_export,
             deduplicated=bool(change.deduplicated) and not extends_export,
+            file_format=change.file_format,
         )
 
     def after(self, change: Change, written: list[str]) -> "_Listing":
@@ -111,6 +121,8 @@ class _Listing:
             raise ValueError(f"Rows for {change.table} must have the columns {columns}")
         if change.partition_by != self.partition_by:
             raise ValueError(f"{change.table} is partitioned by {self.partition_by}")
+        if change.file_format != self.file_format:
+            raise ValueError(f"{change.table} is stored as {self.file_format}")
         if self.key and change.key and list(change.key) != self.key:
             raise ValueError(f"{change.table} has the key {self.key}")
 
@@ -218,7 +230,7 @@ class Warehouse:
             rows, listing = self.read(table), self._listings[table]
             if listing.partition_by:
                 return replace_partitions(table, rows, listing.partition_by)
-            return replace(table, rows.hint("rebalance"), listing.deduplicated)
+            return replace(table, rows.hint("rebalance"), listing.deduplicated, listing.file_format)
 
         if rewritten := list(map(rewrite, tables)):
             self.commit(rewritten)
@@ -234,7 +246,7 @@ class Warehouse:
         draft._drafted_from = self.version
         draft._listings = {name: self._listings[name] for name in self._listings.keys() - without}
         digest = hashlib.sha256(repr((run, sorted(without))).encode()).hexdigest()[:16]
-        draft._follow(f"_drafts/{self.version}-{digest}")
+        draft._follow(f"{DRAFTS}/{self.version}-{digest}")
         return draft
 
     def publish(self, draft: "Warehouse") -> None:
@@ -244,6 +256,32 @@ class Warehouse:
                 raise ValueError(f"{self.root} has changed since the draft was begun")
             self._publish(draft._listings, self._batches)
 
+    def superseded(self) -> list[tuple[str, SharedPath]]:
+        """Each table's folders that neither its current state nor a resumable draft lists."""
+        in_use = set()
+        for state in (self, *self._resumable_drafts()):
+            for table, listing in state._listings.items():
+                in_use.update((table, folder) for folder in listing.folders)
+        in_part = {(table, folder.partition("/")[0]) for table, folder in in_use} - in_use
+        written = {
+            (table, folder)
+            for table in (self.root.names() if self.version else ())
+            for folder in (self.root / table).names()
+            if folder.startswith(f"{WRITE_ID}=")
+        }
+        for table, folder in in_part:
+            partitions = (name for name in (self.root / table / folder).names() if "=" in name)
+            written.update((table, f"{folder}/{name}") for name in partitions)
+        unused = sorted(written - in_part - in_use)
+        return [(table, self.root / table / folder) for table, folder in unused]
+
+    def _resumable_drafts(self) -> Iterator["Warehouse"]:
+        for name in (self.root / DRAFTS).names() if (self.root / DRAFTS).exists() else ():
+            if name.startswith(f"{self.version}-"):
+                draft = copy.copy(self)
+                draft._follow(f"{DRAFTS}/{name}")
+                yield draft
+
     def _follow(self, log: str) -> None:
         """Commit to ``log`` from now on, and take over its newest state if it has one."""
         self._log, self._publishing, self._batches = self.root / log, threading.Lock(), {}
@@ -264,7 +302,8 @@ class Warehouse:
             return self.spark.range(0).select(*nulls)
         home = self.root / table
         reader = self.spark.read.schema(schema).option("basePath", str(home))
-        return reader.parquet(*(str(home / folder) for folder in folders)).select(*schema.names)
+        paths = [str(home / folder) for folder in folders]
+        return reader.load(paths, listing.file_format).select(*schema.names)
 
     def _write(self, change: Change) -> list[str]:
         # A replacement starts its table's history anew, so it sorts before every later write.
@@ -277,7 +316,7 @@ class Warehouse:
             removals = change.removing.select(*change.key, F.lit(True).alias(REMOVED))
             rows = rows.unionByName(removals, allowMissingColumns=True)
         if column is None:
-            rows.write.parquet(str(path))
+            rows.write.save(str(path), change.file_format)
             return [folder]
         rows.hint("rebalance", column).write.partitionBy(column).parquet(str(path))
         return [f"{folder}/{name}" for name in path.names() if name.startswith(f"{column}=")]
