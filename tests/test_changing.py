@@ -9,6 +9,7 @@ from tests import building as build
 from tests.comparing import frame_of, rows_of
 from tests.stopping import stop_while_writing
 from tierwise.jobs import JOBS
+from tierwise.operators.engagement import post_engagement
 from tierwise.plans.appending import append_delivery
 from tierwise.plans.erasure import erase_closed_accounts
 from tierwise.plans.history import ReloadRefused
@@ -16,8 +17,8 @@ from tierwise.plans.importing import PORTABLE_TABLES, import_rows
 from tierwise.plans.loading import load_platform, load_posts
 from tierwise.plans.requests import register_users
 from tierwise.quality import guards
-from tierwise.sources.catalog import scan_table
-from tierwise.sources.schemas import PLATFORM_TABLES
+from tierwise.sources.catalog import open_export, scan_table
+from tierwise.sources.schemas import PLATFORM_TABLES, RULED_TABLES
 from tierwise.sources.warehouse import Warehouse
 
 CHECKS = ["not_null", "type_bounds", "email", "primary_keys", "unique", "foreign_keys"]
@@ -100,6 +101,12 @@ def test_a_delivery_reaches_the_reports_once_and_bad_rows_do_not(spark, export,
     ]
     with pytest.raises(ValueError, match="as delivery 1"):
         append_delivery(spark, export(users=[build.user(8)]), loaded, 1)
+    sent = open_export(spark, delivery)
+    reordered = {name: sent[name].repartition(2) for name in RULED_TABLES}
+    assert rows_of(append_delivery(spark, reordered, loaded, 1)) == rows_of(summary)
+    corrected = reordered | {"users": sent.users.replace("USER1 ", "user4")}
+    with pytest.raises(ValueError, match="as delivery 1"):
+        append_delivery(spark, corrected, loaded, 1)
     refused = scan_table(spark, loaded, "delivery_quarantine_users")
     assert rows_of(refused, "delivery", "reason") == [(1, "taken:key"), (1, "taken:nickname")]
     assert rows_of(JOBS["controversial_creators"](spark, loaded)) == [(1, "user1", 1, 3.0)]
@@ -149,6 +156,30 @@ def test_an_import_finds_parents_by_composite_keys_and_gives_new_ids(spark, expo
     assert_keeps_the_rules(spark, loaded)
 
 
+def test_comments_of_two_senders_cannot_hide_each_other(spark, loaded):
+    table = PORTABLE_TABLES["post_comments"]
+    named = {"creator_email": "user1@mail.test", "user_email": "user2@mail.test", "title": "Title"}
+
+    def outcomes(sender, **comments):
+        rows = (
+            named | build.comment(comment_id, 0, 0, parent, body=key, row_key=key)
+            for key, (comment_id, parent) in comments.items()
+        )
+        sent = frame_of(spark, (map(row.get, table.columns) for row in rows), table.schema.toDDL())
+        decided = import_rows(spark, {table.name: sent}, loaded, sender)
+        return dict(rows_of(decided.where("new_id IS NULL"), "row_key", "outcome"))
+
+    first = outcomes("north", a=(1, None), b=(2, None), c=(3, 2), d=(3, None))
+    assert first == {"a": "taken", "b": "imported", "c": "imported", "d": "taken"}
+    outcomes("south", e=(2, None), f=(4, 2), g=(5, None))
+    second = outcomes("south", h=(6, 2), i=(7, 5))
+    assert second == dict.fromkeys("efh", "taken") | dict.fromkeys("gi", "imported")
+    stored = rows_of(scan_table(spark, loaded, "post_comments"), "comment_id", "body")
+    assert stored == [(1, "body"), (2, "b"), (3, "c"), (5, "g"), (7, "i")]
+    assert rows_of(post_engagement(Warehouse(spark, loaded).platform())) == [(8, 5, 0)]
+    assert scan_table(spark, loaded, "import_quarantine_post_comments").count() == 5
+
+
 def test_erasure_keeps_references_and_rules_and_can_be_repeated(spark, export, output_dir):
     closed = [build.user(n, is_active=False, country="Secret") for n in (3, 4, 5, 6)]
     thread = [(10, 3, 29), *((n, 3, n - 1) for n in range(11, 30)), (30, 2, 20), (31, 4, 30)]

@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierwise.functions.dates import DEFAULT_AS_OF
+from tierwise.functions.digests import rows_digest
 from tierwise.operators import screening
 from tierwise.operators.counting import row_counts
+from tierwise.operators.joins import union_all
 from tierwise.plans import admission
-from tierwise.plans.history import DELIVERY_SUMMARY_TABLE, quarantine_of
+from tierwise.plans.history import DELIVERY_DIGESTS_TABLE, DELIVERY_SUMMARY_TABLE, quarantine_of
 from tierwise.sources.catalog import Source, source_state, tables_or_empty
 from tierwise.sources.schemas import LOOKUPS, RULED_TABLES, Table
 from tierwise.sources.scratch import cached, scratch_scope
@@ -33,14 +35,14 @@ def append_delivery(
     that the delivery lacks counts as empty.
 
     The delivery becomes visible in all tables at once. A restart keeps the tables that were
-    finished. A number is applied only once, and is refused for tables of other sizes. Returns, per
-    input table, what became of the rows read and how many rows were stored afterwards.
+    finished. A number is applied only once, and is refused if any row differs, in whatever order
+    the rows come. Returns, per input table, what became of the rows read and how many were then
+    stored.
     """
     warehouse = Warehouse(spark, output_dir)
     raw = tables_or_empty(spark, delivery, RULED_TABLES)
     if DELIVERY_SUMMARY_TABLE in warehouse and not _summary_of(warehouse, number).isEmpty():
-        sizes = row_counts(raw, "table_name", "rows_read")
-        if not sizes.join(_summary_of(warehouse, number), sizes.columns, "left_anti").isEmpty():
+        if _differs_from_applied(raw, warehouse, number):
             raise ValueError(f"Other rows have been applied as delivery {number}")
     else:
         run = "append_delivery", number, source_state(spark, delivery), as_of
@@ -74,7 +76,32 @@ def _append(raw: dict[str, DataFrame], draft: Warehouse, number: int, as_of: dat
         stored[LOOKUPS.name] = platform.as_export().lookups
         sizes = row_counts(stored, "table_name", "rows_stored")
         summary = draft.read(_COUNTS_TABLE).join(sizes, "table_name").select(*numbered)
-        draft.commit([append(DELIVERY_SUMMARY_TABLE, summary)], batch=(DELIVERY_SUMMARY_TABLE, 0))
+        records = [
+            append(DELIVERY_SUMMARY_TABLE, summary),
+            append(DELIVERY_DIGESTS_TABLE, _digests(raw).select(*numbered)),
+        ]
+        draft.commit(records, batch=(DELIVERY_SUMMARY_TABLE, 0))
+
+
+def _digests(raw: dict[str, DataFrame]) -> DataFrame:
+    return union_all(
+        rows.agg(F.lit(name).alias("table_name"), rows_digest(*rows.columns).alias("digest"))
+        for name, rows in raw.items()
+    )
+
+
+def _differs_from_applied(raw: dict[str, DataFrame], warehouse: Warehouse, number: int) -> bool:
+    """By the sizes too, which are all that is known of a delivery stored without digests."""
+    given = {
+        DELIVERY_SUMMARY_TABLE: row_counts(raw, "table_name", "rows_read"),
+        DELIVERY_DIGESTS_TABLE: _digests(raw),
+    }
+    unmatched = (
+        warehouse.read(name).where(F.col("delivery") == number).join(own, own.columns, "left_anti")
+        for name, own in given.items()
+        if name in warehouse
+    )
+    return not all(rows.isEmpty() for rows in unmatched)
 
 
 def _summary_of(warehouse: Warehouse, number: int) -> DataFrame:

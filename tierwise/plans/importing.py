@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierwise.operators.intake import look_up_ids
-from tierwise.operators.joins import unseen
+from tierwise.operators.joins import matching, splittable_join, unseen, with_group_totals
 from tierwise.operators.natural_keys import (
     NATURAL_KEYS,
     ROW_KEY,
@@ -15,11 +15,12 @@ from tierwise.operators.natural_keys import (
     portable,
 )
 from tierwise.operators.ranking import highest_id, number_rows
+from tierwise.operators.screening import TAKEN, refuse
 from tierwise.plans.admission import parents_first, stored_rows
 from tierwise.plans.history import IMPORT_LOG_TABLE, quarantine_of
 from tierwise.sources.catalog import Source, open_platform, source_state, tables_or_empty
 from tierwise.sources.layouts import platform_tables_from
-from tierwise.sources.schemas import PLATFORM_TABLES, RULED_TABLES, Table
+from tierwise.sources.schemas import PLATFORM_TABLES, POST_COMMENTS, RULED_TABLES, Table
 from tierwise.sources.scratch import materialize, scratch_scope
 from tierwise.sources.warehouse import Change, Warehouse, append
 
@@ -39,7 +40,9 @@ def import_rows(
     ``source`` has any of the ``PORTABLE_TABLES``, in which a row with an id has a ``row_key`` of
     its own. Parents are imported first, and are then found among all stored rows, ignoring case and
     trailing spaces. A row is *missing* if one of its keys finds no row, and else *ambiguous* if one
-    finds several; both go to ``import_quarantine_<table>``. Nothing else is checked.
+    finds several. Comments keep their ids, so one is *taken* if another comment has its id, or if
+    it answers such a comment and would end up below the other. These rows go, with that reason, to
+    ``import_quarantine_<table>``. Nothing else is checked.
 
     Cards, tiers, posts, subscriptions and invoices get the next ids, in the order of their old
     ones. All tables change together, and a ``sender``'s row key is only ever decided once. Returns
@@ -60,7 +63,10 @@ def import_rows(
         if IMPORT_LOG_TABLE in warehouse:
             earlier = decided().where(F.col("table_name") == table.name)
             rows = unseen(materialize(rows), earlier, ROW_KEY)
-        draft.commit(_changes(_resolve(rows, table, draft), table, sender), batch=(table.name, 0))
+        resolved = _resolve(rows, table, draft)
+        if table == POST_COMMENTS:
+            resolved = _refuse_taken_ids(resolved, draft, sender)
+        draft.commit(_changes(resolved, table, sender), batch=(table.name, 0))
 
     parents_first(draft, add)
     warehouse.publish(draft)
@@ -84,6 +90,23 @@ def _resolve(rows: DataFrame, table: Table, warehouse: Warehouse) -> DataFrame:
     return number_rows(judged, order, "new_id", highest_id(stored(table.name), old_id))
 
 
+def _refuse_taken_ids(comments: DataFrame, warehouse: Warehouse, sender: str) -> DataFrame:
+    """Reports count an id once, so a second comment under it would hide the first or be hidden."""
+    sent, quarantine = comments.select("comment_id"), quarantine_of(POST_COMMENTS.name, "import")
+    if quarantine in warehouse:
+        was_taken = (F.col("sender") == sender) & (F.col("reason") == TAKEN)
+        sent = sent.union(warehouse.read(quarantine).where(was_taken).select("comment_id"))
+    stored = stored_rows(warehouse, POST_COMMENTS.name).select("comment_id")
+    taken = materialize(matching(stored, sent, "comment_id").distinct())
+    for column in ("comment_id", "parent_comment_id"):
+        marks = taken.toDF(column).withColumn("_taken", F.lit(True))
+        marked = splittable_join(comments, marks, column, "left")
+        comments = refuse(marked, F.col("_taken"), TAKEN).drop("_taken")
+    claim = F.when(F.col("reason").isNull(), F.struct(ROW_KEY, *POST_COMMENTS.columns))
+    rivals = with_group_totals(comments, ["comment_id"], F.min(claim).alias("_first"))
+    return materialize(refuse(rivals, claim != F.col("_first"), TAKEN).drop("_first"))
+
+
 def _changes(resolved: DataFrame, table: Table, sender: str) -> list[Change]:
     is_imported = F.col("reason").isNull()
     imported = resolved.where(is_imported)
