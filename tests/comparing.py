@@ -18,6 +18,7 @@ _SPARK_TYPE_NAMES = {
     "varchar": "string",
     "timestamp": "timestamp_ntz",
     "bigint[]": "array<bigint>",
+    "varchar[]": "array<string>",
 }
 
 

@@ -8,7 +8,9 @@ from tierwise.estimates import percentiles, similarity, traffic
 from tierwise.graphs import accounts, influence, overlap, threads
 from tierwise.models import cancellations, forecasts, recommendations, segments, tag_suggestions
 from tierwise.plans import (
+    account_data,
     appending,
+    changes,
     deliveries,
     erasure,
     importing,
@@ -37,7 +39,11 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         loading.load_posts,
         appending.append_delivery,
         importing.import_rows,
+        changes.compare_exports,
+        changes.apply_changes,
         erasure.erase_closed_accounts,
+        account_data.export_account_data,
+        account_data.account_data,
         catalog.scan_table,
         preparation.apply_defaults,
         preparation.assign_ids,
@@ -54,6 +60,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         deliveries.merge_reaction_delivery,
         deliveries.post_invoice_delivery,
         maintenance.compact_tables,
+        maintenance.superseded_folders,
         reporting.report_suite,
         reporting.creator_dashboard,
         revenue.creator_earnings,
