@@ -37,6 +37,13 @@ LGPL = """ * This library is free software; you can redistribute it and/or
  * version 2.1 of the License, or (at your option) any later version.
 """
 
+GPL_CLAUSE = """GNU GENERAL PUBLIC LICENSE
+Version 2, June 1991
+
+(This alternative is allowed only for noncommercial distribution and only if you received the
+program in object code or executable form with such an offer.)
+"""
+
 UNLICENSE = """This is free and unencumbered software released into the public domain.
 
 Anyone is free to copy, modify, publish, use, compile, sell, or distribute this software, either in
@@ -59,7 +66,13 @@ NOTICES = {
         "本作品采用CC BY-NC-SA 4.0许可协议": "CC-BY-NC-SA-4.0",
         "Licensed under CC BY-SA-NC 4.0": "CC-BY-NC-4.0",
         "Licensed under CC BY 4.0 NC": "CC-BY-4.0 WITH NonCommercial",
-        "Creative Commons Attribution – Pas d’Utilisation Commerciale": "CC-BY WITH NonCommercial",
+        "Creative Commons Attribution – Pas d’Utilisation Commerciale": "CC-BY-NC",
+        "Licencia Creative Commons Atribución-NoComercial-CompartirIgual 4.0": "CC-BY-NC-SA-4.0",
+        "einer Creative Commons Namensnennung - Nicht-kommerziell 3.0 Lizenz": "CC-BY-NC-3.0",
+        "Creative Commons BY-NC-SA 3.0": "CC-BY-NC-SA-3.0",
+        "Licensed under the Apache License 2.0 with the Commons Clause": "NonCommercial",
+        "Released under the MIT License for research purposes only": "NonCommercial",
+        "Licensed under CC BY 4.0. Commercial use requires a separate license.": "NonCommercial",
         "SPDX-License-Identifier: MIT AND CC-BY-NC-4.0": "CC-BY-NC-4.0",
         "Released under the MIT License, for non-commercial use only.": "NonCommercial",
         f"{BSD_3}4. It may not be used for any commercial purpose.": "NonCommercial",
@@ -77,7 +90,10 @@ NOTICES = {
         "This plugin is licenced under the GPLv2.": "GPL-2.0",
         "Licensed under the GNU Affero General Public License v3.0": "AGPL-3.0",
         "GNU GENERAL PUBLIC LICENSE\nVersion 3, 29 June 2007": "GPL-3.0",
+        "licensed under AGPLv3": "AGPL-3.0",
+        GPL_CLAUSE: "GPL-2.0",
         LGPL: "LGPL-2.1",
+        LGPL.replace("Lesser", "Library").replace("2.1", "2"): "LGPL-2.0",
     },
     "permissive": {
         BSD_3: "BSD-3-Clause",
@@ -89,9 +105,17 @@ NOTICES = {
         "Do not edit. Published under the Apache License 2.0.": "Apache-2.0",
         "Released under the MIT License, for commercial and non-commercial use.": "MIT",
         '"license": "ISC",': "ISC",
+        "This is an open access article under the CC BY license.": "CC-BY",
+        "Licensed under the 3-clause BSD license": "BSD-3-Clause",
+        "Apache License\nVersion 2.0, January 2004": "Apache-2.0",
+    },
+    "public-domain": {
+        UNLICENSE: "Unlicense",
+        "The data is released under CC0.": "CC0-1.0",
+        "https://creativecommons.org/publicdomain/zero/1.0/": "CC0-1.0",
     },
-    "public-domain": {UNLICENSE: "Unlicense", "The data is released under CC0.": "CC0-1.0"},
     "proprietary": {
+        "Proprietary and confidential. Parts are licensed under the MIT License.": "Proprietary",
         "© 2024 Example News. All rights reserved.": "All-Rights-Reserved",
         "Photo: CC BY 4.0. © Example News. All Rights Reserved": "All-Rights-Reserved",
         f"All rights reserved. {'and so on ' * 100} Photo: CC BY 4.0": "All-Rights-Reserved",

@@ -128,6 +128,11 @@ def test_a_tie_goes_to_the_stricter_and_then_to_the_earlier_template(spark):
     assert licenses_in(spark, texts[:1], templates[::-1]) == [["Also shared"]]
 
 
+def test_a_template_may_be_in_another_script(spark):
+    templates = [Template("Reserved", "proprietary", "Все права защищены")]
+    assert licenses_in(spark, ["2024. Все права  защищены."], templates) == [["Reserved"]]
+
+
 def test_unaligned_words_of_the_text_lower_the_score_but_not_the_coverage(matcher):
     texts = [f"Released {'now ' * count}under the MIT License" for count in (0, 1)]
     measures = [(own[0].coverage, own[0].score) for own in find_notices(pa.array(texts), matcher)]

@@ -6,6 +6,7 @@ repeats elsewhere. An alignment is judged on both sides: by the template's words
 and by the text's words that stand inside it without belonging there.
 """
 
+import re
 import string
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
@@ -44,12 +45,16 @@ class Alignment(NamedTuple):
 
 
 class Matcher:
-    """Templates as word numbers. A word is a run of the letters and digits that they use."""
+    """Templates as word numbers.
+
+    A word is a run of ASCII letters and digits, so that a notice is found between any punctuation
+    and in the midst of any script. Only if a template is in another script do its letters count.
+    """
 
     def __init__(self, templates: Sequence[Template], minimum: float):
         self.templates, self._minimum = templates, minimum
-        letters = string.ascii_letters + string.digits + "".join(own.text for own in templates)
-        used = set("".join(filter(str.isalnum, letters)).encode())
+        foreign = re.findall(r"\b[^\W\x00-\x7F]+\b", " ".join(own.text for own in templates))
+        used = set("".join([string.ascii_letters, string.digits, *foreign]).encode())
         self._word_bytes = bytes(byte in used for byte in range(256))
         wordings = self._spelled([template.text for template in templates])
         if not 0.5 < minimum <= 1 or min(map(len, wordings), default=2) < 2:

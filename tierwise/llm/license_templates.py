@@ -2,7 +2,7 @@
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import product
+from itertools import chain, product
 
 # From the least to the most restrictive.
 PUBLIC_DOMAIN, PERMISSIVE, COPYLEFT, NO_DERIVATIVES, NON_COMMERCIAL, PROPRIETARY = CATEGORIES = (
@@ -30,8 +30,12 @@ class Restriction:
     unless: str | None = None
 
 
-# As in "for commercial and non-commercial use", which restricts nothing.
-_EITHER_USE = r"commercial(ly)?( \w+)? (and|or|and or|as well as)( for)? (non ?)?commercial(ly)?"
+# What restricts nothing: "for commercial and non-commercial use", and a clause of the GPL's own
+# text on one of several ways to pass on source code.
+_NOT_A_BAN = (
+    r"commercial(ly)?( \w+)? (and|or|and or|as well as)( for)? (non ?)?commercial(ly)?"
+    "|noncommercial distribution and only if"
+)
 
 # The Creative Commons conditions in English, Spanish, French and German, and their abbreviations.
 RESTRICTIONS = (
@@ -41,7 +45,7 @@ RESTRICTIONS = (
         "non ?commercial(ly)?|(no|not for|not|except( for)?|excluding) commercial(ly)?"
         "|no ?comercial|pas d utilisation commerciale|nicht ?kommerziell|keine kommerzielle",
         reach=12,
-        unless=_EITHER_USE,
+        unless=_NOT_A_BAN,
     ),
     Restriction(
         "NoDerivatives",
@@ -85,11 +89,11 @@ _SPDX_TAG = "SPDX-License-Identifier:"
 
 # SPDX identifiers by category. Those of GNU and Creative Commons are built further down.
 _IDENTIFIERS = {
-    PUBLIC_DOMAIN: "CC0-1.0 Unlicense",
-    PERMISSIVE: "0BSD Apache-2.0 BSD-2-Clause BSD-3-Clause BSL-1.0 ISC MIT ODC-By-1.0 Zlib",
-    COPYLEFT: "CDDL-1.0 EPL-1.0 EPL-2.0 EUPL-1.2 MPL-1.1 MPL-2.0 ODbL-1.0",
+    PUBLIC_DOMAIN: "CC0-1.0 Unlicense WTFPL",
+    PERMISSIVE: "0BSD Apache-2.0 BSD-2-Clause BSD-3-Clause BSL-1.0 ISC MIT ODC-By-1.0 PSF-2.0 Zlib",
+    COPYLEFT: "Artistic-2.0 CDDL-1.0 EPL-1.0 EPL-2.0 EUPL-1.2 MPL-1.1 MPL-2.0 ODbL-1.0 OFL-1.1",
     NON_COMMERCIAL: "PolyForm-Noncommercial-1.0.0",
-    PROPRIETARY: "BUSL-1.1 Elastic-2.0 SSPL-1.0",
+    PROPRIETARY: "BUSL-1.1 Elastic-2.0 LicenseRef-Proprietary SSPL-1.0",
 }
 
 # License, category, the name that notices use, and the words that must not be missing.
@@ -103,7 +107,9 @@ _NAMES = (
     ("Apache-2.0", PERMISSIVE, "the Apache 2.0 License", "Apache 2"),
     ("BSD", PERMISSIVE, "the BSD License", "BSD"),
     ("BSD-2-Clause", PERMISSIVE, "the BSD 2-Clause License", "BSD 2"),
+    ("BSD-2-Clause", PERMISSIVE, "the 2-Clause BSD License", "BSD 2"),
     ("BSD-3-Clause", PERMISSIVE, "the BSD 3-Clause License", "BSD 3"),
+    ("BSD-3-Clause", PERMISSIVE, "the 3-Clause BSD License", "BSD 3"),
     ("BSL-1.0", PERMISSIVE, "the Boost Software License, version 1.0", "Boost"),
     ("EPL-1.0", COPYLEFT, "the Eclipse Public License, version 1.0", "Eclipse 1"),
     ("EPL-2.0", COPYLEFT, "the Eclipse Public License, version 2.0", "Eclipse 2"),
@@ -112,20 +118,62 @@ _NAMES = (
     ("BUSL-1.1", PROPRIETARY, "the Business Source License", "Business Source"),
 )
 
+# Titles, addresses and short lines that say enough on their own, if no word is missing.
+_TITLES = (
+    ("CC0-1.0", PUBLIC_DOMAIN, "CC0 1.0"),
+    ("CC0-1.0", PUBLIC_DOMAIN, "Creative Commons Zero"),
+    ("CC0-1.0", PUBLIC_DOMAIN, "creativecommons.org/publicdomain/zero"),
+    ("MIT", PERMISSIVE, "MIT licensed"),
+    ("CC-BY", PERMISSIVE, "CC BY license"),
+    ("Apache-2.0", PERMISSIVE, "Apache License, Version 2.0, January 2004"),
+    ("BSL-1.0", PERMISSIVE, "Boost Software License, Version 1.0"),
+    ("PSF-2.0", PERMISSIVE, "Python Software Foundation License Version 2"),
+    ("MPL-1.1", COPYLEFT, "Mozilla Public License Version 1.1"),
+    ("MPL-2.0", COPYLEFT, "Mozilla Public License Version 2.0"),
+    ("OFL-1.1", COPYLEFT, "SIL Open Font License"),
+    ("Proprietary", PROPRIETARY, "proprietary and confidential"),
+    ("Proprietary", PROPRIETARY, "confidential and proprietary"),
+    ("Proprietary", PROPRIETARY, "Unauthorized copying of this file"),
+)
+
 # The GNU licenses: identifier, name, the words that must not be missing, and versions.
 _GNU_LICENSES = (
-    ("GPL", "General Public License", "General", ("2.0", "3.0")),
+    ("GPL", "General Public License", "General", ("1.0", "2.0", "3.0")),
+    ("LGPL", "Library General Public License", "Library", ("2.0",)),
     ("LGPL", "Lesser General Public License", "Lesser", ("2.0", "2.1", "3.0")),
     ("AGPL", "Affero General Public License", "Affero", ("3.0",)),
     ("GFDL", "Free Documentation License", "Documentation", ("1.2", "1.3")),
 )
 
-# The Creative Commons licenses: the spellings of each condition, and those that go together.
-_CC_CONDITIONS = {
-    "NC": (NON_COMMERCIAL, ("NonCommercial", "Non-Commercial")),
-    "ND": (NO_DERIVATIVES, ("NoDerivatives", "NoDerivs", "No Derivatives", "No Derivative Works")),
-    "SA": (COPYLEFT, ("ShareAlike", "Share Alike")),
-}
+# The Creative Commons licenses: each condition's category, its spellings in English, Spanish,
+# French and German, and the conditions that go together.
+_CC_CATEGORIES = {"NC": NON_COMMERCIAL, "ND": NO_DERIVATIVES, "SA": COPYLEFT}
+_CC_SPELLINGS = (
+    {
+        "BY": ("Attribution",),
+        "NC": ("NonCommercial", "Non-Commercial"),
+        "ND": ("NoDerivatives", "NoDerivs", "No Derivatives", "No Derivative Works"),
+        "SA": ("ShareAlike", "Share Alike"),
+    },
+    {
+        "BY": ("Atribución", "Reconocimiento"),
+        "NC": ("NoComercial",),
+        "ND": ("SinDerivadas", "SinObraDerivada"),
+        "SA": ("CompartirIgual",),
+    },
+    {
+        "BY": ("Attribution",),
+        "NC": ("Pas d'Utilisation Commerciale",),
+        "ND": ("Pas de Modification",),
+        "SA": ("Partage dans les Mêmes Conditions",),
+    },
+    {
+        "BY": ("Namensnennung",),
+        "NC": ("Nicht-kommerziell",),
+        "ND": ("Keine Bearbeitungen",),
+        "SA": ("Weitergabe unter gleichen Bedingungen",),
+    },
+)
 _CC_COMBINATIONS = ((), ("SA",), ("ND",), ("NC",), ("NC", "SA"), ("NC", "ND"))
 _CC_VERSIONS = ("1.0", "2.0", "2.5", "3.0", "4.0")
 
@@ -154,6 +202,10 @@ _BSD_3 = f"""{_BSD_2} Neither the name of the copyright holder nor the names of
 be used to endorse or promote products derived from this software without specific prior written
 permission."""
 
+_ZLIB = """Permission is granted to anyone to use this software for any purpose, including
+commercial applications, and to alter it and redistribute it freely, subject to the following
+restrictions:"""
+
 _BSD_STYLE = "Use of this source code is governed by a BSD-style license"
 
 _MPL = """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a
@@ -170,8 +222,15 @@ _NON_COMMERCIAL_TERMS = (
     *(
         wording.format(spelling)
         for wording in ("for {}", "{} use", "{} purposes", "{} license", "{} only")
-        for spelling in _CC_CONDITIONS["NC"][1]
+        for spelling in _CC_SPELLINGS[0]["NC"]
+    ),
+    *(
+        f"{purpose} {use} only"
+        for purpose in ("academic", "educational", "evaluation", "personal", "research")
+        for use in ("use", "purposes")
     ),
+    "Commons Clause",
+    "commercial use requires",
     "no commercial use",
     "not for commercial use",
     "not be used for commercial",
@@ -211,24 +270,26 @@ def _gnu(family: str, name: str, required: str, versions: tuple[str, ...]) -> It
         yield Template(identifier, COPYLEFT, _GNU.format(name, short), needed)
         yield Template(identifier, COPYLEFT, f"GNU {name}, version {short}", needed)
         yield from _by_name(identifier, COPYLEFT, f"the GNU {name}, version {short}", needed)
-        for abbreviation in (f"{family}v{short}", f"GNU {family} {short}"):
-            yield Template(identifier, COPYLEFT, f"License: {abbreviation}", abbreviation)
-            yield from _by_name(identifier, COPYLEFT, f"the {abbreviation}", abbreviation)
+        joined = f"{family}v{short}"
+        for abbreviation in (f"the GNU {family}, version {short}", f"{family}, version {short}"):
+            yield from _by_name(identifier, COPYLEFT, abbreviation, f"{family} {short}")
+        yield from _by_name(identifier, COPYLEFT, joined, joined)
+        yield Template(identifier, COPYLEFT, f"License: {joined}", joined)
         for suffix in ("", "-only", "-or-later"):
             yield from _by_identifier(identifier + suffix, COPYLEFT)
 
 
 def _creative_commons(conditions: tuple[str, ...], version: str) -> Iterator[Template]:
     """A license by its abbreviation, its address and its name. The version may be empty."""
-    category = _CC_CONDITIONS[conditions[0]][0] if conditions else PERMISSIVE
+    category = _CC_CATEGORIES[conditions[0]] if conditions else PERMISSIVE
     code = "-".join(filter(None, ["BY", *conditions, version]))
     identifier, options = f"CC-{code}", {"restrictions": RESTRICTIONS + _ABBREVIATED}
     yield from _by_identifier(identifier, category, **options)
     wordings = [f"creativecommons.org/licenses/{code}"]
     if conditions or version:
-        wordings.append(identifier)
-    for spellings in product(*(_CC_CONDITIONS[condition][1] for condition in conditions)):
-        name = " ".join(["Attribution", *spellings])
+        wordings += [identifier, f"Creative Commons {code}"]
+    languages = (product(*map(own.get, ["BY", *conditions])) for own in _CC_SPELLINGS)
+    for name in map(" ".join, chain.from_iterable(languages)):
         wordings.append(f"Creative Commons {name} {version}")
         if version:
             wordings.append(f"Creative Commons {name} License {version}")
@@ -240,6 +301,8 @@ def _creative_commons(conditions: tuple[str, ...], version: str) -> Iterator[Tem
 def _templates() -> Iterator[Template]:
     for names in _NAMES:
         yield from _by_name(*names)
+    for license_id, category, title in _TITLES:
+        yield Template(license_id, category, title, title)
     for category, identifiers in _IDENTIFIERS.items():
         for identifier in identifiers.split():
             yield from _by_identifier(identifier, category)
@@ -250,14 +313,15 @@ def _templates() -> Iterator[Template]:
     yield Template("Unlicense", PUBLIC_DOMAIN, _UNLICENSE, "unencumbered")
     yield Template("MIT", PERMISSIVE, _MIT)
     yield Template("ISC", PERMISSIVE, _ISC)
+    yield Template("Zlib", PERMISSIVE, _ZLIB)
     yield Template("Apache-2.0", PERMISSIVE, _APACHE, "Apache")
     yield Template("BSD", PERMISSIVE, _BSD_STYLE, "BSD")
     yield Template("BSD-2-Clause", PERMISSIVE, _BSD_2)
     yield Template("BSD-3-Clause", PERMISSIVE, _BSD_3, "endorse")
     yield Template("MPL-2.0", COPYLEFT, _MPL, "Mozilla")
     for terms in _NON_COMMERCIAL_TERMS:
-        yield Template("NonCommercial", NON_COMMERCIAL, terms, terms, _EITHER_USE)
+        yield Template("NonCommercial", NON_COMMERCIAL, terms, terms, _NOT_A_BAN)
     yield Template(RESERVATION, PROPRIETARY, "All rights reserved", "reserved")
 
 
-TEMPLATES = tuple(_templates())
+TEMPLATES = tuple(dict.fromkeys(_templates()))

@@ -35,7 +35,7 @@ _MATCH = (
     "struct<license: string, category: string, coverage: double, score: double,"
     " start: long, stop: long, binding: boolean>"
 )
-_FORBIDDEN_REACH = 4
+_AROUND = 4
 _DENIAL = re.compile(rb"(\bnot|n't|\bnever|\bno longer)( +\w+){0,2} +\Z", re.IGNORECASE)
 _DENIAL_BYTES = 48
 
@@ -61,8 +61,8 @@ def scan_licenses(
 
     A text without a match, such as a null or empty one, has an empty list and nulls. Rows are
     independent, so repeated rows stay and an empty table gives an empty result. Other columns pass
-    through, except those named like the new ones. A task needs about 20 times the size of its
-    longest text in memory.
+    through, except those named like the new ones. A very long text is taken whole, at about 10
+    times its size in memory.
     """
     matcher = documents.sparkSession.sparkContext.broadcast(Matcher(templates, min_score))
     scanned = with_computed(
@@ -118,11 +118,12 @@ class _Context:
 
     def voids(self, found: Alignment) -> bool:
         """Whether forbidden words stand near, or the sentence denies a free license."""
-        near = self._between(found.first - _FORBIDDEN_REACH, found.after + _FORBIDDEN_REACH)
+        if self._has_around(found.template.forbidden, found.first, found.after):
+            return True
         start = self._words.starts[found.first]
         before = self._words.data[max(start - _DENIAL_BYTES, self._origin) : start].tobytes()
         is_free = CATEGORIES.index(found.template.category) <= CATEGORIES.index(COPYLEFT)
-        return _occurs(found.template.forbidden, near) or (is_free and bool(_DENIAL.search(before)))
+        return is_free and _DENIAL.search(before) is not None
 
     def terms_of(self, found: Alignment, room: range) -> tuple[str, str]:
         """The license and category, with the restrictions that stand among the words ``room``."""
@@ -131,19 +132,22 @@ class _Context:
             if CATEGORIES.index(rule.category) > CATEGORIES.index(template.category):
                 first, after = found.first - rule.reach, found.after + rule.reach
                 near = self._between(max(first, room.start), min(after, room.stop))
-                if _occurs(rule.pattern, near) and not _occurs(rule.unless, near):
+                if _occurs(rule.pattern, near) and not self._has_around(rule.unless, first, after):
                     added[rule.name] = rule.category
         category = max([template.category, *added.values()], key=CATEGORIES.index)
         return " WITH ".join([template.license, *added]), category
 
+    def _has_around(self, pattern: str | None, first: int, after: int) -> bool:
+        return bool(pattern) and _occurs(pattern, self._between(first - _AROUND, after + _AROUND))
+
     def _between(self, first: int, after: int) -> str:
         part, words = slice(max(first, self._first), min(after, self._after)), self._words
         spelled = (words.data[a:b].tobytes() for a, b in zip(words.starts[part], words.stops[part]))
         return b" ".join(spelled).lower().decode(errors="replace")
 
 
-def _occurs(pattern: str | None, words: str) -> bool:
-    return pattern is not None and re.search(rf"\b({pattern})\b", words) is not None
+def _occurs(pattern: str, words: str) -> bool:
+    return re.search(rf"\b({pattern})\b", words) is not None
 
 
 def _binding(notices: list[Alignment], reach: int) -> list[bool]:
