@@ -208,6 +208,9 @@ def encode(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     There are no special tokens. A null or empty text has no ids, and bytes that are not UTF-8 count
     as replacement characters. Rows are independent, so repeated rows stay and an empty table gives
     an empty result. Other columns pass through, except those named like the new ones.
+
+    A very long text is taken whole, at about 25 times its size in memory. A single piece without
+    any break in it costs about 120 times its size, and a few seconds a megabyte.
     """
     shared = documents.sparkSession.sparkContext.broadcast(vocabulary)
     text = F.make_valid_utf8(text_column())

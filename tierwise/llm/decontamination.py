@@ -42,7 +42,8 @@ def decontaminate(
     A null text has no words, in either table. A text that loses nothing is kept exactly. An item
     without an id hits but is not listed, and repeated items are listed once. Documents are
     independent, so repeated rows stay, and either table may be empty. Other columns pass through,
-    except those named like the new ones.
+    except those named like the new ones. A very long text is taken whole, at about 10 times its
+    size in memory.
 
     One automaton takes items of at most ``automaton_bytes`` together, or one longer item. Only one
     is held at a time: what each but the last finds is stored in the shared checkpoint folder.

@@ -67,7 +67,7 @@ def jaccard_join(
 
     A text without words, or a null one, is linked to nothing. Repeated rows are copies of each
     other, and a null id comes after all others. An empty table gives an empty result. Other columns
-    are ignored. A task needs about 40 times the size of its longest text in memory.
+    are ignored. A very long text is taken whole, at about 20 times its size in memory.
     """
     scheme = MinHashScheme.reaching(threshold, tolerance, shingle_words)
     with releasing_shuffles(documents.sparkSession):

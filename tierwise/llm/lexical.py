@@ -73,7 +73,8 @@ def rank_documents(
     A null or empty text has no terms: such a document counts nowhere, and such an item has no rows.
     A document with a null id counts in the statistics but is never listed; an item with a null id
     is answered like any other. Every repeated row counts, in both tables. Either may be empty, and
-    other columns are ignored. A task needs about 20 times the size of its longest text in memory.
+    other columns are ignored. A very long text is taken whole, at about 10 times its size in
+    memory.
 
     A block has items of at most ``block_bytes`` together, or one longer item, and costs one scan.
     """

@@ -45,8 +45,8 @@ def drop_repeated_lines(documents: DataFrame, shortest_key: int = SHORTEST_KEY)
     A null or empty text is one empty line, and a text that loses nothing is kept exactly. Rows with
     one id are one document, so repeated rows stay and take nothing from each other. A null id comes
     after all others. An empty table gives an empty result. Other columns pass through, except those
-    named like the new ones. A task needs a few times the size of its longest text in memory, and
-    300 bytes for each of its lines.
+    named like the new ones. A very long text is taken whole, at about 5 times its size in memory
+    and a few hundred bytes more per line.
     """
     return apply_keep_bitmaps(documents, keep_bitmaps(documents, shortest_key))
 

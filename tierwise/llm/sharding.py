@@ -55,7 +55,7 @@ def assign_shards(
 
     The shard depends on the value of ``key`` alone, so repeated rows stay together, and so do all
     rows with a null key. An empty table gives an empty result. Other columns pass through, except
-    one named ``shard``.
+    one named ``shard``; a text is never looked at, however long or empty it is.
     """
     owners = {"slot": np.arange(table_size), "shard": lookup_table(shards, table_size)}
     table = rows.sparkSession.createDataFrame(pa.table(owners))

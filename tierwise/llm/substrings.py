@@ -48,7 +48,8 @@ def remove_repeated_passages(
 
     A text that loses nothing, a null one included, is kept exactly. Repeated rows repeat each
     other's windows, and ids may be null or shared. An empty table gives an empty result. Other
-    columns pass through, except those named like the new ones.
+    columns pass through, except those named like the new ones. A very long text is taken whole, at
+    a few dozen times its size in memory.
     """
     rows = keyed(documents)
     with releasing_shuffles(documents.sparkSession):

@@ -42,7 +42,8 @@ def write_token_files(
 
     No code is longer than ``code_bits``, and every ``block_ids`` ids of a document decode on their
     own. Null ids come last, rows of one id are ordered by their content, and repeated rows are all
-    written. An empty table gives a folder that reads as empty. Other columns are ignored.
+    written. An empty table gives a folder that reads as empty. Other columns are ignored. A very
+    long document is one row, coded whole within one task.
     """
     spark, root = tokens.sparkSession, SharedPath(tokens.sparkSession, folder)
     with scratch_scope(), releasing_shuffles(spark):

@@ -40,7 +40,8 @@ def tokenize(
     once, whatever its case and the punctuation after it if those do not matter to the tokenizer.
 
     A null text is empty. Rows are independent, so repeated rows stay and an empty table gives an
-    empty result. Other columns pass through, except those named like the new ones.
+    empty result. Other columns pass through, except those named like the new ones. A very long text
+    is taken whole; by word, that costs about 10 times its size in memory.
     """
     encoder = _Encoder(Path(tokenizer_path).read_text(encoding="utf-8"), end_id, by_word)
     shared = documents.sparkSession.sparkContext.broadcast(encoder)

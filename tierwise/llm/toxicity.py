@@ -142,8 +142,8 @@ def score(documents: DataFrame, model: ToxicityModel) -> DataFrame:
 
     A text without evidence, such as a null or empty one, gets the lowest score, which is below 0.5.
     Rows are independent, so repeated rows stay and an empty table gives an empty result. Other
-    columns pass through, except those named like the new ones. A task needs about 20 times the size
-    of its longest text in memory.
+    columns pass through, except those named like the new ones. A very long text is taken whole, at
+    about 15 times its size in memory.
     """
 
     def score_piece(texts: pa.Array) -> tuple:
