@@ -39,6 +39,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         loading.load_posts,
         appending.append_delivery,
         importing.import_rows,
+        changes.copy_export,
         changes.compare_exports,
         changes.apply_changes,
         erasure.erase_closed_accounts,

@@ -18,7 +18,7 @@ from tierwise.operators.joins import union_all, weighed_join
 from tierwise.plans.history import separate_warehouse
 from tierwise.sources.catalog import Source, open_export, source_state
 from tierwise.sources.layouts import Export
-from tierwise.sources.schemas import RULED_TABLES
+from tierwise.sources.schemas import REPEATING_TABLES, RULED_TABLES
 from tierwise.sources.scratch import materialize, scratch_scope
 from tierwise.sources.warehouse import Change, Warehouse, replace
 
@@ -102,8 +102,8 @@ def _lines(export: Export, user_ids: list[int] | None) -> DataFrame:
             "at": F.coalesce(*times, F.lit(None)).cast("timestamp_ntz"),
             "spread": F.xxhash64("row"),
         }
-        rows = owned[name].distinct().withColumns(described | slots | {name: F.col("row")})
-        return rows.drop("row")
+        rows = owned[name].distinct() if name in REPEATING_TABLES else owned[name]
+        return rows.withColumns(described | slots | {name: F.col("row")}).drop("row")
 
     # Found from ids alone. They are usually so few that the bulky rows are filtered where they lie.
     owners = union_all(rows.select("user_id") for rows in owned.values()).distinct()

@@ -295,6 +295,8 @@ RULED_TABLES = _by_name(
     POST_COMMENTS,
     REACTIONS,
 )
+# Those of them in which rows may repeat. In the others, no two rows have the same id.
+REPEATING_TABLES = _by_name(EXPORTED_INVOICES, POST_TAGS, POST_COMMENTS, REACTIONS)
 EXPORT_TABLES = _by_name(*RULED_TABLES.values(), REQUESTS)
 PLATFORM_TABLES = _by_name(
     *LOOKUP_KINDS.values(),
