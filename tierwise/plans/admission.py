@@ -11,7 +11,9 @@ from tierwise.functions.text import text_key
 from tierwise.operators import screening
 from tierwise.operators.intake import with_defaults
 from tierwise.operators.joins import matching, union_all
+from tierwise.operators.ranking import highest_id
 from tierwise.operators.rules import NOT_ALLOWED
+from tierwise.plans.history import ERASURE_LOG_TABLE
 from tierwise.session import map_concurrently
 from tierwise.sources.catalog import open_platform
 from tierwise.sources.layouts import platform_tables_from
@@ -86,6 +88,15 @@ def stored_rows(warehouse: Warehouse, name: str) -> DataFrame:
     return warehouse.spark.createDataFrame([], PLATFORM_TABLES[name].schema).limit(0)
 
 
+def last_id(warehouse: Warehouse, table: Table) -> int:
+    """The highest id that a table has ever had, so that an erased one is not given again."""
+    ids = stored_rows(warehouse, table.name).select(table.key[0])
+    if ERASURE_LOG_TABLE in warehouse:
+        erased = warehouse.read(ERASURE_LOG_TABLE).where(F.col("table_name") == table.name)
+        ids = ids.union(erased.select(F.col("row_key").cast("long")))
+    return highest_id(ids, table.key[0])
+
+
 def platform_rows(
     screened: DataFrame, table: Table, targets: Iterable[str] | None = None
 ) -> dict[str, DataFrame]:

@@ -14,9 +14,9 @@ from tierwise.operators.natural_keys import (
     natural_keys_of,
     portable,
 )
-from tierwise.operators.ranking import highest_id, number_rows
+from tierwise.operators.ranking import number_rows
 from tierwise.operators.screening import TAKEN, refuse
-from tierwise.plans.admission import parents_first, stored_rows
+from tierwise.plans.admission import last_id, parents_first, stored_rows
 from tierwise.plans.history import IMPORT_LOG_TABLE, quarantine_of
 from tierwise.sources.catalog import Source, open_platform, source_state, tables_or_empty
 from tierwise.sources.layouts import platform_tables_from
@@ -85,9 +85,8 @@ def _resolve(rows: DataFrame, table: Table, warehouse: Warehouse) -> DataFrame:
     judged = materialize(rows.withColumn("reason", reason).drop(*counts))
     if table.name not in RENUMBERED:
         return judged.withColumn("new_id", F.lit(None).cast("long"))
-    old_id = table.key[0]
-    order = [F.col("reason").isNotNull(), old_id, ROW_KEY]
-    return number_rows(judged, order, "new_id", highest_id(stored(table.name), old_id))
+    order = [F.col("reason").isNotNull(), table.key[0], ROW_KEY]
+    return number_rows(judged, order, "new_id", last_id(warehouse, table))
 
 
 def _refuse_taken_ids(comments: DataFrame, warehouse: Warehouse, sender: str) -> DataFrame:

@@ -225,15 +225,14 @@ class Warehouse:
 
     def compact(self, tables: Iterable[str]) -> None:
         """Rewrite tables into one folder each, or one for each partition."""
-
-        def rewrite(table: str) -> Change:
-            rows, listing = self.read(table), self._listings[table]
-            if listing.partition_by:
-                return replace_partitions(table, rows, listing.partition_by)
-            return replace(table, rows.hint("rebalance"), listing.deduplicated, listing.file_format)
-
-        if rewritten := list(map(rewrite, tables)):
-            self.commit(rewritten)
+        if changes := [self.rewrite(name, self.read(name).hint("rebalance")) for name in tables]:
+            self.commit(changes)
+
+    def rewrite(self, table: str, rows: DataFrame) -> Change:
+        """A change that makes ``rows`` the whole of a table, laid out and promising as before."""
+        listing = self._listings.get(table, _Listing(schema={}))
+        whole = replace(table, rows, listing.deduplicated, listing.file_format)
+        return dataclasses.replace(whole, partition_by=listing.partition_by)
 
     def draft(self, *run: object, without: Collection[str] = ()) -> "Warehouse":
         """A copy in which a long job commits table after table, unseen until :meth:`publish`.
