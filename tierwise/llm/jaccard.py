@@ -29,7 +29,7 @@ from tierwise.llm.tasks import map_pieces, with_computed
 from tierwise.llm.tiles import INNER, MIDDLE, gather_tiles, with_meetings
 from tierwise.llm.words import Words
 from tierwise.operators.components import connected_components
-from tierwise.operators.joins import split_by_keys, splittable_join, with_group_totals
+from tierwise.operators.joins import split_by_keys, splittable_join, union_all, with_group_totals
 from tierwise.operators.ranking import number_rows, top_per_group
 from tierwise.sources.scratch import keeps_only_result, materialize, releasing_shuffles
 
@@ -139,54 +139,69 @@ def _links(
     nodes: DataFrame, texts: DataFrame, scheme: MinHashScheme, block_nodes: int, crowd_nodes: int
 ) -> DataFrame:
     """Rows that tie each linked ``node`` to a ``root``, and add up to its ``partners``."""
+    buckets = materialize(_shared_buckets(_bands(nodes, scheme)))
+    crowded, within = buckets.where(F.col("members") > crowd_nodes), []
+    families = nodes.select("node", F.col("node").alias("family")).limit(0)
+    if not crowded.isEmpty():
+        in_crowds = splittable_join(_bands(nodes, scheme), materialize(crowded), "bucket")
+        families = materialize(find_families(materialize(in_crowds)))
+        relatives = _spelled(families, nodes, texts)
+        within.append(family_links(relatives, scheme, _FAMILY_BLOCK_FACTOR * block_nodes))
+    mixed = _mixed_buckets(buckets, _bands(nodes.join(families, "node"), scheme, "family"))
+    survivors = _survivors(mixed, nodes, families, scheme, block_nodes)
+    return union_all([*within, _verify(survivors, nodes, texts, scheme)])
+
+
+def _bands(nodes: DataFrame, scheme: MinHashScheme, *keep: str) -> DataFrame:
+    """The ``bucket`` of each ``band`` of each ``node``."""
+    band = F.explode(F.sequence(F.lit(0), F.lit(scheme.bands - 1)))
+    values = F.substring("signature", F.col("band") * scheme.band_bytes + 1, scheme.band_bytes)
+    return nodes.withColumn("band", band).select(
+        "node", "band", F.xxhash64("band", values).alias("bucket"), *keep
+    )
 
-    def between_families(members: DataFrame) -> DataFrame:
-        return _verify(_survivors(members, nodes, scheme, block_nodes), nodes, texts, scheme)
 
-    # A node outside all families is one of its own.
-    own_family = -F.col("node")
-    members = materialize(_bucket_members(_bands(nodes, scheme)))
-    crowded = members.where(F.col("members") > crowd_nodes)
-    if crowded.isEmpty():
-        strangers = {"family": own_family, "kind": F.lit(MIDDLE), "residents": F.lit(0)}
-        return between_families(members.withColumns(strangers))
-
-    families = materialize(find_families(crowded))
-    relatives = _spelled(families, nodes, texts)
-    within = family_links(relatives, scheme, _FAMILY_BLOCK_FACTOR * block_nodes)
-    named = members.join(families, "node", "left")
-    named = named.withColumn("family", F.coalesce("family", own_family))
-    return within.union(between_families(materialize(_mixed_buckets(named))))
-
-
-def _mixed_buckets(members: DataFrame) -> DataFrame:
-    """The buckets of several families. Their largest, the ``residents``, need not meet itself."""
-    largest = F.max(F.struct(F.col("count").alias("residents"), F.col("family").alias("host")))
-    mixed = (
-        members.groupBy("bucket", "family")
-        .count()
-        .groupBy("bucket")
-        .agg(largest.alias("largest"), F.count("*").alias("families"))
-        .where(F.col("families") > 1)
-        .select("bucket", "largest.*")
+def _shared_buckets(banded: DataFrame) -> DataFrame:
+    """Each ``bucket`` of several nodes, with their number as ``members`` and the ``lowest``."""
+    return (
+        banded.groupBy("bucket")
+        .agg(F.count("*").alias("members"), F.min("node").alias("lowest"))
+        .where(F.col("members") > 1)
     )
-    kind = F.when(F.col("family") == F.col("host"), INNER).otherwise(MIDDLE)
-    return splittable_join(members, mixed, "bucket").withColumn("kind", kind).drop("host")
+
+
+def _mixed_buckets(buckets: DataFrame, relatives: DataFrame) -> DataFrame:
+    """The buckets that no family has to itself, with the largest as ``host`` of ``residents``."""
+    largest = F.max(F.struct(F.col("count").alias("residents"), F.col("family").alias("host")))
+    per_family = relatives.groupBy("bucket", "family").count()
+    hosts = per_family.groupBy("bucket").agg(largest.alias("largest")).select("bucket", "largest.*")
+    hosted = buckets.join(hosts, "bucket", "left").fillna(0, ["residents"])
+    return hosted.where(F.col("residents") < F.col("members"))
 
 
 @keeps_only_result
 def _survivors(
-    members: DataFrame, nodes: DataFrame, scheme: MinHashScheme, block_nodes: int
+    buckets: DataFrame,
+    nodes: DataFrame,
+    families: DataFrame,
+    scheme: MinHashScheme,
+    block_nodes: int,
 ) -> DataFrame:
     """A row for each ``node`` with its ``home`` and each ``other`` in which it has likely partners.
 
-    Every pair that pruning has left is listed once, among the ``partners`` of one of its nodes.
+    Every pair that pruning has left is listed once, among the ``partners`` of one of its nodes. The
+    residents of a bucket do not meet each other.
     """
+    members = materialize(splittable_join(_bands(nodes, scheme), buckets, "bucket"))
     guests = F.col("members") - F.col("residents")
     blocks = F.array(*(F.ceil(n / block_nodes) for n in (F.col("residents"), guests)), F.lit(0))
-    housed = splittable_join(members, _homes(members, nodes, block_nodes), "node")
+    kind = F.when(F.col("family") == F.col("host"), INNER).otherwise(MIDDLE)
+    homes = _homes(members, nodes, block_nodes).join(families, "node", "left")
+    # A node outside all families is one of its own.
+    homes = homes.withColumn("family", F.coalesce("family", -F.col("node")))
+    housed = splittable_join(members, homes, "node")
     tiles = gather_tiles(
-        with_meetings(housed.withColumn("blocks", blocks)),
+        with_meetings(housed.withColumns({"blocks": blocks, "kind": kind})),
         ["bucket", "band"],
         ["node", "home", "family", "signature"],
         F.length("signature"),
@@ -197,25 +212,6 @@ def _survivors(
     return likely.groupBy("node", "home", "other").agg(partners)
 
 
-def _bands(nodes: DataFrame, scheme: MinHashScheme) -> DataFrame:
-    """The ``bucket`` of each ``band`` of each ``node``."""
-    band = F.explode(F.sequence(F.lit(0), F.lit(scheme.bands - 1)))
-    values = F.substring("signature", F.col("band") * scheme.band_bytes + 1, scheme.band_bytes)
-    return nodes.select("node", "signature", band.alias("band")).select(
-        "node", "band", F.xxhash64("band", values).alias("bucket")
-    )
-
-
-def _bucket_members(banded: DataFrame) -> DataFrame:
-    """A row for each band in which a node is not alone, with the bucket's size and lowest node."""
-    shared = (
-        banded.groupBy("bucket")
-        .agg(F.count("*").alias("members"), F.min("node").alias("lowest"))
-        .where(F.col("members") > 1)
-    )
-    return splittable_join(banded, shared, "bucket")
-
-
 def _homes(members: DataFrame, nodes: DataFrame, block_nodes: int) -> DataFrame:
     """Give each node a bounded block in which most of its partners live too.
 
