@@ -35,6 +35,8 @@ from tierwise.sources.scratch import keeps_only_result, materialize
 
 _PIVOT_VOTERS = 31
 _BLOCK_DIFFERENCES = 1 << 18
+_SMALL_BLOCK_MEMBERS = 256
+_MOST_SMALL_BLOCKS = 8
 _STRIP_MEMBERS = 1024
 
 
@@ -138,10 +140,13 @@ def _similarity(total: Column | np.ndarray, differing: Column | np.ndarray) -> C
 
 
 def _blocks_for(kind: int, block_members: int) -> Column:
+    """Enough to bound each, and a few even for a smaller family, so that tasks share its pairs."""
+    is_own = F.col("kind") == kind
     share = F.greatest(F.lit(1 / block_members), F.size("shared") / _BLOCK_DIFFERENCES)
-    millionths = F.when(F.col("kind") == kind, F.ceil(share * 10**6)).otherwise(0)
     # Summed as integers, so that a task that is run again deals the same blocks.
-    return F.ceil(F.sum(millionths) / 10**6)
+    bounded = F.sum(F.when(is_own, F.ceil(share * 10**6)).otherwise(0)) / 10**6
+    spread = F.least(F.count_if(is_own) / _SMALL_BLOCK_MEMBERS, F.lit(_MOST_SMALL_BLOCKS))
+    return F.ceil(F.greatest(bounded, spread))
 
 
 def _link_tiles(tiles: pa.RecordBatch, threshold: float) -> list:
