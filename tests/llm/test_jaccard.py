@@ -13,10 +13,12 @@ from hypothesis import strategies as st
 from tests.comparing import frame_of, rows_of, sample_export
 from tests.llm.corpora import ODD_TEXTS, documents_of, prose, sample_rows, with_clashing_columns
 from tests.metering import metered
-from tierwise.llm import queries
+from tierwise.llm import jaccard, queries
+from tierwise.llm.families import family_links
 from tierwise.llm.jaccard import TOLERANCE, drop_near_duplicates, jaccard_join
 from tierwise.llm.minhash import MinHashScheme, fewest_agreements
 from tierwise.llm.overlaps import Sets, all_overlaps, listed_overlaps
+from tierwise.llm.tiles import INNER
 from tierwise.llm.words import Words
 from tierwise.sources.scratch import materialize
 
@@ -102,6 +104,24 @@ def test_a_large_group_on_both_sides_of_the_threshold(spark):
     assert Counter(rows_of(jaccard_join(documents_of(spark, rows)))) == brute_force(rows)
 
 
+def test_groups_that_share_boilerplate_get_pivots_of_their_own(spark, monkeypatch):
+    rng, families = random.Random(8), []
+    boilerplate = prose(rng, 100)
+    pages = [boilerplate + prose(rng, 100) for _ in range(400)]
+    copies = [200, 200, 200, *[2] * 200, *[1] * 197]
+    texts = [edited(rng, page, 1) for page, count in zip(pages, copies) for _ in range(count)]
+    rows = [(n, " ".join(words)) for n, words in enumerate(rng.sample(texts, len(texts)))]
+
+    def spy(members, *options):
+        families.extend(members.where(f"kind = {INNER}").groupBy("family").count().collect())
+        return family_links(members, *options)
+
+    monkeypatch.setattr(jaccard, "family_links", spy)
+    joined = jaccard_join(documents_of(spark, rows), crowd_nodes=8)
+    assert Counter(rows_of(joined)) == brute_force(rows)
+    assert [count for _, count in families if count > 2] == [200, 200, 200]
+
+
 @pytest.mark.parametrize("edits", [3, 5])
 def test_shuffled_bytes_grow_with_near_copies_not_with_their_pairs(spark, configure, edits):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})

@@ -34,33 +34,47 @@ from tierwise.operators.ranking import top_per_group
 from tierwise.sources.scratch import keeps_only_result, materialize
 
 _PIVOT_VOTERS = 31
-_BLOCK_DIFFERENCES = 1 << 18
+_BLOCK_DIFFERENCES = 1 << 20
 _SMALL_BLOCK_MEMBERS = 256
 _MOST_SMALL_BLOCKS = 8
 _STRIP_MEMBERS = 1024
 
 
-def find_families(crowded: DataFrame) -> DataFrame:
-    """The ``family`` of each ``node`` in some buckets: the lowest node at most two buckets away.
+@keeps_only_result
+def compare_with_pivots(texts: DataFrame, scheme: MinHashScheme) -> DataFrame:
+    """Replace the ``text`` of each ``node``, with its ``family`` and ``copies``, by a description.
 
-    Two steps unite a group of near copies, but not a long chain of ever more different texts.
+    That has ``n_shingles``, the ``distance`` from the pivot, the differences that are ``shared``,
+    and the ``kind``, which is null if no member can be linked with it. A member is ``misplaced`` if
+    it shares so many differences that it is a near copy of something other than the pivot.
     """
-    nearest = crowded.groupBy("node").agg(F.min("lowest").alias("family"))
-    of_bucket = crowded.join(nearest, "node").groupBy("bucket").agg(F.min("family").alias("family"))
-    reached = splittable_join(crowded, of_bucket, "bucket")
-    return reached.groupBy("node").agg(F.min("family").alias("family"))
+    members, threshold = _differences(texts, scheme.shingle_words), scheme.threshold
+    size, distance, own = F.col("n_shingles"), F.size("differences"), F.coalesce("own", F.array())
+    can_link = size / (size + F.size(own)) >= threshold
+    kind = (
+        F.when(_similarity(size, distance) >= threshold, INNER)
+        .when(_similarity(size, F.size(own)) >= threshold, MIDDLE)
+        .when(can_link, OUTER)
+    )
+    described = {
+        "kind": kind,
+        "distance": distance,
+        "shared": F.when(can_link, F.array_except("differences", own)),
+        "misplaced": can_link & (distance - F.size(own) > size * (1 - threshold**2)),
+    }
+    with_own = members.join(_own_differences(members), "node", "left")
+    return with_own.withColumns(described).drop("differences", "own")
 
 
 @keeps_only_result
-def family_links(texts: DataFrame, scheme: MinHashScheme, block_members: int) -> DataFrame:
+def family_links(members: DataFrame, threshold: float, block_members: int) -> DataFrame:
     """Rows that tie each ``node`` to a ``root``, and add up to its ``partners`` in its family.
 
-    ``texts`` has a row per ``node``, with its ``family``, its ``copies`` and its ``text``.
+    ``members`` are any rows of :func:`compare_with_pivots`.
     """
-    members = materialize(_with_kinds(_differences(texts, scheme.shingle_words), scheme.threshold))
     is_inner = F.col("kind") == INNER
     counted = with_group_totals(
-        members,
+        members.where(F.col("kind").isNotNull()),
         ["family"],
         F.array(*(_blocks_for(kind, block_members) for kind in KINDS)).alias("blocks"),
         F.min(F.when(is_inner, F.col("node"))).alias("root"),
@@ -71,7 +85,7 @@ def family_links(texts: DataFrame, scheme: MinHashScheme, block_members: int) ->
 
     fields = ["node", "copies", "n_shingles", "distance", "shared"]
     tiles = gather_tiles(with_meetings(counted), ["family"], fields, 8 * (F.size("shared") + 4))
-    link = partial(_link_tiles, threshold=scheme.threshold)
+    link = partial(_link_tiles, threshold=threshold)
     return proven.union(map_pieces(tiles, link, "node long, root long, partners long", "size"))
 
 
@@ -106,9 +120,9 @@ def _pivots(sets: DataFrame) -> DataFrame:
     )
 
 
-def _with_kinds(members: DataFrame, threshold: float) -> DataFrame:
-    """The members that can be linked, with ``kind``, ``distance`` and ``shared`` differences."""
-    unshared = (
+def _own_differences(members: DataFrame) -> DataFrame:
+    """For each ``node`` that has any, its ``own`` differences, which no other member has."""
+    return (
         members.select("family", "node", F.explode("differences").alias("shingle"))
         .groupBy("family", "shingle")
         .agg(F.min("node").alias("node"), F.count("*").alias("holders"))
@@ -116,19 +130,6 @@ def _with_kinds(members: DataFrame, threshold: float) -> DataFrame:
         .groupBy("node")
         .agg(F.collect_list("shingle").alias("own"))
     )
-    size, distance, own = F.col("n_shingles"), F.size("differences"), F.coalesce("own", F.array())
-    kind = (
-        F.when(_similarity(size, distance) >= threshold, INNER)
-        .when(_similarity(size, F.size(own)) < threshold, OUTER)
-        .otherwise(MIDDLE)
-    )
-    described = {"kind": kind, "distance": distance, "shared": F.array_except("differences", own)}
-    return (
-        members.join(unshared, "node", "left")
-        .where(size / (size + F.size(own)) >= threshold)
-        .withColumns(described)
-        .drop("differences", "own")
-    )
 
 
 def _similarity(total: Column | np.ndarray, differing: Column | np.ndarray) -> Column | np.ndarray:

@@ -21,8 +21,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierwise.llm.arrays import binaries, flat_bytes, flat_values, lists, offsets_of, ranges, slices
+from tierwise.llm.buckets import (
+    buckets_over,
+    find_families,
+    like_their_lowest,
+    members_of,
+    mixed_buckets,
+)
 from tierwise.llm.documents import ROW_KEY, keyed, text_column, unkeyed
-from tierwise.llm.families import family_links, find_families
+from tierwise.llm.families import compare_with_pivots, family_links
 from tierwise.llm.minhash import MinHashScheme, shingle_sets
 from tierwise.llm.overlaps import Sets, connect, listed_overlaps
 from tierwise.llm.tasks import map_pieces, with_computed
@@ -139,44 +146,40 @@ def _links(
     nodes: DataFrame, texts: DataFrame, scheme: MinHashScheme, block_nodes: int, crowd_nodes: int
 ) -> DataFrame:
     """Rows that tie each linked ``node`` to a ``root``, and add up to its ``partners``."""
-    buckets = materialize(_shared_buckets(_bands(nodes, scheme)))
-    crowded, within = buckets.where(F.col("members") > crowd_nodes), []
-    families = nodes.select("node", F.col("node").alias("family")).limit(0)
+    buckets = materialize(buckets_over(nodes, scheme, 1))
+    families, within = nodes.select("node", F.col("node").alias("family")).limit(0), []
+    crowded = buckets.where(F.col("members") > crowd_nodes)
     if not crowded.isEmpty():
-        in_crowds = splittable_join(_bands(nodes, scheme), materialize(crowded), "bucket")
-        families = materialize(find_families(materialize(in_crowds)))
-        relatives = _spelled(families, nodes, texts)
-        within.append(family_links(relatives, scheme, _FAMILY_BLOCK_FACTOR * block_nodes))
-    mixed = _mixed_buckets(buckets, _bands(nodes.join(families, "node"), scheme, "family"))
+        relatives = _relatives(materialize(crowded), nodes, texts, scheme, crowd_nodes)
+        families = relatives.select("node", "family")
+        within.append(family_links(relatives, scheme.threshold, _FAMILY_BLOCK_FACTOR * block_nodes))
+    mixed = mixed_buckets(buckets, nodes.join(families, "node"), scheme)
     survivors = _survivors(mixed, nodes, families, scheme, block_nodes)
     return union_all([*within, _verify(survivors, nodes, texts, scheme)])
 
 
-def _bands(nodes: DataFrame, scheme: MinHashScheme, *keep: str) -> DataFrame:
-    """The ``bucket`` of each ``band`` of each ``node``."""
-    band = F.explode(F.sequence(F.lit(0), F.lit(scheme.bands - 1)))
-    values = F.substring("signature", F.col("band") * scheme.band_bytes + 1, scheme.band_bytes)
-    return nodes.withColumn("band", band).select(
-        "node", "band", F.xxhash64("band", values).alias("bucket"), *keep
-    )
-
+def _relatives(
+    crowded: DataFrame, nodes: DataFrame, texts: DataFrame, scheme: MinHashScheme, crowd_nodes: int
+) -> DataFrame:
+    """The members of the families around crowded buckets, compared with their pivots.
 
-def _shared_buckets(banded: DataFrame) -> DataFrame:
-    """Each ``bucket`` of several nodes, with their number as ``members`` and the ``lowest``."""
-    return (
-        banded.groupBy("bucket")
-        .agg(F.count("*").alias("members"), F.min("node").alias("lowest"))
-        .where(F.col("members") > 1)
-    )
+    Boilerplate crowds buckets too, and so brings different groups of copies into one family. Those
+    are taken out again, and get families of their own if they are large.
+    """
 
+    def compared(members: DataFrame, attempt: int) -> DataFrame:
+        families = find_families(materialize(members))
+        named = families.withColumn("family", 2 * F.col("family") + attempt)
+        return compare_with_pivots(_spelled(named, nodes, texts), scheme)
 
-def _mixed_buckets(buckets: DataFrame, relatives: DataFrame) -> DataFrame:
-    """The buckets that no family has to itself, with the largest as ``host`` of ``residents``."""
-    largest = F.max(F.struct(F.col("count").alias("residents"), F.col("family").alias("host")))
-    per_family = relatives.groupBy("bucket", "family").count()
-    hosts = per_family.groupBy("bucket").agg(largest.alias("largest")).select("bucket", "largest.*")
-    hosted = buckets.join(hosts, "bucket", "left").fillna(0, ["residents"])
-    return hosted.where(F.col("residents") < F.col("members"))
+    first = compared(members_of(crowded, nodes, scheme), 0)
+    staying = first.where(~F.col("misplaced"))
+    others = nodes.join(first.where("misplaced"), "node", "left_semi")
+    still_crowded = materialize(buckets_over(others, scheme, crowd_nodes))
+    if still_crowded.isEmpty():
+        return staying
+    members = materialize(members_of(still_crowded, others, scheme))
+    return staying.union(compared(like_their_lowest(members, others, scheme), 1))
 
 
 @keeps_only_result
@@ -192,7 +195,7 @@ def _survivors(
     Every pair that pruning has left is listed once, among the ``partners`` of one of its nodes. The
     residents of a bucket do not meet each other.
     """
-    members = materialize(splittable_join(_bands(nodes, scheme), buckets, "bucket"))
+    members = materialize(members_of(buckets, nodes, scheme))
     guests = F.col("members") - F.col("residents")
     blocks = F.array(*(F.ceil(n / block_nodes) for n in (F.col("residents"), guests)), F.lit(0))
     kind = F.when(F.col("family") == F.col("host"), INNER).otherwise(MIDDLE)

@@ -78,6 +78,14 @@ class MinHashScheme:
         numbers = padded.view(np.uint64).reshape(len(bands), -1, BANDS_PER_STEP)
         return np.ascontiguousarray(numbers.transpose(1, 0, 2))
 
+    def resemble(self, signature_bytes: np.ndarray, other_bytes: np.ndarray) -> np.ndarray:
+        """Which pairs of stored signatures are so alike that such pairs can survive pruning."""
+        count = self.bands * self.rows
+        surviving = fewest_agreements(count, self.threshold, self.tolerance) / count
+        differences = (signature_bytes ^ other_bytes).view(f"u{self.value_bytes}")
+        agreed = (differences.reshape(-1, count) == 0).sum(axis=1)
+        return agreed >= fewest_agreements(count, surviving, self.tolerance)
+
     def prune(
         self, steps: np.ndarray, left: np.ndarray, right: np.ndarray, band: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
