@@ -97,3 +97,13 @@ def test_the_query_digests_the_ids_and_the_decoded_text(spark, library):
         for ids in [library.encode_ordinary(text)]
     ]
     assert rows_of(queries.bpe_round_trip(spark, sample_export("sf0.01"))) == expected
+
+
+def test_the_standard_pattern_splits_all_texts_at_once_as_its_regex_does(vocabulary, monkeypatch):
+    rng, parts = random.Random(4), [*"  '''stmdlrvS1.é字\n\t\xa0\x1c\x85", "re", "ve", "ll"]
+    texts = pa.array(["".join(rng.choices(parts, k=rng.randrange(12))) for _ in range(50_000)])
+    single_bytes = {bytes([byte]): byte for byte in range(256)}
+    expected, bounds = bpe.Vocabulary(single_bytes, f"(?:{bpe.SPLIT_PATTERN})")._pieces_of(texts)
+    monkeypatch.delattr(bpe.Vocabulary, "_split")
+    pieces, own_bounds = vocabulary._pieces_of(texts)
+    assert pieces.equals(expected) and np.array_equal(own_bounds, bounds)

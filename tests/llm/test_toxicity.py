@@ -5,6 +5,7 @@ import random
 import re
 import zlib
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -160,3 +161,15 @@ def test_without_both_classes_nothing_is_toxic(spark, labels):
     documents = documents_of(spark, [(1, " ".join(INSULTS)), (2, "")])
     scored = toxicity.score(documents, toxicity.train(documents, labels_of(spark, labels)))
     assert rows_of(scored, "predicted") == [(0,), (0,)]
+
+
+def test_only_windows_that_can_save_something_are_compressed(monkeypatch):
+    dictionaries = toxicity.Dictionaries.of({insult.encode() for insult in INSULTS}, {b"doodle"})
+    compressed, compress = [], toxicity._compressed_sizes
+    monkeypatch.setattr(
+        toxicity, "_compressed_sizes", lambda *a: compressed.append(len(a[0])) or compress(*a)
+    )
+    harmless = "a doodle of a garden " * 2000
+    savings, _ = dictionaries.savings(pa.array([harmless, f"{harmless} fopdoodle {harmless}"]))
+    assert savings[0, 0] == 0 < savings[1, 0]
+    assert sum(compressed) <= 4

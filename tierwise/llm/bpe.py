@@ -43,6 +43,9 @@ _ENCODED = "ids array<int>, n_tokens long"
 _NO_MERGE = np.iinfo(np.int32).max
 _FREE_SLOT = -1
 
+_SYMBOL, _LETTER, _DIGIT, _BLANK = range(4)
+_CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
+
 
 class PairRanks:
     """An open-addressing hash table from two adjacent ids to the id that they merge into."""
@@ -89,6 +92,7 @@ class Vocabulary:
         self._ranks = dict(ranks)
         self._pattern = regex.compile(pattern)
         self._too_new = _too_new_characters()
+        self._kinds = _character_kinds() if pattern == SPLIT_PATTERN else None
         self._pairs = PairRanks(ranks)
         self._byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
         self._padding = max(ranks.values()) + 1
@@ -103,11 +107,10 @@ class Vocabulary:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and the offsets of each text's ids."""
-        split = [self._split(text) for text in python_values(texts.fill_null(""))]
-        pieces = pa.array(list(chain.from_iterable(split)), pa.large_string()).dictionary_encode()
-        ids, starts, lengths = self._encode_pieces(pieces.dictionary.cast(pa.large_binary()))
+        pieces, text_bounds = self._pieces_of(texts)
+        pieces = pieces.dictionary_encode()
+        ids, starts, lengths = self._encode_pieces(pieces.dictionary)
         used = pieces.indices.to_numpy()
-        text_bounds = offsets_of(np.fromiter(map(len, split), np.int64))
         return ids[ranges(starts[used], lengths[used])], offsets_of(lengths[used])[text_bounds]
 
     def decode(self, id_lists: pa.Array) -> pa.Array:
@@ -118,6 +121,16 @@ class Vocabulary:
         data, offsets = flat_bytes(self._tokens.take(ids))
         return binaries(data, offsets[bounds])
 
+    def _pieces_of(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """The bytes of all matches of the pattern, and the offsets of each text's matches."""
+        if self._kinds is not None:
+            data, offsets = flat_bytes(texts)
+            cuts = _standard_cuts(data, offsets, self._kinds)
+            return binaries(data, cuts), np.searchsorted(cuts, offsets)
+        split = [self._split(text) for text in python_values(texts.fill_null(""))]
+        pieces = pa.array(list(chain.from_iterable(split)), pa.large_string())
+        return pieces.cast(pa.large_binary()), offsets_of(np.fromiter(map(len, split), np.int64))
+
     def _split(self, text: str) -> list[str]:
         if not text.isascii():
             points = np.frombuffer(text.encode("utf-32-le"), "<u4")
@@ -244,6 +257,45 @@ def _encoded(texts: pa.Array, vocabulary: Broadcast) -> tuple[pa.Array, np.ndarr
     return lists(ids, offsets), np.diff(offsets)
 
 
+def _standard_cuts(data: np.ndarray, offsets: np.ndarray, kind_of: np.ndarray) -> np.ndarray:
+    """The byte offsets of all matches of ``SPLIT_PATTERN``, found for all texts at once.
+
+    A match is a run of one kind of character, except that the last blank before another kind stands
+    alone or, if it is a space, leads the next run, and that a match may be a contraction.
+    """
+    points = np.frombuffer(data.tobytes().decode().encode("utf-32-le"), "<u4")
+    places = np.append(np.flatnonzero((data & 0xC0) != 0x80), len(data))
+    edges = np.zeros(len(places), bool)
+    edges[np.searchsorted(places, offsets)] = True
+    kinds, cuts = kind_of[points], edges.copy()
+    turns = (kinds[:-1] != kinds[1:]) & ~edges[1:-1]
+    cuts[1:-1] |= turns & (points[:-1] != ord(" "))
+    cuts[:-2] |= turns & (kinds[:-1] == _BLANK)
+    apostrophes = np.flatnonzero(cuts[:-1] & (points == ord("'")))
+    for ending in _CONTRACTIONS:
+        starts = apostrophes
+        for step, letter in enumerate(ending, 1):
+            starts = starts[~edges[starts + step]]
+            starts = starts[points[starts + step] == ord(letter)]
+        cuts[starts + 1], cuts[starts + 1 + len(ending)] = False, True
+    return places[np.flatnonzero(cuts)]
+
+
+@cache
+def _character_kinds() -> np.ndarray:
+    """The kind of every code point."""
+    everything, kinds = _all_characters(), np.full(sys.maxunicode + 1, _SYMBOL, np.uint8)
+    for kind, pattern in {_LETTER: r"\p{L}+", _DIGIT: r"\p{N}+", _BLANK: r"\s+"}.items():
+        for run in regex.finditer(pattern, everything):
+            kinds[slice(*run.span())] = kind
+    kinds[_too_new_characters()] = _SYMBOL
+    return kinds
+
+
+def _all_characters() -> str:
+    return np.arange(sys.maxunicode + 1, dtype="<u4").tobytes().decode("utf-32-le", "surrogatepass")
+
+
 @cache
 def _too_new_characters() -> np.ndarray:
     """Flags the code points that ``regex`` takes for letters or digits but Arrow does not know.
@@ -251,8 +303,7 @@ def _too_new_characters() -> np.ndarray:
     ``regex`` adopts Unicode versions earlier than Arrow and the usual tokenizers do. Those treat
     such a character as a symbol, and splitting must agree with them.
     """
-    everything = np.arange(sys.maxunicode + 1, dtype="<u4").tobytes()
-    letters = regex.findall(r"[\p{L}\p{N}]", everything.decode("utf-32-le", "surrogatepass"))
+    letters = regex.findall(r"[\p{L}\p{N}]", _all_characters())
     known = pc.utf8_is_printable(pa.array(letters)).to_numpy(zero_copy_only=False)
     flags = np.zeros(sys.maxunicode + 1, bool)
     flags[np.fromiter(map(ord, letters), np.int64)[~known]] = True

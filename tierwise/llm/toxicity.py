@@ -8,11 +8,13 @@ out alike and separate little. Each dictionary is therefore trained against the
 
 The toxic dictionary ends with the same look-alikes, so an ordinary window compresses to the same
 length under both, and a saving is evidence. How large a saving counts, and how much evidence makes
-a document of some size toxic, are calibrated on the labelled sample. Scoring shuffles nothing.
+a document of some size toxic, are calibrated on the labelled sample. Scoring shuffles nothing, and
+compresses only the windows that hold a string which the ordinary dictionary lacks.
 """
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import lru_cache
 from itertools import product
 
 import numpy as np
@@ -45,6 +47,11 @@ _RIDGE = 0.1
 _HIGHEST_INTERCEPT = -0.1
 _SEPARATOR = b"\x01"
 
+# The lazy strategy of zstandard takes no shorter match, whatever it is asked for.
+_SHORTEST_MATCH = 4
+_MULTIPLIER, _SLOT_SHIFT = 0x9E3779B1, 12
+_IN_BOTH, _ONLY_TOXIC = 1, 2
+
 
 @dataclass(frozen=True)
 class Dictionaries:
@@ -72,9 +79,14 @@ class Dictionaries:
         holders = np.repeat(np.arange(len(texts)), counts)
         starts = text.edges[holders] + ranges(np.zeros_like(counts), counts) * self.stride
         lengths = np.minimum(text.edges[holders + 1] + 1 - starts, WINDOW_BYTES)
-        windows = _framed(text.data, starts, lengths)
-        saved = _compressed_sizes(windows, self.ordinary) - _compressed_sizes(windows, self.toxic)
         totals = np.zeros((len(texts), len(SAVING_THRESHOLDS)), np.int64)
+        places = _toxic_matches(text.data, _match_table(self))
+        can_save = np.searchsorted(places, starts) < np.searchsorted(places, starts + lengths)
+        if not can_save.any():
+            return totals, sizes
+        holders = holders[can_save]
+        windows = _framed(text.data, starts[can_save], lengths[can_save])
+        saved = _compressed_sizes(windows, self.ordinary) - _compressed_sizes(windows, self.toxic)
         np.add.at(totals, holders[saved > 0], (saved[saved > 0, None] - SAVING_THRESHOLDS).clip(0))
         return totals, sizes
 
@@ -194,6 +206,48 @@ def _joined(strings: set[bytes]) -> bytes:
     return bytes(content)
 
 
+@lru_cache(maxsize=4)
+def _match_table(dictionaries: Dictionaries) -> np.ndarray:
+    """Flags, by hash, the shortest matches that only the toxic dictionary has, and their starts."""
+    table = np.zeros(1 << (32 - _SLOT_SHIFT), np.uint8)
+    ordinary = dictionaries.ordinary.lstrip(_SEPARATOR)
+    own = (string for string in dictionaries.toxic.split(_SEPARATOR) if string not in ordinary)
+    for tail in {string[start:] for string in own for start in range(len(string))}:
+        if tail in ordinary:
+            continue
+        code = 0
+        for length, byte in enumerate(tail, 1):
+            code = (code + byte) * _MULTIPLIER & 0xFFFFFFFF
+            if length < _SHORTEST_MATCH:
+                continue
+            if tail[:length] not in ordinary:
+                table[code >> _SLOT_SHIFT] |= _ONLY_TOXIC
+                break
+            table[code >> _SLOT_SHIFT] |= _IN_BOTH
+    return table
+
+
+def _toxic_matches(data: np.ndarray, table: np.ndarray) -> np.ndarray:
+    """The sorted places at which the toxic dictionary may offer the longer match.
+
+    Anywhere else both offer the same one. Hashes that collide add places and never hide one.
+    """
+    codes = np.zeros(max(len(data) - _SHORTEST_MATCH + 1, 0), np.uint32)
+    for shift in range(_SHORTEST_MATCH):
+        codes += data[shift : shift + len(codes)]
+        codes *= np.uint32(_MULTIPLIER)
+    places = np.flatnonzero(table.take(codes >> _SLOT_SHIFT) > 0)
+    codes, length, found = codes[places], _SHORTEST_MATCH, np.zeros(len(data), bool)
+    while len(places):
+        flags = table.take(codes >> _SLOT_SHIFT)
+        found[places[flags >= _ONLY_TOXIC]] = True
+        going = (flags == _IN_BOTH) & (places + length < len(data))
+        places = places[going]
+        codes = (codes[going] + data[places + length]) * np.uint32(_MULTIPLIER)
+        length += 1
+    return np.flatnonzero(found)
+
+
 def _framed(
     data: np.ndarray, starts: np.ndarray, lengths: np.ndarray
 ) -> zstandard.BufferWithSegments:
