@@ -5,6 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tierwise.operators.counting import has_group_over
 from tierwise.operators.intake import look_up_ids
 from tierwise.operators.joins import matching, splittable_join, unseen, with_group_totals
 from tierwise.operators.natural_keys import (
@@ -15,6 +16,7 @@ from tierwise.operators.natural_keys import (
     portable,
 )
 from tierwise.operators.ranking import number_rows
+from tierwise.operators.repeats import without_repeats
 from tierwise.operators.screening import TAKEN, refuse
 from tierwise.plans.admission import last_id, parents_first, stored_rows
 from tierwise.plans.history import IMPORT_LOG_TABLE, quarantine_of
@@ -59,7 +61,7 @@ def import_rows(
     def add(table: Table) -> None:
         if table.name not in given:
             return
-        rows = given[table.name].distinct()
+        rows = without_repeats(given[table.name])
         if IMPORT_LOG_TABLE in warehouse:
             earlier = decided().where(F.col("table_name") == table.name)
             rows = unseen(materialize(rows), earlier, ROW_KEY)
@@ -82,7 +84,13 @@ def _resolve(rows: DataFrame, table: Table, warehouse: Warehouse) -> DataFrame:
         rows = rows.withColumnRenamed("match_count", counts[-1])
     found = F.array(*counts)
     reason = F.when(F.array_min(found) == 0, "missing").when(F.array_max(found) > 1, "ambiguous")
-    judged = materialize(rows.withColumn("reason", reason).drop(*counts))
+    rows = rows.withColumn("reason", reason).drop(*counts)
+    if table != POST_COMMENTS:
+        # From here on only the quarantine needs natural keys, and only comments can still enter it.
+        names = (name for column in named_references(table) for name in NATURAL_KEYS[column])
+        is_refused = F.col("reason").isNotNull()
+        rows = rows.withColumns({name: F.when(is_refused, F.col(name)) for name in names})
+    judged = materialize(rows)
     if table.name not in RENUMBERED:
         return judged.withColumn("new_id", F.lit(None).cast("long"))
     order = [F.col("reason").isNotNull(), table.key[0], ROW_KEY]
@@ -97,6 +105,8 @@ def _refuse_taken_ids(comments: DataFrame, warehouse: Warehouse, sender: str) ->
         sent = sent.union(warehouse.read(quarantine).where(was_taken).select("comment_id"))
     stored = stored_rows(warehouse, POST_COMMENTS.name).select("comment_id")
     taken = materialize(matching(stored, sent, "comment_id").distinct())
+    if taken.isEmpty() and not has_group_over(comments, "comment_id", 1):
+        return comments
     for column in ("comment_id", "parent_comment_id"):
         marks = taken.toDF(column).withColumn("_taken", F.lit(True))
         marked = splittable_join(comments, marks, column, "left")
@@ -134,5 +144,5 @@ def _changes(resolved: DataFrame, table: Table, sender: str) -> list[Change]:
             for name in platform_tables_from(table.name)
         ),
         append(quarantine_of(table.name, "import"), refused),
-        append(IMPORT_LOG_TABLE, log if has_new_keys else log.distinct()),
+        append(IMPORT_LOG_TABLE, log if has_new_keys else without_repeats(log)),
     ]
