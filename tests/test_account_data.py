@@ -1,5 +1,6 @@
 """An account's export holds exactly its rows, read here with a plain JSON parser."""
 
+import gzip
 import json
 from collections import Counter
 from datetime import date, datetime
@@ -27,7 +28,7 @@ def files_of(frame):
 
 def lines_in(spark, folder):
     files = files_of(scan_table(spark, folder, "account_data"))
-    lines = (line for file in files for line in file.read_bytes().splitlines())
+    lines = (line for file in files for line in gzip.decompress(file.read_bytes()).splitlines())
     return [json.loads(line, parse_float=Decimal) for line in lines]
 
 
@@ -117,3 +118,11 @@ def test_an_account_with_a_third_of_the_rows_spans_files(spark, configure, expor
     own = account_data(spark, output_dir, 0)
     assert own.count() == 10_001 and len(files_of(own)) > 2
     assert work.largest_task < 5000
+
+
+def test_the_files_take_a_fraction_of_the_space_of_their_lines(spark, export, output_dir):
+    reactions = [build.reaction(1, post_id) for post_id in range(5000)]
+    export_account_data(spark, export(users=[build.user(1)], reactions=reactions), output_dir)
+    files = files_of(scan_table(spark, output_dir, "account_data"))
+    assert sum(file.stat().st_size for file in files) < 20 * len(reactions)
+    assert len(lines_in(spark, output_dir)) == len(reactions) + 1

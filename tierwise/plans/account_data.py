@@ -1,6 +1,6 @@
 """Answering data access requests: everything that is stored about an account, as JSON.
 
-An export is a warehouse of three tables. ``account_data`` is JSON Lines, a line for each row::
+An export is a warehouse of three tables. ``account_data`` is gzipped JSON Lines, a line per row::
 
     {"user_id":7,"table_name":"post_tags","row":{"post_id":8,"tag_id":200}}
 
@@ -95,13 +95,8 @@ def _lines(export: Export, user_ids: list[int] | None) -> DataFrame:
     shapes = {name: rows.schema["row"].dataType for name, rows in owned.items()}
 
     def record(name: str) -> DataFrame:
-        times = [F.col("row")[column] for column in TIME_COLUMNS if column in shapes[name].names]
         slots = {other: F.lit(None).cast(shape) for other, shape in shapes.items()}
-        described = {
-            "table_name": F.lit(name),
-            "at": F.coalesce(*times, F.lit(None)).cast("timestamp_ntz"),
-            "spread": F.xxhash64("row"),
-        }
+        described = {"table_name": F.lit(name)}
         rows = owned[name].distinct() if name in REPEATING_TABLES else owned[name]
         return rows.withColumns(described | slots | {name: F.col("row")}).drop("row")
 
@@ -109,7 +104,14 @@ def _lines(export: Export, user_ids: list[int] | None) -> DataFrame:
     owners = union_all(rows.select("user_id") for rows in owned.values()).distinct()
     strays = materialize(owners.join(owned["users"], "user_id", "left_anti"))
     records = weighed_join(union_all(map(record, owned)), strays, "user_id", "left_anti")
-    order = ["user_id", "table_name", "at", "spread"]
+    times = (
+        F.col(name)[column].cast("timestamp_ntz")
+        for name, shape in shapes.items()
+        for column in TIME_COLUMNS
+        if column in shape.names
+    )
+    # As expressions, the time and the hash that parts equal times do not travel with the rows.
+    order = ["user_id", "table_name", F.coalesce(*times), F.xxhash64(*owned)]
     row = F.coalesce(*map(F.to_variant_object, owned)).alias("row")
     in_order = records.repartitionByRange(*order).sortWithinPartitions(*order)
     return in_order.select("user_id", "table_name", row)

@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 # How the files of each format are compressed.
 WRITE_OPTIONS = {
     "parquet": {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"},
+    "json": {"compression": "gzip", "zlib.compress.level": "FOUR"},
 }
 
 
