@@ -10,7 +10,7 @@ from tierwise.functions.dates import day_of, instant
 from tierwise.functions.numbers import whole_quotient
 from tierwise.operators.counting import has_group_over
 from tierwise.operators.engagement import interaction_counts
-from tierwise.operators.joins import matching, splittable_join
+from tierwise.operators.joins import matching, split_by_keys, splittable_join
 
 SESSION_GAP = timedelta(minutes=30)
 SESSION_KEY = ["user_id", "started_at"]
@@ -21,31 +21,38 @@ MAX_SORTED_ROWS = 100_000
 _SLOT_KEY = ["user_id", "slot"]
 
 
-def sessions_from(interactions: DataFrame, max_sorted_rows: int = MAX_SORTED_ROWS) -> DataFrame:
+def sessions_from(
+    interactions: DataFrame, max_sorted_rows: int = MAX_SORTED_ROWS, mark_repeats: bool = False
+) -> DataFrame:
     """Sessions of stored interactions, each of which follows the one before by at most the gap.
 
     Identical rows count once. If some user has too many rows to sort, time is cut into *slots* as
     long as the gap. All interactions in a slot share a session, so sessions are then decided on one
     row per user and slot, of which the calendar allows only so many.
+
+    With ``mark_repeats``, the column ``has_repeats`` says whether a session had identical rows.
     """
+    columns = interactions.columns
     if has_group_over(interactions, "user_id", max_sorted_rows):
-        slotted = interactions.distinct().withColumn("slot", _slot("interacted_at"))
+        slotted = _slotted(interactions.groupBy(*columns).count())
         slots = slotted.groupBy(*_SLOT_KEY).agg(
             F.min("interacted_at").alias("first_at"), F.max("interacted_at").alias("last_at")
         )
         labelled = splittable_join(slotted, _with_start(slots, "first_at", "last_at"), _SLOT_KEY)
     else:
-        by_user = interactions.repartition("user_id").distinct()
+        by_user = interactions.repartition("user_id").groupBy(*columns).count()
         labelled = _with_start(by_user, "interacted_at", "interacted_at")
-    return (
+    sessions = (
         labelled.groupBy(*SESSION_KEY)
         .agg(
             F.max("interacted_at").alias("ended_at"),
             *interaction_counts(),
             F.count_distinct("post_id").alias("posts"),
+            (F.max("count") > 1).alias("has_repeats"),
         )
-        .select(*SESSION_KEY, "ended_at", "reactions", "comments", "posts")
+        .select(*SESSION_KEY, "ended_at", "reactions", "comments", "posts", "has_repeats")
     )
+    return sessions if mark_repeats else sessions.drop("has_repeats")
 
 
 def session_days(sessions: DataFrame) -> DataFrame:
@@ -61,9 +68,29 @@ def days_in_reach(interactions: DataFrame) -> DataFrame:
 
 def interactions_in(interactions: DataFrame, sessions: DataFrame) -> DataFrame:
     """Those of all interactions that make up the given sessions. No two sessions share a slot."""
-    slots = F.explode(F.sequence(_slot("started_at"), _slot("ended_at")))
-    slotted = interactions.withColumn("slot", _slot("interacted_at"))
-    return matching(slotted, sessions.withColumn("slot", slots), _SLOT_KEY).drop("slot")
+    slots = _slots_of(sessions)
+    possible, _ = split_by_keys(_slotted(interactions), slots, _SLOT_KEY)
+    return matching(possible, slots, _SLOT_KEY).drop("slot")
+
+
+def new_interactions(arrived: DataFrame, earlier: DataFrame, sessions: DataFrame) -> DataFrame:
+    """The different rows of ``arrived`` that are not in ``earlier``.
+
+    ``sessions`` are the stored sessions of both. Only the rows of those with repeats are compared.
+    """
+    slots = _slots_of(sessions.where("has_repeats"))
+    doubtful, single = split_by_keys(_slotted(arrived), slots, _SLOT_KEY)
+    known, _ = split_by_keys(_slotted(earlier), slots, _SLOT_KEY)
+    return doubtful.subtract(known).union(single).drop("slot")
+
+
+def _slotted(interactions: DataFrame) -> DataFrame:
+    return interactions.withColumn("slot", _slot("interacted_at"))
+
+
+def _slots_of(sessions: DataFrame) -> DataFrame:
+    slots = F.sequence(_slot("started_at"), _slot("ended_at"))
+    return sessions.select("user_id", F.explode_outer(slots).alias("slot"))
 
 
 def _with_start(rows: DataFrame, first: str, last: str) -> DataFrame:
