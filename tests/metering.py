@@ -20,12 +20,13 @@ AS_IF_LARGE = {
 
 @dataclass
 class Work:
-    """Rows and shuffled bytes over all tasks, and the most rows that one took from a shuffle."""
+    """Rows and bytes over all tasks, and the most rows that one took from a shuffle."""
 
     read: int = 0
     shuffled: int = 0
     shuffled_bytes: int = 0
     written: int = 0
+    result_bytes: int = 0
     largest_task: int = 0
 
 
@@ -54,5 +55,6 @@ def metered(spark: SparkSession) -> Iterator[Work]:
         work.shuffled += task["Shuffle Write Metrics"]["Shuffle Records Written"]
         work.shuffled_bytes += task["Shuffle Write Metrics"]["Shuffle Bytes Written"]
         work.written += task["Output Metrics"]["Records Written"]
+        work.result_bytes += task["Result Size"]
         taken = task["Shuffle Read Metrics"]["Total Records Read"]
         work.largest_task = max(work.largest_task, taken)

@@ -26,6 +26,7 @@ from tierwise.sources.schemas import (
     USERS,
     Table,
 )
+from tierwise.sources.scratch import materialize
 from tierwise.sources.warehouse import Warehouse
 
 # Parents come before their children. The branches of a step run side by side, each in order.
@@ -59,6 +60,9 @@ def screen(
     References must find rows that ``warehouse`` holds. When ``adding`` to the stored table instead
     of replacing it, keys and nicknames must also be new. Stored tables are then narrowed to what
     the rows mention, so that a small addition does not shuffle them.
+
+    The result is stored for its several readers. A cache would keep every shuffle partition,
+    however small, and each task that read one would report the metrics of all the joins behind it.
     """
 
     def stored_ids(column: str) -> DataFrame:
@@ -78,7 +82,7 @@ def screen(
     rows = screening.screen_references(rows, {column: stored_ids(column) for column in to_others})
     if table == POST_COMMENTS:
         rows = screening.screen_replies(rows, stored_ids("parent_comment_id") if adding else None)
-    return rows
+    return materialize(rows)
 
 
 def stored_rows(warehouse: Warehouse, name: str) -> DataFrame:
